@@ -1,0 +1,120 @@
+"""Suggesting hashtags for a text, and forecasting their use."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trendspark.analytics.hashtags import count_tags, distinct_tags, record_tags
+from trendspark.functions.text import decode_utf8, space_pieces
+from trendspark.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_divide, utc_day
+from trendspark.operators.ranking import top_per_group
+from trendspark.operators.skew import lookup
+from trendspark.scratch import materialize, materialize_measured
+
+RECORD_KEY = ["partition_no", "offset_no"]
+
+_EDGE_PUNCTUATION = ".,;:!?\"'()"
+
+
+def context_words(pieces: Column) -> Column:
+    """The different pieces that are not tags, lower-cased and without punctuation at their ends."""
+    plain = F.filter(pieces, lambda piece: ~piece.contains("#"))
+    words = F.transform(plain, lambda piece: F.btrim(F.lower(piece), F.lit(_EDGE_PUNCTUATION)))
+    return F.array_remove(F.array_distinct(words), "")
+
+
+def split_at_last_day(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tagged records that are not retweets, as ``tags`` and ``words``: earlier days and the last."""
+    texts = records.withColumn("text", decode_utf8(F.col("payload")))
+    usable = texts.where(F.col("text").contains("#") & ~F.col("text").startswith("RT @"))
+    pieces = space_pieces(F.col("text"))
+    examples, measured = materialize_measured(
+        usable.select(
+            *RECORD_KEY,
+            F.unix_date(utc_day(F.col("sent_at"))).alias("day"),
+            distinct_tags(pieces).alias("tags"),
+            context_words(pieces).alias("words"),
+        ),
+        last_day=F.max("day"),
+    )
+    is_last = F.col("day") == F.lit(measured["last_day"])
+    return examples.where(~is_last), examples.where(is_last)
+
+
+@dataclass(frozen=True)
+class TagSuggester:
+    """Each word votes for the tags that it accompanies more often than chance would have it."""
+
+    votes: DataFrame
+    priors: DataFrame
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, tags_per_word: int = 20, discount: float = 0.75, shrinkage: int = 10
+    ) -> "TagSuggester":
+        """Learn from rows of ``tags`` and ``words``; the last two settings temper rare evidence."""
+        tagged = examples.select(F.explode("tags").alias("tweet_word"), "words")
+        prior = F.count("*") / max(examples.count(), 1)
+        priors = materialize(tagged.groupBy("tweet_word").agg(prior.alias("prior")))
+        spoken = examples.select(F.explode("words").alias("word"))
+        uses = materialize(spoken.groupBy("word").agg(F.count("*").alias("uses")))
+
+        together = tagged.select("tweet_word", F.explode("words").alias("word"))
+        together = together.groupBy("word", "tweet_word").count()
+        excess = F.col("count") - discount - F.col("uses") * F.col("prior")
+        weighted = lookup(lookup(together, uses, "word"), priors, "tweet_word").withColumn(
+            "weight", excess / (F.col("uses") + shrinkage)
+        )
+        order = [F.desc("weight"), "tweet_word"]
+        strongest = top_per_group(weighted.where("weight > 0"), ["word"], order, tags_per_word)
+        return cls(materialize(strongest.select("word", "tweet_word", "weight")), priors)
+
+    def suggest(self, texts: DataFrame, key: list[str], k: int = 3) -> DataFrame:
+        """The ``k`` best tags for each row's ``words``; the commonest tags always compete."""
+        spoken = texts.select(*key, F.explode("words").alias("word"))
+        voted = lookup(spoken, self.votes, "word").drop("word")
+        commonest = [row.tweet_word for row in self.priors.orderBy(F.desc("prior"), "tweet_word").take(k)]
+        standing = texts.select(*key, F.explode(F.lit(commonest).cast("array<string>")).alias("tweet_word"))
+        totals = (
+            voted.unionByName(standing, allowMissingColumns=True)
+            .groupBy(*key, "tweet_word")
+            .agg(F.zeroifnull(F.sum("weight")).alias("weight"))
+        )
+        score = F.round(F.col("weight") + F.col("prior"), 9)
+        best = top_per_group(lookup(totals, self.priors, "tweet_word"), key, [score.desc(), "tweet_word"], k)
+        return best.select(*key, "place", "tweet_word")
+
+
+def forecast_last_day(records: DataFrame, min_uses: int = 10, half_life_days: int = 7) -> DataFrame:
+    """Forecast the hourly counts of the last day with a tag from the days before, beside the truth.
+
+    On the scale ln(1 + count), which mutes one-off surges, a forecast is the tag's own mean day
+    spread by the daily rhythm of all established tags. Older days weigh less.
+    """
+    seconds = F.unix_seconds("sent_at")
+    day = floor_divide(seconds, DAY_SECONDS).alias("day")
+    hour = F.pmod(floor_divide(seconds, HOUR_SECONDS), F.lit(24)).cast("int").alias("hour")
+    hourly, measured = materialize_measured(
+        count_tags(record_tags(records), day, hour), target=F.zeroifnull(F.max("day"))
+    )
+    target = measured["target"]
+
+    past = hourly.where(F.col("day") < target)
+    newest = past.agg(F.zeroifnull(F.max("day"))).first()[0]
+    recency = F.pow(0.5, (newest - F.col("day")) / half_life_days)
+    days = past.select("day").distinct().agg(F.sum(recency)).scalar()
+    volume = F.sum(recency * F.log1p("count")).alias("volume")
+    levels = past.groupBy("tweet_word").agg(F.sum("count").alias("uses"), volume)
+    levels = levels.where(F.col("uses") >= min_uses)
+
+    by_hour = dict(past.join(levels, "tweet_word", "left_semi").groupBy("hour").agg(volume).collect())
+    rhythm = [by_hour.get(index, 0.0) / (sum(by_hour.values()) or 1) for index in range(24)]
+
+    grid = levels.select("*", F.posexplode(F.lit(rhythm)).alias("hour", "share"))
+    return grid.join(hourly.where(F.col("day") == target), ["tweet_word", "hour"], "left").select(
+        "tweet_word",
+        F.expr(f"timestamp_seconds({target * DAY_SECONDS}L + hour * {HOUR_SECONDS}) AS hour_start"),
+        F.zeroifnull("count").alias("actual_count"),
+        F.expm1(F.col("volume") / days * F.col("share")).alias("forecast_count"),
+    )

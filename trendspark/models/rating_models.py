@@ -1,0 +1,102 @@
+"""Predicting ratings and recommending movies."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendspark.analytics.ratings import RATING_SCALE
+from trendspark.operators.gram import column_products
+from trendspark.operators.pairs import both_ways
+from trendspark.operators.ranking import top_per_group, with_index
+from trendspark.operators.skew import lookup
+from trendspark.scratch import materialize, materialize_measured
+from trendspark.session import shuffle_width
+
+
+def hold_out_latest(current: DataFrame, min_ratings: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Split into training ratings and the latest rating of each user with ``min_ratings``."""
+    current = materialize(current)
+    latest = (
+        current.groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.max(F.struct("rated_at", "movie_id", "rating")).alias("last"))
+        .where(F.col("n") >= min_ratings)
+    )
+    held_out = materialize(latest.select("user_id", "last.movie_id", "last.rating"))
+    training = current.drop("rated_at").join(held_out, ["user_id", "movie_id"], "left_anti")
+    return materialize(training), held_out
+
+
+@dataclass(frozen=True)
+class BiasModel:
+    """A rating is the overall mean plus the movie's quality plus the user's generosity."""
+
+    mean: float
+    movie_biases: DataFrame
+    user_biases: DataFrame
+
+    @classmethod
+    def fit(cls, training: DataFrame, shrinkage: float = 2.0, sweeps: int = 2) -> "BiasModel":
+        """Ridge regression by alternating least squares; each half is one plain aggregation."""
+        mean = training.agg(F.avg("rating")).first()[0] or 0.0
+
+        def solve(rows: DataFrame, key: str) -> DataFrame:
+            bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + shrinkage)
+            return materialize(rows.groupBy(key).agg(bias.alias("bias")))
+
+        movies = solve(training.withColumn("bias", F.lit(0.0)), "movie_id")
+        users = solve(lookup(training, movies, "movie_id"), "user_id")
+        for _ in range(sweeps - 1):
+            movies = solve(lookup(training, users, "user_id"), "movie_id")
+            users = solve(lookup(training, movies, "movie_id"), "user_id")
+        return cls(mean, movies, users)
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``predicted_rating``; an unknown user or movie counts as average."""
+        known = lookup(pairs, self.movie_biases.toDF("movie_id", "quality"), "movie_id", "left")
+        known = lookup(known, self.user_biases.toDF("user_id", "generosity"), "user_id", "left")
+        raw = self.mean + F.zeroifnull("quality") + F.zeroifnull("generosity")
+        clamped = F.least(F.greatest(raw, F.lit(RATING_SCALE[0])), F.lit(RATING_SCALE[-1]))
+        return known.select(*pairs.columns, clamped.alias("predicted_rating"))
+
+
+def recommend(
+    training: DataFrame, k: int = 10, neighbours: int = 25, min_shared: int = 3, shrinkage: int = 10
+) -> DataFrame:
+    """Each user's ``k`` best unrated movies by "those who rated this also rated".
+
+    The model keeps, per movie, the ``neighbours`` that its raters are likeliest to rate too. A
+    candidate's ``score`` sums those chances over the user's movies. Ties, and the places that
+    remain when a user has too few candidates, go to the most rated movies.
+    """
+    raters = training.groupBy("movie_id").agg(F.count("*").alias("raters"))
+    movies, movie_count = with_index(raters, [F.desc("raters"), "movie_id"], "column")
+    rated, measured = materialize_measured(
+        lookup(training, movies, "movie_id").select("user_id", "column"), rows=F.count("*")
+    )
+
+    entries = rated.selectExpr("user_id AS row", "column", "1D AS value")
+    pairs = both_ways(column_products(entries, movie_count, measured["rows"], min_shared), "a", "b")
+    strongest = top_per_group(pairs.drop("product"), ["a"], [F.desc("shared"), "b"], neighbours)
+    model = materialize(
+        strongest.join(movies, F.col("a") == F.col("column"))
+        .groupBy("column")
+        .agg(F.expr(f"collect_list(struct(b AS pick, shared / (raters + {shrinkage}) AS chance)) AS next"))
+    )
+
+    # A user's row without a movie brings enough of the most rated movies to fill all k places.
+    fillers = rated.groupBy("user_id").count()
+    evidence = rated.unionByName(fillers, allowMissingColumns=True)
+    evidence = evidence.repartition(shuffle_width(training.sparkSession), "user_id")
+    votes = lookup(evidence, model, "column", "left").selectExpr(
+        "user_id",
+        f"""inline(IF(
+            column IS NULL,
+            transform(sequence(0, least(count + {k}, {movie_count}) - 1), pick -> struct(pick, 0D AS chance)),
+            array_append(coalesce(next, array()), struct(column AS pick, double('-inf') AS chance))
+        ))""",
+    )
+    scores = votes.groupBy("user_id", "pick").agg(F.round(F.sum("chance"), 9).alias("score"))
+    best = top_per_group(scores.where("score >= 0"), ["user_id"], [F.desc("score"), "pick"], k)
+    named = lookup(materialize(best), movies.withColumnRenamed("column", "pick"), "pick")
+    return named.select("user_id", "place", "movie_id", "score")

@@ -1,0 +1,41 @@
+"""Rules for combining what a batch brings with what earlier batches brought."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def summed(*keys: str) -> Merge:
+    """Add up every other column per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+
+    return merge
+
+
+def latest(keys: Sequence[str], by: Sequence[str]) -> Merge:
+    """Keep the whole row with the greatest ``by`` columns per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*by)).alias("_winner"))
+        return winners.select(*keys, "_winner.*")
+
+    return merge
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key, in the batch where the key first occurs; needs the update output mode.
+
+    Unlike ``dropDuplicates`` this combines copies ahead of the shuffle, so a flood of them is
+    harmless, and the ``aggregates`` decide which copy's values count. In a stream the current time
+    is that of the batch and is restored on a replay, so it tells a new key from a known one.
+    """
+    now = F.current_timestamp()
+    is_new = (F.min(now) == F.max(now)).alias("_is_new")
+    return stream.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
