@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trendspark.operators.skew import salted_join
 from trendspark.scratch import materialize
@@ -54,7 +55,8 @@ def route(tweets: DataFrame, filters: DataFrame, inline_limit: int = INLINE_COND
     wanted = filters.select(F.struct("*").alias("wanted"))
     conditions = 1 + F.zeroifnull(F.array_size("locations")) + F.zeroifnull(F.length("track")) / 100
     if (filters.agg(F.sum(conditions)).first()[0] or 0) <= inline_limit:
-        everything = wanted.agg(F.collect_list("wanted")).scalar()
+        listed = wanted.agg(F.to_json(F.collect_list("wanted"))).first()[0]
+        everything = F.from_json(F.lit(listed), ArrayType(filters.schema))
         # As a generator's output the fields are computed once per tweet, not per subscription.
         fields = F.inline(F.array(F.struct("line_id", "text", "lang", "longitude", "latitude")))
         matched = tweets.select(fields).withColumn("met", F.filter(everything, _matches).filter_id)

@@ -45,7 +45,7 @@ class Scratch:
         self._written.append(Location(spark, path))
         return spark.read.schema(rows.schema).parquet(path)
 
-    def write_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def write_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``write``, also returning named aggregates that are taken in the same pass."""
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
@@ -62,6 +62,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch().write(rows)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Compute ``rows`` once, together with named aggregates over them."""
     return Scratch().write_measured(rows, **measures)

@@ -36,6 +36,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
     harmless, and the ``aggregates`` decide which copy's values count. In a stream the current time
     is that of the batch and is restored on a replay, so it tells a new key from a known one.
     """
-    now = F.current_timestamp()
-    is_new = (F.min(now) == F.max(now)).alias("_is_new")
-    return stream.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
