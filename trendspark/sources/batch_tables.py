@@ -36,7 +36,13 @@ class AppendTable:
         self._partition_by = list(partition_by) or None
         self._write_options = write_options
 
+    def create(self) -> str:
+        """Make the table's folder, so that a stream can watch it before the first batch."""
+        self._root.make_folder()
+        return self.path
+
     def next_batch_id(self) -> int:
+        """The number of batches committed so far."""
         names = (name for name in self._root.names() if name.startswith(_BATCH_PREFIX))
         return max((int(name.removeprefix(_BATCH_PREFIX)) for name in names), default=-1) + 1
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.sources.batch_tables import AppendTable
-from trendspark.sources.filesystem import Location
 from trendspark.sources.tables import SCHEMAS, stream_parquet
 
 TWEET_TOPIC = "india-tweets"
@@ -19,6 +18,9 @@ RECORD_SCHEMA = (
     f"{SCHEMAS['tweet_topic']}, key binary, headers array<struct<key: string, value: binary>>"
 )
 
+# The number of ids that monotonically_increasing_id sets aside for each task.
+_OFFSETS_PER_BATCH = 1 << 33
+
 _KAFKA_COLUMNS = {
     "partition": "partition_no",
     "offset": "offset_no",
@@ -77,15 +79,19 @@ class StoredTopic(AppendTable):
         self.name = name
 
     def stream(self) -> DataFrame:
-        folder = Location(self.spark, self.path)
-        if not folder.exists():
-            folder.make_folder()
-        records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, recursiveFileLookup=True)
-        return records.where(F.col("topic") == self.name)
+        """The topic's records as a stream, from the earliest."""
+        return stream_parquet(self.spark, self.create(), RECORD_SCHEMA, recursiveFileLookup=True)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
-        sent = records.withColumns({"topic": F.lit(self.name), "sent_at": F.current_timestamp()})
-        self.commit(sent.to(self.schema), batch_id)
+        """Store rows as records. Each task is a partition, whose offsets skip between batches."""
+        place_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
+        stamps = {
+            "topic": F.lit(self.name),
+            "partition_no": F.spark_partition_id(),
+            "offset_no": batch_id * _OFFSETS_PER_BATCH + place_in_task,
+            "sent_at": F.current_timestamp(),
+        }
+        self.commit(records.withColumns(stamps).to(self.schema), batch_id)
 
 
 Topic = KafkaTopic | StoredTopic

@@ -28,13 +28,19 @@ _BATCH_BYTES_PER_CORE = 4 * _ROW_GROUP_BYTES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the named table lies in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan parquet files that have the columns of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan a table with its declared schema; ``spread`` suits rows that are costly to process."""
     path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = read_parquet(spark, path, name)
     return _spread_over_cores(rows, path) if spread else rows
 
 

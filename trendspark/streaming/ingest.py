@@ -12,7 +12,6 @@ from trendspark.analytics.feed import REJECT_SCHEMA, parse_feed, rejects, tweets
 from trendspark.analytics.subscriptions import Subscription
 from trendspark.sources.batch_tables import AppendTable, MergeTable
 from trendspark.sources.broker import Topic
-from trendspark.sources.filesystem import Location
 from trendspark.sources.lines import watch_lines
 from trendspark.streaming.job import StreamJob
 from trendspark.streaming.merging import latest
@@ -91,8 +90,7 @@ class FeedToFiles(FeedRelay):
 
     def landed_lines(self) -> DataFrame:
         """The landed files as a stream of ``line``, for a job downstream."""
-        Location(self.files.spark, self.files.path).make_folder()
-        return watch_lines(self.files.spark, self.files.path)
+        return watch_lines(self.files.spark, self.files.create())
 
 
 class TweetTable(StreamJob):

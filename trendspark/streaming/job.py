@@ -87,11 +87,25 @@ class StreamJob(ABC):
 
 
 def print_counts(
-    counts: DataFrame, checkpoint: str, interval: str | None = None, available_now: bool = False
+    counts: DataFrame,
+    checkpoint: str,
+    interval: str | None = None,
+    available_now: bool = False,
+    show_rows: int = 20,
 ) -> StreamingQuery:
     """Print the head of a streaming aggregate, cells uncut, after every batch; store nothing."""
-    writer = counts.writeStream.outputMode("complete").format("console").option("truncate", False)
-    return _launch(counts, writer, checkpoint, interval, available_now)
+    console = counts.writeStream.format("console").options(numRows=show_rows, truncate=False)
+    return _launch(counts, console.outputMode("complete"), checkpoint, interval, available_now)
+
+
+def await_first(*queries: StreamingQuery) -> None:
+    """Wait until one of the queries ends, then stop the others. A query's failure is raised."""
+    try:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _launch(
