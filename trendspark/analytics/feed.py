@@ -3,20 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.json_fields import (
-    has_field,
-    integer_field,
-    is_object,
-    number_field,
-    string_field,
-    with_json,
-)
+from trendspark.functions.json_fields import JsonColumn
 from trendspark.functions.times import HOUR_SECONDS, period_start
 from trendspark.operators.ranking import top
 
 REJECT_SCHEMA = "line_id bigint, reason string, line string"
 
-_POINT = "$.coordinates.coordinates"
+_POINT = ".coordinates.coordinates"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -25,34 +18,35 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     ``reason`` says why a line is not a tweet and is null for tweets. Absent and mistyped fields are
     null. Each line is parsed once, and fields that the caller does not select cost nothing.
     """
-    text = string_field("json", "$.text")
+    json = JsonColumn("_json")
+    text = json.string(".text")
     reason = (
         F.when(text.isNotNull(), F.lit(None))
         .when(F.col("line").isNull() | ~F.col("line").rlike(r"[^ \t\r\n]"), "blank")
-        .when(F.col("json").isNull(), "bad_json")
-        .when(~is_object("json"), "not_object")
-        .when(~has_field("json", "$.text"), "no_text")
+        .when(~json.is_valid(), "bad_json")
+        .when(~json.is_object(), "not_object")
+        .when(~json.has(".text"), "no_text")
         .otherwise("text_not_string")
     )
-    posted = string_field("json", "$.timestamp_ms")
-    longitude, latitude = number_field("json", f"{_POINT}[0]"), number_field("json", f"{_POINT}[1]")
-    is_point = longitude.isNotNull() & latitude.isNotNull() & ~has_field("json", f"{_POINT}[2]")
+    posted = json.string(".timestamp_ms")
+    longitude, latitude = json.number(f"{_POINT}[0]"), json.number(f"{_POINT}[1]")
+    is_pair = ~json.has(f"{_POINT}[2]")
     fields = {
         "reason": reason,
         "text": text,
-        "tweet_id": integer_field("json", "$.id"),
+        "tweet_id": json.integer(".id"),
         "posted_ms": F.when(posted.rlike(r"\A[0-9]{1,13}\z"), posted.try_cast("bigint")),
-        "lang": string_field("json", "$.lang"),
-        "author_id": integer_field("json", "$.user.id"),
-        "followers": integer_field("json", "$.user.followers_count"),
-        "longitude": F.when(is_point, longitude),
-        "latitude": F.when(is_point, latitude),
-        "reply_to_id": integer_field("json", "$.in_reply_to_status_id"),
-        "original_id": integer_field("json", "$.retweeted_status.id"),
-        "deleted_id": integer_field("json", "$.delete.status.id"),
-        "has_notice": is_object("json", "$.delete") | is_object("json", "$.limit"),
+        "lang": json.string(".lang"),
+        "author_id": json.integer(".user.id"),
+        "followers": json.integer(".user.followers_count"),
+        "longitude": F.when(latitude.isNotNull() & is_pair, longitude),
+        "latitude": F.when(longitude.isNotNull() & is_pair, latitude),
+        "reply_to_id": json.integer(".in_reply_to_status_id"),
+        "original_id": json.integer(".retweeted_status.id"),
+        "deleted_id": json.integer(".delete.status.id"),
+        "has_notice": json.is_object(".delete") | json.is_object(".limit"),
     }
-    return with_json(lines, "line", "json").withColumns(fields).drop("json")
+    return json.parse(lines, "line").withColumns(fields).drop(json.name)
 
 
 def tweets(parsed: DataFrame) -> DataFrame:
@@ -80,7 +74,8 @@ def hourly_health(parsed: DataFrame) -> DataFrame:
     )
     # An id has at most one row per hour here, however often it was delivered.
     is_debut = F.col("hour_start") == F.min("hour_start").over(Window.partitionBy("tweet_id"))
-    repeats = F.when(F.col("tweet_id").isNull(), 0).otherwise(F.col("tweets") - is_debut.cast("int"))
+    after_first = F.col("tweets") - is_debut.cast("int")
+    repeats = F.when(F.col("tweet_id").isNotNull(), after_first).otherwise(0)
     return (
         per_id.withColumn("repeats", repeats)
         .groupBy("hour_start")

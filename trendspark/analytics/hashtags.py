@@ -9,13 +9,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.analytics.words import SKETCH_BITS
-from trendspark.functions.text import decode_utf8, hashtag_spellings, line_pieces, space_pieces
+from trendspark.functions.text import (
+    decode_utf8,
+    distinct_tags,
+    hashtag_spellings,
+    line_pieces,
+    space_pieces,
+)
 from trendspark.functions.times import DAY_SECONDS, HOUR_SECONDS, period_start, utc_day
 from trendspark.operators.pairs import repeated_pairs
 from trendspark.operators.ranking import top, top_per_group
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
+COUNT_SCHEMA = "tweet_word string, count bigint"
+
 
 def text_tags(
     rows: DataFrame, column: str, pieces: Callable[[Column], Column] = line_pieces
@@ -33,18 +41,13 @@ def record_tags(records: DataFrame) -> DataFrame:
     return text_tags(texts, "payload", space_pieces)
 
 
-def distinct_tags(pieces: Column) -> Column:
-    """The different tags among an array of pieces, sorted."""
-    tags = F.transform(F.filter(pieces, lambda piece: piece.contains("#")), F.lower)
-    return F.sort_array(F.array_distinct(tags))
-
-
 def count_tags(tags: DataFrame, *by: Column | str) -> DataFrame:
     """The ``count`` of each tag in a table or stream of occurrences, within optional groups."""
     return tags.groupBy(*by, "tweet_word").count()
 
 
 def most_used_first() -> list[Column]:
+    """The order of every board: by count, with ties settled by code point."""
     return [F.desc("count"), F.asc("tweet_word")]
 
 

@@ -4,23 +4,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.text import space_pieces
+from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import top_per_group
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize
 
-
-def line_ids(line: Column) -> Column:
-    """The ids on an adjacency line, ignoring stray spaces; the first leads the line."""
-    return F.array_remove(space_pieces(line), "")
-
-
-def listings(graph_lines: DataFrame) -> DataFrame:
-    """A row of ``hero_id``, ``index`` and ``friend_id`` per id on a line; index 0 is the hero."""
-    lines = graph_lines.select(line_ids(F.col("line")).alias("ids"))
-    led = lines.withColumn("hero_id", F.get("ids", 0))
-    return led.select("hero_id", F.posexplode_outer("ids").alias("index", "friend_id")).where(
-        F.col("index").isNotNull()
-    )
+# What the audit reports, as tests over all the evidence on one hero.
+_PROBLEMS = {
+    "no_line": "sum(lines) = 0",
+    "self_link": "bool_or(own AND given > 0)",
+    "repeated_friend": "bool_or(NOT own AND given > 1)",
+    "one_way": "bool_or(NOT own AND given > 0 AND received = 0)",
+    "no_name": "count(named) = 0",
+    "many_names": "count(named) > 1",
+    "unused_name": "count(own) = 0",
+}
 
 
 def parse_names(name_lines: DataFrame) -> DataFrame:
@@ -34,23 +32,27 @@ def parse_names(name_lines: DataFrame) -> DataFrame:
 def literal_totals(graph_lines: DataFrame) -> DataFrame:
     """Each hero's ``total_friends`` as the lines literally read: one friend per space."""
     line = F.col("line")
+    leader = F.substring_index(line, " ", 1).alias("hero_id")
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    led = graph_lines.where(line.isNotNull()).groupBy(F.substring_index(line, " ", 1).alias("hero_id"))
-    return led.agg(F.sum(spaces).alias("total_friends"))
+    present = graph_lines.where(line.isNotNull())
+    return present.groupBy(leader).agg(F.sum(spaces).alias("total_friends"))
 
 
 def friend_totals(graph_lines: DataFrame) -> DataFrame:
     """Each hero's friend total as the lines literally read, and with stray spaces ignored."""
     line = F.col("line")
-    both = F.create_map(F.lit("literal"), space_pieces(line), F.lit("clean"), line_ids(line))
+    both = F.create_map(F.lit("literal"), space_pieces(line), F.lit("clean"), _line_ids(line))
     readings = graph_lines.select(F.explode(both).alias("reading", "ids")).where("size(ids) > 0")
-    return readings.groupBy(F.col("ids")[0].alias("hero_id")).agg(
-        F.expr("sum(size(ids) - 1) FILTER (WHERE reading = 'literal')").alias("literal_friends"),
-        F.expr("sum(size(ids) - 1) FILTER (WHERE reading = 'clean')").alias("clean_friends"),
+    return aggregate(
+        readings.selectExpr("ids[0] AS hero_id", "reading", "size(ids) - 1 AS friends"),
+        ["hero_id"],
+        literal_friends="sum(friends) FILTER (WHERE reading = 'literal')",
+        clean_friends="sum(friends) FILTER (WHERE reading = 'clean')",
     )
 
 
 def by_popularity() -> list[Column]:
+    """The order of the ranking: most friends first, with ties settled by id and name."""
     return [F.desc("total_friends"), F.asc("hero_id"), F.asc_nulls_first("hero_name")]
 
 
@@ -64,45 +66,56 @@ def most_popular(graph_lines: DataFrame, name_lines: DataFrame, k: int = 10) ->
 
 def named_ranking(graph_lines: DataFrame, name_lines: DataFrame) -> DataFrame:
     """A row per name line of a hero who leads a graph line; equal totals share a ``place``."""
-    names = parse_names(name_lines).select("hero_id", "hero_name")
-    named = lookup(names, materialize(literal_totals(graph_lines)), "hero_id")
+    # The line numbers let the joins deal out even a flood of equal name lines.
+    names = parse_names(name_lines).select("line_id", "hero_id", "hero_name")
+    named = materialize(lookup(names, materialize(literal_totals(graph_lines)), "hero_id"))
     # n listed friends allow at most sqrt(2n) different totals, so this window stays small.
     ahead = Window.orderBy(F.desc("total_friends")).rowsBetween(Window.unboundedPreceding, -1)
-    place = F.zeroifnull(F.sum("count").over(ahead)) + 1
-    places = named.groupBy("total_friends").count().select("total_friends", place.alias("place"))
+    places = aggregate(named, ["total_friends"], tied="count(*)").select(
+        "total_friends", (F.zeroifnull(F.sum("tied").over(ahead)) + 1).alias("place")
+    )
     ranked = lookup(named, materialize(places), "total_friends")
     return ranked.select("hero_id", "total_friends", "hero_name", "place")
 
 
+def listed_pairs(graph_lines: DataFrame) -> DataFrame:
+    """A row per pair ``hero_a <= hero_b`` with how often each lists the other: ``by_a``, ``by_b``.
+
+    Whoever leads a line is also paired with themselves, with the number of those ``lines``. That
+    keeps friendless heroes in the table.
+    """
+    lines = graph_lines.select(_line_ids(F.col("line")).alias("ids"))
+    led = lines.withColumn("leader", F.get("ids", 0))
+    listed = led.select("leader", F.posexplode_outer("ids").alias("index", "id"))
+    ordered = listed.where("index IS NOT NULL").selectExpr(
+        "*", "least(leader, id) AS hero_a", "greatest(leader, id) AS hero_b"
+    )
+    return aggregate(
+        ordered,
+        ["hero_a", "hero_b"],
+        by_a="count_if(index > 0 AND leader <= id)",
+        by_b="count_if(leader > id)",
+        lines="count_if(index = 0)",
+    )
+
+
 def friendships(graph_lines: DataFrame) -> DataFrame:
     """One row per pair of different heroes of whom either lists the other."""
-    pairs = _listed_pairs(listings(graph_lines)).where("hero_a != hero_b")
+    pairs = listed_pairs(graph_lines).where("hero_a != hero_b")
     return pairs.selectExpr(
         "hero_a", "hero_b", "by_a + by_b AS listings", "by_a > 0 AND by_b > 0 AS both_ways"
     )
 
 
-def closed_links(graph_lines: DataFrame) -> DataFrame:
-    """Distinct ``hero_id``, ``friend_id`` rows: every friendship both ways, and each hero to itself.
-
-    The links to themselves keep friendless heroes in the table.
-    """
-    spokes = listings(graph_lines).selectExpr(
-        "stack(3, hero_id, friend_id, friend_id, hero_id, friend_id, friend_id)"
-        " AS (hero_id, friend_id)"
-    )
-    return spokes.distinct()
-
-
-def friend_counts(links: DataFrame) -> DataFrame:
-    """Each hero's number of distinct ``friends``, from ``closed_links``."""
-    return links.groupBy("hero_id").agg((F.count("*") - 1).alias("friends"))
+def friend_counts(pairs: DataFrame) -> DataFrame:
+    """Each ``hero_id`` among ``listed_pairs`` with its number of distinct ``friends``."""
+    ends = pairs.selectExpr("stack(2, hero_a, hero_b) AS hero_id", "hero_a != hero_b AS is_link")
+    return aggregate(ends, ["hero_id"], friends="count_if(is_link)")
 
 
 def degree_histogram(graph_lines: DataFrame) -> DataFrame:
     """Heroes per number of distinct friends, and the share who have at least that many."""
-    degrees = friend_counts(closed_links(graph_lines))
-    counts = degrees.groupBy("friends").agg(F.count("*").alias("hero_count"))
+    counts = aggregate(friend_counts(listed_pairs(graph_lines)), ["friends"], hero_count="count(*)")
     # n friendships allow at most 2 sqrt(n) different degrees, so these windows stay small.
     descending = Window.orderBy(F.desc("friends"))
     everyone = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -112,7 +125,7 @@ def degree_histogram(graph_lines: DataFrame) -> DataFrame:
 
 def audit(graph_lines: DataFrame, name_lines: DataFrame) -> DataFrame:
     """A row per hero and ``problem`` that would distort, drop or multiply them in the ranking."""
-    sides = _listed_pairs(listings(graph_lines)).selectExpr(
+    sides = listed_pairs(graph_lines).selectExpr(
         "stack(2, hero_a, by_a, by_b, hero_b, by_b, by_a) AS (hero_id, given, received)",
         "hero_a = hero_b AS own",
         "lines",
@@ -121,29 +134,11 @@ def audit(graph_lines: DataFrame, name_lines: DataFrame) -> DataFrame:
     evidence = sides.unionByName(
         names.select("hero_id", F.lit(True).alias("named")), allowMissingColumns=True
     )
-    problems = {
-        "no_line": "sum(lines) = 0",
-        "self_link": "bool_or(own AND given > 0)",
-        "repeated_friend": "bool_or(NOT own AND given > 1)",
-        "one_way": "bool_or(NOT own AND given > 0 AND received = 0)",
-        "no_name": "count(named) = 0",
-        "many_names": "count(named) > 1",
-        "unused_name": "count(own) = 0",
-    }
-    flags = evidence.groupBy("hero_id").agg(
-        *(F.expr(test).alias(problem) for problem, test in problems.items())
-    )
-    checks = flags.unpivot("hero_id", list(problems), "problem", "applies")
+    flags = aggregate(evidence, ["hero_id"], **_PROBLEMS)
+    checks = flags.unpivot("hero_id", list(_PROBLEMS), "problem", "applies")
     return checks.where("applies").drop("applies")
 
 
-def _listed_pairs(listed: DataFrame) -> DataFrame:
-    """Per unordered pair, how often each side lists the other; per hero, the lines it leads."""
-    return listed.groupBy(
-        F.least("hero_id", "friend_id").alias("hero_a"),
-        F.greatest("hero_id", "friend_id").alias("hero_b"),
-    ).agg(
-        F.expr("count_if(index > 0 AND hero_id <= friend_id)").alias("by_a"),
-        F.expr("count_if(hero_id > friend_id)").alias("by_b"),
-        F.expr("count_if(index = 0)").alias("lines"),
-    )
+def _line_ids(line: Column) -> Column:
+    """The ids on an adjacency line, ignoring stray spaces; the first leads the line."""
+    return F.array_remove(space_pieces(line), "")

@@ -33,7 +33,10 @@ def cosine_pairs(ratings: DataFrame, min_shared: int) -> DataFrame:
     pairs = pairs.join(movies.toDF("movie_id", "norm_a", "a"), "a")
     pairs = pairs.join(movies.toDF("similar_id", "norm_b", "b"), "b")
     scored = pairs.selectExpr(
-        "movie_id", "similar_id", "shared AS shared_users", "product / (norm_a * norm_b) AS similarity"
+        "movie_id",
+        "similar_id",
+        "shared AS shared_users",
+        "product / (norm_a * norm_b) AS similarity",
     )
     return both_ways(scored, "movie_id", "similar_id")
 

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.analytics.ratings import current_ratings
-from trendspark.sources.batch_tables import AppendTable, SnapshotTable
+from trendspark.operators.grouping import latest
+from trendspark.operators.skew import broadcast_if_small
+from trendspark.scratch import materialize
+from trendspark.sources.batch_tables import AppendTable, MergeTable
+from trendspark.sources.tables import SCHEMAS
 
 # The header line of a rating export.
 EXPORT_HEADER = ("userId", "movieId", "rating", "timestamp")
 
 _FIELDS = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"}
-_FIELD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
 _PAIR = ["user_id", "movie_id"]
 
 _ID = r"\A[0-9]{1,18}\z"
@@ -46,8 +49,8 @@ class ExportLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"line_id bigint, file_no bigint, status string, {_FIELD_SCHEMA}, line string"
-        self._lines = AppendTable(spark, path, f"{schema}, shelf string", partition_by=["shelf"])
+        schema = f"{SCHEMAS['rating_csv']}, status string, {SCHEMAS['ratings']}, shelf string"
+        self._lines = AppendTable(spark, path, schema, partition_by=["shelf"])
 
     def load(self, lines: DataFrame) -> None:
         """Add lines of ``line_id``, ``file_no`` and ``line``."""
@@ -57,17 +60,24 @@ class ExportLedger:
             .when(status.isin("blank", "header"), "skipped")
             .otherwise("quarantine")
         )
-        batch_id = self._lines.next_batch_id()
-        unseen = lines.join(self._lines.read(before=batch_id), ["file_no", "line_id"], "left_anti")
+        load_no = self.load_count()
+        unseen = lines.join(self._lines.read(before=load_no), ["file_no", "line_id"], "left_anti")
         shelved = check_lines(unseen).withColumns(
             {"shelf": shelf, "line": F.when(status != "ok", F.col("line"))}
         )
-        self._lines.commit(shelved, batch_id)
+        self._lines.commit(shelved, load_no)
 
-    def ratings(self) -> DataFrame:
-        return self._lines.read().where("shelf = 'ratings'").select("line_id", *_FIELDS)
+    def load_count(self) -> int:
+        """The number of loads so far, which is also the number that the next one gets."""
+        return self._lines.next_batch_id()
+
+    def ratings(self, load_no: int | None = None) -> DataFrame:
+        """The valid lines as typed rows: all of them, or those that one load added."""
+        lines = self._lines.read() if load_no is None else self._lines.read_batches([load_no])
+        return lines.where("shelf = 'ratings'").select("line_id", *_FIELDS)
 
     def quarantine(self) -> DataFrame:
+        """The lines that failed validation, unchanged and with their file and ``reason``."""
         bad = self._lines.read().where("shelf = 'quarantine'")
         return bad.select("line_id", "file_no", F.col("status").alias("reason"), "line")
 
@@ -79,47 +89,46 @@ class ExportLedger:
 class RatingStore:
     """The latest rating per user and movie, kept current from exports.
 
-    A merge publishes a new version or nothing, and its winner does not depend on the order of the
-    exports. A stopped or repeated merge can therefore simply be run again.
+    The large table that the store starts from is written once. A merge stores only the updates
+    that beat it, and their winner does not depend on the order of the exports. A stopped or
+    repeated merge can therefore simply be run again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.ledger = ExportLedger(spark, f"{path}/exports")
-        schema = f"{_FIELD_SCHEMA}, line_id bigint, seeded boolean"
-        self._table = SnapshotTable(spark, f"{path}/ratings", schema)
+        self._seeded = AppendTable(spark, f"{path}/seed", SCHEMAS["ratings"])
+        self._changes = MergeTable(
+            spark,
+            f"{path}/changes",
+            f"{SCHEMAS['ratings']}, line_id bigint, outcome string",
+            latest(_PAIR, by=["rated_at", "line_id"]),
+        )
 
     def seed(self, ratings: DataFrame) -> None:
-        """Store the ratings that precede all exports; does nothing once the store has a version."""
-        if self._table.next_batch_id() == 0:
-            origin = {"line_id": F.lit(None).cast("bigint"), "seeded": F.lit(True)}
-            self._table.commit(current_ratings(ratings).withColumns(origin), 0)
+        """Store the ratings that precede all exports. A second call does nothing."""
+        if self._seeded.next_batch_id():
+            return
+        if self._changes.next_batch_id():
+            raise ValueError("a store cannot be seeded after its first merge")
+        self._seeded.commit(current_ratings(ratings), 0)
 
     def merge(self, lines: DataFrame) -> None:
         """Apply export lines. The latest time wins; ties go to the export line with the top id."""
         self.ledger.load(lines)
-        valid = check_lines(lines).where("status = 'ok'")
-        updates = valid.select(*_FIELDS, "line_id", F.lit(False).alias("seeded"))
-        version = self._table.next_batch_id()
-        stored = self._table.read(before=version)
-
-        touched = updates.select(*_PAIR).distinct()
-        winners = (
-            stored.join(touched, _PAIR, "left_semi")
-            .unionByName(updates)
-            .groupBy(*_PAIR)
-            .agg(
-                F.max(F.struct("rated_at", "line_id", "rating")).alias("winner"),
-                F.bool_or("seeded").alias("seeded"),
-            )
-            .select(*_PAIR, "winner.*", "seeded")
-        )
-        self._table.commit(stored.join(touched, _PAIR, "left_anti").unionByName(winners), version)
+        for load_no in range(self._changes.next_batch_id(), self.ledger.load_count()):
+            self._changes.commit(self._winning_updates(self.ledger.ratings(load_no)), load_no)
 
     def read(self) -> DataFrame:
         """The ratings, each with the ``outcome`` of all merges: inserted, updated or kept."""
-        outcome = (
-            F.when(~F.col("seeded"), "inserted")
-            .when(F.col("line_id").isNotNull(), "updated")
-            .otherwise("kept")
+        changed = broadcast_if_small(self._changes.read_unmerged().select(*_PAIR))
+        kept = self._seeded.read().join(changed, _PAIR, "left_anti")
+        changes = self._changes.read().drop("line_id")
+        return kept.withColumn("outcome", F.lit("kept")).unionByName(changes)
+
+    def _winning_updates(self, updates: DataFrame) -> DataFrame:
+        updates = materialize(latest(_PAIR, by=["rated_at", "line_id"])(updates))
+        rivals = self._seeded.read().join(broadcast_if_small(updates), _PAIR, "left_semi")
+        compared = updates.join(rivals.selectExpr(*_PAIR, "rated_at AS seeded_at"), _PAIR, "left")
+        return compared.where("seeded_at IS NULL OR seeded_at <= rated_at").withColumn(
+            "outcome", F.expr("IF(seeded_at IS NULL, 'inserted', 'updated')")
         )
-        return self._table.read().select(*_FIELDS, outcome.alias("outcome"))

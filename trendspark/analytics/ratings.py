@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.times import epoch_day
@@ -14,13 +14,9 @@ RATING_SCALE = [half_steps / 2 for half_steps in range(1, 11)]
 ACTIVITY_PERCENTILES = (25, 50, 75, 90, 95, 99)
 
 
-def on_scale(rating: Column) -> Column:
-    return rating.isin(RATING_SCALE)
-
-
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest complete, on-scale rating of each movie; the higher one wins a tie."""
-    valid = ratings.dropna().where(on_scale(F.col("rating")))
+    valid = ratings.dropna().where(F.col("rating").isin(RATING_SCALE))
     # One number instead of a (time, rating) struct keeps this a hash aggregation, without sorts.
     recency = F.expr("CAST(rated_at AS DECIMAL(19)) * 16 + CAST(rating * 2 AS TINYINT)")
     return valid.groupBy("user_id", "movie_id").agg(
@@ -107,7 +103,8 @@ def surges(ratings: DataFrame, min_count: int = 10, factor: int = 10) -> DataFra
     ``single_movie_users`` are that day's raters who never rated another movie. Both windows run
     over daily totals, so a flooded movie or a tireless account has at most one row per day.
     """
-    dated = ratings.withColumn("day", epoch_day(F.col("rated_at"))).dropna(subset=["movie_id", "day"])
+    dated = ratings.withColumn("day", epoch_day(F.col("rated_at")))
+    dated = dated.dropna(subset=["movie_id", "day"])
     month_before = Window.partitionBy("movie_id").orderBy(F.unix_date("day")).rangeBetween(-30, -1)
     count = F.col("rating_count")
     flooded = (
@@ -147,5 +144,5 @@ def activity_quantiles(
         )
     )
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "counts"))
-    rows = summaries.select("subject", "id_count", by_percentile.alias("percentile", "rating_count"))
+    rows = summaries.select("*", by_percentile.alias("percentile", "rating_count"))
     return rows.select("subject", "percentile", "id_count", "rating_count")

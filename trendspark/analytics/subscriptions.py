@@ -1,19 +1,21 @@
 """Selecting tweets by language, keyword and area, for one subscription or a table of them."""
 
-import json
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from trendspark.functions.evaluation import constant, once_per_row
 from trendspark.operators.skew import salted_join
 from trendspark.scratch import materialize
-from trendspark.sources.tables import SCHEMAS
 
 INLINE_CONDITIONS = 500
 
+_KEYWORD_CHARACTERS_PER_CONDITION = 100
 _KEY_LENGTH = 3
 _BAND_DEGREES = 5
 
@@ -41,39 +43,57 @@ class Subscription:
 
     def matches(self) -> Column:
         """The test for a row of a table or stream of parsed tweets."""
-        boxes = [box._asdict() for box in self.boxes]
-        wanted = json.dumps({"lang": self.lang, "track": self.keyword, "locations": boxes})
-        return _matches(F.from_json(F.lit(wanted), SCHEMAS["feed_filters"]))
-
-
-def route(tweets: DataFrame, filters: DataFrame, inline_limit: int = INLINE_CONDITIONS) -> DataFrame:
+        conditions = []
+        if self.lang is not None:
+            conditions.append(F.col("lang") == self.lang)
+        if self.keyword:
+            conditions.append(F.col("text").contains(self.keyword))
+        if self.boxes:
+            conditions.append(reduce(or_, map(_lies_in, self.boxes)))
+        return reduce(and_, conditions, F.lit(True))
+
+
+def route(
+    tweets: DataFrame, filters: DataFrame, inline_limit: int = INLINE_CONDITIONS
+) -> DataFrame:
     """``filter_id``, ``line_id`` and ``text`` for every subscription and tweet that match.
 
     While the subscriptions hold at most ``inline_limit`` conditions, each task carries them all and
     nothing is shuffled. Beyond that, tweets meet only likely subscriptions in an equi-join.
     """
-    wanted = filters.select(F.struct("*").alias("wanted"))
-    conditions = 1 + F.zeroifnull(F.array_size("locations")) + F.zeroifnull(F.length("track")) / 100
-    if (filters.agg(F.sum(conditions)).first()[0] or 0) <= inline_limit:
-        listed = wanted.agg(F.to_json(F.collect_list("wanted"))).first()[0]
-        everything = F.from_json(F.lit(listed), ArrayType(filters.schema))
-        # As a generator's output the fields are computed once per tweet, not per subscription.
-        fields = F.inline(F.array(F.struct("line_id", "text", "lang", "longitude", "latitude")))
-        matched = tweets.select(fields).withColumn("met", F.filter(everything, _matches).filter_id)
-        return matched.select(F.explode_outer("met").alias("filter_id"), "line_id", "text").dropna()
-
-    stored = materialize(tweets.select("line_id", "text", "lang", "longitude", "latitude"))
-    offers = stored.select("line_id", F.explode(_tweet_keys()).alias("key"))
-    likely = salted_join(offers, wanted.withColumn("key", F.explode(_subscription_keys())), "key")
-    matched = likely.join(stored, "line_id").where(_matches(F.col("wanted")))
-    return matched.select("wanted.filter_id", "line_id", "text")
-
-
-def _matches(wanted: Column) -> Column:
+    boxes = F.zeroifnull(F.array_size("locations"))
+    keyword = F.zeroifnull(F.length("track")) / _KEYWORD_CHARACTERS_PER_CONDITION
+    conditions = filters.agg(F.sum(1 + boxes + keyword)).first()[0] or 0
+    tweets = tweets.select("line_id", "text", "lang", "longitude", "latitude")
+    return (_route_inline if conditions <= inline_limit else _route_by_join)(tweets, filters)
+
+
+def _route_inline(tweets: DataFrame, filters: DataFrame) -> DataFrame:
+    listed = [row.asDict(recursive=True) for row in filters.collect()]
+    met = F.filter(constant(listed, ArrayType(filters.schema)), _meets).filter_id
+    fields = tweets.select(once_per_row(F.struct("*")).alias("tweet")).select("tweet.*")
+    return fields.select(F.explode(met).alias("filter_id"), "line_id", "text")
+
+
+def _route_by_join(tweets: DataFrame, filters: DataFrame) -> DataFrame:
+    tweets = materialize(tweets)
+    offers = tweets.select("line_id", F.explode(_tweet_keys()).alias("key"))
+    wanted = filters.select(F.struct("*").alias("wanted"), F.explode(_filter_keys()).alias("key"))
+    likely = salted_join(offers, wanted, "key").join(tweets, "line_id")
+    return likely.where(_meets(F.col("wanted"))).select("wanted.filter_id", "line_id", "text")
+
+
+def _lies_in(box: Box | Column) -> Column:
+    within_width = F.col("longitude").between(box.west, box.east)
+    return within_width & F.col("latitude").between(box.south, box.north)
+
+
+def _meets(wanted: Column) -> Column:
+    """Whether a tweet meets a row of the subscription table, given as a struct."""
+
     def holds_point(box: Column) -> Column:
-        inside = F.col("longitude").between(box.west, box.east)
-        inside &= F.col("latitude").between(box.south, box.north)
-        return inside & ~F.isnan(box.east) & ~F.isnan(box.north)
+        # Spark ranks NaN above every number, which would make such an edge boundless.
+        return _lies_in(box) & ~F.isnan(box.east) & ~F.isnan(box.north)
 
     language = wanted.lang.isNull() | (wanted.lang == F.col("lang"))
     keyword = wanted.track.isNull() | F.col("text").contains(wanted.track)
@@ -81,28 +101,28 @@ def _matches(wanted: Column) -> Column:
     return language & keyword & (anywhere | F.exists(wanted.locations, holds_point))
 
 
-def _subscription_keys() -> Column:
+def _filter_keys() -> Column:
     """Join keys from the most selective condition; a matching tweet has exactly one of them."""
-    wanted = F.col("wanted")
-    bands = F.transform(wanted.locations, lambda box: F.sequence(_band(box.west), _band(box.east)))
+    bands = F.transform("locations", lambda box: F.sequence(_band(box.west), _band(box.east)))
     bands = F.array_distinct(F.flatten(F.array_compact(bands)))
-    opening = F.substring(wanted.track, 1, _KEY_LENGTH)
+    opening = F.substring("track", 1, _KEY_LENGTH)
     return (
-        F.when(wanted.track != "", F.array(_key("text", opening)))
-        .when(F.size(wanted.locations) > 0, F.transform(bands, lambda band: _key("band", band)))
-        .when(wanted.lang.isNotNull(), F.array(_key("lang", wanted.lang)))
+        F.when(F.col("track") != "", F.array(_key("text", opening)))
+        .when(F.size("locations") > 0, F.transform(bands, lambda band: _key("band", band)))
+        .when(F.col("lang").isNotNull(), F.array(_key("lang", F.col("lang"))))
         .otherwise(F.array(F.lit("all")))
     )
 
 
 def _tweet_keys() -> Column:
+    """Every key under which a subscription that matches the tweet could be filed."""
     snippets = [
         F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
         for length in range(1, _KEY_LENGTH + 1)
     ]
     by_text = F.transform(F.array_distinct(F.concat(*snippets)), lambda part: _key("text", part))
-    others = F.array(_key("band", _band(F.col("longitude"))), _key("lang", F.col("lang")), F.lit("all"))
-    return F.concat(by_text, F.array_compact(others))
+    others = [_key("band", _band(F.col("longitude"))), _key("lang", F.col("lang")), F.lit("all")]
+    return F.concat(by_text, F.array_compact(F.array(others)))
 
 
 def _band(longitude: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.functions.evaluation import once_per_row
 from trendspark.functions.text import letter_runs, line_pieces, nonword_pieces
 from trendspark.operators.ranking import top_per_group, with_position
 from trendspark.operators.sequence import seams, with_preceding
@@ -49,10 +50,8 @@ def rank_vocabulary(books: DataFrame) -> DataFrame:
 
 def neighbouring_pairs(books: DataFrame, min_count: int = 3) -> DataFrame:
     """Count each word followed by the next, across line ends, and score the pair by its lift."""
-    # As a generator's output the words are extracted once, not again for each filter on them.
-    lines = books.select(
-        "book_id", "line_id", F.explode(F.array(letter_runs(F.col("line")))).alias("words")
-    ).where(F.size("words") > 0)
+    words = once_per_row(letter_runs(F.col("line"))).alias("words")
+    lines = books.select("book_id", "line_id", words).where(F.size("words") > 0)
 
     placed = lines.select("words", F.posexplode("words").alias("index", "after"))
     inside = placed.where("index > 0").selectExpr("words[index - 1] AS before", "after")

@@ -4,8 +4,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.analytics import heroes, ratings, words
+from trendspark.analytics import feed, heroes, ratings, words
 from trendspark.analytics.rating_exports import ExportLedger, RatingStore
+from trendspark.analytics.subscriptions import route
 from trendspark.cli.options import first_field, option, shown_rows
 from trendspark.plans.catalog import REPORTS
 from trendspark.sources.lines import read_csv_with_header, read_lines
@@ -44,6 +45,14 @@ def merge_ratings(spark: SparkSession, args: Namespace) -> None:
     store.read().groupBy("outcome").count().orderBy("outcome").show()
 
 
+def route_feed(spark: SparkSession, args: Namespace) -> None:
+    """Write the texts of a captured feed into a folder per subscription, and its rejects aside."""
+    parsed = feed.parse_feed(read_parquet(spark, args.feed, "tweet_feed"))
+    routed = route(feed.tweets(parsed), read_parquet(spark, args.filters, "feed_filters"))
+    routed.write.parquet(f"{args.output}/subscriptions", partitionBy="filter_id")
+    feed.rejects(parsed).write.parquet(f"{args.output}/rejects")
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made report over a folder of stored tables."""
     _deliver(REPORTS[args.name](spark, args.tables), args)
@@ -72,6 +81,11 @@ COMMANDS = {
     word_count: [option("path", help="text files"), first_field, shown_rows(10), _output],
     load_ratings: [_exports, _store],
     merge_ratings: [_exports, _store, option("--seed", help="parquet ratings to start from")],
+    route_feed: [
+        option("feed", help="parquet files of line_id, received_at and line"),
+        option("filters", help="parquet files of filter_id, lang, track and locations"),
+        option("--output", required=True, help="new folder for the subscriptions and the rejects"),
+    ],
     report: [
         option("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s"),
         option("tables", help="folder with one <table>.parquet per table"),

@@ -24,8 +24,10 @@ from trendspark.sources.tables import SCHEMAS, read_parquet, stream_parquet
 from trendspark.streaming import engagement, ingest, trends, windows
 from trendspark.streaming.genres import GenreHistogram
 from trendspark.streaming.handover import TrendHandover
+from trendspark.streaming.heavy_hitters import HeavyHitters
 from trendspark.streaming.job import StreamJob, await_first, print_counts
 from trendspark.streaming.late_records import LateRecordSplit
+from trendspark.streaming.milestones import MilestoneAlerts
 from trendspark.streaming.spool import LineSpool
 from trendspark.streaming.words import RunningWordCount, WordCountUpsert
 
@@ -118,7 +120,7 @@ def sliding_boards(spark: SparkSession, args: Namespace) -> None:
 
 def heavy_hitters(spark: SparkSession, args: Namespace) -> None:
     """Track a topic's most used hashtags with a fixed number of counters."""
-    _follow(trends.HeavyHitters(spark, args.output), _topic_tags(spark, args), args)
+    _follow(HeavyHitters(spark, args.output), _topic_tags(spark, args), args)
 
 
 def late_records(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +136,7 @@ def board_history(spark: SparkSession, args: Namespace) -> None:
 def milestones(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert when a hashtag's count in numbered tweet files reaches a power of ten."""
     tags = text_tags(_numbered_files(spark, args), "tweet")
-    _follow(trends.MilestoneAlerts(spark, args.output), tags, args)
+    _follow(MilestoneAlerts(spark, args.output), tags, args)
 
 
 def word_upsert(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +193,7 @@ def _follow_trend(tags: DataFrame, args: Namespace, *feeders: StreamingQuery) ->
 
 
 _output = option("--output", required=True, help="folder for the tables that the job maintains")
-_optional_output = option("--output", help="folder for the counts; without it they are printed only")
+_optional_output = option("--output", help="folder for the counts, else they are printed only")
 _from_feed = [feed_source, schedule(), _output]
 _from_topic = [broker_topic, schedule(TOPIC_INTERVAL), _output]
 _from_numbered_files = [

@@ -1,54 +1,62 @@
-"""Strictly typed access to JSON: a field of another type is null and is never coerced.
+"""Strictly typed access to JSON: a field of another type is null and is never coerced."""
 
-The accessors take the name of a variant column and a JSON path.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LAST_DUPLICATE_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
-
+from trendspark.functions.evaluation import once_per_row
 
-def with_json(rows: DataFrame, text: str, document: str) -> DataFrame:
-    """Add the variant column ``document``: null unless ``text`` is exactly one JSON value.
+_LAST_DUPLICATE_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
-    Of a repeated key the last counts, which is a setting that this switches on for the session.
-    """
-    rows.sparkSession.conf.set(_LAST_DUPLICATE_KEY_WINS, "true")
-    # Spark's parser ignores whatever follows the first value. Inside an array that ends with the
-    # text's own hash, anything left over breaks the array or displaces the hash.
-    parsed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    intact = f"try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({text})"
-    # A generator keeps the optimizer from copying the parse into every filter on the fields.
-    wrapped = rows.selectExpr("*", f"explode(array({parsed})) AS _wrapped")
-    value = F.expr(f"IF({intact}, try_variant_get(_wrapped, '$[0]'), NULL)")
-    return wrapped.withColumn(document, value).drop("_wrapped")
 
+@dataclass(frozen=True)
+class JsonColumn:
+    """The named column of parsed JSON. Paths lead down from its root, as in ``.user.id``."""
 
-def has_field(document: str, path: str) -> Column:
-    """Whether the path leads to any value, JSON null included."""
-    return F.expr(f"try_variant_get({document}, '{path}') IS NOT NULL")
+    name: str
 
+    def parse(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the column, which is null unless the column ``text`` is exactly one JSON value.
 
-def is_object(document: str, path: str = "$") -> Column:
-    return F.expr(f"try_variant_get({document}, '{path}', 'struct<>') IS NOT NULL")
+        Of a repeated key the last counts, a setting that this switches on for the session.
+        """
+        rows.sparkSession.conf.set(_LAST_DUPLICATE_KEY_WINS, "true")
+        # Spark's parser ignores whatever follows the first value. Inside an array that ends with
+        # the text's own hash, anything left over breaks the array or displaces the hash.
+        wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+        intact = F.expr(f"try_variant_get({self.name}, '$[1]', 'bigint') = xxhash64({text})")
+        parsed = rows.withColumn(self.name, once_per_row(wrapped))
+        return parsed.withColumn(self.name, once_per_row(F.when(intact, F.col(self.name))))
 
+    def is_valid(self) -> Column:
+        """Whether the text could be parsed."""
+        return F.expr(f"{self.name} IS NOT NULL")
 
-def string_field(document: str, path: str) -> Column:
-    return _typed_field(document, path, "= 'STRING'", "string")
+    def has(self, path: str) -> Column:
+        """Whether the path leads to any value, JSON null included."""
+        return F.expr(f"{self._get(path)} IS NOT NULL")
 
+    def is_object(self, path: str = "") -> Column:
+        """Whether the path leads to an object."""
+        return F.expr(f"{self._get(path, 'struct<>')} IS NOT NULL")
 
-def integer_field(document: str, path: str) -> Column:
-    """A number written without fraction or exponent that fits in 64 bits."""
-    return _typed_field(document, path, "= 'BIGINT'", "bigint")
+    def string(self, path: str) -> Column:
+        """A string with its escapes resolved."""
+        # Any value can be read as a string, but only a string as bytes.
+        return F.expr(f"string({self._get(path, 'binary')})")
 
+    def integer(self, path: str) -> Column:
+        """A number written without fraction or exponent that fits in 64 bits."""
+        return self._typed(path, "= 'BIGINT'", "bigint")
 
-def number_field(document: str, path: str) -> Column:
-    return _typed_field(document, path, "LIKE ANY ('BIGINT', 'DOUBLE', 'DECIMAL%')", "double")
+    def number(self, path: str) -> Column:
+        """Any number, as a double."""
+        return self._typed(path, "IN ('BIGINT', 'DECIMAL', 'DOUBLE')", "double")
 
+    def _typed(self, path: str, type_test: str, sql_type: str) -> Column:
+        kind = f"substring_index(schema_of_variant({self._get(path)}), '(', 1)"
+        return F.expr(f"IF({kind} {type_test}, {self._get(path, sql_type)}, NULL)")
 
-def _typed_field(document: str, path: str, type_test: str, sql_type: str) -> Column:
-    return F.expr(
-        f"IF(schema_of_variant(try_variant_get({document}, '{path}')) {type_test},"
-        f" try_variant_get({document}, '{path}', '{sql_type}'), NULL)"
-    )
+    def _get(self, path: str, sql_type: str = "variant") -> str:
+        return f"try_variant_get({self.name}, '$[0]{path}', '{sql_type}')"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHTAG_SPELLING = r"#[\p{L}\p{M}\p{N}_]+"
+_EDGE_PUNCTUATION = ".,;:!?\"'()"
 
 
 def with_line_breaks_as(text: Column, replacement: str) -> Column:
@@ -40,6 +41,19 @@ def hashtag_spellings(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_HASHTAG_SPELLING), 0)
 
 
+def distinct_tags(pieces: Column) -> Column:
+    """The different pieces that contain '#', lower-cased and sorted."""
+    tags = F.transform(F.filter(pieces, lambda piece: piece.contains("#")), F.lower)
+    return F.sort_array(F.array_distinct(tags))
+
+
+def context_words(pieces: Column) -> Column:
+    """The different pieces that are not tags, lower-cased and without punctuation at their ends."""
+    plain = F.filter(pieces, lambda piece: ~piece.contains("#"))
+    words = F.transform(plain, lambda piece: F.btrim(F.lower(piece), F.lit(_EDGE_PUNCTUATION)))
+    return F.array_remove(F.array_distinct(words), "")
+
+
 def decode_utf8(payload: Column) -> Column:
     """Read bytes as UTF-8, with U+FFFD in place of invalid sequences."""
     return F.make_valid_utf8(payload.cast("string"))

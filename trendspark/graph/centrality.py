@@ -1,16 +1,16 @@
-"""How central each hero is: PageRank, harmonic closeness and betweenness."""
+"""How central each hero is: PageRank and harmonic closeness."""
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count, islice
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.graph.network import STEPS_PER_JOB, Graph, aggregate
-from trendspark.graph.traversal import breadth_first, with_component_sizes
-from trendspark.operators.ranking import top_per_group, with_position
-from trendspark.operators.sequence import with_preceding
+from trendspark.graph.messaging import STEPS_PER_JOB, Messenger, messaging
+from trendspark.graph.network import Graph
+from trendspark.graph.traversal import with_component_sizes
+from trendspark.operators.grouping import aggregate
+from trendspark.operators.ranking import top_per_group
 from trendspark.scratch import Scratch, materialize
 
 _WORD_BITS = 64
@@ -27,28 +27,29 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     """
     scratch, weights = Scratch(), _chebyshev_weights(damping)
     state = graph.nodes.selectExpr("node", "1D AS mass", "1D AS previous")
-    while True:
-        for weight in islice(weights, STEPS_PER_JOB):
-            inflow = "sum(IF(own, 0D, mass / friends))"
-            state = aggregate(
-                graph.send(state.select("node", "mass", "previous")),
-                ["node"],
-                pulled=f"{1 - damping}D + {damping}D * {inflow}",
-                older="sum(IF(own, previous, 0D))",
-                previous="sum(IF(own, mass, 0D))",
-                degree="nullif(count(*) - 1, 0)",
-            ).withColumn("mass", F.expr(f"older + {weight}D * (pulled - older)"))
-        state, measured = scratch.write_measured(
-            state,
-            residual=F.expr("coalesce(max(abs(pulled - previous) / degree), 0D)"),
-            least=F.expr("coalesce(min(pulled / degree), 0D)"),
-            total=F.expr(f"coalesce(sum(IF(degree IS NULL, {1 - damping}D, 1D)), 1D)"),
-        )
-        scratch.keep_last()
-        error = measured["residual"] * damping / (1 - damping)
-        if error <= tolerance * (measured["least"] - error):
-            score = (F.col("pulled") / measured["total"]).alias("score")
-            return graph.nodes.join(state, "node").select("hero_id", score)
+    with messaging(graph) as messenger:
+        while True:
+            for weight in islice(weights, STEPS_PER_JOB):
+                state = aggregate(
+                    messenger.send(state.select("node", "mass", "previous")),
+                    ["node"],
+                    pulled=f"{1 - damping}D + {damping}D * sum(IF(own, 0D, mass / friends))",
+                    older="sum(IF(own, previous, 0D))",
+                    previous="sum(IF(own, mass, 0D))",
+                    degree="nullif(count(*) - 1, 0)",
+                ).withColumn("mass", F.expr(f"older + {weight}D * (pulled - older)"))
+            state, measured = scratch.write_measured(
+                state,
+                residual=F.expr("coalesce(max(abs(pulled - previous) / degree), 0D)"),
+                least=F.expr("coalesce(min(pulled / degree), 0D)"),
+                total=F.expr(f"coalesce(sum(IF(degree IS NULL, {1 - damping}D, 1D)), 1D)"),
+            )
+            scratch.keep_last()
+            error = measured["residual"] * damping / (1 - damping)
+            if error <= tolerance * (measured["least"] - error):
+                break
+    score = (F.col("pulled") / measured["total"]).alias("score")
+    return graph.nodes.join(state, "node").select("hero_id", score)
 
 
 def closeness(graph: Graph, pivots: int = 512) -> DataFrame:
@@ -57,11 +58,12 @@ def closeness(graph: Graph, pivots: int = 512) -> DataFrame:
     Friends are counted exactly and the next ring with HyperLogLog sketches. The heroes beyond are
     credited with the mean 1 / distance of the component's random pivots that lie that far off.
     """
-    members = with_component_sizes(graph)
-    known = graph.nodes.join(members, "node").join(_within_two(graph), "node")
-    near = known.join(_far_pivots(graph, members, pivots), "node").withColumn(
-        "within_two", F.expr("greatest(friends, least(ball, size - far_count) - 1)")
-    )
+    members = materialize(with_component_sizes(graph))
+    with messaging(graph) as messenger:
+        balls = _two_step_balls(messenger)
+        far = _far_pivots(messenger, members, pivots)
+    within_two = F.expr("greatest(friends, least(ball, size - far_count) - 1)")
+    near = members.join(balls, "node").join(far, "node").withColumn("within_two", within_two)
     far_mean = "IF(far_count = 0, 1 / 3, far_sum / far_count)"
     return near.selectExpr(
         "hero_id",
@@ -70,43 +72,32 @@ def closeness(graph: Graph, pivots: int = 512) -> DataFrame:
     )
 
 
-def betweenness(graph: Graph, samples: int = 256) -> DataFrame:
-    """Each hero's estimated mean share of the shortest paths between two others.
-
-    Brandes' dependencies are accumulated for a weighted sample of sources, all in the same passes.
-    The result is exact when there are no more possible sources than ``samples``.
-    """
-    sources = _sample_sources(graph, samples)
-    layers = breadth_first(graph, sources)
-    ordered_pairs = max(1.0, float(graph.node_count - 1) * (graph.node_count - 2))
-    totals = _dependencies(graph, layers, sources.selectExpr("node AS source", "weight"))
-    share = F.least(F.zeroifnull("dependency") / ordered_pairs, F.lit(1.0))
-    return graph.nodes.join(totals, "node", "left").select("hero_id", share.alias("betweenness"))
-
-
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2 / (2 - radius**2)
     while True:
-        yield weight
+        # The weights converge, and once rounded they are equal and share their generated code.
+        yield round(weight, 2)
         weight = 1 / (1 - radius**2 * weight / 4)
 
 
-def _within_two(graph: Graph) -> DataFrame:
+def _two_step_balls(messenger: Messenger) -> DataFrame:
     """The estimated size of each node's two-step ``ball``, the node included."""
-    members = graph.circles.selectExpr("node", "explode(members) AS member")
+    members = messenger.circles.selectExpr("node", "explode(members) AS member")
     sketches = aggregate(members, ["node"], circle=f"hll_sketch_agg(member, {_SKETCH_BITS})")
-    return aggregate(graph.send(sketches), ["node"], ball="hll_sketch_estimate(hll_union_agg(circle))")
+    united = "hll_sketch_estimate(hll_union_agg(circle))"
+    return materialize(aggregate(messenger.send(sketches), ["node"], ball=united))
 
 
-def _far_pivots(graph: Graph, members: DataFrame, pivots: int) -> DataFrame:
+def _far_pivots(messenger: Messenger, members: DataFrame, pivots: int) -> DataFrame:
     """Per node, the number of pivots three or more steps away and the sum of their 1 / distance.
 
     Each pivot is one bit, which components can share, so all searches advance by a bitwise OR.
     """
     words = [f"bits_{word}" for word in range(-(-pivots // _WORD_BITS))]
-    chosen = top_per_group(members, ["label"], [F.xxhash64("node"), "node"], pivots)
-    state = graph.nodes.join(chosen.selectExpr("node", "place - 1 AS bit"), "node", "left").selectExpr(
+    chosen = top_per_group(members, ["label"], [F.xxhash64("hero_id"), "node"], pivots)
+    marked = members.join(chosen.selectExpr("node", "place - 1 AS bit"), "node", "left")
+    state = marked.selectExpr(
         "node",
         *(
             f"IF(bit div {_WORD_BITS} = {word}, shiftleft(1L, bit % {_WORD_BITS}), 0L) AS {name}"
@@ -120,14 +111,14 @@ def _far_pivots(graph: Graph, members: DataFrame, pivots: int) -> DataFrame:
     )
     own = {name: f"max(IF(own, {name}, NULL))" for name in ("seen", "far_count", "far_sum")}
     merged = {name: f"bit_or({name})" for name in words}
-    gained = " + ".join(f"bit_count({name})" for name in words) + " - seen"
+    gained = F.expr(" + ".join(f"bit_count({name})" for name in words) + " - seen")
 
     scratch = Scratch()
     while True:
         for _ in range(STEPS_PER_JOB):
-            heard = graph.send(state, active="gained > 0")
+            heard = messenger.send(state, active="gained > 0")
             state = aggregate(heard, ["node"], **merged, **own, distance="max(distance) + 1")
-            state = state.withColumn("gained", F.expr(gained)).selectExpr(
+            state = state.withColumn("gained", gained).selectExpr(
                 "node",
                 *words,
                 "gained",
@@ -140,56 +131,3 @@ def _far_pivots(graph: Graph, members: DataFrame, pivots: int) -> DataFrame:
         scratch.keep_last()
         if not measured["moving"]:
             return state.select("node", "far_count", "far_sum")
-
-
-def _sample_sources(graph: Graph, samples: int) -> DataFrame:
-    """At most ``samples`` nodes, each with the ``weight`` that makes sums over them unbiased.
-
-    A source's influence grows with its component, so that is its chance of being drawn. Nodes are
-    lined up by their best-connected friend and their degree, and drawn at even intervals, so every
-    kind of neighbourhood gets its due share of the sample.
-    """
-    possible = with_component_sizes(graph).where("size > 2")
-    surroundings = aggregate(
-        graph.send(possible.select("node")), ["node"], best="max(friends)", degree="count(*)"
-    )
-    order = ["size", "label", F.floor(F.log2("best")), "degree", F.xxhash64("node")]
-    lined_up = with_position(possible.join(surroundings, "node"), order, "position")
-    candidates, length = lined_up.agg(F.count("*"), F.sum(F.col("size").cast("double"))).first()
-    if candidates <= samples:
-        return lined_up.selectExpr("node", "1D AS weight")
-
-    chances = lined_up.withColumn("chance", F.col("size") * (samples / length))
-    drawn = with_preceding(chances, [], ["position"], sums=["chance"]).selectExpr(
-        "node", "(floor(chance_before + chance + 0.5) - floor(chance_before + 0.5)) / chance AS weight"
-    )
-    return materialize(drawn.where("weight > 0"))
-
-
-def _dependencies(graph: Graph, layers: list[DataFrame], weights: DataFrame) -> DataFrame:
-    """Each node's weighted ``dependency``, summed over the sources from the farthest layer inward.
-
-    A row that has been passed inward loses its source and rides along as part of its node's total.
-    """
-    state = graph.nodes.limit(0).selectExpr("node AS source", "node", "0D AS dependency", "0D AS flow")
-    totals = [state]
-    for step, layer in zip(count(1), reversed(layers[1:])):
-        passed = graph.send(state, active="source IS NOT NULL").selectExpr(
-            "IF(own, NULL, source) AS source", "node", "IF(own, dependency, flow) AS amount"
-        )
-        receivers = layer.join(F.broadcast(weights), "source").select("source", "node", "paths", "weight")
-        gathered = aggregate(
-            passed.unionByName(receivers, allowMissingColumns=True),
-            ["source", "node"],
-            amount="coalesce(sum(amount), 0D)",
-            paths="max(paths)",
-            weight="max(weight)",
-        )
-        state = gathered.where("source IS NULL OR paths IS NOT NULL").selectExpr(
-            "source", "node", "amount * coalesce(paths, 1D) AS dependency", "weight / paths + amount AS flow"
-        )
-        if step % STEPS_PER_JOB == 0 or step == len(layers) - 1:
-            stored = materialize(state)
-            totals.append(stored.where("source IS NULL"))
-            state = stored.where("source IS NOT NULL")
-    return aggregate(reduce(DataFrame.unionByName, totals, state), ["node"], dependency="sum(dependency)")

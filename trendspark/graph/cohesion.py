@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.graph.network import STEPS_PER_JOB, Graph, aggregate
+from trendspark.graph.messaging import STEPS_PER_JOB, messaging
+from trendspark.graph.network import Graph
+from trendspark.operators.grouping import aggregate
 from trendspark.operators.skew import lookup
 from trendspark.scratch import Scratch, materialize
 
@@ -25,13 +27,13 @@ def triangles(graph: Graph) -> DataFrame:
     outgoing ones, hubs have hardly any, and each triangle is found once, by intersecting the
     outgoing lists at the two ends of a link.
     """
-    ends = lookup(graph.links(), graph.nodes.selectExpr("node AS friend", "friends AS theirs"), "friend")
+    degrees = graph.nodes.selectExpr("node AS friend", "friends AS theirs")
+    ends = lookup(graph.links(), degrees, "friend")
     upward = ends.where("friends < theirs OR (friends = theirs AND node < friend)")
     outgoing = materialize(aggregate(upward, ["node"], higher="collect_list(friend)"))
 
-    wedges = lookup(
-        outgoing.withColumn("friend", F.explode("higher")), outgoing.toDF("friend", "beyond"), "friend"
-    )
+    links = outgoing.withColumn("friend", F.explode("higher"))
+    wedges = lookup(links, outgoing.toDF("friend", "beyond"), "friend")
     closed = wedges.select("node", "friend", F.explode(F.array_intersect("higher", "beyond")))
     corners = closed.select(F.explode(F.array("*")).alias("node"))
     counts = aggregate(corners, ["node"], triangles="count(*)")
@@ -52,34 +54,41 @@ def core_numbers(graph: Graph) -> DataFrame:
     """
     scratch = Scratch()
     state = graph.nodes.selectExpr("node", "friends AS core")
-    while True:
-        for _ in range(STEPS_PER_JOB):
-            tallies = aggregate(
-                graph.send(state.select("node", "core")),
-                ["node", "core"],
-                votes="count_if(NOT own)",
-                held="bool_or(own)",
-            )
-            state = aggregate(tallies, ["node"], before="max(IF(held, core, 0))", core=_H_INDEX)
-        state, measured = scratch.write_measured(state, falling=F.expr("count_if(core < before)"))
-        scratch.keep_last()
-        if not measured["falling"]:
-            cores = graph.nodes.join(state, "node")
-            return cores.selectExpr("hero_id", "friends", "int(core) AS core_number")
+    with messaging(graph) as messenger:
+        while True:
+            for _ in range(STEPS_PER_JOB):
+                tallies = aggregate(
+                    messenger.send(state.select("node", "core")),
+                    ["node", "core"],
+                    votes="count_if(NOT own)",
+                    held="bool_or(own)",
+                )
+                state = aggregate(tallies, ["node"], before="max(IF(held, core, 0))", core=_H_INDEX)
+            falling = F.expr("count_if(core < before)")
+            state, measured = scratch.write_measured(state, falling=falling)
+            scratch.keep_last()
+            if not measured["falling"]:
+                break
+    cores = graph.nodes.join(state, "node")
+    return cores.selectExpr("hero_id", "friends", "int(core) AS core_number")
 
 
 def communities(graph: Graph, steps: int = 10) -> DataFrame:
-    """Label propagation: all heroes at once adopt their circle's commonest label, ties to the least."""
+    """Label propagation: all heroes at once adopt the commonest label of their circle.
+
+    Ties go to the smallest label. Votes are counted per label first, which spreads out a hub's.
+    """
     scratch = Scratch()
     labels = graph.nodes.selectExpr("node", "node AS label")
-    for step in range(1, steps + 1):
-        tallies = aggregate(graph.send(labels), ["node", "label"], votes="count(*)")
-        labels = aggregate(tallies, ["node"], label="min(struct(-votes, label)).label")
-        if step % STEPS_PER_JOB == 0 or step == steps:
-            labels = scratch.write(labels)
-            scratch.keep_last()
+    with messaging(graph) as messenger:
+        for step in range(1, steps + 1):
+            tallies = aggregate(messenger.send(labels), ["node", "label"], votes="count(*)")
+            labels = aggregate(tallies, ["node"], label="min(struct(-votes, label)).label")
+            if step % STEPS_PER_JOB == 0 or step == steps:
+                labels = scratch.write(labels)
+                scratch.keep_last()
 
-    sizes = aggregate(labels, ["label"], community_size="count(*)").withColumn("first", F.col("label"))
+    sizes = aggregate(labels, ["label"], first="min(label)", community_size="count(*)")
     named = materialize(graph.named(sizes, "first", "community_id"))
     members = lookup(graph.nodes.join(labels, "node"), named, "label")
     return members.select("hero_id", "community_id", "community_size")

@@ -1,4 +1,4 @@
-"""The friendship graph in the form that the algorithms iterate over."""
+"""The friendship graph in the form that the algorithms work on."""
 
 from dataclasses import dataclass
 
@@ -10,10 +10,7 @@ from trendspark.operators.ranking import with_position
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
-SHARD_SIZE = 4096
-
-# Iterations that are chained into one Spark job before their state is written out.
-STEPS_PER_JOB = 4
+SHARD_SIZE = 32_768
 
 
 @dataclass(frozen=True)
@@ -23,34 +20,43 @@ class Graph:
     ``nodes`` has ``hero_id``, ``friends`` and an integer ``node`` that sorts like the id. A node's
     circle is the node with its friends. ``circles`` has ``node``, ``friends``, ``shard`` and the
     array ``members``: a hub's circle is cut by hash into a power of two of shards, so that no row
-    and no task holds all of it.
+    and no task holds all of it. ``centre`` is the first node with ``max_friends``.
     """
 
     nodes: DataFrame
     circles: DataFrame
+    shard_size: int
     node_count: int
     link_count: int
     max_friends: int
-    shard_size: int
+    centre: int
 
     @classmethod
-    def from_links(cls, links: DataFrame, shard_size: int = SHARD_SIZE) -> "Graph":
-        """Build the graph from rows as ``closed_links`` gives them."""
-        links = materialize(links)
-        nodes = with_position(friend_counts(links), ["hero_id"], "node")
-        members = nodes.selectExpr("hero_id AS friend_id", "node AS member")
-        numbered = lookup(lookup(links, members, "friend_id"), nodes, "hero_id")
-        shard = F.pmod(F.hash("member"), _shard_count(F.col("friends"), shard_size)).alias("shard")
+    def from_pairs(cls, pairs: DataFrame, shard_size: int = SHARD_SIZE) -> "Graph":
+        """Build the graph from distinct ``hero_a <= hero_b``; equal ids only name a hero."""
+        pairs = materialize(pairs.select("hero_a", "hero_b"))
+        nodes = with_position(friend_counts(pairs), ["hero_id"], "node")
+
+        links = pairs.where("hero_a != hero_b")
+        for end in ("a", "b"):
+            links = lookup(links, nodes.toDF(f"hero_{end}", f"friends_{end}", end), f"hero_{end}")
+        members = links.selectExpr(
+            "stack(2, a, friends_a, b, b, friends_b, a) AS (node, friends, member)"
+        ).unionByName(nodes.selectExpr("node", "friends", "node AS member"))
+        shard = F.pmod(F.hash("member"), _shard_count(F.col("friends"), shard_size))
+        shards = members.groupBy("node", "friends", shard.alias("shard"))
+
         circles, measured = materialize_measured(
-            numbered.groupBy("node", "friends", shard).agg(F.collect_list("member").alias("members")),
-            nodes=F.count_if(F.array_contains("members", F.col("node"))),
-            members=F.zeroifnull(F.sum(F.size("members"))),
-            max_friends=F.zeroifnull(F.max("friends")),
+            shards.agg(F.collect_list("member").alias("members")),
+            node_count=F.expr("count_if(array_contains(members, node))"),
+            link_count=F.expr("zeroifnull(sum(size(array_remove(members, node)))) div 2"),
+            max_friends=F.expr("zeroifnull(max(friends))"),
+            centre=F.expr("zeroifnull(min(struct(-friends, node)).node)"),
         )
-        link_count = (measured["members"] - measured["nodes"]) // 2
-        return cls(nodes, circles, measured["nodes"], link_count, measured["max_friends"], shard_size)
+        return cls(nodes, circles, shard_size, **measured)
 
     def shard_count(self, friends: Column) -> Column:
+        """The number of shards of a circle with that many friends."""
         return _shard_count(friends, self.shard_size)
 
     def links(self) -> DataFrame:
@@ -58,41 +64,12 @@ class Graph:
         spokes = self.circles.selectExpr("node", "friends", "explode(members) AS friend")
         return spokes.where("friend != node")
 
-    def send(self, state: DataFrame, active: str = "true") -> DataFrame:
-        """Deliver each row of ``state`` to its ``node`` and, if ``active``, to the node's friends.
-
-        A delivered row has the receiver as ``node``, the ``sender``, the sender's number of
-        ``friends``, whether it is the receiver's ``own`` row, and the other columns of ``state``.
-        Callers aggregate by receiver, which Spark does per task first, so hubs do not pile up rows.
-        """
-        carried = [name for name in state.columns if name != "node"]
-        key = ["node"]
-        if self.max_friends > self.shard_size:
-            shards = self.shard_count(F.col("friends")).alias("shards")
-            hubs = self.nodes.where(F.col("friends") > self.shard_size).select("node", shards)
-            state = state.join(hubs, "node", "left").withColumn(
-                "shard", F.expr("explode(sequence(0, coalesce(shards, 1) - 1))")
-            )
-            key.append("shard")
-        receivers = f"CASE WHEN {active} THEN members WHEN shard = 0 THEN array(node) END"
-        delivered = state.join(self.circles, key).selectExpr(
-            f"explode({receivers}) AS receiver", "node AS sender", "friends", *carried
-        )
-        return delivered.selectExpr(
-            "receiver AS node", "sender", "friends", "receiver = sender AS own", *carried
-        )
-
     def named(self, rows: DataFrame, node: str, hero_id: str) -> DataFrame:
         """Replace a column of node numbers, which may be null or mostly equal, by their ids."""
         names = self.nodes.select(F.col("node").alias(node), F.col("hero_id").alias(hero_id))
         return lookup(rows, names, node, "left").drop(node)
 
 
-def aggregate(rows: DataFrame, keys: list[str], **expressions: str) -> DataFrame:
-    """Group by ``keys`` and compute named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in expressions.items()))
-
-
 def _shard_count(friends: Column, shard_size: int) -> Column:
-    doublings = F.ceil(F.log2(F.greatest(friends / shard_size, F.lit(1))))
-    return F.pow(2, doublings).cast("int")
+    doublings = F.ceil(F.log2(friends / shard_size))
+    return F.when(friends <= shard_size, 1).otherwise(F.pow(2, doublings).cast("int"))

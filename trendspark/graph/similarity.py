@@ -1,100 +1,59 @@
-"""Heroes who have friends in common, found without pairing up the friends of a hub."""
-
-import math
+"""Heroes with nearly the same friends, found exactly by prefix filtering."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.graph.network import Graph, aggregate
-from trendspark.operators.pairs import both_ways, tiled_pairs
-from trendspark.operators.ranking import top_per_group
-from trendspark.operators.sequence import with_preceding
+from trendspark.graph.network import Graph
+from trendspark.operators.grouping import aggregate
+from trendspark.operators.sequence import with_row_index
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize
 
-
-def friend_suggestions(graph: Graph, k: int = 5, hub_friends: int | None = None) -> DataFrame:
-    """For each hero, exactly the ``k`` strangers who share most friends, and at least two."""
-    candidates = strangers(graph, k, min_mutual=2, hub_friends=hub_friends)
-    best = top_per_group(candidates, ["node"], [F.desc("mutual_friends"), "other"], k)
-    named = graph.named(graph.nodes.join(materialize(best), "node"), "other", "suggested_id")
-    return named.select("hero_id", "place", "suggested_id", "mutual_friends")
-
-
-def strangers(graph: Graph, k: int, min_mutual: int, hub_friends: int | None = None) -> DataFrame:
-    """Unlinked ``node`` and ``other`` with their exact number of ``mutual_friends``.
-
-    Hubs are the nodes with more than ``hub_friends`` friends, by default sqrt(2m) of m links. All
-    pairs that share an ordinary friend are returned; their ``intimacy`` is the sum of 1 / degree
-    over those friends. Of the pairs that share just two or more hubs, which can be quadratically
-    many, each node gets enough to include its best ``k``.
-    """
-    hub_friends = hub_friends or math.isqrt(2 * graph.link_count)
-    links = graph.links()
-    ordinary = links.where(F.col("friends").between(2, hub_friends))
-    pairs = aggregate(
-        tiled_pairs(ordinary, ["node", "friends"], "friend", F.col("friends")),
-        ["a", "b"],
-        mutual_friends="count(*)",
-        intimacy="sum(1 / friends)",
-    ).join(links.selectExpr("node AS a", "friend AS b").where("a < b"), ["a", "b"], "left_anti")
-    pairs = pairs.withColumnsRenamed({"a": "node", "b": "other"})
-    enough = F.col("mutual_friends") >= min_mutual
-    if graph.max_friends <= hub_friends:
-        return both_ways(pairs.where(enough), "node", "other")
-
-    spokes = links.where(F.col("friends") > hub_friends).selectExpr("friend AS node", "node AS hub")
-    followers = materialize(aggregate(spokes, ["node"], hubs="sort_array(collect_list(hub))"))
-    pairs = lookup(lookup(pairs, followers, "node", "left"), followers.toDF("other", "theirs"), "other", "left")
-    shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "theirs")))
-    pairs = pairs.withColumn("mutual_friends", F.col("mutual_friends") + shared_hubs)
-    found = both_ways(pairs.where(enough).drop("hubs", "theirs"), "node", "other").unionByName(
-        _through_hubs(links, followers.where("size(hubs) > 1"), k).where(enough)
-    )
-    return aggregate(
-        found, ["node", "other"], mutual_friends="max(mutual_friends)", intimacy="max(intimacy)"
-    )
+_PAIR = ["node", "size", "other", "other_size"]
 
 
 def similar_circles(graph: Graph, min_percent: int = 60, min_friends: int = 5) -> DataFrame:
     """All pairs of heroes whose sets of friends have a Jaccard similarity of ``min_percent``.
 
     With each hero's friends listed from the least to the best connected, two similar lists must
-    agree on an entry near their start (prefix filtering). Hubs come last, so they pair up only
-    heroes who have little else. Candidates are then checked on their whole circles.
+    agree on an entry near their start. Hubs come last, so they pair up only heroes who have little
+    else. Candidates are then checked on their whole circles.
     """
-    eligible = graph.nodes.where(F.col("friends") >= min_friends).selectExpr("node", "friends AS size")
-    lists = lookup(
-        graph.links().selectExpr("friend AS node", "node AS friend", "friends AS fame", "1 AS entries"),
-        eligible,
-        "node",
+    candidates = _candidates(graph, min_percent, min_friends)
+    overlaps = aggregate(_shard_overlaps(graph, candidates), _PAIR, shared_friends="sum(overlap)")
+    similar = materialize(overlaps.where(_is_enough("shared_friends", min_percent)))
+    return graph.named(graph.named(similar, "node", "one"), "other", "two").selectExpr(
+        "least(one, two) AS hero_a",
+        "greatest(one, two) AS hero_b",
+        "shared_friends",
+        "shared_friends / (size + other_size - shared_friends) AS similarity",
     )
+
+
+def _candidates(graph: Graph, min_percent: int, min_friends: int) -> DataFrame:
+    """Pairs, the larger circle first, that agree on an entry with enough of both lists left."""
+    entries = graph.links().selectExpr("friend AS node", "node AS friend", "friends AS fame")
+    eligible = graph.nodes.where(F.col("friends") >= min_friends)
+    lists = lookup(entries, eligible.selectExpr("node", "friends AS size"), "node")
     prefixes = materialize(
-        with_preceding(lists, ["node"], ["fame", "friend"], sums=["entries"])
-        .selectExpr("friend", "node", "size", "size - entries_before AS rest")
+        with_row_index(lists, ["node"], ["fame", "friend"], "index")
+        .selectExpr("friend", "node", "size", "size - index AS rest")
         .where(f"100 * rest >= {min_percent} * size")
     )
-
-    def reaches(shared: str, a: str = "size", b: str = "other_size") -> str:
-        return f"{100 + min_percent} * {shared} >= {min_percent} * ({a} + {b})"
-
-    smaller = prefixes.where(reaches("rest", b="size")).toDF("friend", "other", "other_size", "other_rest")
-    pair = ["node", "size", "other", "other_size"]
-    candidates = (
-        lookup(prefixes, smaller, "friend")
+    # The smaller circle meets only partners of its own size or more, so its prefix is shorter.
+    smaller = prefixes.where(_is_enough("rest", min_percent, other_size="size"))
+    return (
+        lookup(prefixes, smaller.toDF("friend", "other", "other_size", "other_rest"), "friend")
         .where("other_size < size OR (other_size = size AND other < node)")
-        .where(reaches("least(rest, other_rest)"))
-        .select(*pair)
+        .where(_is_enough("least(rest, other_rest)", min_percent))
+        .select(*_PAIR)
         .distinct()
     )
-    similar = aggregate(_shard_overlaps(graph, candidates), pair, shared_friends="sum(overlap)")
-    similar = materialize(similar.where(reaches("shared_friends")))
-    return graph.named(graph.named(similar, "node", "one"), "other", "two").selectExpr(
-        "least(one, two) AS hero_a",
-        "greatest(one, two) AS hero_b",
-        "shared_friends",
-        "shared_friends / (size + other_size - shared_friends) AS similarity",
-    )
+
+
+def _is_enough(shared: str, min_percent: int, other_size: str = "other_size") -> str:
+    """Whether that many shared friends make two circles similar, in exact integer arithmetic."""
+    return f"{100 + min_percent} * {shared} >= {min_percent} * (size + {other_size})"
 
 
 def _shard_overlaps(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -108,39 +67,3 @@ def _shard_overlaps(graph: Graph, pairs: DataFrame) -> DataFrame:
         circles.toDF("other", "other_shard", "theirs"), ["other", "other_shard"]
     )
     return met.withColumn("overlap", F.size(F.array_intersect("mine", "theirs")))
-
-
-def _through_hubs(links: DataFrame, followers: DataFrame, k: int) -> DataFrame:
-    """Each follower's ``k`` first strangers in every crowd that shares two or more of its hubs.
-
-    A crowd is the followers of exactly the same hubs. Counting hubs alone its members tie, and ties
-    go to the smallest node, so no later member can be among the best ``k`` on hubs alone.
-    """
-    members = with_preceding(followers.withColumn("rank", F.lit(1)), ["hubs"], ["node"], sums=["rank"])
-    members = materialize(
-        members.selectExpr("node", "hubs", "sha2(to_json(hubs), 256) AS crowd", "rank_before AS rank")
-    )
-    crowds = materialize(aggregate(members, ["crowd", "hubs"], size="count(*)"))
-
-    by_hub = crowds.selectExpr("explode(hubs) AS hub", "crowd", "size")
-    related = materialize(
-        aggregate(
-            by_hub.drop("size").join(by_hub.toDF("hub", "target", "size"), "hub"),
-            ["crowd", "target", "size"],
-            mutual_friends="count(*)",
-        ).where("mutual_friends > 1")
-    )
-
-    placed = members.selectExpr("node AS friend", "crowd AS target")
-    acquainted = aggregate(lookup(links, placed, "friend"), ["node", "target"], known="count(*)")
-    wanted = (
-        lookup(members.select("node", "crowd"), related, "crowd")
-        .join(acquainted, ["node", "target"], "left")
-        .withColumn("rank", F.expr(f"explode(sequence(0, least(size - 1, {k} + zeroifnull(known))))"))
-        .selectExpr("node", "concat(target, rank) AS seat", "mutual_friends")
-    )
-    seated = lookup(wanted, members.selectExpr("concat(crowd, rank) AS seat", "node AS other"), "seat")
-    unlinked = seated.where("node != other").join(
-        links.selectExpr("node", "friend AS other"), ["node", "other"], "left_anti"
-    )
-    return unlinked.selectExpr("node", "other", "mutual_friends", "0D AS intimacy")

@@ -6,81 +6,43 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.graph.network import STEPS_PER_JOB, Graph, aggregate
-from trendspark.operators.skew import fits_broadcast, lookup
+from trendspark.graph.messaging import STEPS_PER_JOB, messaging
+from trendspark.graph.network import Graph
+from trendspark.operators.grouping import aggregate
+from trendspark.operators.skew import lookup
 from trendspark.scratch import Scratch, materialize, materialize_measured
 
 
-def breadth_first(graph: Graph, sources: DataFrame) -> list[DataFrame]:
-    """Search from all the ``node`` values of ``sources`` at once; return one table per distance.
+def breadth_first(graph: Graph, source: int) -> DataFrame:
+    """Every reachable ``node`` with its ``distance`` and ``via``, the smallest node a step nearer.
 
-    Rows have ``source``, ``node``, ``distance``, the number of shortest ``paths`` and ``via``, the
-    smallest node one step nearer. A link never spans more than one distance, so the search carries
-    only its last two layers and not all that it has visited.
+    A link never spans more than one distance, so from job to job the search carries only its last
+    two layers and not all that it has visited.
     """
-    frontier = sources.selectExpr(
-        "node AS source", "node", "0 AS distance", "1D AS paths", "bigint(NULL) AS via"
-    )
-    layers: list[DataFrame] = []
-    for start in count(0, STEPS_PER_JOB):
-        goal = start + STEPS_PER_JOB
-        frontier = frontier.withColumn("fresh", F.col("distance") == start)
-        for _ in range(STEPS_PER_JOB):
-            frontier = aggregate(
-                graph.send(frontier, active="fresh"),
-                ["source", "node"],
-                distance="min(IF(own, distance, distance + 1))",
-                paths="coalesce(max(IF(own, paths, NULL)), sum(paths))",
-                via="IF(bool_or(own), max(IF(own, via, NULL)), min(sender))",
-                fresh="NOT bool_or(own)",
-            )
-        reached, measured = materialize_measured(frontier.drop("fresh"), depth=F.max("distance"))
-        depth = measured["depth"] or 0
-        layers += [reached.where(F.col("distance") == d) for d in range(len(layers), depth + 1)]
-        if depth < goal:
-            return layers
-        frontier = reached.where(F.col("distance") >= goal - 1)
+    start = graph.nodes.where(F.col("node") == source)
+    state = start.selectExpr("node", "0 AS distance", "bigint(NULL) AS via", "true AS fresh")
+    found = [state]
+    with messaging(graph) as messenger:
+        for depth in count(STEPS_PER_JOB, STEPS_PER_JOB):
+            for _ in range(STEPS_PER_JOB):
+                state = aggregate(
+                    messenger.send(state, active="fresh"),
+                    ["node"],
+                    distance="min(IF(own, distance, distance + 1))",
+                    via="IF(bool_or(own), max(IF(own, via, NULL)), min(sender))",
+                    fresh="NOT bool_or(own)",
+                )
+            state, measured = materialize_measured(state, frontier=F.count_if("fresh"))
+            found.append(state.where(F.col("distance") > depth - STEPS_PER_JOB))
+            if not measured["frontier"]:
+                return reduce(DataFrame.unionByName, found).drop("fresh")
+            state = state.where(F.col("distance") >= depth - 1)
 
 
 def separation(graph: Graph) -> DataFrame:
     """Each hero's ``distance`` from the hero with most friends, and the next step toward them."""
-    centre = graph.nodes.orderBy(F.desc("friends"), "node").limit(1)
-    reached = reduce(DataFrame.unionByName, breadth_first(graph, centre))
-    everyone = graph.nodes.join(graph.named(reached, "via", "via_id"), "node", "left")
-    return everyone.select("hero_id", "distance", "via_id")
-
-
-def component_labels(graph: Graph) -> DataFrame:
-    """A stored table of each ``node`` with a ``label`` that exactly its component shares.
-
-    A few steps of spreading the smallest label collapse the well-connected parts. The links left
-    between labels are then contracted: every label joins the first in its circle by a fresh hash.
-    That shrinks any graph by a constant factor, so even a long chain takes few passes.
-    """
-    labels = graph.nodes.selectExpr("node", "node AS label")
-    for _ in range(STEPS_PER_JOB):
-        labels = aggregate(graph.send(labels), ["node"], label="min(label)")
-    labels = materialize(labels)
-
-    heard = graph.send(labels).selectExpr("node", "label AS other").distinct()
-    bridges = lookup(heard, labels, "node")
-    scratch = Scratch()
-    for seed in count():
-        bridges, measured = scratch.write_measured(
-            bridges.where("label != other").select("label", "other").distinct(), rows=F.count("*")
-        )
-        if not measured["rows"]:
-            scratch.keep_last(0)
-            return materialize(labels)
-        scratch.keep_last()
-        options = bridges.selectExpr("label", "explode(array(label, other)) AS option")
-        moves = materialize(
-            aggregate(options, ["label"], target=f"min_by(option, xxhash64(option, {seed}))")
-        )
-        bridges = _relabel(_relabel(bridges, "label", moves), "other", moves)
-        labels = _relabel(labels, "label", moves)
-        if not fits_broadcast(moves):
-            labels = materialize(labels)
+    reached = graph.named(breadth_first(graph, graph.centre), "via", "via_id")
+    return graph.nodes.join(reached, "node", "left").select("hero_id", "distance", "via_id")
 
 
 def components(graph: Graph) -> DataFrame:
@@ -93,11 +55,66 @@ def components(graph: Graph) -> DataFrame:
 
 
 def with_component_sizes(graph: Graph) -> DataFrame:
-    """Each ``node`` with its component's ``label`` and ``size``."""
+    """The graph's nodes, each with its component's ``label`` and ``size``."""
     labels = component_labels(graph)
-    return lookup(labels, materialize(aggregate(labels, ["label"], size="count(*)")), "label")
+    sizes = materialize(aggregate(labels, ["label"], size="count(*)"))
+    return graph.nodes.join(lookup(labels, sizes, "label"), "node")
+
+
+def component_labels(graph: Graph, spreading_steps: int = 24) -> DataFrame:
+    """A stored table of each ``node`` with a ``label`` that exactly its component shares.
+
+    The smallest label spreads along the links, and the centre starts with the smallest of all. That
+    settles a small world, but a chain would take a step per link. So whatever is left apart after
+    ``spreading_steps`` is contracted instead.
+    """
+    scratch = Scratch()
+    state = graph.nodes.selectExpr(
+        "node", f"IF(node = {graph.centre}, -1, node) AS label", "true AS changed"
+    )
+    with messaging(graph) as messenger:
+        for _ in range(0, spreading_steps, STEPS_PER_JOB):
+            for _ in range(STEPS_PER_JOB):
+                state = aggregate(
+                    messenger.send(state, active="changed"),
+                    ["node"],
+                    changed="min(label) < max(IF(own, label, NULL))",
+                    label="min(label)",
+                )
+            state, measured = scratch.write_measured(state, changes=F.count_if("changed"))
+            scratch.keep_last()
+            if not measured["changes"]:
+                return state.select("node", "label")
+
+    labels = state.select("node", "label")
+    ends = lookup(lookup(graph.links(), labels, "node"), labels.toDF("friend", "other"), "friend")
+    return materialize(_relabel(labels, "label", _contract(ends)))
+
+
+def _contract(bridges: DataFrame) -> DataFrame:
+    """A stored ``target`` per ``label``, equal for all labels that two-way ``bridges`` connect.
+
+    In each pass every label joins the first of its circle by a fresh hash. That shrinks any graph
+    by a constant factor, so even a long chain takes few passes.
+    """
+    passes = []
+    for seed in count():
+        bridges = materialize(bridges.where("label != other").select("label", "other").distinct())
+        options = bridges.selectExpr("label", "explode(array(label, other)) AS option")
+        moves, measured = materialize_measured(
+            aggregate(options, ["label"], target=f"min_by(option, xxhash64(option, {seed}))"),
+            labels=F.count("*"),
+        )
+        if not measured["labels"]:
+            break
+        passes.append(moves)
+        bridges = _relabel(_relabel(bridges, "label", moves), "other", moves)
+
+    for earlier in reversed(passes):
+        moves = materialize(_relabel(earlier, "target", moves).select("label", "target"))
+    return moves
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = lookup(rows, moves.toDF(column, "target"), column, "left")
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")
+    moved = lookup(rows, moves.toDF(column, "moved_to"), column, "left")
+    return moved.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")

@@ -1,30 +1,29 @@
 """Vectors for hashtags, learned from the words around them."""
 
-import json
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.analytics.hashtags import distinct_tags
-from trendspark.functions.text import line_pieces
-from trendspark.models.hashtag_models import context_words
-from trendspark.operators.pairs import both_ways, tiled_pairs
-from trendspark.operators.ranking import top_per_group
+from trendspark.functions.evaluation import constant
+from trendspark.functions.text import context_words, distinct_tags, line_pieces
+from trendspark.operators.grouping import aggregate
+from trendspark.operators.pairs import both_ways
+from trendspark.operators.ranking import top_per_group, with_index
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
-_BUCKET_TAGS = 16
+_RUN_TAGS = 16
+
+# Added to a tag's number of words before scaling by it, so that a rare tag cannot shape the space.
+_RARE_TAG_WORDS = 200
 
 
 def tagged_lines(lines: DataFrame) -> DataFrame:
-    """A stored table of the ``line_id``, ``tags`` and other ``words`` of each ``tweet`` with a tag."""
+    """A stored table of the ``tags`` and other ``words`` of each ``tweet`` that has a tag."""
     pieces = line_pieces(F.col("tweet"))
+    tagged = lines.where(F.col("tweet").contains("#"))
     return materialize(
-        lines.where(F.col("tweet").contains("#")).select(
-            "line_id", distinct_tags(pieces).alias("tags"), context_words(pieces).alias("words")
-        )
+        tagged.select(distinct_tags(pieces).alias("tags"), context_words(pieces).alias("words"))
     )
 
 
@@ -40,50 +39,38 @@ def learn_vectors(lines: DataFrame, dimensions: int = 32, refinements: int = 2)
     sums = ", ".join(f"sum(weight * vector[{index}])" for index in range(dimensions))
 
     def project(weighted: DataFrame, onto: str) -> DataFrame:
-        return materialize(weighted.groupBy(onto).agg(F.expr(f"array({sums}) AS vector")))
+        return materialize(aggregate(weighted, [onto], vector=f"array({sums})"))
 
     tags = project(weights.withColumn("vector", F.expr(f"array({signs})")), "tweet_word")
     for _ in range(refinements):
         words = project(lookup(weights, tags, "tweet_word"), "word")
         tags = project(lookup(weights, words, "word"), "tweet_word")
 
-    whitened = tags.withColumn("vector", _times(_whitening(tags, dimensions), F.col("vector")))
-    measured = whitened.withColumn("norm", F.sqrt(_dot(F.col("vector"), F.col("vector"))))
-    unit = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, F.col("norm"))))
+    vector = F.col("vector")
+    whitened = tags.withColumn("vector", _times(_whitening(tags, dimensions), vector))
+    measured = whitened.withColumn("norm", F.sqrt(_dot(vector, vector)))
+    unit = F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, F.col("norm"))))
     return materialize(measured.select("tweet_word", unit.alias("vector")))
 
 
 def related_tags(
-    vectors: DataFrame, lines: DataFrame, k: int = 5, tables: int = 8, seed: int = 0
+    vectors: DataFrame, lines: DataFrame, k: int = 5, orderings: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Add up to ``k`` near tags that never share a line with the tag, and their cosines.
+    """Add up to ``k`` near tags that never share one of the ``lines`` with the tag, and cosines.
 
-    The search is approximate: tags are compared if, in any of the hash ``tables``, they lie on the
-    same sides of some random planes. The planes grow in number with the tags.
+    The search is approximate, and more ``orderings`` find more of the truly nearest tags.
     """
-    tag_count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    dimensions = dimensions or 1
-    bits = math.ceil(math.log2(max(tag_count / _BUCKET_TAGS, 2)))
-    planes = np.random.default_rng(seed).standard_normal((tables * bits, dimensions))
-    sides = F.transform(_times(planes, F.col("vector")), lambda value: value > 0)
-    buckets = ", ".join(f"xxhash64({table}, slice(sides, {table * bits + 1}, {bits}))" for table in range(tables))
-    hashed = materialize(
-        vectors.withColumn("sides", sides).selectExpr("tweet_word", f"explode(array({buckets})) AS bucket")
-    )
-    sized = lookup(hashed, materialize(hashed.groupBy("bucket").count()), "bucket")
-    close = tiled_pairs(sized, ["bucket"], "tweet_word", F.col("count")).distinct()
+    dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    shuffle = np.random.default_rng(seed).permutation
+    close = _close_pairs(vectors, [shuffle(dimensions).tolist() for _ in range(orderings)])
+    apart = close.join(_used_together(close, lines), ["a", "b"], "left_anti")
 
-    shared = lines.where("size(tags) > 1").selectExpr("line_id", "size(tags) AS n", "explode(tags) AS tag")
-    apart = close.join(tiled_pairs(shared, ["line_id"], "tag", F.col("n")).select("a", "b").distinct(), ["a", "b"], "left_anti")
     paired = apart.join(vectors.toDF("a", "x"), "a").join(vectors.toDF("b", "y"), "b")
     cosine = " + ".join(f"x[{index}] * y[{index}]" for index in range(dimensions))
     scored = both_ways(paired.selectExpr("a", "b", f"{cosine} AS cosine"), "a", "b")
-    nearest = (
-        top_per_group(scored, ["a"], [F.desc("cosine"), "b"], k)
-        .groupBy(F.col("a").alias("tweet_word"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "b", "cosine"))).alias("near"))
-    )
-    return vectors.join(nearest, "tweet_word", "left").selectExpr(
+    nearest = top_per_group(scored, ["a"], [F.desc("cosine"), "b"], k)
+    lists = aggregate(nearest, ["a"], near="sort_array(collect_list(struct(place, b, cosine)))")
+    return vectors.join(lists.toDF("tweet_word", "near"), "tweet_word", "left").selectExpr(
         "tweet_word",
         "vector",
         "coalesce(near.b, array()) AS related_tags",
@@ -94,15 +81,16 @@ def related_tags(
 def _association_weights(lines: DataFrame) -> DataFrame:
     """Positive pointwise mutual information, weighted down for rare pairs and busy tags."""
     tagged = lines.select(F.explode("tags").alias("tweet_word"), "words")
+    beside = tagged.select("tweet_word", F.explode("words").alias("word"))
     pairs, measured = materialize_measured(
-        tagged.select("tweet_word", F.explode("words").alias("word")).groupBy("tweet_word", "word").count(),
-        total=F.zeroifnull(F.sum("count")),
+        beside.groupBy("tweet_word", "word").count(), total=F.zeroifnull(F.sum("count"))
     )
-    per_tag = materialize(pairs.groupBy("tweet_word").agg(F.sum("count").alias("per_tag")))
-    per_word = materialize(pairs.groupBy("word").agg(F.sum("count").alias("per_word")))
+    per_tag = materialize(aggregate(pairs, ["tweet_word"], per_tag="sum(count)"))
+    per_word = materialize(aggregate(pairs, ["word"], per_word="sum(count)"))
     information = f"ln(count / per_tag / per_word * {measured['total']}D)"
+    confidence = f"ln(1 + count) * ln(1 + per_word) / sqrt(per_tag + {_RARE_TAG_WORDS})"
     weights = lookup(lookup(pairs, per_tag, "tweet_word"), per_word, "word").selectExpr(
-        "tweet_word", "word", f"{information} * ln(1 + count) * ln(1 + per_word) / sqrt(per_tag + 200) AS weight"
+        "tweet_word", "word", f"{information} * {confidence} AS weight"
     )
     return materialize(weights.where("weight > 0"))
 
@@ -112,15 +100,48 @@ def _whitening(vectors: DataFrame, dimensions: int) -> np.ndarray:
     cells = vectors.select("vector", F.posexplode("vector").alias("i", "x"))
     cells = cells.select("i", "x", F.posexplode("vector").alias("j", "y"))
     gram = np.zeros((dimensions, dimensions))
-    for i, j, total in cells.groupBy("i", "j").agg(F.sum(F.col("x") * F.col("y"))).collect():
+    for i, j, total in aggregate(cells, ["i", "j"], total="sum(x * y)").collect():
         gram[i, j] = total
     energies, axes = np.linalg.eigh(gram)
     scales = [energy**-0.5 if energy > 1e-12 * energies[-1] else 0.0 for energy in energies]
     return (axes * scales).T[::-1]
 
 
+def _close_pairs(vectors: DataFrame, permutations: list[list[int]]) -> DataFrame:
+    """Tags ``a < b`` that stand in one short run when sorted by the signs of their coordinates.
+
+    Each of the ``permutations`` of the coordinates gives one such sorting. Unlike hash buckets,
+    runs stay short however many tags have the same vector.
+    """
+    orderings = F.posexplode(constant(permutations, "array<array<int>>"))
+    signed = vectors.select("*", orderings.alias("ordering", "indexes")).selectExpr(
+        "tweet_word",
+        "ordering",
+        "array_join(transform(indexes, i -> IF(vector[i] > 0, '+', '-')), '') AS signs",
+    )
+    ordered, _ = with_index(signed, ["ordering", "signs", "tweet_word"], "position")
+    runs = ordered.selectExpr(f"position div {_RUN_TAGS} AS run", "tweet_word AS a")
+    pairs = runs.join(runs.toDF("run", "b"), "run").where("a < b")
+    return materialize(pairs.select("a", "b").distinct())
+
+
+def _used_together(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those pairs that share a line, found by going through the lines of the rarer tag."""
+    tag_sets = lines.where("size(tags) > 1").select("tags").distinct()
+    named = tag_sets.withColumn("set_id", F.unhex(F.md5(F.to_json("tags"))))
+    members = materialize(named.select("set_id", F.explode("tags").alias("tag")))
+    uses = materialize(aggregate(members, ["tag"], sets="count(*)"))
+
+    counted = lookup(lookup(pairs, uses.toDF("a", "sets_a"), "a"), uses.toDF("b", "sets_b"), "b")
+    probes = counted.selectExpr(
+        "a", "b", "IF(sets_a < sets_b, a, b) AS rarer", "IF(sets_a < sets_b, b, a) AS tag"
+    )
+    offered = lookup(probes, members.toDF("set_id", "rarer"), "rarer")
+    return offered.join(members, ["set_id", "tag"], "left_semi").select("a", "b").distinct()
+
+
 def _times(matrix: np.ndarray, vector: Column) -> Column:
-    rows = F.from_json(F.lit(json.dumps(matrix.tolist())), "array<array<double>>")
+    rows = constant(matrix.tolist(), "array<array<double>>")
     return F.transform(rows, lambda row: _dot(row, vector))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.graph.network import Graph
-from trendspark.graph.similarity import strangers
-from trendspark.operators.ranking import top_per_group
+from trendspark.graph.strangers import Strangers
+from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
 _FEATURES = (
@@ -18,58 +18,68 @@ _FEATURES = (
     "ln(least(friends, theirs))",
     "ln(greatest(friends, theirs))",
 )
+_CELLS_PER_UNIT = 8
 
 
 def is_hidden(one_in: int, seed: int) -> Column:
-    """Picks one link in ``one_in`` by a hash, the same in both directions."""
-    ends = ["hero_id", "friend_id"]
-    drawn = F.pmod(F.xxhash64(F.least(*ends), F.greatest(*ends), F.lit(seed)), F.lit(one_in)) == 0
-    return drawn & (F.col("hero_id") != F.col("friend_id"))
+    """Picks one in ``one_in`` of the links between ``hero_a`` and ``hero_b`` by a hash."""
+    drawn = F.pmod(F.xxhash64("hero_a", "hero_b", F.lit(seed)), F.lit(one_in)) == 0
+    return drawn & (F.col("hero_a") != F.col("hero_b"))
 
 
 @dataclass(frozen=True)
 class LinkModel:
-    """A logistic regression on a pair's mutual friends, how choosy those are, and both degrees."""
+    """A logistic regression on a pair's mutual friends, how choosy those are, and both degrees.
 
-    weights: tuple[float, ...]
-    intercept: float
+    The default weights rank by mutual friends alone.
+    """
+
+    weights: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+    intercept: float = -4.0
 
     @classmethod
-    def fit(cls, links: DataFrame, hide_one_in: int = 10, seed: int = 0) -> "LinkModel":
-        """Hide some of ``closed_links`` and learn to tell them from pairs that were never linked."""
+    def fit(cls, pairs: DataFrame, hide_one_in: int = 10, seed: int = 0) -> "LinkModel":
+        """Hide some of ``listed_pairs`` and learn to tell them from true strangers."""
         hidden = is_hidden(hide_one_in, seed)
-        graph = Graph.from_links(links.where(~hidden))
-        truth = links.where(hidden).withColumn("label", F.lit(1.0))
-        labelled = _candidates(graph, 1).join(truth, ["hero_id", "friend_id"], "left")
-        # Pairs with nearly the same features become one weighted example.
-        cells = F.expr(f"array({', '.join(f'rint(8 * {feature}) / 8' for feature in _FEATURES)})")
         examples, seen = materialize_measured(
-            labelled.groupBy(cells.alias("cell"), F.zeroifnull("label").alias("label")).count(),
+            _examples(Graph.from_pairs(pairs.where(~hidden)), pairs.where(hidden)),
             linked=F.expr("coalesce(sum(count * label), 0D)"),
             pairs=F.expr("coalesce(sum(count), 0L)"),
         )
         if not 0 < seen["linked"] < seen["pairs"]:
-            # With nothing to tell apart, rank by mutual friends alone.
-            return cls((1.0, 0.0, 0.0, 0.0), -4.0)
+            return cls()
         regression = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=25, tol=1e-4)
         model = regression.fit(examples.withColumn("features", array_to_vector("cell")))
         return cls(tuple(model.coefficients.toArray().tolist()), model.intercept)
 
     def predict(self, graph: Graph, k: int = 5) -> DataFrame:
-        """Each hero's ``k`` likeliest missing friends among the friends of their friends.
+        """Each hero's ``k`` likeliest missing friends among those with two mutual friends or more.
 
         ``probability`` assumes that links go missing at the rate at which ``fit`` hid them.
         """
-        terms = (f"{weight}D * {feature}" for weight, feature in zip(self.weights, _FEATURES))
-        scored = _candidates(graph, k).selectExpr(
-            "hero_id",
-            "friend_id",
-            "mutual_friends",
-            f"1 / (1 + exp(-({self.intercept}D + {' + '.join(terms)}))) AS probability",
-        )
-        return top_per_group(scored, ["hero_id"], [F.desc("probability"), "friend_id"], k)
+        terms = [f"{weight}D * {feature}" for weight, feature in zip(self.weights, _FEATURES)]
+        log_odds = F.round(F.expr(" + ".join(terms)) + self.intercept, 9)
+
+        def with_score(pairs: DataFrame) -> DataFrame:
+            scored = _with_degrees(graph, pairs).withColumn("score", log_odds)
+            return scored.select("node", "other", "mutual_friends", "score")
+
+        best = Strangers(graph).best(k, with_score).withColumnRenamed("suggested_id", "friend_id")
+        return best.withColumn("probability", F.expr("1 / (1 + exp(-score))")).drop("score")
+
+
+def _examples(graph: Graph, hidden: DataFrame) -> DataFrame:
+    """The ``count`` of strangers per ``label`` and ``cell`` of nearly equal features."""
+    for end, node in (("hero_a", "node"), ("hero_b", "other")):
+        hidden = lookup(hidden, graph.nodes.select("hero_id", "node").toDF(end, node), end)
+    truth = hidden.selectExpr("node", "other", "1D AS label")
+    pairs = _with_degrees(graph, materialize(Strangers(graph).acquainted()))
+    rounded = (f"rint({_CELLS_PER_UNIT} * {feature}) / {_CELLS_PER_UNIT}" for feature in _FEATURES)
+    cell = F.expr(f"array({', '.join(rounded)})").alias("cell")
+    labelled = pairs.join(truth, ["node", "other"], "left")
+    return labelled.groupBy(cell, F.zeroifnull("label").alias("label")).count()
 
 
-def _candidates(graph: Graph, k: int) -> DataFrame:
-    others = graph.nodes.selectExpr("node AS other", "hero_id AS friend_id", "friends AS theirs")
-    return strangers(graph, k, min_mutual=1).join(graph.nodes, "node").join(others, "other")
+def _with_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
+    degrees = graph.nodes.select("node", "friends")
+    return lookup(lookup(pairs, degrees, "node"), degrees.toDF("other", "theirs"), "other")

@@ -29,9 +29,11 @@ def topic_mixtures(
     if not measured["books"]:
         return books.sparkSession.createDataFrame([], _SCHEMA)
 
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary).fit(bags)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary)
+    vectorizer = counter.fit(bags)
     vectors = vectorizer.transform(bags).drop("words")
-    model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0).fit(vectors)
+    learner = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+    model = learner.fit(vectors)
 
     terms = vectorizer.vocabulary
     described = sorted(model.describeTopics(label_words).collect())

@@ -1,19 +1,22 @@
 """The product of a sparse matrix with its own transpose, by blocks."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.operators import tile_product
 from trendspark.session import shuffle_width
 
-_MIN_BLOCKS = 4
+_MIN_BLOCKS = 5
 _BLOCK_COLUMNS = 4096
-_STRIPE_COLUMNS = 64
-_TERMS_PER_STEP = 1 << 18
+
+# Tasks carry the arithmetic with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tile_product)
 
 
 def column_products(
@@ -45,8 +48,11 @@ def column_products(
     )
     tile = ["left_block", "right_block", "band"]
     multiply = _tile_multiplier(blocks, min_shared if bands == 1 else 1)
+    # Tiles are few and costly, so spare partitions keep the hash from stacking them in one task.
+    tile_count = bands * blocks * (blocks + 1) // 2
+    width = min(4 * tile_count, 8 * shuffle_width(entries.sparkSession))
     sums = (
-        tiles.repartition(shuffle_width(entries.sparkSession), *tile)
+        tiles.repartition(width, *tile)
         .groupBy(*tile)
         .applyInArrow(multiply, "a bigint, b bigint, shared bigint, product double")
     )
@@ -58,46 +64,19 @@ def column_products(
     return totals.where(F.col("shared") >= min_shared)
 
 
-def _tile_multiplier(blocks: int, min_shared: int):
-    """Build the task's function as a closure, which executors can run without this package."""
-
-    def unpack(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        lists = cells.combine_chunks()
-        slots, values = (field.to_numpy() for field in lists.flatten().flatten())
-        return lists.value_lengths().to_numpy(), slots, values
+def _tile_multiplier(blocks: int, min_shared: int) -> Callable:
+    """The function that turns the rows of one tile into its sums."""
 
     def multiply(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         left_block, right_block = key[0].as_py(), key[1].as_py()
         tile = pa.Table.from_batches(batches)
-        left_sizes, left_slots, left_values = unpack(tile["left"])
-        right_sizes, right_slots, right_values = unpack(tile["right"])
-        left_rows = np.repeat(np.arange(len(left_sizes)), left_sizes)
-        right_ends = np.cumsum(right_sizes)
-        width = int(right_slots.max()) + 1
-
-        stripes = left_slots // _STRIPE_COLUMNS
-        by_stripe = np.argsort(stripes, kind="stable")
-        for stripe in np.split(by_stripe, np.flatnonzero(np.diff(stripes[by_stripe])) + 1):
-            first_slot = int(stripes[stripe[0]]) * _STRIPE_COLUMNS
-            shared = np.zeros(_STRIPE_COLUMNS * width, dtype=np.int64)
-            product = np.zeros(_STRIPE_COLUMNS * width)
-            steps = np.cumsum(right_sizes[left_rows[stripe]]) // _TERMS_PER_STEP
-            for step in np.split(stripe, np.flatnonzero(np.diff(steps)) + 1):
-                partners = right_sizes[left_rows[step]]
-                left = np.repeat(step, partners)
-                shift = right_ends[left_rows[step]] - np.cumsum(partners)
-                right = np.arange(len(left)) + np.repeat(shift, partners)
-                cell = (left_slots[left] - first_slot) * width + right_slots[right]
-                shared += np.bincount(cell, minlength=len(shared))
-                product += np.bincount(cell, left_values[left] * right_values[right], len(shared))
-
-            cell = np.flatnonzero(shared >= min_shared)
-            x = (cell // width + first_slot) * blocks + left_block
-            y = cell % width * blocks + right_block
+        left, right = (tile_product.Block.from_arrow(tile[side]) for side in ("left", "right"))
+        for sums in tile_product.multiply(left, right, min_shared):
+            x, y = sums.left_slots * blocks + left_block, sums.right_slots * blocks + right_block
             wanted = (x < y) | (left_block != right_block)
-            columns = [np.minimum(x, y), np.maximum(x, y), shared[cell], product[cell]]
+            columns = [np.minimum(x, y), np.maximum(x, y), sums.shared, sums.products]
             names = ["a", "b", "shared", "product"]
             yield pa.record_batch([column[wanted] for column in columns], names)
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.functions.evaluation import constant
 from trendspark.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -42,5 +43,5 @@ def with_index(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(positioned.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
+    start = constant(starts, "array<bigint>")[partition]
     return positioned.withColumn(name, start + F.col(name) % (1 << _ROW_BITS)), starts[-1]

@@ -52,6 +52,14 @@ def with_preceding(
     return blocked.join(carried, [*group, *block]).withColumns(before).drop("_block")
 
 
+def with_row_index(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's rows from 0, under the conditions of ``with_preceding``."""
+    counted = with_preceding(rows.withColumn("_one", F.lit(1)), group, order, sums=["_one"])
+    return counted.withColumnRenamed("_one_before", name).drop("_one")
+
+
 def seams(rows: DataFrame, group: Sequence[str], position: str, first: str, last: str) -> DataFrame:
     """For every two consecutive rows of a group, the values on either side of their seam.
 

@@ -25,6 +25,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return bool(files)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small, for a join without hot keys."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def lookup(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored table: by broadcast if its files are small, else by a salted shuffle.
 
@@ -41,7 +46,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     One pass over the key column finds, in bounded memory, every key that would fill more than half
     of an average partition. Their rows are dealt out by a hash of the whole row, which a retried
-    task reproduces, and their partners in ``table`` are copied to each share.
+    task reproduces, and their partners in ``table`` are copied to each share. Rows that are equal
+    in every column stay together, so callers count such copies first or keep an id.
     """
     salts = min(shuffle_width(rows.sparkSession), _MAX_SALTS)
     keys = rows.select(key).where(F.col(key).isNotNull())

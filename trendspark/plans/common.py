@@ -13,23 +13,28 @@ from trendspark.streaming.job import StreamJob
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the feed with its typed fields."""
     return parse_feed(read_table(spark, data_dir, "tweet_feed", spread=True))
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the feed as a stream."""
     return stream_table(spark, data_dir, "tweet_feed", spread=True)
 
 
 def stream_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's tweets with their typed fields as a stream."""
     return tweets(parse_feed(stream_feed(spark, data_dir)))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweet_topic", spread=True).where(F.col("topic") == TWEET_TOPIC)
+    """The records of the tweet topic, without those sent to other topics."""
+    return read_table(spark, data_dir, "tweet_topic").where(F.col("topic") == TWEET_TOPIC)
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "tweet_topic", spread=True).where(F.col("topic") == TWEET_TOPIC)
+    """The records of the tweet topic as a stream."""
+    return stream_table(spark, data_dir, "tweet_topic").where(F.col("topic") == TWEET_TOPIC)
 
 
 def run_stream(job_type: Callable[[SparkSession, str], StreamJob], stream: DataFrame) -> DataFrame:
@@ -39,6 +44,7 @@ def run_stream(job_type: Callable[[SparkSession, str], StreamJob], stream: DataF
 
 
 def catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
+    """Run a job that has its output set up over all of a stream, with a new checkpoint."""
     return job.catch_up(stream, new_folder(stream.sparkSession, "checkpoint"))
 
 

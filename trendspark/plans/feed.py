@@ -6,7 +6,14 @@ from trendspark.analytics import feed
 from trendspark.analytics.subscriptions import INDIA, route
 from trendspark.analytics.threads import rebuild_threads
 from trendspark.analytics.topic_audit import PARTITION, audit_partitions
-from trendspark.plans.common import catch_up, read_feed, run_stream, store, stream_feed, stream_tweets
+from trendspark.plans.common import (
+    catch_up,
+    read_feed,
+    run_stream,
+    store,
+    stream_feed,
+    stream_tweets,
+)
 from trendspark.scratch import new_folder
 from trendspark.sources.broker import TWEET_TOPIC, StoredTopic
 from trendspark.sources.replay import replay_in_order
@@ -46,7 +53,8 @@ parsed AS (
         {_integer("$.in_reply_to_status_id")} AS reply_to_id,
         {_integer("$.retweeted_status.id")} AS original_id,
         {_integer("$.delete.status.id")} AS deleted_id,
-        try_cast(regexp_extract({_string("$.timestamp_ms")}, '^[0-9]{{1,13}}$') AS BIGINT) AS posted_ms,
+        {_string("$.timestamp_ms")} AS stamp,
+        try_cast(regexp_extract(stamp, '^[0-9]{{1,13}}$') AS BIGINT) AS posted_ms,
         {_number("$.coordinates.coordinates[0]")} AS x,
         {_number("$.coordinates.coordinates[1]")} AS y,
         x + y IS NOT NULL AND json_array_length(doc, '$.coordinates.coordinates') = 2 AS is_point,
@@ -109,7 +117,8 @@ FROM followed
 
 def feed_filter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each tweet to every subscription that it meets, with a folder per subscription."""
-    routed = route(feed.tweets(read_feed(spark, data_dir)), read_table(spark, data_dir, "feed_filters"))
+    filters = read_table(spark, data_dir, "feed_filters")
+    routed = route(feed.tweets(read_feed(spark, data_dir)), filters)
     return store(routed, "subscriptions", "filter_id").select("filter_id", "line_id")
 
 
@@ -137,7 +146,8 @@ marked AS (
         tweet_id IS NOT NULL AND row_number() OVER (
             PARTITION BY text IS NULL, tweet_id ORDER BY received_at, line_id
         ) > 1 AS is_repeat,
-        coalesce('OBJECT' IN (json_type(doc, '$.delete'), json_type(doc, '$.limit')), false) AS is_notice
+        coalesce('OBJECT' IN (json_type(doc, '$.delete'), json_type(doc, '$.limit')), false)
+            AS is_notice
     FROM parsed
 )
 SELECT date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour_start,
@@ -186,7 +196,8 @@ threads AS (
     UNION ALL
     SELECT links.tweet_id, root_id, depth + 1 FROM links JOIN threads ON parent = threads.tweet_id
 )
-SELECT tweet_id, root_id, depth, nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS thread_size
+SELECT tweet_id, root_id, depth,
+    nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS thread_size
 FROM links LEFT JOIN threads USING (tweet_id)
 """
 
@@ -222,7 +233,8 @@ paused AS (
     FROM posts
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY author_id ORDER BY posted_ms) AS n
+    SELECT *,
+        count(*) FILTER (pause > 1800000) OVER (PARTITION BY author_id ORDER BY posted_ms) AS n
     FROM paused
 )
 SELECT author_id, make_timestamp(min(posted_ms) * 1000) AS started_at,
@@ -253,7 +265,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_OFFSET_AUDIT_SQL = """
 WITH marked AS (
     SELECT *,
-        offset_no - lag(offset_no) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS step,
+        offset_no - lag(offset_no) OVER (PARTITION BY topic, partition_no ORDER BY offset_no)
+            AS step,
         row_number() OVER (PARTITION BY topic, partition_no, sent_at, payload) AS sending
     FROM tweet_topic
 )

@@ -7,7 +7,8 @@ from trendspark.analytics import hashtags
 from trendspark.analytics.feed import parse_feed, tweets
 from trendspark.analytics.hashtags import record_tags, text_tags
 from trendspark.models import embeddings
-from trendspark.models.hashtag_models import RECORD_KEY, TagSuggester, forecast_last_day, split_at_last_day
+from trendspark.models.forecast import forecast_last_day
+from trendspark.models.suggestion import RECORD_KEY, TagSuggester, split_at_last_day
 from trendspark.plans.common import (
     catch_up,
     read_feed,
@@ -25,7 +26,9 @@ from trendspark.sources.replay import export_lines, replay_files, replay_in_orde
 from trendspark.sources.tables import read_table
 from trendspark.streaming import trends
 from trendspark.streaming.handover import TrendHandover
+from trendspark.streaming.heavy_hitters import HeavyHitters
 from trendspark.streaming.ingest import FeedToFiles, FeedToTopic
+from trendspark.streaming.milestones import MilestoneAlerts
 from trendspark.streaming.windows import SlidingBoards, WindowCounts
 
 
@@ -137,15 +140,19 @@ FROM tags GROUP BY tweet_word
 def hashtag_trend_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of 20 leading hashtags as it stood after each landed file."""
     files = read_table(spark, data_dir, "tweet_files").drop("line_id")
-    return run_stream(trends.BoardHistory, replay_files(files, "file_no", new_folder(spark, "files")))
+    lines = replay_files(files, "file_no", new_folder(spark, "files"))
+    return run_stream(trends.BoardHistory, lines)
 
 
 HASHTAG_TREND_SNAPSHOTS_SQL = f"""
 WITH {_FILE_TAGS}
 SELECT landed.file_no,
-    row_number() OVER (PARTITION BY landed.file_no ORDER BY count(*) DESC, tweet_word)::INT AS place,
+    row_number() OVER (
+        PARTITION BY landed.file_no ORDER BY count(*) DESC, tweet_word
+    )::INT AS place,
     tweet_word, count(*) AS count
-FROM (SELECT DISTINCT file_no FROM tweet_files) AS landed JOIN tags ON tags.file_no <= landed.file_no
+FROM (SELECT DISTINCT file_no FROM tweet_files) AS landed
+JOIN tags ON tags.file_no <= landed.file_no
 GROUP BY landed.file_no, tweet_word QUALIFY place <= 20
 """
 
@@ -154,12 +161,13 @@ def hashtag_milestone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert each time a hashtag's running count reaches 10, 100, 1,000 and so on."""
     files = read_table(spark, data_dir, "tweet_files")
     lines = replay_in_order(files, ["file_no", "line_id"], new_folder(spark, "files"))
-    return run_stream(trends.MilestoneAlerts, text_tags(lines, "tweet"))
+    return run_stream(MilestoneAlerts, text_tags(lines, "tweet"))
 
 
 HASHTAG_MILESTONE_STREAM_SQL = f"""
 WITH {_FILE_TAGS}
-SELECT tweet_word, row_number() OVER (PARTITION BY tweet_word ORDER BY file_no, line_id) AS milestone,
+SELECT tweet_word,
+    row_number() OVER (PARTITION BY tweet_word ORDER BY file_no, line_id) AS milestone,
     file_no, line_id
 FROM tags QUALIFY regexp_full_match(milestone::VARCHAR, '10+')
 """
@@ -179,14 +187,15 @@ debuts AS (
     QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at, line_id) = 1
 ),
 {_tags("debuts", "text")}
-SELECT tweet_word, count(*) - count(original_id) AS original_count, count(original_id) AS retweet_count
+SELECT tweet_word, count(*) - count(original_id) AS original_count,
+    count(original_id) AS retweet_count
 FROM tags GROUP BY tweet_word
 """
 
 
 def hashtag_heavy_hitters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the most used hashtags of the topic without keeping a count for every tag."""
-    return run_stream(trends.HeavyHitters, record_tags(stream_records(spark, data_dir)))
+    return run_stream(HeavyHitters, record_tags(stream_records(spark, data_dir)))
 
 
 def hashtag_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +218,8 @@ def hashtag_sliding_top_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 HASHTAG_SLIDING_TOP_STREAM_SQL = f"""
 WITH {_RECORD_TAGS},
 placed AS (
-    SELECT tweet_word,
-        time_bucket(INTERVAL 15 MINUTE, sent_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT tweet_word, time_bucket(INTERVAL 15 MINUTE, sent_at)
+        - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM tags
 )
 SELECT window_start,
@@ -231,7 +240,8 @@ placed AS (
     SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, tweet_word) AS place
     FROM (SELECT sent_at::DATE AS day, tweet_word, count(*) AS count FROM tags GROUP BY ALL)
 )
-SELECT today.day, today.place::INT AS place, today.tweet_word, today.count, eve.place AS previous_place
+SELECT today.day, today.place::INT AS place, today.tweet_word, today.count,
+    eve.place AS previous_place
 FROM placed AS today
 LEFT JOIN placed AS eve ON eve.day = today.day - 1 AND eve.tweet_word = today.tweet_word
 WHERE today.place <= 10
@@ -277,7 +287,8 @@ WHERE a.tweet_word < b.tweet_word GROUP BY tag_a, tag_b HAVING count(*) >= 2
 
 def hashtag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hashtags without the punctuation on them, and pick each one's usual spelling."""
-    return hashtags.usual_spellings(read_table(spark, data_dir, "tweet_files", spread=True), "tweet")
+    lines = read_table(spark, data_dir, "tweet_files", spread=True)
+    return hashtags.usual_spellings(lines, "tweet")
 
 
 HASHTAG_SPELLINGS_SQL = r"""
@@ -300,11 +311,13 @@ def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 HASHTAG_REACH_SQL = f"""
 WITH {_FEED_TAGS},
 marked AS (
-    SELECT *, author_id IS NOT NULL
-        AND row_number() OVER (PARTITION BY tweet_word, author_id ORDER BY followers DESC) = 1 AS peak
+    SELECT *, author_id IS NOT NULL AND 1 = row_number() OVER (
+        PARTITION BY tweet_word, author_id ORDER BY followers DESC
+    ) AS peak
     FROM tags
 )
-SELECT tweet_word, count(DISTINCT tweet_id) AS tweet_count, count(DISTINCT author_id) AS author_count,
+SELECT tweet_word, count(DISTINCT tweet_id) AS tweet_count,
+    count(DISTINCT author_id) AS author_count,
     coalesce(sum(followers) FILTER (peak), 0)::BIGINT AS followers,
     make_timestamp(epoch_us(min(received_at))) AS first_seen
 FROM marked GROUP BY tweet_word

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendspark.analytics import heroes
 from trendspark.functions.text import without_last_character
-from trendspark.graph import centrality, cohesion, similarity, traversal
+from trendspark.graph import betweenness, centrality, cohesion, similarity, strangers, traversal
 from trendspark.graph.network import Graph
 from trendspark.models.link_prediction import LinkModel
 from trendspark.plans.common import store
@@ -48,8 +48,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hero_graph", spread=True)
 
 
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heroes.listed_pairs(_lines(spark, data_dir))
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
-    return Graph.from_links(heroes.closed_links(_lines(spark, data_dir)))
+    return Graph.from_pairs(_pairs(spark, data_dir))
 
 
 def hero_named_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +183,13 @@ GROUP BY hero_id, friends
 
 def hero_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each hero the five strangers with whom they share most friends."""
-    return similarity.friend_suggestions(_graph(spark, data_dir))
+    return strangers.friend_suggestions(_graph(spark, data_dir))
 
 
 HERO_FRIEND_SUGGESTIONS_SQL = f"""
 WITH {_GRAPH}, {_MUTUAL}
-SELECT hero_id, row_number() OVER (PARTITION BY hero_id ORDER BY shared DESC, friend_id)::INT AS place,
+SELECT hero_id,
+    row_number() OVER (PARTITION BY hero_id ORDER BY shared DESC, friend_id)::INT AS place,
     friend_id AS suggested_id, shared AS mutual_friends
 FROM mutual ANTI JOIN links USING (hero_id, friend_id) WHERE shared >= 2 QUALIFY place <= 5
 """
@@ -283,10 +288,11 @@ def hero_closeness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which heroes act as bridges on the shortest paths between others."""
-    return centrality.betweenness(_graph(spark, data_dir))
+    graph = Graph.from_pairs(_pairs(spark, data_dir), betweenness.SEARCH_SHARD_SIZE)
+    return betweenness.path_shares(graph)
 
 
 def hero_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the graph's structure each hero's five likeliest missing friendships."""
-    links = materialize(heroes.closed_links(_lines(spark, data_dir)))
-    return LinkModel.fit(links).predict(Graph.from_links(links))
+    pairs = materialize(_pairs(spark, data_dir))
+    return LinkModel.fit(pairs).predict(Graph.from_pairs(pairs))

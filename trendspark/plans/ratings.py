@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.analytics import movie_affinity, ratings
 from trendspark.analytics.rating_exports import EXPORT_HEADER, ExportLedger, RatingStore
-from trendspark.models.rating_models import BiasModel, hold_out_latest, recommend
+from trendspark.models.rating_prediction import BiasModel, hold_out_latest
+from trendspark.models.recommendation import recommend
 from trendspark.models.taste import taste_clusters
 from trendspark.plans.common import catch_up
 from trendspark.scratch import new_folder
@@ -17,7 +18,9 @@ _CURRENT = """
 latest AS (
     SELECT * FROM ratings
     WHERE COLUMNS(*) IS NOT NULL AND rating * 2 IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC
+    )
 )"""
 
 _GENRES = """
@@ -27,13 +30,17 @@ labelled AS (
     WHERE genre <> ''
 )"""
 
-_DAY = "CASE WHEN rated_at BETWEEN 0 AND 9999999999 THEN make_timestamp(rated_at * 1000000)::DATE END"
+_DAY = "if(rated_at BETWEEN 0 AND 9999999999, make_timestamp(rated_at * 1000000)::DATE, NULL)"
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.current_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "movies")
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ratings of a CSV export per rating value, in ascending order."""
     table = read_table(spark, data_dir, "ratings")
@@ -61,7 +68,7 @@ GROUP BY month, rating
 
 def genre_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running rating histogram per genre, looking arriving ratings up in the catalog."""
-    job = GenreHistogram(read_table(spark, data_dir, "movies"), new_folder(spark, "output"))
+    job = GenreHistogram(_movies(spark, data_dir), new_folder(spark, "output"))
     return catch_up(job, stream_table(spark, data_dir, "ratings"))
 
 
@@ -86,7 +93,8 @@ WITH checked AS (
             WHEN line IS NULL OR trim(line, ' ') = '' THEN 'blank'
             WHEN line = 'userId,movieId,rating,timestamp' THEN 'header'
             WHEN len(fields) <> 4 THEN 'bad_shape'
-            WHEN NOT regexp_full_match(fields[1] || ',' || fields[2], '\d{1,18},\d{1,18}') THEN 'bad_id'
+            WHEN NOT regexp_full_match(fields[1] || ',' || fields[2], '\d{1,18},\d{1,18}')
+                THEN 'bad_id'
             WHEN NOT regexp_full_match(fields[3], '\d+(\.\d+)?')
                 OR try_cast(fields[3] AS DOUBLE) * 2 NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)
                 THEN 'bad_rating'
@@ -129,7 +137,7 @@ QUALIFY row_number() OVER (pair ORDER BY rated_at DESC, line_id DESC NULLS LAST)
 
 def movie_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every movie's rating count, mean, median and spread, with its title."""
-    return ratings.movie_summaries(_current(spark, data_dir), read_table(spark, data_dir, "movies"))
+    return ratings.movie_summaries(_current(spark, data_dir), _movies(spark, data_dir))
 
 
 MOVIE_RATING_SUMMARY_SQL = f"""
@@ -142,7 +150,7 @@ FROM movies FULL JOIN latest USING (movie_id) GROUP BY ALL
 
 def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best-rated movies of each genre, with titles."""
-    return ratings.best_of_genres(_current(spark, data_dir), read_table(spark, data_dir, "movies"))
+    return ratings.best_of_genres(_current(spark, data_dir), _movies(spark, data_dir))
 
 
 GENRE_TOP_MOVIES_SQL = f"""
@@ -263,4 +271,4 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment active users into eight groups by the genres that they rate."""
-    return taste_clusters(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return taste_clusters(read_table(spark, data_dir, "ratings"), _movies(spark, data_dir))

@@ -26,7 +26,8 @@ def _books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _book_files(spark: SparkSession, data_dir: str) -> str:
-    return export_lines(read_table(spark, data_dir, "book_lines"), "line", new_folder(spark, "books"))
+    books = read_table(spark, data_dir, "book_lines")
+    return export_lines(books, "line", new_folder(spark, "books"))
 
 
 def word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:

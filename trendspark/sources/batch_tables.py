@@ -26,7 +26,7 @@ class AppendTable:
         schema: str,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-        **write_options,
+        **write_options: object,
     ) -> None:
         self.spark = spark
         self.path = path

@@ -43,6 +43,7 @@ class KafkaTopic:
     records_per_batch: int | None = None
 
     def read_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka source. A checkpoint overrides the starting offsets."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
@@ -56,6 +57,7 @@ class KafkaTopic:
         return options
 
     def write_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
 
     def stream(self) -> DataFrame:

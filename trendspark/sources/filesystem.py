@@ -22,23 +22,21 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
+        """Whether a file or folder is there."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_local(self) -> bool:
+        """Whether this lies on the machine's own file system."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
+        """Whether a file is there, as opposed to a folder or nothing."""
         return self._file_system.isFile(self._hadoop_path)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+        """The bytes in this file."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers treat as hidden."""
@@ -49,16 +47,28 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
     def rename(self, target: "Location") -> None:
+        """Move to a path that must still be free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Delete with all contents. Callers use this only on what they wrote in the same run."""
         self._file_system.delete(self._hadoop_path, True)
 
     def set_modified(self, epoch_ms: int) -> None:
+        """Date a file, failing where the file system would silently ignore that."""
         self._file_system.setTimes(self._hadoop_path, epoch_ms, -1)
         if self._file_system.getFileStatus(self._hadoop_path).getModificationTime() != epoch_ms:
             raise OSError(f"the file system of {self.path} does not let modification times be set")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,6 +1,7 @@
 """The stored tables: one ``<name>.parquet`` file or folder each, under a common folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trendspark.sources.filesystem import Location
 
@@ -23,7 +24,7 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 << 20
-_WORTH_SPREADING_BYTES = 2 << 20
+_WORTH_SPREADING_BYTES = 4 << 20
 _BATCH_BYTES_PER_CORE = 4 * _ROW_GROUP_BYTES
 
 
@@ -38,7 +39,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table with its declared schema; ``spread`` suits rows that are costly to process."""
+    """Scan a table with its declared schema. ``spread`` suits lines that are costly to process."""
     path = table_path(data_dir, name)
     rows = read_parquet(spark, path, name)
     return _spread_over_cores(rows, path) if spread else rows
@@ -52,7 +53,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     return _spread_over_cores(rows, path) if spread else rows
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, **options: object
+) -> DataFrame:
     """Watch a parquet folder, or take a single parquet file as a stream of one batch."""
     if Location(spark, path).is_file():
         # The file source accepts only folders and patterns.
@@ -61,10 +64,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> Da
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def _spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle a table that has too few row groups to occupy every core; leave others alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Location(rows.sparkSession, path).size()
-    if _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES // 4:
-        return rows.repartition(cores)
-    return rows
+def _spread_over_cores(lines: DataFrame, path: str) -> DataFrame:
+    """Shuffle a single file that may be one row group, and so one task; leave the rest alone."""
+    table = Location(lines.sparkSession, path)
+    if table.is_file() and _WORTH_SPREADING_BYTES < table.size() < _ROW_GROUP_BYTES:
+        return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_id")
+    return lines

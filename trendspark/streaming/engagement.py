@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendspark.operators.grouping import aggregate
 from trendspark.operators.skew import lookup
 from trendspark.sources.batch_tables import AppendTable, MergeTable
+from trendspark.streaming.deduplication import first_arrivals
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.merging import first_arrivals
 
 _MINUTE_MS = 60_000
 
@@ -111,4 +112,4 @@ class RetweetMatches(StreamJob):
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("tweet_id", "retweet_id", "posted_ms").agg(F.min("seen_in").alias("seen_in"))
+    return aggregate(rows, ["tweet_id", "retweet_id", "posted_ms"], seen_in="min(seen_in)")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.analytics.ratings import movie_genres
+from trendspark.operators.grouping import summed
 from trendspark.sources.batch_tables import SnapshotTable
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.merging import summed
 
 
 class GenreHistogram(StreamJob):

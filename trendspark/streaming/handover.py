@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.analytics.hashtags import count_tags, most_used_first, text_tags
+from trendspark.analytics.hashtags import COUNT_SCHEMA, count_tags, most_used_first, text_tags
 from trendspark.sources.batch_tables import SnapshotTable
 from trendspark.sources.lines import read_lines, watch_lines
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.trends import COUNT_SCHEMA
 
 _FILE = "_metadata.file_path"
 
@@ -25,11 +24,13 @@ class Backlog:
         if self._table.next_batch_id():
             return
         lines = read_lines(self._table.spark, folder).withColumn("file", F.col(_FILE))
+        tags = text_tags(lines, "line")
         # Counts and paths come from one pass and go into one commit, so they cannot disagree.
-        both = text_tags(lines, "line").groupingSets([["file"], ["tweet_word"]], "file", "tweet_word")
+        both = tags.groupingSets([["file"], ["tweet_word"]], "file", "tweet_word")
         self._table.commit(both.count(), 0)
 
     def counts(self) -> DataFrame:
+        """The ``count`` of each tag in the backlog."""
         return self._table.read().where("file IS NULL").drop("file")
 
     def exclude(self, lines: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from trendspark.analytics.feed import REJECT_SCHEMA, parse_feed, rejects, tweets
 from trendspark.analytics.subscriptions import Subscription
+from trendspark.operators.grouping import latest
 from trendspark.sources.batch_tables import AppendTable, MergeTable
 from trendspark.sources.broker import Topic
 from trendspark.sources.lines import watch_lines
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.merging import latest
 
 TWEETS_PER_FILE = 100_000
 
@@ -36,7 +36,8 @@ class FeedRelay(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         is_reject = F.col("text").isNull()
         wanted = parse_feed(stream).where(is_reject | self.subscription.matches())
-        return wanted.select("line_id", "text", "reason", F.when(is_reject, F.col("line")).alias("line"))
+        rejected_line = F.when(is_reject, F.col("line")).alias("line")
+        return wanted.select("line_id", "text", "reason", rejected_line)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.rejects.commit(rejects(batch), batch_id)
@@ -50,7 +51,9 @@ class FeedRelay(StreamJob):
 class FeedToTopic(FeedRelay):
     """Publishes each matching text as one UTF-8 record, keyed by its feed line."""
 
-    def __init__(self, topic: Topic, output: str, subscription: Subscription = Subscription()) -> None:
+    def __init__(
+        self, topic: Topic, output: str, subscription: Subscription = Subscription()
+    ) -> None:
         super().__init__(topic.spark, output, subscription)
         self.topic = topic
 

@@ -17,6 +17,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk the default manager starts several processes for every file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains.
@@ -119,5 +127,7 @@ def _launch(
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    on_local_disk = Location(spark, checkpoint).is_local()
+    with default_settings(spark, _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -4,36 +4,41 @@ Unless a job says otherwise it takes a stream of tag occurrences (``tweet_word``
 and ``record_tags`` make them from a socket, a watched folder or a topic.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.analytics.hashtags import count_tags, most_used_first, text_tags, trend_board
+from trendspark.analytics.hashtags import (
+    COUNT_SCHEMA,
+    count_tags,
+    most_used_first,
+    text_tags,
+    trend_board,
+)
 from trendspark.functions.text import line_pieces
-from trendspark.operators.ranking import top
-from trendspark.operators.sequence import with_preceding
-from trendspark.sources.batch_tables import AppendTable, MergeTable, SnapshotTable
+from trendspark.operators.grouping import summed
+from trendspark.sources.batch_tables import AppendTable, SnapshotTable
 from trendspark.sources.broker import Topic
+from trendspark.streaming.deduplication import first_arrivals
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.merging import first_arrivals, summed
 
-COUNT_SCHEMA = "tweet_word string, count bigint"
 
-_MILESTONES = [10**power for power in range(1, 19)]
-_BEFORE_ANY_FILE = -(2**63)
+class RunningTagCount(StreamJob):
+    """A job whose every batch is the ``count`` of each tag since the stream began."""
+
+    output_mode = "complete"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return count_tags(stream)
 
 
-class HashtagTrend(StreamJob):
+class HashtagTrend(RunningTagCount):
     """Stores the complete counts, most used first, after every batch."""
 
-    output_mode = "complete"
     rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.counts = SnapshotTable(spark, f"{output}/counts", COUNT_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return count_tags(stream)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.commit(batch.orderBy(most_used_first()), batch_id)
 
@@ -41,18 +46,13 @@ class HashtagTrend(StreamJob):
         return self.counts.read().orderBy(most_used_first())
 
 
-class TrendBoard(StreamJob):
+class TrendBoard(RunningTagCount):
     """Refreshes the board of leading tags after every batch."""
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, output: str, size: int = 20) -> None:
         self.board = SnapshotTable(spark, f"{output}/board", f"place int, {COUNT_SCHEMA}")
         self.size = size
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return count_tags(stream)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.board.commit(trend_board(batch, self.size), batch_id)
 
@@ -60,52 +60,17 @@ class TrendBoard(StreamJob):
         return self.board.read()
 
 
-class BoardHistory(StreamJob):
-    """Takes ``file_no`` and ``tweet``, one file per batch, and keeps the board after each file."""
-
-    output_mode = "complete"
-    rereads_batch = True
-
-    def __init__(self, spark: SparkSession, output: str, size: int = 20) -> None:
-        schema = f"file_no bigint, place int, {COUNT_SCHEMA}"
-        self.boards = AppendTable(spark, f"{output}/boards", schema)
-        self.size = size
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Everything but tags counts under null, so that a file without tags still leaves its number.
-        piece = F.col("piece")
-        pieces = stream.withColumn("piece", F.explode_outer(line_pieces(F.col("tweet"))))
-        return pieces.groupBy(F.when(piece.contains("#"), F.lower(piece)).alias("tweet_word")).agg(
-            F.count("*").alias("count"), F.max("file_no").alias("file_no")
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        file_no = F.lit(batch.agg(F.max("file_no")).first()[0]).cast("bigint")
-        board = trend_board(batch.where(F.col("tweet_word").isNotNull()), self.size)
-        self.boards.commit(board.withColumn("file_no", file_no), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.boards.read()
-
-    def preview(self) -> DataFrame:
-        return self.result().orderBy(F.desc("file_no"), "place")
-
-
-class TrendPublisher(StreamJob):
+class TrendPublisher(RunningTagCount):
     """Publishes the complete counts after every batch, as records like ``{#tag, 3}``.
 
     The headers ``set_no`` and ``set_size`` say which set a record belongs to and when it is whole.
     """
 
-    output_mode = "complete"
     rereads_batch = True
 
     def __init__(self, topic: Topic) -> None:
         self.topic = topic
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return count_tags(stream)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         labels = f"map('set_no', binary('{batch_id}'), 'set_size', binary('{batch.count()}'))"
         records = batch.selectExpr(
@@ -120,7 +85,7 @@ class TrendPublisher(StreamJob):
 
 
 def newest_complete_set(records: DataFrame) -> DataFrame:
-    """The ``topic`` and text ``value`` of the last set that ``TrendPublisher`` delivered in full."""
+    """The ``topic`` and text ``value`` of the last set that ``TrendPublisher`` sent in full."""
     labelled = records.selectExpr(
         "topic",
         "string(payload) AS value",
@@ -132,38 +97,34 @@ def newest_complete_set(records: DataFrame) -> DataFrame:
     return labelled.where(F.col("set_no") == newest).select("topic", "value")
 
 
-class MilestoneAlerts(StreamJob):
-    """Appends an alert at the line where a tag's count reaches 10, 100, 1,000 and so on.
-
-    Occurrences carry ``file_no`` and ``line_id``, and batches come in that order.
-    """
+class BoardHistory(StreamJob):
+    """Takes ``file_no`` and ``tweet``, one file per batch, and keeps the board after each file."""
 
+    output_mode = "complete"
     rereads_batch = True
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = "tweet_word string, milestone bigint, file_no bigint, line_id bigint"
-        self.alerts = AppendTable(spark, f"{output}/alerts", schema)
-        self.counts = MergeTable(spark, f"{output}/counts", COUNT_SCHEMA, summed("tweet_word"))
+    def __init__(self, spark: SparkSession, output: str, size: int = 20) -> None:
+        schema = f"file_no bigint, place int, {COUNT_SCHEMA}"
+        self.boards = AppendTable(spark, f"{output}/boards", schema)
+        self.size = size
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        added = count_tags(batch)
-        opening = (
-            self.counts.read_unmerged(before=batch_id)
-            .join(added, "tweet_word", "left_semi")
-            .withColumns({"file_no": F.lit(_BEFORE_ANY_FILE), "line_id": F.lit(0)})
-        )
-        uses = count_tags(batch, "file_no", "line_id").unionByName(opening)
-        running = with_preceding(uses, ["tweet_word"], ["file_no", "line_id"], sums=["count"])
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # All other pieces count under null, so that a file without tags still leaves its number.
+        tag = F.when(F.col("piece").contains("#"), F.lower("piece")).alias("tweet_word")
+        tagged = F.when(F.col("tweet").contains("#"), F.col("tweet"))
+        pieces = stream.withColumn("piece", F.explode_outer(line_pieces(tagged)))
+        return pieces.groupBy(tag).agg(F.count("*").alias("count"), F.max("file_no").alias("last"))
 
-        before, after = F.col("count_before"), F.col("count_before") + F.col("count")
-        milestones = F.from_json(F.lit(str(_MILESTONES)), "array<bigint>")
-        passed = F.filter(milestones, lambda milestone: (before < milestone) & (milestone <= after))
-        lines = running.where(F.col("file_no") != _BEFORE_ANY_FILE)
-        self.alerts.commit(lines.withColumn("milestone", F.explode(passed)), batch_id)
-        self.counts.commit(added, batch_id)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        file_no = batch.agg(F.max("last")).scalar()
+        board = trend_board(batch.where(F.col("tweet_word").isNotNull()), self.size)
+        self.boards.commit(board.withColumn("file_no", file_no), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.boards.read()
+
+    def preview(self) -> DataFrame:
+        return self.result().orderBy(F.desc("file_no"), "place")
 
 
 class DeduplicatedTrend(StreamJob):
@@ -200,40 +161,3 @@ class DeduplicatedTrend(StreamJob):
 
     def preview(self) -> DataFrame:
         return self.result().orderBy(F.desc("original_count"), "tweet_word")
-
-
-class HeavyHitters(StreamJob):
-    """Tracks the most used tags with a fixed number of counters (a Misra-Gries summary).
-
-    Of N occurrences, an estimate is never too high and at most N / (counters + 1) too low, in any
-    order of arrival. Tags estimated at N / ``one_in`` or more are reported. The summary's row with
-    a null tag holds N.
-    """
-
-    def __init__(
-        self, spark: SparkSession, output: str, counters: int = 2000, one_in: int = 400
-    ) -> None:
-        self.summary = SnapshotTable(spark, f"{output}/summary", COUNT_SCHEMA)
-        self.counters = counters
-        self.one_in = one_in
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.rollup("tweet_word").count()
-        merged = summed("tweet_word")(added.unionByName(self.summary.read(before=batch_id)))
-        first_evicted = self.counters + 2
-        leaders = top(merged, most_used_first(), first_evicted)
-        evicted_count = F.when(F.col("place") == first_evicted, F.col("count"))
-        toll = F.when(F.col("tweet_word").isNotNull(), F.max(evicted_count).over(Window.partitionBy()))
-        reduced = leaders.withColumn("count", F.col("count") - F.zeroifnull(toll))
-        self.summary.commit(reduced.where("count > 0"), batch_id)
-
-    def result(self) -> DataFrame:
-        summary = self.summary.read()
-        total = summary.where("tweet_word IS NULL").select("count").scalar()
-        estimates = summary.dropna().select(
-            "tweet_word", F.col("count").alias("estimated_count"), total.alias("total_tags")
-        )
-        return estimates.where(F.col("estimated_count") * self.one_in >= F.col("total_tags"))
-
-    def preview(self) -> DataFrame:
-        return self.result().orderBy(F.desc("estimated_count"), "tweet_word")

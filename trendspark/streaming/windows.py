@@ -8,13 +8,12 @@ a stream of tag occurrences with ``sent_at``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.analytics.hashtags import count_tags, most_used_first
+from trendspark.analytics.hashtags import COUNT_SCHEMA, count_tags, most_used_first
 from trendspark.functions.times import floor_divide, period_start
+from trendspark.operators.grouping import latest, summed
 from trendspark.operators.ranking import top_per_group
 from trendspark.sources.batch_tables import MergeTable
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.merging import latest, summed
-from trendspark.streaming.trends import COUNT_SCHEMA
 
 
 class WindowCounts(StreamJob):
@@ -87,7 +86,11 @@ class SlidingBoards(StreamJob):
         return self.result().orderBy(F.desc("window_start"), "place")
 
     def _touched_windows(self, batch_id: int) -> DataFrame:
-        """Pane counts under each window's first pane; of all windows if the batch spans very many."""
+        """Pane counts under the first pane of each window that the batch touches.
+
+        The panes are named in a filter, so that the scan skips the rest of the history. A batch
+        with too many to name refreshes every window instead.
+        """
         reach = range(self.panes_per_window)
         rows = self.panes.read_unmerged(before=batch_id + 1).withColumn(
             "first_pane", F.expr(f"explode(sequence(pane - {reach[-1]}, pane))")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trendspark.analytics.words import count_words
 from trendspark.functions.text import line_pieces
+from trendspark.operators.grouping import latest
 from trendspark.sources.batch_tables import MergeTable, SnapshotTable
 from trendspark.streaming.job import StreamJob
-from trendspark.streaming.merging import latest
 
 
 class RunningWordCount(StreamJob):
