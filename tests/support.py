@@ -1,8 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,9 @@ from pyspark.sql.types import StructType
 from trendspark.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 2, 28)
+IN_INDIA = {"coordinates": [77.5, 28.5]}
+
+_LANDING_SECOND = 1_700_000_000
 
 
 def at(**offset: float) -> datetime:
@@ -21,24 +27,42 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def tweet(text: str, **fields) -> str:
+    """A made-up feed line that passes the default subscription if its text has a '#'."""
+    return json.dumps({"text": text, "lang": "en", "coordinates": IN_INDIA} | fields)
+
+
+def numbered(lines: Iterable, first: int = 1) -> list[tuple]:
+    return list(enumerate(lines, first))
+
+
 def arrow_table(schema: str, data: Iterable[Sequence]) -> pa.Table:
+    """A table of tuples; ``schema`` is a stored table's name or a list of columns."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in data], fields)
 
 
 def frame(spark: SparkSession, schema: str, data: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame of tuples; ``schema`` is a table's name or a list of columns."""
     return spark.createDataFrame(arrow_table(schema, data))
 
 
-def write_tables(folder, **tables: Iterable[Sequence]) -> str:
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     for name, data in tables.items():
         pq.write_table(arrow_table(name, data), table_path(str(folder), name))
     return str(folder)
 
 
-def numbered(lines: Iterable) -> list[tuple]:
-    return list(enumerate(lines, 1))
+def land(folder: Path, content: pa.Table | Sequence[str]) -> str:
+    """Add a parquet file or a file of lines to a folder, dated after those already there."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    file = folder / f"file-{number}"
+    if isinstance(content, pa.Table):
+        pq.write_table(content, file)
+    else:
+        file.write_bytes("".join(f"{line}\n" for line in content).encode())
+    os.utime(file, (_LANDING_SECOND + number,) * 2)
+    return str(folder)
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -57,7 +81,8 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[Sequence]) -
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for got, want in zip(actual, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want}"
-    assert len(actual) == len(wanted), f"unmatched: {(actual[len(wanted):] + wanted[len(actual):])[:5]}"
+    unmatched = actual[len(wanted) :] + wanted[len(actual) :]
+    assert not unmatched, f"{len(actual)} rows for {len(wanted)}, such as {unmatched[:5]}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -70,6 +95,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected, actual = run_sql(sql, data_dir), result.toArrow()
+    assert expected.num_rows, "the tables give this SQL nothing to compare"
     assert actual.column_names == expected.column_names
     for got, want in zip(actual.schema, expected.schema):
         assert got.type.id == want.type.id, f"{got} != {want}"

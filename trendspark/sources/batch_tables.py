@@ -129,7 +129,8 @@ class MergeTable(SnapshotTable):
         remaining = self._parts(batch_id + 1)
         absorbed = [part for part in self._parts(batch_id) if part not in remaining]
         if absorbed:
-            rows = self._merge(rows.unionByName(self.read_batches(absorbed)))
+            changes = rows.select(*self.schema.names)
+            rows = self._merge(changes.unionByName(self.read_batches(absorbed)))
         return super().commit(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
