@@ -178,7 +178,8 @@ def test_streaming_command(spark, command, tmp_path, line, last_cells):
     land(tmp_path / "movies", arrow_table("movies", [(1, "Title", "X")]))
     topic = StoredTopic(spark, f"{tmp_path}/topics/india-tweets", "india-tweets")
     topic.publish(frame(spark, "payload binary", [(b"#a #A",)]), 0)
-    assert command(f"{line} --checkpoint @ck --once")[-1][-len(last_cells) :] == last_cells
+    printed = command(f"{line} --checkpoint @ck --once --rows 20")
+    assert printed[-1][-len(last_cells) :] == last_cells
 
 
 def test_topics_are_polled_every_three_minutes_unless_told_otherwise():

@@ -111,7 +111,7 @@ def test_suggestions_follow_the_words(spark):
     texts = [(at(days=n // 150), f"{subject_text(draw, n % 10, 6)} #T{n % 10}") for n in range(400)]
     texts += [(at(days=2), "#alone"), (at(days=3), "RT @a: #t1"), (at(days=3), None)]
     earlier, last_day = split_at_last_day(records(spark, texts))
-    result = rows(TagSuggester.fit(earlier).suggest(last_day.drop("tags"), RECORD_KEY))
+    result = rows(TagSuggester.fit(earlier).suggest(last_day, RECORD_KEY))
 
     assert sorted(row[1:3] for row in result) == list(product(range(300, 401), (1, 2, 3)))
     assert len({(offset, tag) for _, offset, _, tag in result}) == len(result)
@@ -119,6 +119,13 @@ def test_suggestions_follow_the_words(spark):
     assert sum(tag == f"#t{offset % 10}" for _, offset, place, tag in result if place == 1) >= 95
 
 
+def test_suggestions_ignore_the_tags_that_a_text_already_has(spark):
+    examples = frame(spark, "text string", [("rain #wet",), ("sun #dry",)] * 5)
+    texts = frame(spark, "id int, text string", [(1, "rain #dry #dry"), (2, "Sun! #wet")])
+    suggested = TagSuggester.fit(examples).suggest(texts, ["id"], k=3)
+    assert_rows(suggested, [(1, 1, "#wet"), (1, 2, "#dry"), (2, 1, "#dry"), (2, 2, "#wet")])
+
+
 def test_the_forecast_beats_repeating_yesterday_and_ignores_its_target(spark):
     draw = np.random.default_rng(9)
     rhythm = 1 + np.sin(np.arange(24) / 24 * 2 * np.pi)
@@ -159,7 +166,7 @@ def test_related_tags_share_a_subject_but_never_a_line(spark):
     tags = [f"#{subject}-{n}" for subject in range(SUBJECTS) for n in range(6)]
     texts = [f"{subject_text(draw, int(tag[1]), 8)} {tag}" for tag in tags * 10]
     texts += ["#0-0 #0-1 s0w0", "#wordless", "", None]
-    lines = embeddings.tagged_lines(frame(spark, "tweet string", zip(texts)))
+    lines = frame(spark, "tweet string", zip(texts))
     vectors = embeddings.learn_vectors(lines, dimensions=SUBJECTS)
     result = rows(embeddings.related_tags(vectors, lines, k=3))
 

@@ -50,6 +50,13 @@ def test_a_line_break_stays_inside_a_tag_of_a_record(spark):
     assert_rows(tags.select("tweet_word"), [("#a\nb",)])
 
 
+def test_passages_cover_a_long_text_to_its_end(spark):
+    size = hashtags.PASSAGE_PIECES
+    pieces = ["#First", *["a"] * (size - 1), *["b"] * size, "C!", "#last"]
+    passages = hashtags.tagged_passages(lines(spark, [" ".join(pieces), None]), "line")
+    assert_rows(passages, [(["#first"], ["a"]), (["#last"], ["c"])])
+
+
 def test_last_character_is_a_whole_code_point(spark):
     chopped = text.without_last_character(F.col("line"))
     result = lines(spark, ["abc", "a", "", None, "é😀"]).select(chopped)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.json_fields import JsonColumn
-from trendspark.functions.times import HOUR_SECONDS, period_start
+from trendspark.functions.text import mentions
+from trendspark.functions.times import HOUR_SECONDS, floor_divide, period_start
+from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import top
 
 REJECT_SCHEMA = "line_id bigint, reason string, line string"
@@ -89,6 +91,41 @@ def hourly_health(parsed: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(parsed: DataFrame) -> DataFrame:
+    """Tweets by the power of two of seconds within which they arrived after being posted.
+
+    ``share_arrived`` includes the quicker tweets: it is what a job that waits that long would see.
+    """
+    delay_ms = F.unix_millis("received_at") - F.col("posted_ms")
+    # The number of binary digits of n - 1 is the exponent of the least power of two that reaches n.
+    whole_seconds = floor_divide(delay_ms - 1, 1000)
+    doublings = F.when(whole_seconds <= 0, 0).otherwise(F.length(F.bin(whole_seconds)))
+    waits = tweets(parsed).select(F.pow(2, doublings).cast("bigint").alias("within_seconds"))
+    counts = aggregate(waits, ["within_seconds"], tweet_count="count(*)").dropna()
+    # There is at most one row per power of two.
+    so_far = Window.orderBy("within_seconds")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("tweet_count").over(so_far) / F.sum("tweet_count").over(overall)
+    return counts.withColumn("share_arrived", share)
+
+
+def most_mentioned(parsed: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` accounts that most authors mention, so that no single author can push one.
+
+    Retweets, redeliveries and tweets without an id or author do not count.
+    """
+    originals = tweets(parsed).where(F.col("original_id").isNull())
+    named = originals.withColumn("account", F.explode(mentions(F.col("text"))))
+    distinct = named.select(F.lower("account").alias("account"), "author_id", "tweet_id").distinct()
+    counts = aggregate(
+        distinct.dropna(),
+        ["account"],
+        author_count="count(DISTINCT author_id)",
+        tweet_count="count(*)",
+    )
+    return top(counts, [F.desc("author_count"), "account"], k)
+
+
 def most_retweeted(parsed: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tweets with most distinct retweets, and whether the feed captured them too."""
     identified = tweets(parsed).where(F.col("tweet_id").isNotNull())

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.analytics.words import SKETCH_BITS
+from trendspark.functions.evaluation import once_per_row
 from trendspark.functions.text import (
+    context_words,
     decode_utf8,
     distinct_tags,
     hashtag_spellings,
@@ -17,12 +19,14 @@ from trendspark.functions.text import (
     space_pieces,
 )
 from trendspark.functions.times import DAY_SECONDS, HOUR_SECONDS, period_start, utc_day
+from trendspark.operators.grouping import aggregate
 from trendspark.operators.pairs import repeated_pairs
 from trendspark.operators.ranking import top, top_per_group
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
 COUNT_SCHEMA = "tweet_word string, count bigint"
+PASSAGE_PIECES = 64
 
 
 def text_tags(
@@ -41,6 +45,23 @@ def record_tags(records: DataFrame) -> DataFrame:
     return text_tags(texts, "payload", space_pieces)
 
 
+def tagged_passages(
+    rows: DataFrame, column: str, pieces: Callable[[Column], Column] = line_pieces
+) -> DataFrame:
+    """The distinct ``tags`` and other ``words`` of each passage that has a tag.
+
+    An ordinary tweet is one passage and a long text is many. Pairing each tag with the words of its
+    passage therefore costs in proportion to the length of a text, not to its square.
+    """
+    tagged = rows.where(F.col(column).contains("#"))
+    split = tagged.select(once_per_row(pieces(F.col(column))).alias("pieces"))
+    cut = split.selectExpr("*", f"explode(sequence(1, size(pieces), {PASSAGE_PIECES})) AS start")
+    passages = cut.select(once_per_row(F.slice("pieces", "start", PASSAGE_PIECES)).alias("passage"))
+    passage = F.col("passage")
+    with_tag = passages.where(F.array_join(passage, " ").contains("#"))
+    return with_tag.select(distinct_tags(passage), context_words(passage)).toDF("tags", "words")
+
+
 def count_tags(tags: DataFrame, *by: Column | str) -> DataFrame:
     """The ``count`` of each tag in a table or stream of occurrences, within optional groups."""
     return tags.groupBy(*by, "tweet_word").count()
@@ -87,6 +108,29 @@ def bursts(records: DataFrame, min_count: int = 5, factor: int = 6) -> DataFrame
     return hourly.where((count >= min_count) & (24 * count >= factor * F.col("prior_count")))
 
 
+def life_cycles(records: DataFrame, min_count: int = 10) -> DataFrame:
+    """For each tag with ``min_count`` uses: its first, peak, halfway and last hour.
+
+    By the end of ``halfway_hour`` the tag has had half of its uses. A passing trend has it close to
+    its peak and few ``active_hours``. The windows see one row per hour, however popular the tag.
+    """
+    hour = period_start(F.col("sent_at"), HOUR_SECONDS).alias("hour")
+    tag = Window.partitionBy("tweet_word")
+    past_half = 2 * F.sum("count").over(tag.orderBy("hour")) >= F.sum("count").over(tag)
+    cycles = aggregate(
+        count_tags(record_tags(records), hour).withColumn("past_half", past_half),
+        ["tweet_word"],
+        total_count="sum(count)",
+        active_hours="count(*)",
+        first_hour="min(hour)",
+        peak_hour="min(struct(-count, hour)).hour",
+        peak_count="max(count)",
+        halfway_hour="min(hour) FILTER (WHERE past_half)",
+        last_hour="max(hour)",
+    )
+    return cycles.where(F.col("total_count") >= min_count)
+
+
 def tag_pairs(records: DataFrame) -> DataFrame:
     """The pairs of tags that share two or more records, with their Jaccard ``overlap``."""
     tags = distinct_tags(space_pieces(decode_utf8(F.col("payload"))))
@@ -101,8 +145,8 @@ def tag_pairs(records: DataFrame) -> DataFrame:
         .where("records >= 2")
     )
     pairs = repeated_pairs(sets, measured["largest"] or 0)
-    pairs = lookup(pairs, holders.toDF("a", "with_a"), "a")
-    pairs = lookup(pairs, holders.toDF("b", "with_b"), "b")
+    pairs = lookup(pairs, holders.toDF("a", "with_a"), "a", weight="with_a")
+    pairs = lookup(pairs, holders.toDF("b", "with_b"), "b", weight="with_b")
     return pairs.selectExpr(
         "a AS tag_a",
         "b AS tag_b",

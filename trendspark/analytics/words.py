@@ -74,8 +74,8 @@ def neighbouring_pairs(books: DataFrame, min_count: int = 3) -> DataFrame:
     )
 
     scored = pairs.where(F.col("pair_count") >= min_count)
-    scored = lookup(scored, margins.selectExpr("word AS first_word", "starts"), "first_word")
-    scored = lookup(scored, margins.selectExpr("word AS second_word", "ends"), "second_word")
+    for word, margin in (("first_word", "starts"), ("second_word", "ends")):
+        scored = lookup(scored, margins.selectExpr(f"word AS {word}", margin), word, weight=margin)
     expected = F.col("starts").cast("double") * F.col("ends")
     lift = F.col("pair_count") * float(measured["total"] or 0) / expected
     return scored.select("first_word", "second_word", "pair_count", lift.alias("lift"))
@@ -87,10 +87,11 @@ def key_words(books: DataFrame, k: int = 10) -> DataFrame:
         book_words(books).groupBy("book_id", "word").agg(F.count("*").alias("word_count"))
     )
     book_total = counts.select("book_id").distinct().count()
-    spread = counts.groupBy("word").agg(F.count("*").alias("book_count"))
-    telling = materialize(spread.where(F.col("book_count") < book_total))
-    scored = lookup(counts, telling, "word").withColumn(
-        "score", F.col("word_count") * F.log(book_total / F.col("book_count"))
+    spread = materialize(counts.groupBy("word").agg(F.count("*").alias("book_count")))
+    scored = (
+        lookup(counts, spread, "word", weight="book_count")
+        .where(F.col("book_count") < book_total)
+        .withColumn("score", F.col("word_count") * F.log(book_total / F.col("book_count")))
     )
     return top_per_group(scored, ["book_id"], [F.round("score", 6).desc(), "word"], k)
 

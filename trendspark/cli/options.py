@@ -21,8 +21,11 @@ def shown_rows(default: int) -> OptionGroup:
     return option("--rows", type=int, default=default, help="rows to print (default %(default)s)")
 
 
-def schedule(default_interval: str | None = None) -> OptionGroup:
-    """Where a streaming job keeps its progress, when it runs a batch and what it prints."""
+def schedule(default_interval: str | None = None, default_rows: int = 20) -> OptionGroup:
+    """Where a streaming job keeps its progress, when it runs a batch and what it prints.
+
+    Printing rereads the job's result, so jobs whose result keeps growing default to no rows.
+    """
 
     def add_options(parser: ArgumentParser) -> None:
         parser.add_argument("--checkpoint", required=True, help="folder from which a rerun resumes")
@@ -32,7 +35,7 @@ def schedule(default_interval: str | None = None) -> OptionGroup:
             help="time between batches, as in '30 seconds' (default %(default)s)",
         )
         parser.add_argument("--once", action="store_true", help="stop when no input is left")
-        shown_rows(20)(parser)
+        shown_rows(default_rows)(parser)
 
     return add_options
 

@@ -194,11 +194,11 @@ def _follow_trend(tags: DataFrame, args: Namespace, *feeders: StreamingQuery) ->
 
 _output = option("--output", required=True, help="folder for the tables that the job maintains")
 _optional_output = option("--output", help="folder for the counts, else they are printed only")
-_from_feed = [feed_source, schedule(), _output]
-_from_topic = [broker_topic, schedule(TOPIC_INTERVAL), _output]
+_from_feed = [feed_source, schedule(default_rows=0), _output]
+_from_topic = [broker_topic, schedule(TOPIC_INTERVAL, default_rows=0), _output]
 _from_numbered_files = [
     option("--files", required=True, help="folder of parquet files of line_id, file_no and tweet"),
-    schedule(),
+    schedule(default_rows=0),
     _output,
 ]
 
@@ -228,14 +228,14 @@ COMMANDS = {
             help="most tweets in a file (default %(default)s)",
         ),
     ],
-    trend_board: [*_from_feed, tweet_filter, broker_topic],
+    trend_board: [feed_source, schedule(), _output, tweet_filter, broker_topic],
     tweet_table: _from_feed,
     author_sessions: _from_feed,
     retweet_matches: _from_feed,
     deduplicated_trend: _from_feed,
     window_counts: _from_topic,
     sliding_boards: _from_topic,
-    heavy_hitters: _from_topic,
+    heavy_hitters: [broker_topic, schedule(TOPIC_INTERVAL), _output],
     late_records: _from_topic,
     board_history: _from_numbered_files,
     milestones: _from_numbered_files,

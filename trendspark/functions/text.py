@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHTAG_SPELLING = r"#[\p{L}\p{M}\p{N}_]+"
+_MENTION = r"(?<!\w)@(\w+)"
 _EDGE_PUNCTUATION = ".,;:!?\"'()"
 
 
@@ -41,6 +42,11 @@ def hashtag_spellings(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_HASHTAG_SPELLING), 0)
 
 
+def mentions(text: Column) -> Column:
+    """The ASCII name after each '@' that does not stand inside a word, as in a mail address."""
+    return F.regexp_extract_all(text, F.lit(_MENTION), 1)
+
+
 def distinct_tags(pieces: Column) -> Column:
     """The different pieces that contain '#', lower-cased and sorted."""
     tags = F.transform(F.filter(pieces, lambda piece: piece.contains("#")), F.lower)

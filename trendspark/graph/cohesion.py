@@ -28,7 +28,7 @@ def triangles(graph: Graph) -> DataFrame:
     outgoing lists at the two ends of a link.
     """
     degrees = graph.nodes.selectExpr("node AS friend", "friends AS theirs")
-    ends = lookup(graph.links(), degrees, "friend")
+    ends = lookup(graph.links(), degrees, "friend", weight="theirs")
     upward = ends.where("friends < theirs OR (friends = theirs AND node < friend)")
     outgoing = materialize(aggregate(upward, ["node"], higher="collect_list(friend)"))
 
@@ -90,5 +90,5 @@ def communities(graph: Graph, steps: int = 10) -> DataFrame:
 
     sizes = aggregate(labels, ["label"], first="min(label)", community_size="count(*)")
     named = materialize(graph.named(sizes, "first", "community_id"))
-    members = lookup(graph.nodes.join(labels, "node"), named, "label")
+    members = lookup(graph.nodes.join(labels, "node"), named, "label", weight="community_size")
     return members.select("hero_id", "community_id", "community_size")

@@ -39,7 +39,8 @@ class Graph:
 
         links = pairs.where("hero_a != hero_b")
         for end in ("a", "b"):
-            links = lookup(links, nodes.toDF(f"hero_{end}", f"friends_{end}", end), f"hero_{end}")
+            hero_id, friends = f"hero_{end}", f"friends_{end}"
+            links = lookup(links, nodes.toDF(hero_id, friends, end), hero_id, weight=friends)
         members = links.selectExpr(
             "stack(2, a, friends_a, b, b, friends_b, a) AS (node, friends, member)"
         ).unionByName(nodes.selectExpr("node", "friends", "node AS member"))

@@ -34,7 +34,7 @@ def _candidates(graph: Graph, min_percent: int, min_friends: int) -> DataFrame:
     """Pairs, the larger circle first, that agree on an entry with enough of both lists left."""
     entries = graph.links().selectExpr("friend AS node", "node AS friend", "friends AS fame")
     eligible = graph.nodes.where(F.col("friends") >= min_friends)
-    lists = lookup(entries, eligible.selectExpr("node", "friends AS size"), "node")
+    lists = lookup(entries, eligible.selectExpr("node", "friends AS size"), "node", weight="size")
     prefixes = materialize(
         with_row_index(lists, ["node"], ["fame", "friend"], "index")
         .selectExpr("friend", "node", "size", "size - index AS rest")

@@ -1,10 +1,9 @@
 """Unlinked heroes with friends in common, found without pairing up the friends of a hub."""
 
 import math
-from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.graph.network import Graph
@@ -18,24 +17,22 @@ from trendspark.scratch import materialize
 
 def friend_suggestions(graph: Graph, k: int = 5, hub_friends: int | None = None) -> DataFrame:
     """For each hero, exactly the ``k`` strangers who share most friends, and at least two."""
-    strangers = Strangers(graph, hub_friends)
-    best = strangers.best(k, lambda pairs: pairs.withColumn("score", F.col("mutual_friends")))
-    return best.drop("score")
+    return Strangers(graph, hub_friends).best(k, F.col("mutual_friends")).drop("score")
 
 
 class Strangers:
     """The pairs of a graph that are not linked but have two or more ``mutual_friends``.
 
     Hubs are the nodes with more than ``hub_friends`` friends, by default sqrt(2m) of m links, so
-    there are at most sqrt(2m) of them. A pair's ``intimacy`` is the sum of 1 / degree over the
-    mutual friends that are not hubs.
+    there are at most sqrt(2m) of them. A pair of ``node`` and ``other`` also has their degrees,
+    ``friends`` and ``theirs``, and an ``intimacy``: the sum of 1 / degree over the mutual friends
+    that are not hubs.
     """
 
     def __init__(self, graph: Graph, hub_friends: int | None = None) -> None:
         self._graph = graph
         self._links = graph.links()
         self._hub_friends = hub_friends or math.isqrt(2 * graph.link_count)
-        self._has_hubs = graph.max_friends > self._hub_friends
 
     def acquainted(self) -> DataFrame:
         """All pairs ``node < other`` of whose mutual friends at least one is not a hub."""
@@ -46,26 +43,27 @@ class Strangers:
             mutual_friends="count(*)",
             intimacy="sum(1 / friends)",
         ).withColumnsRenamed({"a": "node", "b": "other"})
-        if self._has_hubs:
-            pairs = lookup(pairs, self._followers, "node", "left")
-            pairs = lookup(pairs, self._followers.toDF("other", "theirs"), "other", "left")
-            shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "theirs")))
-            pairs = pairs.withColumn("mutual_friends", F.col("mutual_friends") + shared_hubs)
-        return self._unlinked(pairs.where("mutual_friends >= 2").drop("hubs", "theirs"))
+        others = self._followers.toDF("other", "theirs", "their_hubs")
+        pairs = lookup(pairs, self._followers, "node", weight="friends")
+        pairs = lookup(pairs, others, "other", weight="theirs")
+        shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "their_hubs")))
+        pairs = pairs.withColumn("mutual_friends", F.col("mutual_friends") + shared_hubs)
+        return self._unlinked(pairs.where("mutual_friends >= 2").drop("hubs", "their_hubs"))
 
-    def best(self, k: int, with_score: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each hero's ``k`` strangers with the highest ``score``, ties going to the smallest id.
+    def best(self, k: int, score: Column) -> DataFrame:
+        """Each hero's ``k`` strangers with the highest symmetric ``score``, ties to the least id.
 
         Pairs that share nothing but hubs can be quadratically many. Of those, each hero is offered
         enough to include the ``k`` with most mutual friends.
         """
+        scored = ["node", "other", "mutual_friends", score.alias("score")]
         order = [F.desc("score"), "other"]
-        scored = with_score(both_ways(self.acquainted(), "node", "other"))
-        best = top_per_group(scored, ["node"], order, k)
-        if self._has_hubs:
+        candidates = both_ways(self.acquainted().select(scored), "node", "other")
+        best = top_per_group(candidates, ["node"], order, k)
+        if self._graph.max_friends > self._hub_friends:
             # A pair that is found both ways counts with all its mutual friends.
             merged = aggregate(
-                best.drop("place").unionByName(with_score(self._through_hubs(k))),
+                best.drop("place").unionByName(self._through_hubs(k).select(scored)),
                 ["node", "other"],
                 score="max_by(score, mutual_friends)",
                 mutual_friends="max(mutual_friends)",
@@ -78,10 +76,11 @@ class Strangers:
 
     @cached_property
     def _followers(self) -> DataFrame:
-        """Each ``node`` that is linked to any hub, with its sorted ``hubs``."""
+        """Each ``node`` with its number of ``friends`` and its sorted ``hubs``, if it has any."""
         spokes = self._links.where(F.col("friends") > self._hub_friends)
         spokes = spokes.selectExpr("friend AS node", "node AS hub")
-        return materialize(aggregate(spokes, ["node"], hubs="sort_array(collect_list(hub))"))
+        hubs = aggregate(spokes, ["node"], hubs="sort_array(collect_list(hub))")
+        return materialize(self._graph.nodes.select("node", "friends").join(hubs, "node", "left"))
 
     def _through_hubs(self, k: int) -> DataFrame:
         """Each follower's ``k`` first strangers in every crowd that shares two of its hubs or more.
@@ -90,21 +89,22 @@ class Strangers:
         ties go to the smallest node, so no later member can be among the best ``k`` on hubs alone.
         """
         crowded = self._followers.where("size(hubs) > 1")
-        crowded = crowded.withColumn("crowd", F.sha2(F.to_json("hubs"), 256))
+        crowded = crowded.withColumn("crowd", F.md5(F.to_json("hubs")))
         members = materialize(with_row_index(crowded, ["crowd"], ["node"], "rank"))
 
-        placed = lookup(self._links, members.selectExpr("node friend", "crowd target"), "friend")
+        targets = members.selectExpr("node AS friend", "crowd AS target")
+        placed = lookup(self._links, targets, "friend")
         known = aggregate(placed, ["node", "target"], known="count(*)")
         last_rank = f"least(size - 1, {k} + zeroifnull(known))"
         wanted = (
-            lookup(members.select("node", "crowd"), _related_crowds(members), "crowd")
+            lookup(members.select("node", "friends", "crowd"), _related_crowds(members), "crowd")
             .join(known, ["node", "target"], "left")
             .withColumn("rank", F.expr(f"explode(sequence(0, {last_rank}))"))
-            .selectExpr("node", "concat(target, rank) AS seat", "mutual_friends")
+            .selectExpr("node", "friends", "concat(target, rank) AS seat", "mutual_friends")
         )
-        seats = members.selectExpr("concat(crowd, rank) AS seat", "node AS other")
-        unlinked = self._unlinked(lookup(wanted, seats, "seat").where("node != other"))
-        return unlinked.selectExpr("node", "other", "mutual_friends", "0D AS intimacy")
+        seats = members.select(F.concat("crowd", "rank"), "node", "friends")
+        seated = lookup(wanted, seats.toDF("seat", "other", "theirs"), "seat").drop("seat")
+        return self._unlinked(seated.where("node != other")).withColumn("intimacy", F.lit(0.0))
 
     def _unlinked(self, pairs: DataFrame) -> DataFrame:
         links = self._links.selectExpr("node", "friend AS other")

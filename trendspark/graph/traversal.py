@@ -50,7 +50,7 @@ def components(graph: Graph) -> DataFrame:
     labels = component_labels(graph)
     groups = aggregate(labels, ["label"], first="min(node)", component_size="count(*)")
     named = materialize(graph.named(groups, "first", "component_id"))
-    members = lookup(graph.nodes.join(labels, "node"), named, "label")
+    members = lookup(graph.nodes.join(labels, "node"), named, "label", weight="component_size")
     return members.select("hero_id", "component_id", "component_size")
 
 
@@ -58,7 +58,7 @@ def with_component_sizes(graph: Graph) -> DataFrame:
     """The graph's nodes, each with its component's ``label`` and ``size``."""
     labels = component_labels(graph)
     sizes = materialize(aggregate(labels, ["label"], size="count(*)"))
-    return graph.nodes.join(lookup(labels, sizes, "label"), "node")
+    return graph.nodes.join(lookup(labels, sizes, "label", weight="size"), "node")
 
 
 def component_labels(graph: Graph, spreading_steps: int = 24) -> DataFrame:

@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.evaluation import constant
-from trendspark.functions.text import context_words, distinct_tags, line_pieces
+from trendspark.analytics.hashtags import tagged_passages
+from trendspark.functions.evaluation import constant, once_per_row
+from trendspark.functions.text import distinct_tags, line_pieces
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.pairs import both_ways
 from trendspark.operators.ranking import top_per_group, with_index
@@ -18,17 +19,8 @@ _RUN_TAGS = 16
 _RARE_TAG_WORDS = 200
 
 
-def tagged_lines(lines: DataFrame) -> DataFrame:
-    """A stored table of the ``tags`` and other ``words`` of each ``tweet`` that has a tag."""
-    pieces = line_pieces(F.col("tweet"))
-    tagged = lines.where(F.col("tweet").contains("#"))
-    return materialize(
-        tagged.select(distinct_tags(pieces).alias("tags"), context_words(pieces).alias("words"))
-    )
-
-
 def learn_vectors(lines: DataFrame, dimensions: int = 32, refinements: int = 2) -> DataFrame:
-    """A unit ``vector`` for every tag that has a word beside it more often than chance.
+    """A unit ``vector`` for every tag that has a word near it in ``tweet`` more often than chance.
 
     The vectors span the leading singular directions of the tag-by-word matrix of positive pointwise
     mutual information. Subspace iteration finds them with joins and sums, so neither the tags nor
@@ -80,7 +72,7 @@ def related_tags(
 
 def _association_weights(lines: DataFrame) -> DataFrame:
     """Positive pointwise mutual information, weighted down for rare pairs and busy tags."""
-    tagged = lines.select(F.explode("tags").alias("tweet_word"), "words")
+    tagged = tagged_passages(lines, "tweet").select(F.explode("tags").alias("tweet_word"), "words")
     beside = tagged.select("tweet_word", F.explode("words").alias("word"))
     pairs, measured = materialize_measured(
         beside.groupBy("tweet_word", "word").count(), total=F.zeroifnull(F.sum("count"))
@@ -89,9 +81,8 @@ def _association_weights(lines: DataFrame) -> DataFrame:
     per_word = materialize(aggregate(pairs, ["word"], per_word="sum(count)"))
     information = f"ln(count / per_tag / per_word * {measured['total']}D)"
     confidence = f"ln(1 + count) * ln(1 + per_word) / sqrt(per_tag + {_RARE_TAG_WORDS})"
-    weights = lookup(lookup(pairs, per_tag, "tweet_word"), per_word, "word").selectExpr(
-        "tweet_word", "word", f"{information} * {confidence} AS weight"
-    )
+    pairs = lookup(lookup(pairs, per_tag, "tweet_word"), per_word, "word", weight="per_word")
+    weights = pairs.selectExpr("tweet_word", "word", f"{information} * {confidence} AS weight")
     return materialize(weights.where("weight > 0"))
 
 
@@ -127,16 +118,17 @@ def _close_pairs(vectors: DataFrame, permutations: list[list[int]]) -> DataFrame
 
 def _used_together(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those pairs that share a line, found by going through the lines of the rarer tag."""
-    tag_sets = lines.where("size(tags) > 1").select("tags").distinct()
+    tags = once_per_row(distinct_tags(line_pieces(F.col("tweet")))).alias("tags")
+    tag_sets = lines.where("tweet LIKE '%#%'").select(tags).where("size(tags) > 1").distinct()
     named = tag_sets.withColumn("set_id", F.unhex(F.md5(F.to_json("tags"))))
     members = materialize(named.select("set_id", F.explode("tags").alias("tag")))
-    uses = materialize(aggregate(members, ["tag"], sets="count(*)"))
+    uses = aggregate(members, ["tag"], sets="count(*)")
 
-    counted = lookup(lookup(pairs, uses.toDF("a", "sets_a"), "a"), uses.toDF("b", "sets_b"), "b")
+    counted = pairs.join(uses.toDF("a", "sets_a"), "a").join(uses.toDF("b", "sets_b"), "b")
     probes = counted.selectExpr(
         "a", "b", "IF(sets_a < sets_b, a, b) AS rarer", "IF(sets_a < sets_b, b, a) AS tag"
     )
-    offered = lookup(probes, members.toDF("set_id", "rarer"), "rarer")
+    offered = lookup(members.toDF("set_id", "rarer"), materialize(probes), "rarer")
     return offered.join(members, ["set_id", "tag"], "left_semi").select("a", "b").distinct()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.graph.network import Graph
 from trendspark.graph.strangers import Strangers
 from trendspark.operators.skew import lookup
-from trendspark.scratch import materialize, materialize_measured
+from trendspark.scratch import materialize_measured
 
 _FEATURES = (
     "ln(mutual_friends)",
@@ -59,12 +59,7 @@ class LinkModel:
         """
         terms = [f"{weight}D * {feature}" for weight, feature in zip(self.weights, _FEATURES)]
         log_odds = F.round(F.expr(" + ".join(terms)) + self.intercept, 9)
-
-        def with_score(pairs: DataFrame) -> DataFrame:
-            scored = _with_degrees(graph, pairs).withColumn("score", log_odds)
-            return scored.select("node", "other", "mutual_friends", "score")
-
-        best = Strangers(graph).best(k, with_score).withColumnRenamed("suggested_id", "friend_id")
+        best = Strangers(graph).best(k, log_odds).withColumnRenamed("suggested_id", "friend_id")
         return best.withColumn("probability", F.expr("1 / (1 + exp(-score))")).drop("score")
 
 
@@ -73,13 +68,7 @@ def _examples(graph: Graph, hidden: DataFrame) -> DataFrame:
     for end, node in (("hero_a", "node"), ("hero_b", "other")):
         hidden = lookup(hidden, graph.nodes.select("hero_id", "node").toDF(end, node), end)
     truth = hidden.selectExpr("node", "other", "1D AS label")
-    pairs = _with_degrees(graph, materialize(Strangers(graph).acquainted()))
     rounded = (f"rint({_CELLS_PER_UNIT} * {feature}) / {_CELLS_PER_UNIT}" for feature in _FEATURES)
     cell = F.expr(f"array({', '.join(rounded)})").alias("cell")
-    labelled = pairs.join(truth, ["node", "other"], "left")
+    labelled = Strangers(graph).acquainted().join(truth, ["node", "other"], "left")
     return labelled.groupBy(cell, F.zeroifnull("label").alias("label")).count()
-
-
-def _with_degrees(graph: Graph, pairs: DataFrame) -> DataFrame:
-    degrees = graph.nodes.select("node", "friends")
-    return lookup(lookup(pairs, degrees, "node"), degrees.toDF("other", "theirs"), "other")

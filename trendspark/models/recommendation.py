@@ -7,7 +7,7 @@ from trendspark.operators.gram import column_products
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.pairs import both_ways
 from trendspark.operators.ranking import top_per_group, with_index
-from trendspark.operators.skew import lookup
+from trendspark.operators.skew import fits_broadcast, lookup
 from trendspark.scratch import materialize, materialize_measured
 from trendspark.session import shuffle_width
 
@@ -23,9 +23,8 @@ def recommend(
     """
     raters = aggregate(training, ["movie_id"], raters="count(*)")
     movies, movie_count = with_index(raters, [F.desc("raters"), "movie_id"], "column")
-    rated, measured = materialize_measured(
-        lookup(training, movies, "movie_id").select("user_id", "column"), rows=F.count("*")
-    )
+    numbered = lookup(training, movies, "movie_id", weight="raters")
+    rated, measured = materialize_measured(numbered.select("user_id", "column"), rows=F.count("*"))
 
     entries = rated.selectExpr("user_id AS row", "column", "1D AS value")
     pairs = column_products(entries, movie_count, measured["rows"], min_shared).drop("product")
@@ -51,8 +50,9 @@ def _votes(rated: DataFrame, model: DataFrame, movie_count: int, k: int) -> Data
     of the most rated movies to fill all ``k`` places.
     """
     evidence = rated.unionByName(rated.groupBy("user_id").count(), allowMissingColumns=True)
-    # Shuffling before the votes fan out saves shuffling them. A user has one row per movie at most.
-    evidence = evidence.repartition(shuffle_width(rated.sparkSession), "user_id")
+    if fits_broadcast(model):
+        # The votes then fan out where they are summed. A user has one row per movie at most.
+        evidence = evidence.repartition(shuffle_width(rated.sparkSession), "user_id")
     veto = "struct(column AS pick, double('-inf') AS chance)"
     nominees = f"sequence(0, least(count + {k}, {movie_count}) - 1)"
     ballot = f"""IF(

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.analytics.hashtags import tagged_passages
 from trendspark.functions.evaluation import constant
-from trendspark.functions.text import context_words, decode_utf8, distinct_tags, space_pieces
+from trendspark.functions.text import context_words, decode_utf8, space_pieces
 from trendspark.functions.times import utc_day
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import top_per_group
@@ -17,18 +18,12 @@ RECORD_KEY = ["partition_no", "offset_no"]
 
 
 def split_at_last_day(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``tags`` and ``words`` of tagged records other than retweets: earlier days, last day."""
+    """The ``text`` of tagged records other than retweets: of earlier days, and of the last."""
     texts = records.withColumn("text", decode_utf8(F.col("payload")))
     usable = texts.where(F.col("text").contains("#") & ~F.col("text").startswith("RT @"))
-    pieces = space_pieces(F.col("text"))
+    day = F.unix_date(utc_day(F.col("sent_at"))).alias("day")
     examples, measured = materialize_measured(
-        usable.select(
-            *RECORD_KEY,
-            F.unix_date(utc_day(F.col("sent_at"))).alias("day"),
-            distinct_tags(pieces).alias("tags"),
-            context_words(pieces).alias("words"),
-        ),
-        last_day=F.max("day"),
+        usable.select(*RECORD_KEY, day, "text"), last_day=F.max("day")
     )
     is_last = F.col("day") == F.lit(measured["last_day"])
     return examples.where(~is_last), examples.where(is_last)
@@ -49,29 +44,36 @@ class TagSuggester:
         discount: float = 0.75,
         shrinkage: int = 10,
     ) -> "TagSuggester":
-        """Learn a sparse model of ``tags_per_word`` weights from rows of ``tags`` and ``words``.
+        """Learn a sparse model of ``tags_per_word`` weights from rows with a tagged ``text``.
 
         ``discount`` and ``shrinkage`` temper the evidence of rare pairs and rare words.
         """
-        tagged = examples.select(F.explode("tags").alias("tweet_word"), "words")
-        prior = F.count("*") / max(examples.count(), 1)
+        passages, measured = materialize_measured(
+            tagged_passages(examples, "text", space_pieces), rows=F.count("*")
+        )
+        tagged = passages.select(F.explode("tags").alias("tweet_word"), "words")
+        prior = F.count("*") / max(measured["rows"], 1)
         priors = materialize(tagged.groupBy("tweet_word").agg(prior.alias("prior")))
-        spoken = examples.select(F.explode("words").alias("word"))
+        spoken = passages.select(F.explode("words").alias("word"))
         uses = materialize(aggregate(spoken, ["word"], uses="count(*)"))
 
         beside = tagged.select("tweet_word", F.explode("words").alias("word"))
         together = beside.groupBy("word", "tweet_word").count()
+        together = lookup(together, uses, "word", weight="uses")
+        together = lookup(together, priors, "tweet_word", weight="prior")
         excess = F.col("count") - discount - F.col("uses") * F.col("prior")
-        weighted = lookup(lookup(together, uses, "word"), priors, "tweet_word").withColumn(
-            "weight", excess / (F.col("uses") + shrinkage)
-        )
+        weighted = together.withColumn("weight", excess / (F.col("uses") + shrinkage))
         order = [F.desc("weight"), "tweet_word"]
         strongest = top_per_group(weighted.where("weight > 0"), ["word"], order, tags_per_word)
         return cls(materialize(strongest.select("word", "tweet_word", "prior", "weight")), priors)
 
     def suggest(self, texts: DataFrame, key: list[str], k: int = 3) -> DataFrame:
-        """The ``k`` best tags for each row's ``words``; the commonest tags always compete."""
-        spoken = texts.select(*key, F.explode("words").alias("word"))
+        """The ``k`` best tags for each ``text``, whose own tags are not looked at.
+
+        The commonest tags always compete, so a text of unknown words gets those.
+        """
+        words = context_words(space_pieces(F.col("text")))
+        spoken = texts.select(*key, F.explode(words).alias("word"))
         voted = lookup(spoken, self.votes, "word").drop("word")
 
         commonest = self.priors.orderBy(F.desc("prior"), "tweet_word").take(k)

@@ -20,7 +20,8 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int) -> Da
         raise ValueError(f"profiles are dense vectors and allow at most {MAX_GENRES} genres")
 
     genres = materialize(catalog.groupBy("movie_id").agg(F.collect_list("genre").alias("genres")))
-    watched = lookup(ratings.select("user_id", "movie_id").dropna().distinct(), genres, "movie_id")
+    rated = materialize(ratings.select("user_id", "movie_id").dropna().distinct())
+    watched = lookup(rated, genres, "movie_id")
     tallies = (
         watched.select("user_id", F.posexplode("genres").alias("index", "genre"))
         .groupBy("user_id", "genre")

@@ -30,28 +30,41 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
-def lookup(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a stored table: by broadcast if its files are small, else by a salted shuffle.
+def lookup(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", weight: str | None = None
+) -> DataFrame:
+    """Join rows to a stored table: by broadcast if its files are small, else by ``salted_join``.
 
     ``stored`` must be a scan of files, at most filtered and projected, so that their size bounds
     it. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, how)
-    return salted_join(rows, stored, key, how)
+    return salted_join(rows, stored, key, how, weight)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", weight: str | None = None
+) -> DataFrame:
     """Join with the rows of each hot key spread over many tasks.
 
-    One pass over the key column finds, in bounded memory, every key that would fill more than half
-    of an average partition. Their rows are dealt out by a hash of the whole row, which a retried
-    task reproduces, and their partners in ``table`` are copied to each share. Rows that are equal
-    in every column stay together, so callers count such copies first or keep an id.
+    A key is hot if it would fill more than half of an average partition. Its rows are dealt out by
+    a hash of the whole row, which a retried task reproduces, and its partners in ``table`` are
+    copied to each share. Rows that are equal in every column stay together, so callers count such
+    copies first or keep an id.
+
+    Finding the hot keys takes an extra pass over ``rows``. Where these are costly to compute,
+    ``weight`` names a column of ``table`` that is roughly proportional to a key's number of rows.
     """
     salts = min(shuffle_width(rows.sparkSession), _MAX_SALTS)
-    keys = rows.select(key).where(F.col(key).isNotNull())
-    hot = F.col(key).isin(keys.freqItems([key], 1 / (2 * salts)).first()[0])
+    min_share = 1 / (2 * salts)
+    if weight:
+        heavy = table.where(F.col(weight) > min_share * table.agg(F.sum(weight)).scalar())
+        hot_keys = [row[key] for row in heavy.select(key).take(2 * salts)]
+    else:
+        hot_keys = rows.select(key).dropna().freqItems([key], min_share).first()[0]
+
+    hot = F.col(key).isin(hot_keys)
     share = F.pmod(F.hash(*rows.columns), F.lit(salts))
     every_share = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     dealt = rows.withColumn("_salt", F.when(hot | F.col(key).isNull(), share).otherwise(0))

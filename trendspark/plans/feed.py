@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.analytics import feed
-from trendspark.analytics.subscriptions import INDIA, route
+from trendspark.analytics.subscriptions import route
 from trendspark.analytics.threads import rebuild_threads
 from trendspark.analytics.topic_audit import PARTITION, audit_partitions
 from trendspark.plans.common import (
@@ -14,6 +14,7 @@ from trendspark.plans.common import (
     stream_feed,
     stream_tweets,
 )
+from trendspark.plans.shared_sql import FEED_TABLES
 from trendspark.scratch import new_folder
 from trendspark.sources.broker import TWEET_TOPIC, StoredTopic
 from trendspark.sources.replay import replay_in_order
@@ -23,54 +24,6 @@ from trendspark.streaming.ingest import FeedToFiles, FeedToTopic, TweetTable
 from trendspark.streaming.late_records import LateRecordSplit
 
 
-def _field(path: str, sql_type: str, *json_types: str) -> str:
-    allowed = ", ".join(f"'{json_type}'" for json_type in json_types)
-    value = f"try_cast(doc ->> '{path}' AS {sql_type})"
-    return f"CASE WHEN json_type(doc, '{path}') IN ({allowed}) THEN {value} END"
-
-
-def _string(path: str) -> str:
-    return _field(path, "VARCHAR", "VARCHAR")
-
-
-def _integer(path: str) -> str:
-    return _field(path, "BIGINT", "BIGINT", "UBIGINT")
-
-
-def _number(path: str) -> str:
-    return _field(path, "DOUBLE", "BIGINT", "UBIGINT", "DOUBLE")
-
-
-FEED_TABLES = f"""
-documents AS (SELECT *, CASE WHEN json_valid(line) THEN line END AS doc FROM tweet_feed),
-parsed AS (
-    SELECT *,
-        {_string("$.text")} AS text,
-        {_string("$.lang")} AS lang,
-        {_integer("$.id")} AS tweet_id,
-        {_integer("$.user.id")} AS author_id,
-        {_integer("$.user.followers_count")} AS followers,
-        {_integer("$.in_reply_to_status_id")} AS reply_to_id,
-        {_integer("$.retweeted_status.id")} AS original_id,
-        {_integer("$.delete.status.id")} AS deleted_id,
-        {_string("$.timestamp_ms")} AS stamp,
-        try_cast(regexp_extract(stamp, '^[0-9]{{1,13}}$') AS BIGINT) AS posted_ms,
-        {_number("$.coordinates.coordinates[0]")} AS x,
-        {_number("$.coordinates.coordinates[1]")} AS y,
-        x + y IS NOT NULL AND json_array_length(doc, '$.coordinates.coordinates') = 2 AS is_point,
-        CASE WHEN is_point THEN x END AS longitude,
-        CASE WHEN is_point THEN y END AS latitude
-    FROM documents
-),
-tweets AS (SELECT * FROM parsed WHERE text IS NOT NULL),
-followed AS (
-    SELECT * FROM tweets
-    WHERE lang = 'en' AND contains(text, '#')
-        AND longitude BETWEEN {INDIA.west} AND {INDIA.east}
-        AND latitude BETWEEN {INDIA.south} AND {INDIA.north}
-)"""
-
-
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feed lines that yield no tweet text, each with its reason."""
     return store(feed.rejects(read_feed(spark, data_dir)), "quarantine")
@@ -160,6 +113,44 @@ FROM marked GROUP BY hour_start
 """
 
 
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late tweets arrive, and so what share of them each waiting time would cover."""
+    return feed.delay_profile(read_feed(spark, data_dir))
+
+
+FEED_DELAY_PROFILE_SQL = f"""
+WITH {FEED_TABLES},
+delays AS (SELECT epoch_us(received_at) // 1000 - posted_ms AS delay_ms FROM tweets),
+waits AS (
+    SELECT list_min([1::BIGINT << n FOR n IN range(50) IF 1000::BIGINT << n >= delay_ms]) AS wait
+    FROM delays WHERE delay_ms IS NOT NULL
+)
+SELECT wait AS within_seconds, count(*) AS tweet_count,
+    sum(count(*)) OVER (ORDER BY wait) / sum(count(*)) OVER () AS share_arrived
+FROM waits GROUP BY wait
+"""
+
+
+def tweet_most_mentioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hundred accounts that the most authors mention in tweets of their own."""
+    return feed.most_mentioned(read_feed(spark, data_dir))
+
+
+TWEET_MOST_MENTIONED_SQL = rf"""
+WITH {FEED_TABLES},
+mentions AS (
+    SELECT author_id, tweet_id, lower(unnest(regexp_extract_all(text, '\B@(\w+)', 1))) AS account
+    FROM tweets WHERE original_id IS NULL AND tweet_id IS NOT NULL AND author_id IS NOT NULL
+),
+counts AS (
+    SELECT account, count(DISTINCT author_id) AS author_count, count(*) AS tweet_count
+    FROM (SELECT DISTINCT * FROM mentions) GROUP BY account
+)
+SELECT row_number() OVER (ORDER BY author_count DESC, account)::INT AS place, *
+FROM counts QUALIFY place <= 100
+"""
+
+
 def tweet_most_retweeted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hundred tweets that were retweeted most often in the feed."""
     return feed.most_retweeted(read_feed(spark, data_dir))

@@ -18,10 +18,10 @@ from trendspark.plans.common import (
     stream_feed,
     stream_records,
 )
-from trendspark.plans.feed import FEED_TABLES
+from trendspark.plans.shared_sql import FEED_TABLES, first_fields
 from trendspark.scratch import new_folder
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
-from trendspark.sources.lines import watch_lines
+from trendspark.sources.lines import read_lines, watch_lines
 from trendspark.sources.replay import export_lines, replay_files, replay_in_order
 from trendspark.sources.tables import read_table
 from trendspark.streaming import trends
@@ -56,6 +56,11 @@ _FEED_TAGS = f"{FEED_TABLES}, {_tags('tweets', 'text')}"
 _COUNTS = "SELECT tweet_word, count(*) AS count FROM tags GROUP BY tweet_word"
 
 
+def _tweet_folder(spark: SparkSession, data_dir: str) -> str:
+    files = read_table(spark, data_dir, "tweet_files")
+    return export_lines(files, "tweet", new_folder(spark, "files"), file_column="file_no")
+
+
 def hashtag_trend_socket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the filtered feed as text lines and keep running hashtag counts over those lines.
 
@@ -71,15 +76,34 @@ HASHTAG_TREND_SOCKET_SQL = f"WITH {FEED_TABLES}, {_tags('followed', 'text')} {_C
 
 def hashtag_trend_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of tweet files and keep running hashtag counts, one file per batch."""
-    files = read_table(spark, data_dir, "tweet_files")
-    folder = export_lines(files, "tweet", new_folder(spark, "files"), file_column="file_no")
-    lines = watch_lines(spark, folder, files_per_batch=1)
+    lines = watch_lines(spark, _tweet_folder(spark, data_dir), files_per_batch=1)
     return run_stream(trends.HashtagTrend, text_tags(lines, "line"))
 
 
 HASHTAG_TREND_FOLDER_SQL = f"WITH {_FILE_TAGS} {_COUNTS}"
 
 
+def hashtag_trend_first_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the tweet files as one-column CSV, where only the tags before a comma count."""
+    lines = watch_lines(spark, _tweet_folder(spark, data_dir), first_field=True)
+    return run_stream(trends.HashtagTrend, text_tags(lines, "line"))
+
+
+HASHTAG_TREND_FIRST_FIELD_SQL = f"""
+WITH {first_fields("tweet_files", "tweet")}, {_tags("fields", "field")} {_COUNTS}
+"""
+
+
+def hashtag_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the hashtags of the tweet files in one batch, to check or rebuild running counts."""
+    files = read_table(spark, data_dir, "tweet_files")
+    lines = read_lines(spark, export_lines(files, "tweet", new_folder(spark, "files")))
+    return hashtags.count_tags(text_tags(lines, "line")).orderBy(hashtags.most_used_first())
+
+
+HASHTAG_COUNT_FILES_SQL = HASHTAG_TREND_FOLDER_SQL
+
+
 def hashtag_trend_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running hashtag counts over the topic of tweet texts, from its earliest record."""
     return run_stream(trends.HashtagTrend, record_tags(stream_records(spark, data_dir)))
@@ -267,6 +291,25 @@ FROM hourly QUALIFY count >= 5 AND 4 * count >= prior_count
 """
 
 
+def hashtag_life_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell passing trends from lasting hashtags by when each began, peaked and faded."""
+    return hashtags.life_cycles(read_records(spark, data_dir))
+
+
+HASHTAG_LIFE_CYCLE_SQL = f"""
+WITH {_RECORD_TAGS},
+uses AS (
+    SELECT tweet_word, date_trunc('hour', sent_at) AS hour,
+        count(*) OVER (PARTITION BY tweet_word, hour) AS in_hour
+    FROM tags
+)
+SELECT tweet_word, count(*) AS total_count, count(DISTINCT hour) AS active_hours,
+    min(hour) AS first_hour, first(hour ORDER BY in_hour DESC, hour) AS peak_hour,
+    max(in_hour) AS peak_count, quantile_disc(hour, 0.5) AS halfway_hour, max(hour) AS last_hour
+FROM uses GROUP BY tweet_word HAVING count(*) >= 10
+"""
+
+
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which hashtags are used together in one tweet, and how closely they go together."""
     return hashtags.tag_pairs(read_records(spark, data_dir))
@@ -351,7 +394,7 @@ def hashtag_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier days to suggest three hashtags for each tweet of the last day."""
     earlier, last_day = split_at_last_day(read_records(spark, data_dir))
-    return TagSuggester.fit(earlier).suggest(last_day.drop("tags"), RECORD_KEY)
+    return TagSuggester.fit(earlier).suggest(last_day, RECORD_KEY)
 
 
 def hashtag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,5 +404,5 @@ def hashtag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each hashtag and find related tags that never appear together."""
-    lines = embeddings.tagged_lines(read_table(spark, data_dir, "tweet_files", spread=True))
+    lines = read_table(spark, data_dir, "tweet_files", spread=True)
     return embeddings.related_tags(embeddings.learn_vectors(lines), lines)

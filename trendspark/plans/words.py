@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.analytics import words
 from trendspark.models.topics import topic_mixtures
 from trendspark.plans.common import run_stream
+from trendspark.plans.shared_sql import first_fields
 from trendspark.scratch import new_folder
 from trendspark.sources.lines import read_lines
 from trendspark.sources.replay import export_lines, replay_files
@@ -47,16 +48,8 @@ def word_count_first_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.count_words(read_lines(spark, _book_files(spark, data_dir), first_field=True))
 
 
-WORD_COUNT_FIRST_FIELD_SQL = r"""
-WITH lines AS (SELECT unnest(regexp_split_to_array(line, '\r\n|[\r\n]')) AS line FROM book_lines),
-fields AS (
-    SELECT CASE
-        WHEN NOT starts_with(line, '"') THEN split_part(line, ',', 1)
-        WHEN regexp_matches(line, '^"[^"]*($|" *(,|$))') THEN split_part(line, '"', 2)
-        ELSE regexp_extract(line, '^"[^"]*"[^,]*')
-    END AS field
-    FROM lines WHERE trim(line, ' ') <> ''
-)
+WORD_COUNT_FIRST_FIELD_SQL = f"""
+WITH {first_fields("book_lines", "line")}
 SELECT word, count(*) AS total_count
 FROM (SELECT unnest(string_split(field, ' ')) AS word FROM fields WHERE field <> '')
 GROUP BY word
