@@ -51,6 +51,7 @@ _FEED_LINES = [
     tweet("#three", coordinates={"coordinates": [77.5, 28.5, 1]}),
     tweet("#negative", coordinates={"coordinates": [-0.1, -90]}),
     tweet("#upper", lang="EN"),
+    tweet("#escaped").replace("#", r"\u0023"),
     _post("#original", 11, 0),
     _post("#original #edited", 11, 0, user={"id": 5, "followers_count": 9}),
     _post("#deleted before it came", 12, 30),

@@ -143,6 +143,7 @@ def test_board_history_skips_and_repeats_no_board(spark, sample_dir, tmp_path, f
     path = table_path(sample_dir, "tweet_files")
     numbers = sorted(set(pq.read_table(path)["file_no"].to_pylist()))
     files = [pq.read_table(path, filters=[("file_no", "=", number)]) for number in numbers]
+    first_in_halves = [files[0][::2], files[0][1::2]]
     case = Case(trends.BoardHistory, "tweet_files", hashtags.HASHTAG_TREND_SNAPSHOTS_SQL)
-    job = run_with_failure(spark, tmp_path, case, files)
+    job = run_with_failure(spark, tmp_path, case, [*first_in_halves, *files[1:]])
     assert_matches_sql(job.result(), case.sql, sample_dir)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, land, rows
 from trendspark.plans.common import read_records
+from trendspark.session import temporary_settings
 from trendspark.sources import broker, lines
-from trendspark.sources.replay import replay_files, replay_in_order
+from trendspark.sources.replay import export_lines, replay_files, replay_in_order
 from trendspark.streaming.job import await_first
 from trendspark.streaming.spool import LineSpool
 from trendspark.streaming.words import RunningWordCount
@@ -96,6 +97,14 @@ def test_files_are_replayed_in_numeric_order(spark, tmp_path):
     assert batches_of(stream, tmp_path / "ck") == [[("a", -1)], [("b", 9)], [("c", 10), ("d", 10)]]
 
 
+def test_a_huge_file_is_not_written_by_one_task(spark, tmp_path):
+    table = spark.range(40_000, numPartitions=8).selectExpr("md5(string(id)) line", "sign(id) n")
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        export_lines(table, "line", str(tmp_path / "files"), file_column="n")
+    assert len(list(tmp_path.glob("files/n=0.0/part-*"))) == 1
+    assert len(list(tmp_path.glob("files/n=1.0/part-*"))) > 2
+
+
 def test_rows_are_replayed_in_order(spark, tmp_path):
     shuffled = spark.range(200).orderBy(F.hash("id"))
     stream = replay_in_order(shuffled, ["id"], str(tmp_path / "in"), batches=3)

@@ -51,6 +51,11 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     return json.parse(lines, "line").withColumns(fields).drop(json.name)
 
 
+def possibly_tagged(lines: DataFrame) -> DataFrame:
+    """The raw lines with a '#', plain or escaped. Jobs on hashtags need not parse the others."""
+    return lines.where(F.col("line").contains("#") | F.col("line").contains(r"\u0023"))
+
+
 def tweets(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are JSON objects with a string ``text``."""
     return parsed.where(F.col("text").isNotNull())

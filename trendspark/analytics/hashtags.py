@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.analytics.words import SKETCH_BITS
-from trendspark.functions.evaluation import once_per_row
+from trendspark.functions.evaluation import once_per_row, select_once
 from trendspark.functions.text import (
     context_words,
     decode_utf8,
@@ -185,7 +185,8 @@ def reach(tweets: DataFrame) -> DataFrame:
 
 def local_leaders(tweets: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` leading tags of each one-degree cell, named by its ``west`` and ``south`` edge."""
-    on_map = tweets.where("longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90")
+    placed = select_once(tweets, "longitude", "latitude", "text")
+    on_map = placed.where("longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90")
     cells = on_map.selectExpr(
         "int(floor(longitude)) AS west", "int(floor(latitude)) AS south", "text"
     )

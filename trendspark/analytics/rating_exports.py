@@ -61,7 +61,9 @@ class ExportLedger:
             .otherwise("quarantine")
         )
         load_no = self.load_count()
-        unseen = lines.join(self._lines.read(before=load_no), ["file_no", "line_id"], "left_anti")
+        first_file = lines.agg(F.min("file_no")).scalar()
+        seen = self._lines.read(before=load_no).where(F.col("file_no") >= first_file)
+        unseen = lines.join(seen, ["file_no", "line_id"], "left_anti")
         shelved = check_lines(unseen).withColumns(
             {"shelf": shelf, "line": F.when(status != "ok", F.col("line"))}
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from trendspark.functions.evaluation import constant, once_per_row
+from trendspark.functions.evaluation import constant, select_once
 from trendspark.operators.skew import salted_join
 from trendspark.scratch import materialize
 
@@ -64,15 +64,14 @@ def route(
     boxes = F.zeroifnull(F.array_size("locations"))
     keyword = F.zeroifnull(F.length("track")) / _KEYWORD_CHARACTERS_PER_CONDITION
     conditions = filters.agg(F.sum(1 + boxes + keyword)).first()[0] or 0
-    tweets = tweets.select("line_id", "text", "lang", "longitude", "latitude")
+    tweets = select_once(tweets, "line_id", "text", "lang", "longitude", "latitude")
     return (_route_inline if conditions <= inline_limit else _route_by_join)(tweets, filters)
 
 
 def _route_inline(tweets: DataFrame, filters: DataFrame) -> DataFrame:
     listed = [row.asDict(recursive=True) for row in filters.collect()]
     met = F.filter(constant(listed, ArrayType(filters.schema)), _meets).filter_id
-    fields = tweets.select(once_per_row(F.struct("*")).alias("tweet")).select("tweet.*")
-    return fields.select(F.explode(met).alias("filter_id"), "line_id", "text")
+    return tweets.select(F.explode(met).alias("filter_id"), "line_id", "text")
 
 
 def _route_by_join(tweets: DataFrame, filters: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,11 @@ def once_per_row(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def select_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Select columns so that each is computed ``once_per_row``."""
+    return rows.select(F.inline(F.array(F.struct(*names))))
+
+
 def constant(value: object, data_type: DataType | str) -> Column:
     """A nested Python value as one literal. ``lit`` would call the JVM for each of its elements."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

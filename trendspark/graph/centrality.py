@@ -52,7 +52,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     return graph.nodes.join(state, "node").select("hero_id", score)
 
 
-def closeness(graph: Graph, pivots: int = 512) -> DataFrame:
+def closeness(graph: Graph, pivots: int = 256) -> DataFrame:
     """Estimates of each hero's sum of 1 / distance, and of the heroes ``within_two`` steps.
 
     Friends are counted exactly and the next ring with HyperLogLog sketches. The heroes beyond are

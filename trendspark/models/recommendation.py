@@ -1,4 +1,8 @@
-"""Recommending movies by "those who rated this also rated"."""
+"""Recommending movies by "those who rated this also rated".
+
+Scores follow a three-step random walk from a user to a movie, to another of its raters and to one
+of that rater's movies, with popular destinations damped (Paudel et al., 2016).
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,51 +17,71 @@ from trendspark.session import shuffle_width
 
 
 def recommend(
-    training: DataFrame, k: int = 10, neighbours: int = 25, min_shared: int = 3, shrinkage: int = 10
+    training: DataFrame,
+    k: int = 10,
+    neighbours: int = 12,
+    min_shared: int = 3,
+    damping: float = 0.3,
+    shrinkage: int = 30,
 ) -> DataFrame:
     """Each user's ``k`` best movies among those that they have not rated.
 
-    The model keeps, per movie, the ``neighbours`` that its raters are likeliest to rate too. A
-    movie's ``score`` sums those chances over the user's own movies and is 0 without any. Ties go to
-    the most rated movies, so every user gets ``k`` as long as that many are left.
+    The sparse model holds ``neighbours`` weights per movie, and ``shrinkage`` tempers those of
+    movies with few raters. A ``score`` sums the weights from the user's own movies and is 0 without
+    any. Ties go to the most rated movies, so every user gets ``k`` as long as that many are left.
     """
     raters = aggregate(training, ["movie_id"], raters="count(*)")
     movies, movie_count = with_index(raters, [F.desc("raters"), "movie_id"], "column")
-    numbered = lookup(training, movies, "movie_id", weight="raters")
-    rated, measured = materialize_measured(numbered.select("user_id", "column"), rows=F.count("*"))
-
-    entries = rated.selectExpr("user_id AS row", "column", "1D AS value")
-    pairs = column_products(entries, movie_count, measured["rows"], min_shared).drop("product")
-    pairs = both_ways(pairs, "a", "b")
-    strongest = top_per_group(pairs, ["a"], [F.desc("shared"), "b"], neighbours)
-    model = aggregate(
-        strongest.join(movies, F.col("a") == F.col("column")),
-        ["column"],
-        votes=f"collect_list(struct(b AS pick, shared / (raters + {shrinkage}) AS chance))",
+    users = materialize(aggregate(training, ["user_id"], rated="count(*)", first="min(movie_id)"))
+    known = lookup(training, movies, "movie_id", weight="raters")
+    known = lookup(known, users, "user_id", weight="rated").selectExpr(
+        "user_id AS row",
+        "column",
+        f"pow(raters, -{damping}) / sqrt(rated) AS value",
+        f"IF(movie_id = first, least(rated + {k}, {movie_count}), 0) AS nominees",
     )
+    entries, measured = materialize_measured(known, rows=F.count("*"))
 
-    votes = _votes(rated, materialize(model), movie_count, k)
-    scores = aggregate(votes, ["user_id", "pick"], score="rint(sum(chance) * 1e9) / 1e9")
-    best = top_per_group(scores.where("score >= 0"), ["user_id"], [F.desc("score"), "pick"], k)
-    named = lookup(materialize(best), movies.withColumnRenamed("column", "pick"), "pick")
-    return named.select("user_id", "place", "movie_id", "score")
+    walks = column_products(entries, movie_count, measured["rows"], min_shared).drop("shared")
+    order = [F.expr(_steady("product")).desc(), "b"]
+    strongest = top_per_group(both_ways(walks, "a", "b"), ["a"], order, neighbours)
+    weights = movies.join(strongest, F.col("a") == F.col("column"), "left").selectExpr(
+        "column",
+        "b AS pick",
+        f"product * pow(raters, {damping}) / (raters + {shrinkage}) AS weight",
+    )
 
+    votes = _votes(entries, _ballots(weights))
+    scores = aggregate(votes, ["row", "pick"], score=_steady("sum(weight)")).where("score >= 0")
+    best = materialize(top_per_group(scores, ["row"], [F.desc("score"), "pick"], k))
+    named = lookup(best, movies.withColumnRenamed("column", "pick"), "pick")
+    return named.selectExpr("row AS user_id", "place", "movie_id", "score")
 
-def _votes(rated: DataFrame, model: DataFrame, movie_count: int, k: int) -> DataFrame:
-    """Rows of ``user_id``, ``pick`` and ``chance``, where a chance of minus infinity is a veto.
 
-    A rated movie votes for its neighbours and vetoes itself. One more row per user nominates enough
-    of the most rated movies to fill all ``k`` places.
-    """
-    evidence = rated.unionByName(rated.groupBy("user_id").count(), allowMissingColumns=True)
-    if fits_broadcast(model):
-        # The votes then fan out where they are summed. A user has one row per movie at most.
-        evidence = evidence.repartition(shuffle_width(rated.sparkSession), "user_id")
-    veto = "struct(column AS pick, double('-inf') AS chance)"
-    nominees = f"sequence(0, least(count + {k}, {movie_count}) - 1)"
-    ballot = f"""IF(
-        column IS NULL,
-        transform({nominees}, pick -> struct(pick, 0D AS chance)),
-        array_append(coalesce(votes, array()), {veto})
-    )"""
-    return lookup(evidence, model, "column", "left").selectExpr("user_id", f"inline({ballot})")
+def _ballots(weights: DataFrame) -> DataFrame:
+    """Each movie's ``picks`` and their ``weights``. It vetoes itself with minus infinity."""
+    listed = aggregate(
+        weights, ["column"], near="collect_list(struct(pick, weight)) FILTER (WHERE weight > 0)"
+    )
+    return materialize(
+        listed.selectExpr(
+            "column",
+            "array_append(near.pick, column) AS picks",
+            "array_append(near.weight, double('-inf')) AS weights",
+        )
+    )
+
+
+def _votes(entries: DataFrame, ballots: DataFrame) -> DataFrame:
+    """Every rating casts its movie's ballot, and adds its ``nominees`` most rated movies at 0."""
+    if fits_broadcast(ballots):
+        # The votes then fan out where they are summed. A user has one row per ballot at most.
+        entries = entries.repartition(shuffle_width(entries.sparkSession), "row")
+    picks = "IF(nominees = 0, picks, concat(picks, sequence(0, nominees - 1)))"
+    cast = lookup(entries, ballots, "column").selectExpr("*", f"posexplode({picks}) AS (n, pick)")
+    return cast.selectExpr("row", "pick", "coalesce(get(weights, n), 0D) AS weight")
+
+
+def _steady(total: str) -> str:
+    """Round a sum, so that the order of its terms cannot decide a tie."""
+    return f"rint({total} * 1e12) / 1e12"

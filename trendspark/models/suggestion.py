@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.analytics.hashtags import tagged_passages
-from trendspark.functions.evaluation import constant
 from trendspark.functions.text import context_words, decode_utf8, space_pieces
 from trendspark.functions.times import utc_day
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import top_per_group
-from trendspark.operators.skew import lookup
+from trendspark.operators.skew import fits_broadcast, lookup
 from trendspark.scratch import materialize, materialize_measured
+from trendspark.session import shuffle_width
 
 RECORD_KEY = ["partition_no", "offset_no"]
 
+# No real word is empty, so the empty word can stand for what all texts have in common.
+_EVERY_TEXT = ""
+
 
 def split_at_last_day(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``text`` of tagged records other than retweets: of earlier days, and of the last."""
@@ -40,13 +43,14 @@ class TagSuggester:
     def fit(
         cls,
         examples: DataFrame,
-        tags_per_word: int = 20,
+        min_weight: float = 0.01,
         discount: float = 0.75,
         shrinkage: int = 10,
     ) -> "TagSuggester":
-        """Learn a sparse model of ``tags_per_word`` weights from rows with a tagged ``text``.
+        """Learn from rows with a tagged ``text`` by how much each word raises each tag's chance.
 
-        ``discount`` and ``shrinkage`` temper the evidence of rare pairs and rare words.
+        ``discount`` and ``shrinkage`` temper the evidence of rare pairs and rare words, and a rise
+        below ``min_weight`` counts as none. Words that go with any tag therefore cast no votes.
         """
         passages, measured = materialize_measured(
             tagged_passages(examples, "text", space_pieces), rows=F.count("*")
@@ -63,25 +67,25 @@ class TagSuggester:
         together = lookup(together, priors, "tweet_word", weight="prior")
         excess = F.col("count") - discount - F.col("uses") * F.col("prior")
         weighted = together.withColumn("weight", excess / (F.col("uses") + shrinkage))
-        order = [F.desc("weight"), "tweet_word"]
-        strongest = top_per_group(weighted.where("weight > 0"), ["word"], order, tags_per_word)
-        return cls(materialize(strongest.select("word", "tweet_word", "prior", "weight")), priors)
+        votes = weighted.where(F.col("weight") >= min_weight)
+        return cls(materialize(votes.select("word", "tweet_word", "prior", "weight")), priors)
 
     def suggest(self, texts: DataFrame, key: list[str], k: int = 3) -> DataFrame:
         """The ``k`` best tags for each ``text``, whose own tags are not looked at.
 
         The commonest tags always compete, so a text of unknown words gets those.
         """
-        words = context_words(space_pieces(F.col("text")))
+        commonest = self.priors.orderBy(F.desc("prior"), "tweet_word").limit(k)
+        standing = commonest.withColumns({"word": F.lit(_EVERY_TEXT), "weight": F.lit(0.0)})
+        votes = materialize(self.votes.unionByName(standing))
+        if fits_broadcast(votes):
+            # The votes then fan out where they are summed.
+            texts = texts.repartition(shuffle_width(texts.sparkSession), *key)
+
+        words = F.array_append(context_words(space_pieces(F.col("text"))), _EVERY_TEXT)
         spoken = texts.select(*key, F.explode(words).alias("word"))
-        voted = lookup(spoken, self.votes, "word").drop("word")
-
-        commonest = self.priors.orderBy(F.desc("prior"), "tweet_word").take(k)
-        standing = F.explode(constant(dict(commonest), "map<string, double>"))
-        unvoted = texts.select(*key, standing.alias("tweet_word", "prior"))
-
         scores = aggregate(
-            voted.unionByName(unvoted, allowMissingColumns=True),
+            lookup(spoken, votes, "word"),
             [*key, "tweet_word"],
             score="round(max(prior) + zeroifnull(sum(weight)), 9)",
         )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.analytics.feed import parse_feed, tweets
+from trendspark.analytics.feed import parse_feed, possibly_tagged, tweets
 from trendspark.scratch import new_folder
 from trendspark.sources.broker import TWEET_TOPIC
 from trendspark.sources.tables import read_table, stream_table
@@ -17,6 +17,12 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_feed(read_table(spark, data_dir, "tweet_feed", spread=True))
 
 
+def read_tagged_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's tweets with their typed fields, without most of those that have no hashtag."""
+    lines = read_table(spark, data_dir, "tweet_feed", spread=True)
+    return tweets(parse_feed(possibly_tagged(lines)))
+
+
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the feed as a stream."""
     return stream_table(spark, data_dir, "tweet_feed", spread=True)

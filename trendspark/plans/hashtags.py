@@ -11,8 +11,8 @@ from trendspark.models.forecast import forecast_last_day
 from trendspark.models.suggestion import RECORD_KEY, TagSuggester, split_at_last_day
 from trendspark.plans.common import (
     catch_up,
-    read_feed,
     read_records,
+    read_tagged_tweets,
     run_stream,
     store,
     stream_feed,
@@ -348,7 +348,7 @@ FROM spellings GROUP BY tag
 
 def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each hashtag by distinct tweets, authors and their followers."""
-    return hashtags.reach(tweets(read_feed(spark, data_dir)))
+    return hashtags.reach(read_tagged_tweets(spark, data_dir))
 
 
 HASHTAG_REACH_SQL = f"""
@@ -369,7 +369,7 @@ FROM marked GROUP BY tweet_word
 
 def hashtag_local_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three leading hashtags in each one-degree cell of the map."""
-    return hashtags.local_leaders(tweets(read_feed(spark, data_dir)))
+    return hashtags.local_leaders(read_tagged_tweets(spark, data_dir))
 
 
 HASHTAG_LOCAL_TOP_SQL = f"""
@@ -387,7 +387,7 @@ FROM cells GROUP BY west, south, tweet_word QUALIFY place <= 3
 
 def hashtag_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate day by day how many distinct authors have taken up each hashtag so far."""
-    sketches = hashtags.audience_sketches(tweets(read_feed(spark, data_dir)))
+    sketches = hashtags.audience_sketches(read_tagged_tweets(spark, data_dir))
     return hashtags.audience_growth(store(sketches, "audience"))
 
 

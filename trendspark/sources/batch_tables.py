@@ -54,7 +54,7 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
             return False
         staged = self._root / f"_staging-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.save(
+        self._conform(rows).write.save(
             staged.path, self._file_format, partitionBy=self._partition_by, **self._write_options
         )
         staged.rename(target)
@@ -72,6 +72,11 @@ class AppendTable:
         folders = [self._folder(batch_id).path for batch_id in batch_ids]
         return reader.load(folders, self._file_format).select(*self.schema.names)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Keep just the table's columns, in the table's types."""
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
+        return rows.selectExpr(*casts)
+
     def _parts(self, batch_count: int) -> list[int]:
         """The batches that make up the table once ``batch_count`` of them are committed."""
         return list(range(batch_count))
@@ -129,8 +134,7 @@ class MergeTable(SnapshotTable):
         remaining = self._parts(batch_id + 1)
         absorbed = [part for part in self._parts(batch_id) if part not in remaining]
         if absorbed:
-            changes = rows.select(*self.schema.names)
-            rows = self._merge(changes.unionByName(self.read_batches(absorbed)))
+            rows = self._merge(self._conform(rows).unionByName(self.read_batches(absorbed)))
         return super().commit(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:

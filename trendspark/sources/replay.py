@@ -4,7 +4,7 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from trendspark.functions.text import with_line_breaks_as
@@ -16,7 +16,7 @@ from trendspark.sources.tables import stream_parquet
 def export_lines(rows: DataFrame, column: str, folder: str, file_column: str | None = None) -> str:
     """Write the non-null values of a column as text files, and return the folder.
 
-    With ``file_column``, rows that share its value go into one file.
+    With ``file_column``, rows that share its value go into one file, or into several if huge.
     """
     line = with_line_breaks_as(F.col(column), "\n")
     present = rows.where(F.col(column).isNotNull())
@@ -34,7 +34,10 @@ def export_csv(rows: DataFrame, header: Sequence[str], folder: str) -> str:
 
 
 def replay_files(rows: DataFrame, file_column: str, folder: str) -> DataFrame:
-    """Stream rows as one file per value of an integer column: one file per batch, ascending."""
+    """Stream rows as one file per value of an integer column: one file per batch, ascending.
+
+    A value with more rows than suit one task comes as several files in a row.
+    """
     _one_file_per_value(rows, file_column).parquet(folder)
     root = Location(rows.sparkSession, folder)
     parts = sorted(root.names(), key=lambda name: int(name.partition("=")[2]))
@@ -55,8 +58,9 @@ def replay_in_order(
     return stream_parquet(spark, folder, rows.schema, maxFilesPerTrigger=files_per_batch)
 
 
-def _one_file_per_value(rows: DataFrame, column: str):
-    return rows.repartition(column).write.option("maxRecordsPerFile", 0).partitionBy(column)
+def _one_file_per_value(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Unlike repartitioning, rebalancing splits a value that exceeds the advisory task size."""
+    return rows.hint("rebalance", column).write.option("maxRecordsPerFile", 0).partitionBy(column)
 
 
 def _date_in_order(files: Sequence[Location]) -> None:

@@ -88,8 +88,7 @@ class RetweetMatches(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen_in = F.lit(batch_id).cast("bigint")
-        self.sightings.commit(batch.distinct().withColumn("seen_in", seen_in), batch_id)
+        self.sightings.commit(batch.distinct().withColumn("seen_in", F.lit(batch_id)), batch_id)
 
         fresh = self.sightings.read_batches([batch_id])
         lowest, highest = fresh.agg(F.min("tweet_id"), F.max("tweet_id")).first()

@@ -15,8 +15,8 @@ from trendspark.analytics.hashtags import (
     trend_board,
 )
 from trendspark.functions.text import line_pieces
-from trendspark.operators.grouping import summed
-from trendspark.sources.batch_tables import AppendTable, SnapshotTable
+from trendspark.operators.grouping import latest, summed
+from trendspark.sources.batch_tables import MergeTable, SnapshotTable
 from trendspark.sources.broker import Topic
 from trendspark.streaming.deduplication import first_arrivals
 from trendspark.streaming.job import StreamJob
@@ -98,14 +98,18 @@ def newest_complete_set(records: DataFrame) -> DataFrame:
 
 
 class BoardHistory(StreamJob):
-    """Takes ``file_no`` and ``tweet``, one file per batch, and keeps the board after each file."""
+    """Takes ``file_no`` and ``tweet``, one file per batch, and keeps the board after each file.
+
+    A huge file may come in several batches, each of which replaces that file's board.
+    """
 
     output_mode = "complete"
     rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str, size: int = 20) -> None:
-        schema = f"file_no bigint, place int, {COUNT_SCHEMA}"
-        self.boards = AppendTable(spark, f"{output}/boards", schema)
+        schema = f"file_no bigint, place int, {COUNT_SCHEMA}, version bigint"
+        newest = latest(["file_no", "place"], by=["version"])
+        self.boards = MergeTable(spark, f"{output}/boards", schema, newest)
         self.size = size
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -116,12 +120,13 @@ class BoardHistory(StreamJob):
         return pieces.groupBy(tag).agg(F.count("*").alias("count"), F.max("file_no").alias("last"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        file_no = batch.agg(F.max("last")).scalar()
+        file_no = F.lit(batch.agg(F.max("last")).first()[0])
         board = trend_board(batch.where(F.col("tweet_word").isNotNull()), self.size)
-        self.boards.commit(board.withColumn("file_no", file_no), batch_id)
+        labelled = board.withColumns({"file_no": file_no, "version": F.lit(batch_id)})
+        self.boards.commit(labelled, batch_id)
 
     def result(self) -> DataFrame:
-        return self.boards.read()
+        return self.boards.read().drop("version")
 
     def preview(self) -> DataFrame:
         return self.result().orderBy(F.desc("file_no"), "place")

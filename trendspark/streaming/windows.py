@@ -74,7 +74,7 @@ class SlidingBoards(StreamJob):
         boards = top_per_group(counts, ["first_pane"], most_used_first(), self.size).withColumns(
             {
                 "window_start": F.timestamp_seconds(F.col("first_pane") * self.slide_seconds),
-                "version": F.lit(batch_id).cast("bigint"),
+                "version": F.lit(batch_id),
             }
         )
         self.boards.commit(boards, batch_id)
