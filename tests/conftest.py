@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Results are defined in UTC and must not depend on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",

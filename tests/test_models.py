@@ -12,11 +12,12 @@ from tests.support import assert_rows, at, frame, numbered, rows
 from trendspark.analytics.heroes import listed_pairs
 from trendspark.analytics.ratings import current_ratings
 from trendspark.graph.network import Graph
-from trendspark.models import embeddings
+from trendspark.models.embeddings import learn_vectors
 from trendspark.models.forecast import forecast_last_day
 from trendspark.models.link_prediction import LinkModel
 from trendspark.models.rating_prediction import BiasModel, hold_out_latest
 from trendspark.models.recommendation import recommend
+from trendspark.models.related_tags import with_related_tags
 from trendspark.models.suggestion import RECORD_KEY, TagSuggester, split_at_last_day
 from trendspark.models.taste import taste_clusters
 from trendspark.models.topics import topic_mixtures
@@ -161,20 +162,30 @@ def test_books_of_one_subject_share_their_main_topic(spark):
         assert all(word.startswith(f"s{book % 3}") for word in max(mixture)[2].split())
 
 
+def test_topics_do_not_depend_on_the_run_or_outnumber_the_books(spark):
+    lines = [(1, 1, "tide wave wave"), (2, 2, "dune sand"), (3, 2, ""), (4, 3, "Peak")]
+    mixtures = rows(topic_mixtures(frame(spark, "book_lines", lines), label_words=1))
+    assert len(mixtures) == 3 * 3
+    main_topics = [(book, label) for book, _, share, label in mixtures if share > 0.9]
+    assert sorted(main_topics) == [(1, "wave"), (2, "dune"), (3, "peak")]
+    assert_rows(topic_mixtures(frame(spark, "book_lines", lines[::-1]), label_words=1), mixtures)
+
+
 def test_related_tags_share_a_subject_but_never_a_line(spark):
     draw = random.Random(11)
     tags = [f"#{subject}-{n}" for subject in range(SUBJECTS) for n in range(6)]
     texts = [f"{subject_text(draw, int(tag[1]), 8)} {tag}" for tag in tags * 10]
-    texts += ["#0-0 #0-1 s0w0", "#wordless", "", None]
+    texts += ["#0-0 #0-1 s0w0", "#1-rare s1w0 s1w1", "#wordless", "", None]
     lines = frame(spark, "tweet string", zip(texts))
-    vectors = embeddings.learn_vectors(lines, dimensions=SUBJECTS)
-    result = rows(embeddings.related_tags(vectors, lines, k=3))
+    vectors = learn_vectors(lines, dimensions=SUBJECTS)
+    result = rows(with_related_tags(vectors, lines, k=3))
 
-    assert sorted(row[0] for row in result) == tags
-    by_tag = {tag: np.array(vector) for tag, vector, _, _ in result}
-    for tag, vector, related, cosines in result:
+    assert sorted(row[0] for row in result) == sorted([*tags, "#1-rare"])
+    by_tag = {tag: np.array(vector) for tag, _, vector, _, _ in result}
+    for tag, _, vector, related, cosines in result:
         assert np.linalg.norm(vector) == pytest.approx(1)
         assert [other[1] for other in related] == [tag[1]] * 3
+        assert "#1-rare" not in related
         assert cosines == pytest.approx([by_tag[other] @ vector for other in related])
         assert all({tag, other} != {"#0-0", "#0-1"} for other in related)
 

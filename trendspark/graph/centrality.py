@@ -21,10 +21,14 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     """Scores that add up to 1, each within the relative ``tolerance`` of the exact solution.
 
     An undirected graph has a real spectrum, so Chebyshev acceleration applies and needs about a
-    third of the passes of power iteration. Degrees are an eigenvector, which bounds a node's error
-    by its degree times the greatest residual per friend over 1 - damping; that bound ends the loop.
-    Friendless heroes only rescale the solution, so they are accounted for by the final division.
+    third of the passes of power iteration. The loop ends on a proven bound that spends half of the
+    tolerance on each part of the residual. A residual of up to e (1 - damping) causes a relative
+    error of at most e. Degrees are an eigenvector, so what exceeds it causes at most a node's
+    degree times the greatest excess per friend over 1 - damping. Friendless heroes only rescale the
+    solution, and are accounted for by the final division.
     """
+    half = tolerance / 2
+    excess = f"greatest(abs(pulled - previous) - {half * (1 - damping)}D, 0D)"
     scratch, weights = Scratch(), _chebyshev_weights(damping)
     state = graph.nodes.selectExpr("node", "1D AS mass", "1D AS previous")
     with messaging(graph) as messenger:
@@ -40,13 +44,13 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
                 ).withColumn("mass", F.expr(f"older + {weight}D * (pulled - older)"))
             state, measured = scratch.write_measured(
                 state,
-                residual=F.expr("coalesce(max(abs(pulled - previous) / degree), 0D)"),
+                excess=F.expr(f"coalesce(max({excess} / degree), 0D)"),
                 least=F.expr("coalesce(min(pulled / degree), 0D)"),
                 total=F.expr(f"coalesce(sum(IF(degree IS NULL, {1 - damping}D, 1D)), 1D)"),
             )
             scratch.keep_last()
-            error = measured["residual"] * damping / (1 - damping)
-            if error <= tolerance * (measured["least"] - error):
+            error = measured["excess"] * damping / (1 - damping)
+            if error * (1 + half) <= half * (measured["least"] - error):
                 break
     score = (F.col("pulled") / measured["total"]).alias("score")
     return graph.nodes.join(state, "node").select("hero_id", score)

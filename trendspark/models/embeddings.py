@@ -5,28 +5,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.analytics.hashtags import tagged_passages
-from trendspark.functions.evaluation import constant, once_per_row
-from trendspark.functions.text import distinct_tags, line_pieces
+from trendspark.functions.evaluation import constant
 from trendspark.operators.grouping import aggregate
-from trendspark.operators.pairs import both_ways
-from trendspark.operators.ranking import top_per_group, with_index
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
-_RUN_TAGS = 16
-
 # Added to a tag's number of words before scaling by it, so that a rare tag cannot shape the space.
 _RARE_TAG_WORDS = 200
 
 
 def learn_vectors(lines: DataFrame, dimensions: int = 32, refinements: int = 2) -> DataFrame:
-    """A unit ``vector`` for every tag that has a word near it in ``tweet`` more often than chance.
+    """The ``uses`` and a unit ``vector`` of each tag in a column ``tweet``.
 
     The vectors span the leading singular directions of the tag-by-word matrix of positive pointwise
     mutual information. Subspace iteration finds them with joins and sums, so neither the tags nor
-    the words need fit on one machine.
+    the words need fit on one machine. A tag that no word accompanies more often than chance would
+    have it gets no row.
     """
-    weights = _association_weights(lines)
+    passages = materialize(tagged_passages(lines, "tweet"))
+    tagged = passages.select(F.explode("tags").alias("tweet_word"), "words")
+    weights = _association_weights(tagged)
     signs = ", ".join(f"IF(xxhash64(word, {index}) < 0, -1D, 1D)" for index in range(dimensions))
     sums = ", ".join(f"sum(weight * vector[{index}])" for index in range(dimensions))
 
@@ -42,37 +40,12 @@ def learn_vectors(lines: DataFrame, dimensions: int = 32, refinements: int = 2)
     whitened = tags.withColumn("vector", _times(_whitening(tags, dimensions), vector))
     measured = whitened.withColumn("norm", F.sqrt(_dot(vector, vector)))
     unit = F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, F.col("norm"))))
-    return materialize(measured.select("tweet_word", unit.alias("vector")))
-
-
-def related_tags(
-    vectors: DataFrame, lines: DataFrame, k: int = 5, orderings: int = 8, seed: int = 0
-) -> DataFrame:
-    """Add up to ``k`` near tags that never share one of the ``lines`` with the tag, and cosines.
-
-    The search is approximate, and more ``orderings`` find more of the truly nearest tags.
-    """
-    dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    shuffle = np.random.default_rng(seed).permutation
-    close = _close_pairs(vectors, [shuffle(dimensions).tolist() for _ in range(orderings)])
-    apart = close.join(_used_together(close, lines), ["a", "b"], "left_anti")
-
-    paired = apart.join(vectors.toDF("a", "x"), "a").join(vectors.toDF("b", "y"), "b")
-    cosine = " + ".join(f"x[{index}] * y[{index}]" for index in range(dimensions))
-    scored = both_ways(paired.selectExpr("a", "b", f"{cosine} AS cosine"), "a", "b")
-    nearest = top_per_group(scored, ["a"], [F.desc("cosine"), "b"], k)
-    lists = aggregate(nearest, ["a"], near="sort_array(collect_list(struct(place, b, cosine)))")
-    return vectors.join(lists.toDF("tweet_word", "near"), "tweet_word", "left").selectExpr(
-        "tweet_word",
-        "vector",
-        "coalesce(near.b, array()) AS related_tags",
-        "coalesce(near.cosine, array()) AS similarities",
-    )
+    uses = aggregate(tagged, ["tweet_word"], uses="count(*)")
+    return materialize(uses.join(measured.select("tweet_word", unit.alias("vector")), "tweet_word"))
 
 
-def _association_weights(lines: DataFrame) -> DataFrame:
+def _association_weights(tagged: DataFrame) -> DataFrame:
     """Positive pointwise mutual information, weighted down for rare pairs and busy tags."""
-    tagged = tagged_passages(lines, "tweet").select(F.explode("tags").alias("tweet_word"), "words")
     beside = tagged.select("tweet_word", F.explode("words").alias("word"))
     pairs, measured = materialize_measured(
         beside.groupBy("tweet_word", "word").count(), total=F.zeroifnull(F.sum("count"))
@@ -98,40 +71,6 @@ def _whitening(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return (axes * scales).T[::-1]
 
 
-def _close_pairs(vectors: DataFrame, permutations: list[list[int]]) -> DataFrame:
-    """Tags ``a < b`` that stand in one short run when sorted by the signs of their coordinates.
-
-    Each of the ``permutations`` of the coordinates gives one such sorting. Unlike hash buckets,
-    runs stay short however many tags have the same vector.
-    """
-    orderings = F.posexplode(constant(permutations, "array<array<int>>"))
-    signed = vectors.select("*", orderings.alias("ordering", "indexes")).selectExpr(
-        "tweet_word",
-        "ordering",
-        "array_join(transform(indexes, i -> IF(vector[i] > 0, '+', '-')), '') AS signs",
-    )
-    ordered, _ = with_index(signed, ["ordering", "signs", "tweet_word"], "position")
-    runs = ordered.selectExpr(f"position div {_RUN_TAGS} AS run", "tweet_word AS a")
-    pairs = runs.join(runs.toDF("run", "b"), "run").where("a < b")
-    return materialize(pairs.select("a", "b").distinct())
-
-
-def _used_together(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those pairs that share a line, found by going through the lines of the rarer tag."""
-    tags = once_per_row(distinct_tags(line_pieces(F.col("tweet")))).alias("tags")
-    tag_sets = lines.where("tweet LIKE '%#%'").select(tags).where("size(tags) > 1").distinct()
-    named = tag_sets.withColumn("set_id", F.unhex(F.md5(F.to_json("tags"))))
-    members = materialize(named.select("set_id", F.explode("tags").alias("tag")))
-    uses = aggregate(members, ["tag"], sets="count(*)")
-
-    counted = pairs.join(uses.toDF("a", "sets_a"), "a").join(uses.toDF("b", "sets_b"), "b")
-    probes = counted.selectExpr(
-        "a", "b", "IF(sets_a < sets_b, a, b) AS rarer", "IF(sets_a < sets_b, b, a) AS tag"
-    )
-    offered = lookup(members.toDF("set_id", "rarer"), materialize(probes), "rarer")
-    return offered.join(members, ["set_id", "tag"], "left_semi").select("a", "b").distinct()
-
-
 def _times(matrix: np.ndarray, vector: Column) -> Column:
     rows = constant(matrix.tolist(), "array<array<double>>")
     return F.transform(rows, lambda row: _dot(row, vector))

@@ -87,6 +87,6 @@ class TagSuggester:
         scores = aggregate(
             lookup(spoken, votes, "word"),
             [*key, "tweet_word"],
-            score="round(max(prior) + zeroifnull(sum(weight)), 9)",
+            score="round(max(prior) + sum(weight), 9)",
         )
         return top_per_group(scores, key, [F.desc("score"), "tweet_word"], k).drop("score")

@@ -1,64 +1,161 @@
-"""Topics of a book collection, by latent Dirichlet allocation."""
+"""Topics of a book collection, by probabilistic latent semantic analysis.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+Expectation maximization from a random start tends to merge subjects, and differently in each run.
+Here it starts from the leading directions of the words' co-occurrence, with one anchor word per
+direction (Arora et al., 2013). Every pass over the books is a Spark job that sums one row of
+numbers per word of the vocabulary, so the model's size does not depend on the collection's.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.analytics.words import book_words
-from trendspark.scratch import materialize, materialize_measured
-from trendspark.session import shuffle_width
+from trendspark.functions.evaluation import constant
+from trendspark.operators.grouping import aggregate
+from trendspark.operators.ranking import top
+from trendspark.scratch import materialize
+
+# Takes a matrix with a row per word and some books' weights; returns a matrix like the first.
+Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SCHEMA = "book_id bigint, topic_id int, share double, topic_words string"
 
+_BOOKS_PER_STEP = 128
+_SHARE_UPDATES = 30
+_SPECTRAL_PASSES = 3
+_DIRECTIONS_PER_TOPIC = 4
+_SMOOTHING = 0.01
+
+# Tasks carry the arithmetic with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def topic_mixtures(
     books: DataFrame,
     topics: int = 12,
     vocabulary: int = 4000,
-    iterations: int = 20,
+    iterations: int = 4,
     label_words: int = 8,
-    seed: int = 0,
 ) -> DataFrame:
     """Each book's ``share`` of every topic, with the topic's most probable words.
 
-    Shares add up to 1. Books that use none of the model's vocabulary have no row.
+    Shares add up to 1. There are never more topics than books or words, and a book that uses none
+    of the model's ``vocabulary`` has no row.
     """
-    bags, measured = materialize_measured(_word_bags(books, vocabulary), books=F.count("*"))
-    if not measured["books"]:
+    chosen, bags = _word_bags(books, vocabulary)
+    words = sorted(chosen.collect())
+    if not words:
         return books.sparkSession.createDataFrame([], _SCHEMA)
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary)
-    vectorizer = counter.fit(bags)
-    vectors = vectorizer.transform(bags).drop("words")
-    learner = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-    model = learner.fit(vectors)
+    totals = np.array([[word.total] for word in words], dtype=float)
+    model = _anchored_start(bags, totals, min(topics, len(words), bags.count()))
+    for _ in range(iterations):
+        model = _as_chances(_sum_over_books(bags, _expected_counts, model))
 
-    terms = vectorizer.vocabulary
-    described = sorted(model.describeTopics(label_words).collect())
-    labels = F.lit([" ".join(terms[index] for index in row.termIndices) for row in described])
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "share")
-    mixtures = model.transform(vectors).select("book_id", shares)
-    return mixtures.withColumn("topic_words", labels[F.col("topic_id")])
+    leaders = np.argsort(-model, axis=0, kind="stable")[:label_words].T
+    labels = [" ".join(words[slot].word for slot in slots) for slots in leaders]
+    shares = F.posexplode("shares").alias("topic_id", "share")
+    mixtures = _infer(bags, model).select("book_id", shares)
+    return mixtures.withColumn("topic_words", constant(labels, "array<string>")[F.col("topic_id")])
 
 
-def _word_bags(books: DataFrame, vocabulary: int) -> DataFrame:
-    """Each book as an array of the ``vocabulary`` words that best tell books apart.
+def _word_bags(books: DataFrame, vocabulary: int) -> tuple[DataFrame, DataFrame]:
+    """The words that best tell books apart, and each book's ``cells`` of their slots and weights.
 
-    A word stands there once per doubling of its count. That keeps one book's pet word from making
-    a topic, and bounds the array however long the book is.
+    A word's weight is one more per doubling of its count, which keeps one book's pet word from
+    making a topic.
     """
     counts = book_words(books).groupBy("book_id", "word").count()
-    counts = materialize(counts.withColumn("weight", F.floor(F.log2("count")).cast("int") + 1))
+    counts = materialize(counts.withColumn("weight", F.floor(F.log2("count")) + 1))
     book_total = counts.select("book_id").distinct().count()
-    telling = F.sum("weight") * F.log((book_total + 1) / F.count("*"))
-    words = counts.groupBy("word").agg(telling.alias("telling"), F.count("*").alias("books"))
+    words = aggregate(counts, ["word"], total="sum(weight)", books="count(*)")
     uncommon = words.where(F.col("books") <= max(book_total / 2, 1))
-    chosen = uncommon.orderBy(F.desc("telling"), "word").limit(vocabulary)
-    return (
-        counts.join(F.broadcast(chosen), "word", "left_semi")
-        .repartition(shuffle_width(books.sparkSession), "book_id")
-        .groupBy("book_id")
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", F.col("weight")))).alias("words"))
-    )
+    telling = F.col("total") * F.log((book_total + 1) / F.col("books"))
+    chosen = materialize(top(uncommon, [telling.desc(), "word"], vocabulary))
+
+    known = counts.join(F.broadcast(chosen), "word")
+    bags = aggregate(known, ["book_id"], cells="collect_list(struct(place - 1 AS slot, weight))")
+    return chosen, materialize(bags)
+
+
+def _anchored_start(bags: DataFrame, totals: np.ndarray, topics: int) -> np.ndarray:
+    """Topics that express every word as a mix of the words whose directions differ the most."""
+    scale = np.sqrt(totals)
+    width = min(_DIRECTIONS_PER_TOPIC * topics, len(totals))
+    basis = np.random.default_rng(0).standard_normal((len(totals), width))
+    for _ in range(_SPECTRAL_PASSES):
+        spread = _sum_over_books(bags, _cooccurring, basis / scale) / scale
+        basis = np.linalg.svd(spread, full_matrices=False)[0]
+
+    directions = unexplained = basis[:, :topics]
+    anchors = []
+    for _ in range(topics):
+        anchors.append(np.argmax(np.linalg.norm(unexplained, axis=1)))
+        axis = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
+        unexplained = unexplained - np.outer(unexplained @ axis, axis)
+    mixes = directions @ np.linalg.pinv(directions[anchors])
+    return _as_chances(mixes.clip(min=0) * scale * scale[anchors].T)
+
+
+def _sum_over_books(bags: DataFrame, statistic: Statistic, per_word: np.ndarray) -> np.ndarray:
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(per_word)
+        for _, weights in _dense_steps(batches, len(per_word)):
+            total += statistic(per_word, weights)
+        yield pa.record_batch({"slot": np.arange(len(total)), "sums": total.tolist()})
+
+    sums = ", ".join(f"sum(sums[{index}])" for index in range(per_word.shape[1]))
+    partial_sums = bags.mapInArrow(sum_task, "slot bigint, sums array<double>")
+    summed = aggregate(partial_sums, ["slot"], sums=f"array({sums})")
+    return np.array([row.sums for row in sorted(summed.collect())])
+
+
+def _infer(bags: DataFrame, model: np.ndarray) -> DataFrame:
+    def infer_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for book_ids, weights in _dense_steps(batches, len(model)):
+            yield pa.record_batch({"book_id": book_ids, "shares": _shares(model, weights).tolist()})
+
+    return bags.mapInArrow(infer_task, "book_id bigint, shares array<double>")
+
+
+def _dense_steps(
+    batches: Iterator[pa.RecordBatch], word_count: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """A few books at a time: their ids, and their weights as books by words."""
+    for batch in batches:
+        for start in range(0, len(batch), _BOOKS_PER_STEP):
+            step = batch.slice(start, _BOOKS_PER_STEP)
+            slots, values = (field.to_numpy() for field in step["cells"].flatten().flatten())
+            weights = np.zeros((len(step), word_count))
+            weights[step["cells"].value_parent_indices().to_numpy(), slots] = values
+            yield step["book_id"], weights
+
+
+def _cooccurring(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the mean word vector of the books that it stands in."""
+    return weights.T @ (weights @ vectors / weights.sum(axis=1, keepdims=True))
+
+
+def _shares(model: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The likeliest topic shares of each book under fixed topics."""
+    shares = np.full((len(weights), model.shape[1]), 1 / model.shape[1])
+    for _ in range(_SHARE_UPDATES):
+        shares *= weights / (shares @ model.T) @ model
+        shares /= shares.sum(axis=1, keepdims=True)
+    return shares
+
+
+def _expected_counts(model: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How much of each word's weight every topic accounts for."""
+    shares = _shares(model, weights)
+    return model * ((weights / (shares @ model.T)).T @ shares)
+
+
+def _as_chances(counts: np.ndarray) -> np.ndarray:
+    return (counts + _SMOOTHING) / (counts + _SMOOTHING).sum(axis=0)

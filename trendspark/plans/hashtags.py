@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from trendspark.analytics import hashtags
 from trendspark.analytics.feed import parse_feed, tweets
 from trendspark.analytics.hashtags import record_tags, text_tags
-from trendspark.models import embeddings
+from trendspark.models.embeddings import learn_vectors
 from trendspark.models.forecast import forecast_last_day
+from trendspark.models.related_tags import with_related_tags
 from trendspark.models.suggestion import RECORD_KEY, TagSuggester, split_at_last_day
 from trendspark.plans.common import (
     catch_up,
@@ -405,4 +406,4 @@ def hashtag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each hashtag and find related tags that never appear together."""
     lines = read_table(spark, data_dir, "tweet_files", spread=True)
-    return embeddings.related_tags(embeddings.learn_vectors(lines), lines)
+    return with_related_tags(learn_vectors(lines), lines)

@@ -1,7 +1,12 @@
 """Sources of text lines: files, watched folders and sockets. Each yields one column, ``line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 LINE_SCHEMA = "line string"
 
@@ -37,7 +42,8 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
     """Stream files of JSON lines in the shape of the ``tweet_feed`` table.
 
     A line is received when its file lands. Text files carry no line numbers, so ``line_id`` is a
-    hash of the file's path and the line, which is the same whenever the file is read.
+    hash of the file's path and the line, which is the same whenever the file is read but does not
+    follow the order of the lines within a file.
     """
     return watch_lines(spark, folder, files_per_batch).select(
         F.xxhash64("_metadata.file_path", "line").alias("line_id"),
@@ -51,7 +57,7 @@ def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def _line_reader(reader, first_field: bool):
+def _line_reader(reader: Reader, first_field: bool) -> Reader:
     reader = reader.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
     if first_field:
         return reader.format("csv").options(**_FIRST_FIELD_OPTIONS)
