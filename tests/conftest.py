@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",

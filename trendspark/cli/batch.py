@@ -1,6 +1,6 @@
 """Subcommands that read their input once and end."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +66,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
     result.unpersist()
 
 
+def _report_name(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of those below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "reports:\n" + "\n".join(
+        f"  {name}\n      {REPORTS[name].__doc__.splitlines()[0]}" for name in sorted(REPORTS)
+    )
+
+
 _output = option("--output", help="new folder for the whole result, as parquet")
 _exports = option("exports", help="parquet files of line_id, file_no and line")
 _store = option("--store", required=True, help="folder that the job keeps from run to run")
@@ -87,7 +95,7 @@ COMMANDS = {
         option("--output", required=True, help="new folder for the subscriptions and the rejects"),
     ],
     report: [
-        option("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s"),
+        _report_name,
         option("tables", help="folder with one <table>.parquet per table"),
         shown_rows(20),
         _output,

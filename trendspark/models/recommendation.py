@@ -37,12 +37,16 @@ def recommend(
     known = lookup(known, users, "user_id", weight="rated").selectExpr(
         "user_id AS row",
         "column",
-        f"pow(raters, -{damping}) / sqrt(rated) AS value",
+        f"IF(raters >= {min_shared}, pow(raters, -{damping}) / sqrt(rated), NULL) AS value",
         f"IF(movie_id = first, least(rated + {k}, {movie_count}), 0) AS nominees",
     )
-    entries, measured = materialize_measured(known, rows=F.count("*"))
+    entries, usable = materialize_measured(
+        known,
+        entry_count=F.count("value"),
+        column_count=F.expr("zeroifnull(max(IF(value IS NULL, 0, column + 1)))"),
+    )
 
-    walks = column_products(entries, movie_count, measured["rows"], min_shared).drop("shared")
+    walks = column_products(entries.dropna(), min_shared=min_shared, **usable).drop("shared")
     order = [F.expr(_steady("product")).desc(), "b"]
     strongest = top_per_group(both_ways(walks, "a", "b"), ["a"], order, neighbours)
     weights = movies.join(strongest, F.col("a") == F.col("column"), "left").selectExpr(

@@ -12,6 +12,8 @@ _APPLICATION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops and streams come back to more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan construction severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

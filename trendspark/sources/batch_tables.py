@@ -114,7 +114,7 @@ class SnapshotTable(AppendTable):
 
 
 class MergeTable(SnapshotTable):
-    """A keyed table to which a batch writes only its changes.
+    """A keyed table to which a batch writes only its changes, one row per key.
 
     ``merge`` reduces rows to one per key and must also accept its own output. It is applied on
     reading, and to compact: every 16th batch absorbs the 15 before it, every 256th the 255 before
@@ -138,7 +138,9 @@ class MergeTable(SnapshotTable):
         return super().commit(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._merge(self.read_unmerged(before))
+        parts = self._parts(self.next_batch_id() if before is None else before)
+        rows = self.read_batches(parts)
+        return self._merge(rows) if len(parts) > 1 else rows
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows, a key perhaps several times, for callers that aggregate anyway."""

@@ -22,6 +22,7 @@ _TWEET_SCHEMA = (
     "tweet_id bigint, posted_at timestamp, author_id bigint, followers bigint, lang string, "
     "text string, longitude double, latitude double"
 )
+_newest_per_tweet = latest(["tweet_id"], by=["deleted", "received_at", "line_id"])
 
 
 class FeedRelay(StreamJob):
@@ -106,12 +107,8 @@ class TweetTable(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.rejects = AppendTable(spark, f"{output}/rejects", REJECT_SCHEMA)
-        self.table = MergeTable(
-            spark,
-            f"{output}/tweets",
-            f"{_TWEET_SCHEMA}, deleted boolean, received_at timestamp, line_id bigint",
-            latest(["tweet_id"], by=["deleted", "received_at", "line_id"]),
-        )
+        schema = f"{_TWEET_SCHEMA}, deleted boolean, received_at timestamp, line_id bigint"
+        self.table = MergeTable(spark, f"{output}/tweets", schema, _newest_per_tweet)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         parsed = parse_feed(stream).withColumns(
@@ -133,7 +130,8 @@ class TweetTable(StreamJob):
         self.rejects.commit(batch.where("reason IS NOT NULL"), batch_id)
         tombstones = batch.selectExpr("deleted_id AS tweet_id", "true AS deleted")
         changes = batch.unionByName(tombstones, allowMissingColumns=True)
-        self.table.commit(changes.where("tweet_id IS NOT NULL"), batch_id)
+        identified = changes.where("tweet_id IS NOT NULL").select(*self.table.schema.names)
+        self.table.commit(_newest_per_tweet(identified), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().where("NOT deleted").drop("deleted", "received_at", "line_id")

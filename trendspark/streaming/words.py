@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendspark.analytics.words import count_words
 from trendspark.functions.text import line_pieces
-from trendspark.operators.grouping import latest
+from trendspark.operators.grouping import aggregate
 from trendspark.sources.batch_tables import MergeTable, SnapshotTable
 from trendspark.streaming.job import StreamJob
 
@@ -38,15 +38,12 @@ class WordCountUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = "word string, count bigint, first_file bigint, last_file bigint"
-        # A word's count rises with every change, so the greatest count marks its newest row.
-        self.counts = MergeTable(spark, f"{output}/counts", schema, latest(["word"], by=["count"]))
+        self.counts = MergeTable(spark, f"{output}/counts", schema, _newest_per_word)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         words = stream.select("file_no", F.explode(line_pieces(F.col("tweet"))).alias("word"))
-        return words.groupBy("word").agg(
-            F.count("*").alias("count"),
-            F.min("file_no").alias("first_file"),
-            F.max("file_no").alias("last_file"),
+        return aggregate(
+            words, ["word"], count="count(*)", first_file="min(file_no)", last_file="max(file_no)"
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,3 +51,14 @@ class WordCountUpsert(StreamJob):
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _newest_per_word(versions: DataFrame) -> DataFrame:
+    """A word's count and its span of files only ever grow, so their extremes are the newest."""
+    return aggregate(
+        versions,
+        ["word"],
+        count="max(count)",
+        first_file="min(first_file)",
+        last_file="max(last_file)",
+    )
