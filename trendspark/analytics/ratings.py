@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.times import epoch_day
+from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import top_per_group
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize
@@ -17,11 +18,18 @@ ACTIVITY_PERCENTILES = (25, 50, 75, 90, 95, 99)
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest complete, on-scale rating of each movie; the higher one wins a tie."""
     valid = ratings.dropna().where(F.col("rating").isin(RATING_SCALE))
-    # One number instead of a (time, rating) struct keeps this a hash aggregation, without sorts.
-    recency = F.expr("CAST(rated_at AS DECIMAL(19)) * 16 + CAST(rating * 2 AS TINYINT)")
-    return valid.groupBy("user_id", "movie_id").agg(
-        F.max_by("rating", recency).alias("rating"), F.max("rated_at").alias("rated_at")
+    # Time and rating are packed into one number, since a struct would make Spark sort every group.
+    # Decimals are slow, so only the absurd times that would overflow a bigint get one.
+    fits, half_steps = "abs(rated_at >> 57) < 2", "tinyint(rating * 2)"
+    newest = aggregate(
+        valid,
+        ["user_id", "movie_id"],
+        packed=f"max(IF({fits}, rated_at, NULL) * 16 + {half_steps})",
+        absurd=f"max(CAST(IF({fits}, NULL, rated_at) AS DECIMAL(19)) * 16 + {half_steps})",
+        rated_at="max(rated_at)",
     )
+    rating = f"IF({fits}, pmod(packed, 16), bigint(pmod(absurd, 16))) / 2 AS rating"
+    return newest.selectExpr("user_id", "movie_id", rating, "rated_at")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

@@ -209,7 +209,7 @@ COMMANDS = {
     publish_trend: [
         broker_topic,
         option("--to-topic", default=HASHTAG_TOPIC, help="topic of counts (default %(default)s)"),
-        schedule(TOPIC_INTERVAL),
+        schedule(TOPIC_INTERVAL, default_rows=0),
     ],
     trend_handover: [
         option("--folder", required=True, help="folder in which text files land"),

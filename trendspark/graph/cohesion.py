@@ -9,13 +9,13 @@ from trendspark.operators.grouping import aggregate
 from trendspark.operators.skew import lookup
 from trendspark.scratch import Scratch, materialize
 
-# The h-index of a list of (value, votes): the greatest h with at least h votes for h or more.
+# The greatest h for which the bins, from the highest value down, hold h votes for h or more.
 _H_INDEX = """aggregate(
-    sort_array(collect_list(struct(core, votes)), false),
+    bins,
     struct(0L AS seen, 0L AS h),
     (so_far, bin) -> struct(
         so_far.seen + bin.votes AS seen,
-        greatest(so_far.h, least(bin.core, so_far.seen + bin.votes)) AS h
+        greatest(so_far.h, least(bin.value, so_far.seen + bin.votes)) AS h
     )
 ).h"""
 
@@ -49,21 +49,16 @@ def core_numbers(graph: Graph) -> DataFrame:
     """Each hero's exact core number.
 
     Starting from its degree, every node repeatedly takes the h-index of its friends' values, which
-    falls to the core number. Friends are tallied per value first, so a hub gathers only the
-    distinct values around it.
+    falls to the core number (Lü et al., 2016). A node keeps a tally of the distinct values around
+    it, so a hub's row stays short and only a node whose value has changed needs to send anything.
     """
     scratch = Scratch()
-    state = graph.nodes.selectExpr("node", "friends AS core")
+    no_votes = "array(struct(friends AS value, 0L AS votes)) AS bins"
+    state = graph.nodes.selectExpr("node", "friends AS core", "0L AS before", no_votes)
     with messaging(graph) as messenger:
         while True:
             for _ in range(STEPS_PER_JOB):
-                tallies = aggregate(
-                    messenger.send(state.select("node", "core")),
-                    ["node", "core"],
-                    votes="count_if(NOT own)",
-                    held="bool_or(own)",
-                )
-                state = aggregate(tallies, ["node"], before="max(IF(held, core, 0))", core=_H_INDEX)
+                state = _lower_cores(messenger.send(state, active="core != before"))
             falling = F.expr("count_if(core < before)")
             state, measured = scratch.write_measured(state, falling=falling)
             scratch.keep_last()
@@ -92,3 +87,22 @@ def communities(graph: Graph, steps: int = 10) -> DataFrame:
     named = materialize(graph.named(sizes, "first", "community_id"))
     members = lookup(graph.nodes.join(labels, "node"), named, "label", weight="community_size")
     return members.select("hero_id", "community_id", "community_size")
+
+
+def _lower_cores(heard: DataFrame) -> DataFrame:
+    """Move each sender's vote from its value ``before`` to its ``core``, and recount."""
+    moved_vote = "array(struct(core AS value, 1L AS votes), struct(before AS value, -1L AS votes))"
+    votes = heard.selectExpr("node", "own", "core", f"inline(IF(own, bins, {moved_vote}))")
+    # Values above the receiver's own can never matter to it again, so they share one bin.
+    capped = votes.where("own OR value > 0").withColumn(
+        "value", F.expr("IF(own, least(value, core), value)")
+    )
+    tallies = aggregate(capped, ["node", "value"], votes="sum(votes)", held="max(IF(own, core, 0))")
+    state = aggregate(
+        tallies.where("votes != 0 OR value = held"),
+        ["node"],
+        before="max(held)",
+        bins="sort_array(collect_list(struct(value, votes)), false)",
+    )
+    upheld = "bins[0].value = before AND bins[0].votes >= before"
+    return state.withColumn("core", F.expr(f"IF({upheld}, before, {_H_INDEX})"))

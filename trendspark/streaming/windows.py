@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.analytics.hashtags import COUNT_SCHEMA, count_tags, most_used_first
-from trendspark.functions.times import floor_divide, period_start
+from trendspark.functions.times import floor_divide
 from trendspark.operators.grouping import latest, summed
 from trendspark.operators.ranking import top_per_group
 from trendspark.sources.batch_tables import MergeTable
@@ -26,8 +26,8 @@ class WindowCounts(StreamJob):
         self.window_seconds = window_seconds
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        start = period_start(F.col("sent_at"), self.window_seconds).alias("window_start")
-        self.counts.commit(count_tags(batch, start), batch_id)
+        counts = count_tags(batch, F.window("sent_at", f"{self.window_seconds} seconds"))
+        self.counts.commit(counts.withColumn("window_start", F.col("window.start")), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
