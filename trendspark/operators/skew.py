@@ -1,18 +1,24 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from trendspark.session import shuffle_width
 from trendspark.sources.filesystem import Location
 
 BROADCAST_BYTES = 8 << 20
+DECODED_BROADCAST_BYTES = 64 << 20
 
+_ROW_OVERHEAD_BYTES = 32
 _MAX_SALTS = 1024
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files behind a stored table are small, and the session permits broadcasts."""
+    """Whether a stored table is small, on disk and in memory, and the session permits broadcasts.
+
+    Small files can hold millions of wide rows that compress well, so their rows are measured too.
+    """
     spark = stored.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
@@ -22,18 +28,41 @@ def fits_broadcast(stored: DataFrame) -> bool:
         room -= Location.from_uri(spark, path).size()
         if room < 0:
             return False
-    return bool(files)
+    if not files:
+        return False
+
+    widths = (_decoded_bytes(stored[field.name], field.dataType) for field in stored.schema)
+    rows = stored.select(sum(widths, F.lit(_ROW_OVERHEAD_BYTES)).alias("bytes"))
+    enough_to_tell = rows.coalesce(1).limit(DECODED_BROADCAST_BYTES // _ROW_OVERHEAD_BYTES + 1)
+    return (enough_to_tell.agg(F.sum("bytes")).collect()[0][0] or 0) <= DECODED_BROADCAST_BYTES
+
+
+def _decoded_bytes(value: Column, data_type: DataType) -> Column:
+    """Eight bytes for a value's place in its row, and whatever it holds beyond that."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum(_decoded_bytes(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _decoded_bytes(element, data_type.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    elif isinstance(data_type, MapType):
+        content = _decoded_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        content += _decoded_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    else:
+        return F.lit(8)
+    return 8 + F.zeroifnull(content)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small, for a join without hot keys."""
+    """Mark a stored table for broadcast if it is small, for a join without hot keys."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def lookup(
     rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", weight: str | None = None
 ) -> DataFrame:
-    """Join rows to a stored table: by broadcast if its files are small, else by ``salted_join``.
+    """Join rows to a stored table: by broadcast if it is small, else by ``salted_join``.
 
     ``stored`` must be a scan of files, at most filtered and projected, so that their size bounds
     it. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
