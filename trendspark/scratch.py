@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +12,8 @@ from trendspark.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -22,10 +27,34 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables and new folders made within it.
+
+    Tables of a ``Scratch`` that is older than the block are not among them.
+    """
+    made: list[Location] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
+    return _claim(spark, label, _scope.get()).path
+
+
+def _claim(spark: SparkSession, label: str, scope: list[Location] | None) -> Location:
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/trendspark-{application}/{label}-{uuid.uuid4().hex}"
+    name = f"trendspark-{application}/{label}-{uuid.uuid4().hex}"
+    folder = Location(spark, shared_folder(spark)) / name
+    if scope is not None:
+        scope.append(folder)
+    return folder
 
 
 class Scratch:
@@ -36,14 +65,14 @@ class Scratch:
 
     def __init__(self) -> None:
         self._written: list[Location] = []
+        self._scope = _scope.get()
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a scan of the result."""
-        spark = rows.sparkSession
-        path = new_folder(spark, "step")
-        rows.write.parquet(path)
-        self._written.append(Location(spark, path))
-        return spark.read.schema(rows.schema).parquet(path)
+        folder = _claim(rows.sparkSession, "step", self._scope)
+        rows.write.parquet(folder.path)
+        self._written.append(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
     def write_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Like ``write``, also returning named aggregates that are taken in the same pass."""
