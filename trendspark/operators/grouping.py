@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -33,3 +33,12 @@ def latest(keys: Sequence[str], by: Sequence[str]) -> Merge:
         return winners.select(*keys, "_winner.*")
 
     return merge
+
+
+def in_tiles(rows: DataFrame, keys: Sequence[str], partitions: int) -> GroupedData:
+    """Group one side of a ``cogroup`` whose groups are much work for their bytes.
+
+    The fixed width keeps adaptive execution from merging partitions, and naming the columns anew
+    lets both sides stem from one table.
+    """
+    return rows.toDF(*rows.columns).repartition(partitions, *keys).groupBy(*keys)
