@@ -2,160 +2,163 @@
 
 Expectation maximization from a random start tends to merge subjects, and differently in each run.
 Here it starts from the leading directions of the words' co-occurrence, with one anchor word per
-direction (Arora et al., 2013). Every pass over the books is a Spark job that sums one row of
-numbers per word of the vocabulary, so the model's size does not depend on the collection's.
+direction (Arora et al., 2013). The model is a table with a row per word, which joins and sums
+update, so the vocabulary may be of any size.
 """
 
 import sys
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from trendspark.analytics.words import book_words
 from trendspark.functions.evaluation import constant
+from trendspark.functions.vectors import dot, times, vector_sum
 from trendspark.operators.grouping import aggregate
-from trendspark.operators.ranking import top
-from trendspark.scratch import materialize
+from trendspark.operators.low_rank import leading_directions
+from trendspark.operators.ranking import top_per_group
+from trendspark.operators.skew import lookup
+from trendspark.scratch import Scratch, materialize
 
-# Takes a matrix with a row per word and some books' weights; returns a matrix like the first.
-Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# A book with more distinct words is dealt into random parts, whose shares are averaged.
+PART_WORDS = 1 << 16
 
 _SCHEMA = "book_id bigint, topic_id int, share double, topic_words string"
 
-_BOOKS_PER_STEP = 128
 _SHARE_UPDATES = 30
-_SPECTRAL_PASSES = 3
-_DIRECTIONS_PER_TOPIC = 4
-_SMOOTHING = 0.01
+_SMOOTHING = 0.001
 
 # Tasks carry the arithmetic with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def topic_mixtures(
-    books: DataFrame,
-    topics: int = 12,
-    vocabulary: int = 4000,
-    iterations: int = 4,
-    label_words: int = 8,
+    books: DataFrame, topics: int = 12, iterations: int = 4, label_words: int = 8
 ) -> DataFrame:
     """Each book's ``share`` of every topic, with the topic's most probable words.
 
-    Shares add up to 1. There are never more topics than books or words, and a book that uses none
-    of the model's ``vocabulary`` has no row.
+    Every word takes part, and every book with a word has shares that add up to 1. There are fewer
+    topics than asked for if the books do not differ in that many ways.
     """
-    chosen, bags = _word_bags(books, vocabulary)
-    words = sorted(chosen.collect())
-    if not words:
+    cells = _weighted_words(books)
+    if cells.isEmpty():
         return books.sparkSession.createDataFrame([], _SCHEMA)
 
-    totals = np.array([[word.total] for word in words], dtype=float)
-    model = _anchored_start(bags, totals, min(topics, len(words), bags.count()))
+    scratch = Scratch()
+    counts, topics = _anchored_start(cells, topics)
+    model = _as_chances(counts, topics, scratch)
     for _ in range(iterations):
-        model = _as_chances(_sum_over_books(bags, _expected_counts, model))
+        expected = _parts(cells, model).applyInArrow(_explain, "word string, vector array<double>")
+        counts = aggregate(expected, ["word"], vector=vector_sum(topics))
+        model = _as_chances(counts, topics, scratch)
 
-    leaders = np.argsort(-model, axis=0, kind="stable")[:label_words].T
-    labels = [" ".join(words[slot].word for slot in slots) for slots in leaders]
-    shares = F.posexplode("shares").alias("topic_id", "share")
-    mixtures = _infer(bags, model).select("book_id", shares)
-    return mixtures.withColumn("topic_words", constant(labels, "array<string>")[F.col("topic_id")])
+    explained = _parts(cells, model).applyInArrow(_weigh, "book_id bigint, vector array<double>")
+    mixtures = aggregate(explained, ["book_id"], vector=vector_sum(topics)).select(
+        "book_id", F.posexplode("vector").alias("topic_id", "weight")
+    )
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("book_id"))
+    labelled = lookup(mixtures.withColumn("share", share), _labels(model, label_words), "topic_id")
+    return labelled.select("book_id", "topic_id", "share", "topic_words")
 
 
-def _word_bags(books: DataFrame, vocabulary: int) -> tuple[DataFrame, DataFrame]:
-    """The words that best tell books apart, and each book's ``cells`` of their slots and weights.
+def _weighted_words(books: DataFrame) -> DataFrame:
+    """Each book's words with their ``weight`` and the ``part`` of the book that they are dealt to.
 
-    A word's weight is one more per doubling of its count, which keeps one book's pet word from
-    making a topic.
+    A weight grows by one step per doubling of the count, which keeps one book's pet word from
+    making a topic. The step is the smaller the more books use the word, but is never 0.
     """
-    counts = book_words(books).groupBy("book_id", "word").count()
-    counts = materialize(counts.withColumn("weight", F.floor(F.log2("count")) + 1))
-    book_total = counts.select("book_id").distinct().count()
-    words = aggregate(counts, ["word"], total="sum(weight)", books="count(*)")
-    uncommon = words.where(F.col("books") <= max(book_total / 2, 1))
-    telling = F.col("total") * F.log((book_total + 1) / F.col("books"))
-    chosen = materialize(top(uncommon, [telling.desc(), "word"], vocabulary))
-
-    known = counts.join(F.broadcast(chosen), "word")
-    bags = aggregate(known, ["book_id"], cells="collect_list(struct(place - 1 AS slot, weight))")
-    return chosen, materialize(bags)
-
-
-def _anchored_start(bags: DataFrame, totals: np.ndarray, topics: int) -> np.ndarray:
-    """Topics that express every word as a mix of the words whose directions differ the most."""
-    scale = np.sqrt(totals)
-    width = min(_DIRECTIONS_PER_TOPIC * topics, len(totals))
-    basis = np.random.default_rng(0).standard_normal((len(totals), width))
-    for _ in range(_SPECTRAL_PASSES):
-        spread = _sum_over_books(bags, _cooccurring, basis / scale) / scale
-        basis = np.linalg.svd(spread, full_matrices=False)[0]
-
-    directions = unexplained = basis[:, :topics]
-    anchors = []
-    for _ in range(topics):
-        anchors.append(np.argmax(np.linalg.norm(unexplained, axis=1)))
-        axis = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
-        unexplained = unexplained - np.outer(unexplained @ axis, axis)
-    mixes = directions @ np.linalg.pinv(directions[anchors])
-    return _as_chances(mixes.clip(min=0) * scale * scale[anchors].T)
-
-
-def _sum_over_books(bags: DataFrame, statistic: Statistic, per_word: np.ndarray) -> np.ndarray:
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(per_word)
-        for _, weights in _dense_steps(batches, len(per_word)):
-            total += statistic(per_word, weights)
-        yield pa.record_batch({"slot": np.arange(len(total)), "sums": total.tolist()})
-
-    sums = ", ".join(f"sum(sums[{index}])" for index in range(per_word.shape[1]))
-    partial_sums = bags.mapInArrow(sum_task, "slot bigint, sums array<double>")
-    summed = aggregate(partial_sums, ["slot"], sums=f"array({sums})")
-    return np.array([row.sums for row in sorted(summed.collect())])
-
-
-def _infer(bags: DataFrame, model: np.ndarray) -> DataFrame:
-    def infer_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for book_ids, weights in _dense_steps(batches, len(model)):
-            yield pa.record_batch({"book_id": book_ids, "shares": _shares(model, weights).tolist()})
-
-    return bags.mapInArrow(infer_task, "book_id bigint, shares array<double>")
-
-
-def _dense_steps(
-    batches: Iterator[pa.RecordBatch], word_count: int
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """A few books at a time: their ids, and their weights as books by words."""
-    for batch in batches:
-        for start in range(0, len(batch), _BOOKS_PER_STEP):
-            step = batch.slice(start, _BOOKS_PER_STEP)
-            slots, values = (field.to_numpy() for field in step["cells"].flatten().flatten())
-            weights = np.zeros((len(step), word_count))
-            weights[step["cells"].value_parent_indices().to_numpy(), slots] = values
-            yield step["book_id"], weights
-
-
-def _cooccurring(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each word, the sum of the mean word vector of the books that it stands in."""
-    return weights.T @ (weights @ vectors / weights.sum(axis=1, keepdims=True))
-
-
-def _shares(model: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The likeliest topic shares of each book under fixed topics."""
-    shares = np.full((len(weights), model.shape[1]), 1 / model.shape[1])
+    counts = materialize(book_words(books).groupBy("book_id", "word").count())
+    spread = materialize(aggregate(counts, ["word"], books="count(*)"))
+    sizes = materialize(aggregate(counts, ["book_id"], words="count(*)"))
+    counted = lookup(counts, spread, "word", weight="books")
+    counted = lookup(counted, sizes, "book_id", weight="words")
+    return materialize(
+        counted.selectExpr(
+            "book_id",
+            f"pmod(xxhash64(word), ceil(words / {PART_WORDS})) AS part",
+            "word",
+            f"(floor(log2(count)) + 1) * ln({sizes.count() + 1} / books) AS weight",
+        )
+    )
+
+
+def _anchored_start(cells: DataFrame, topics: int) -> tuple[DataFrame, int]:
+    """Each word's weight split over the anchors that make up its direction, and their number."""
+    words = materialize(aggregate(cells, ["word"], scale="sqrt(sum(weight))", books="count(*)"))
+    books = materialize(aggregate(cells, ["book_id"], length="sum(weight)"))
+    scaled = lookup(lookup(cells, words, "word", weight="books"), books, "book_id", weight="length")
+    matrix = scaled.selectExpr("word", "book_id", "weight / scale / sqrt(length) AS weight")
+    directions = leading_directions(materialize(matrix), "word", "book_id", topics, 2, 2 * topics)
+    directions = materialize(directions.join(words, "word"))
+
+    anchors = _anchors(directions, topics)
+    to_mix = np.linalg.pinv([anchor.vector for anchor in anchors]).T
+    mix = times(to_mix * [[anchor.scale] for anchor in anchors], F.col("vector"))
+    counts = F.transform(mix, lambda part: F.greatest(part, F.lit(0.0)) * F.col("scale"))
+    return directions.select("word", counts.alias("vector")), len(anchors)
+
+
+def _anchors(directions: DataFrame, topics: int) -> list[Row]:
+    """One by one, the words that lie farthest from the space spanned by those before them."""
+    anchors, unexplained = [], np.eye(topics)
+    while len(anchors) < topics:
+        rests = directions.withColumn("rest", times(unexplained, F.col("vector")))
+        distance = F.round(dot(F.col("rest"), F.col("rest")), 14)
+        measured = rests.withColumn("distance", distance)
+        farthest = measured.orderBy(F.desc("distance"), "word").first()
+        if not farthest.distance:
+            break
+        anchors.append(farthest)
+        unexplained = np.linalg.svd([anchor.vector for anchor in anchors])[2][len(anchors) :]
+    return anchors
+
+
+def _as_chances(counts: DataFrame, topics: int, scratch: Scratch) -> DataFrame:
+    """Store the words' weights per topic, and scale them so that each topic's add up to 1."""
+    stored, measured = scratch.write_measured(
+        counts, totals=F.expr(vector_sum(topics)), words=F.count("*")
+    )
+    scratch.keep_last()
+    totals = [total + _SMOOTHING * measured["words"] for total in measured["totals"]]
+    chances = F.zip_with(
+        "vector", constant(totals, "array<double>"), lambda own, total: (own + _SMOOTHING) / total
+    )
+    return stored.select("word", chances.alias("vector"))
+
+
+def _parts(cells: DataFrame, model: DataFrame) -> GroupedData:
+    return lookup(cells, model, "word").groupBy("book_id", "part")
+
+
+def _labels(model: DataFrame, label_words: int) -> DataFrame:
+    chances = model.select("word", F.posexplode("vector").alias("topic_id", "chance"))
+    order = [F.round("chance", 12).desc(), "word"]
+    leaders = top_per_group(chances, ["topic_id"], order, label_words)
+    listed = "array_join(sort_array(collect_list(struct(place, word))).word, ' ')"
+    return materialize(aggregate(leaders, ["topic_id"], topic_words=listed))
+
+
+def _expected_counts(part: pa.Table) -> np.ndarray:
+    """How much of each word's weight every topic accounts for, at the likeliest shares."""
+    weights = part["weight"].to_numpy()
+    chances = np.asarray(pc.list_flatten(part["vector"])).reshape(len(part), -1)
+    shares = np.ones(chances.shape[1])
     for _ in range(_SHARE_UPDATES):
-        shares *= weights / (shares @ model.T) @ model
-        shares /= shares.sum(axis=1, keepdims=True)
-    return shares
+        shares *= weights / (chances @ shares) @ chances
+    return chances * np.outer(weights / (chances @ shares), shares)
 
 
-def _expected_counts(model: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """How much of each word's weight every topic accounts for."""
-    shares = _shares(model, weights)
-    return model * ((weights / (shares @ model.T)).T @ shares)
+def _explain(part: pa.Table) -> pa.Table:
+    counts = _expected_counts(part)
+    starts = np.arange(0, counts.size + 1, counts.shape[1])
+    vectors = pa.ListArray.from_arrays(starts, counts.ravel())
+    return pa.table({"word": part["word"], "vector": vectors})
 
 
-def _as_chances(counts: np.ndarray) -> np.ndarray:
-    return (counts + _SMOOTHING) / (counts + _SMOOTHING).sum(axis=0)
+def _weigh(part: pa.Table) -> pa.Table:
+    totals = _expected_counts(part).sum(axis=0)
+    return pa.table({"book_id": part["book_id"][:1], "vector": [totals]})
