@@ -26,7 +26,7 @@ from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
 COUNT_SCHEMA = "tweet_word string, count bigint"
-PASSAGE_PIECES = 64
+PASSAGE_TAGS = 32
 
 
 def text_tags(
@@ -45,21 +45,47 @@ def record_tags(records: DataFrame) -> DataFrame:
     return text_tags(texts, "payload", space_pieces)
 
 
+def tag_contexts(rows: DataFrame, column: str, reach: int = 32) -> DataFrame:
+    """Every tag occurrence with the distinct ``words`` within ``reach`` pieces on either side."""
+    placed = _pieces_of_tagged(rows, column, line_pieces).select(
+        "pieces", F.posexplode("pieces").alias("index", "piece")
+    )
+    before = F.least("index", F.lit(reach))
+    around = F.slice("pieces", F.col("index") + 1 - before, before + 1 + reach)
+    tags = placed.where(F.col("piece").contains("#")).select(
+        F.lower("piece").alias("tweet_word"), once_per_row(around).alias("around")
+    )
+    return tags.select("tweet_word", context_words(F.col("around")).alias("words"))
+
+
 def tagged_passages(
     rows: DataFrame, column: str, pieces: Callable[[Column], Column] = line_pieces
 ) -> DataFrame:
-    """The distinct ``tags`` and other ``words`` of each passage that has a tag.
+    """The distinct ``tags`` and other ``words`` of each passage of the texts that have a tag.
 
-    An ordinary tweet is one passage and a long text is many. Pairing each tag with the words of its
-    passage therefore costs in proportion to the length of a text, not to its square.
+    A text is one passage, however long, unless it has over ``PASSAGE_TAGS`` tags; then a new one
+    begins after each that many. Every word lies in a passage, and pairing it with the tags of that
+    passage costs in proportion to the length of the text and not to its square.
     """
-    tagged = rows.where(F.col(column).contains("#"))
-    split = tagged.select(once_per_row(pieces(F.col(column))).alias("pieces"))
-    cut = split.selectExpr("*", f"explode(sequence(1, size(pieces), {PASSAGE_PIECES})) AS start")
-    passages = cut.select(once_per_row(F.slice("pieces", "start", PASSAGE_PIECES)).alias("passage"))
+    places = "filter(sequence(1, size(pieces)), place -> contains(pieces[place - 1], '#'))"
+    cuts = f"filter({places}, (place, n) -> n > 0 AND n % {PASSAGE_TAGS} = 0)"
+    bounds = F.expr(f"concat(array(1), {cuts}, array(size(pieces) + 1))")
+    bounded = _pieces_of_tagged(rows, column, pieces).withColumn("bounds", once_per_row(bounds))
+    passages = bounded.selectExpr(
+        """explode(transform(
+            sequence(1, size(bounds) - 1),
+            n -> slice(pieces, bounds[n - 1], bounds[n] - bounds[n - 1])
+        )) AS passage"""
+    )
     passage = F.col("passage")
-    with_tag = passages.where(F.array_join(passage, " ").contains("#"))
-    return with_tag.select(distinct_tags(passage), context_words(passage)).toDF("tags", "words")
+    return passages.select(distinct_tags(passage), context_words(passage)).toDF("tags", "words")
+
+
+def _pieces_of_tagged(
+    rows: DataFrame, column: str, pieces: Callable[[Column], Column]
+) -> DataFrame:
+    tagged = rows.where(F.col(column).contains("#"))
+    return tagged.select(once_per_row(pieces(F.col(column))).alias("pieces"))
 
 
 def count_tags(tags: DataFrame, *by: Column | str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Vectors for hashtags, learned from the words around them."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.analytics.hashtags import tagged_passages
-from trendspark.functions.evaluation import constant
+from trendspark.analytics.hashtags import tag_contexts
+from trendspark.functions.evaluation import once_per_row
+from trendspark.functions.vectors import dot
 from trendspark.operators.grouping import aggregate
+from trendspark.operators.low_rank import leading_directions
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
@@ -15,33 +16,22 @@ _RARE_TAG_WORDS = 200
 
 
 def learn_vectors(lines: DataFrame, dimensions: int = 32, refinements: int = 2) -> DataFrame:
-    """The ``uses`` and a unit ``vector`` of each tag in a column ``tweet``.
+    """The ``uses`` and a unit ``vector`` of every tag in a column ``tweet``.
 
     The vectors span the leading singular directions of the tag-by-word matrix of positive pointwise
-    mutual information. Subspace iteration finds them with joins and sums, so neither the tags nor
-    the words need fit on one machine. A tag that no word accompanies more often than chance would
-    have it gets no row.
+    mutual information. A tag that no word accompanies more often than chance would have it gets the
+    zero vector.
     """
-    passages = materialize(tagged_passages(lines, "tweet"))
-    tagged = passages.select(F.explode("tags").alias("tweet_word"), "words")
-    weights = _association_weights(tagged)
-    signs = ", ".join(f"IF(xxhash64(word, {index}) < 0, -1D, 1D)" for index in range(dimensions))
-    sums = ", ".join(f"sum(weight * vector[{index}])" for index in range(dimensions))
-
-    def project(weighted: DataFrame, onto: str) -> DataFrame:
-        return materialize(aggregate(weighted, [onto], vector=f"array({sums})"))
-
-    tags = project(weights.withColumn("vector", F.expr(f"array({signs})")), "tweet_word")
-    for _ in range(refinements):
-        words = project(lookup(weights, tags, "tweet_word"), "word")
-        tags = project(lookup(weights, words, "word"), "tweet_word")
-
-    vector = F.col("vector")
-    whitened = tags.withColumn("vector", _times(_whitening(tags, dimensions), vector))
-    measured = whitened.withColumn("norm", F.sqrt(_dot(vector, vector)))
+    contexts = materialize(tag_contexts(lines, "tweet"))
+    weights = _association_weights(contexts)
+    directions = leading_directions(weights, "tweet_word", "word", dimensions, refinements)
+
+    tags = aggregate(contexts, ["tweet_word"], uses="count(*)")
+    tags = tags.join(directions, "tweet_word", "left")
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), dimensions))
+    measured = tags.withColumn("norm", once_per_row(F.sqrt(dot(vector, vector))))
     unit = F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, F.col("norm"))))
-    uses = aggregate(tagged, ["tweet_word"], uses="count(*)")
-    return materialize(uses.join(measured.select("tweet_word", unit.alias("vector")), "tweet_word"))
+    return materialize(measured.select("tweet_word", "uses", unit.alias("vector")))
 
 
 def _association_weights(tagged: DataFrame) -> DataFrame:
@@ -57,25 +47,3 @@ def _association_weights(tagged: DataFrame) -> DataFrame:
     pairs = lookup(lookup(pairs, per_tag, "tweet_word"), per_word, "word", weight="per_word")
     weights = pairs.selectExpr("tweet_word", "word", f"{information} * {confidence} AS weight")
     return materialize(weights.where("weight > 0"))
-
-
-def _whitening(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """The matrix that makes the vectors' coordinates uncorrelated and equally large."""
-    cells = vectors.select("vector", F.posexplode("vector").alias("i", "x"))
-    cells = cells.select("i", "x", F.posexplode("vector").alias("j", "y"))
-    gram = np.zeros((dimensions, dimensions))
-    for i, j, total in aggregate(cells, ["i", "j"], total="sum(x * y)").collect():
-        gram[i, j] = total
-    energies, axes = np.linalg.eigh(gram)
-    scales = [energy**-0.5 if energy > 1e-12 * energies[-1] else 0.0 for energy in energies]
-    return (axes * scales).T[::-1]
-
-
-def _times(matrix: np.ndarray, vector: Column) -> Column:
-    rows = constant(matrix.tolist(), "array<array<double>>")
-    return F.transform(rows, lambda row: _dot(row, vector))
-
-
-def _dot(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

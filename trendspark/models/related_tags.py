@@ -1,90 +1,81 @@
 """Finding hashtags that have near vectors but are never used together."""
 
-import numpy as np
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.evaluation import constant, once_per_row
+from trendspark.functions.evaluation import once_per_row
 from trendspark.functions.text import distinct_tags, line_pieces
 from trendspark.operators.grouping import aggregate
-from trendspark.operators.ranking import top_per_group, with_position
-from trendspark.operators.sequence import with_preceding
+from trendspark.operators.ranking import top_per_group
 from trendspark.operators.skew import lookup
+from trendspark.operators.vector_search import best_matches, nearby_cells
 from trendspark.scratch import materialize
 
-_RUN_TAGS = 16
+_FIRST_CANDIDATES_PER_PLACE = 3
+_WIDENING = 32
 
 
 def with_related_tags(
-    vectors: DataFrame,
-    lines: DataFrame,
-    k: int = 5,
-    min_uses: int = 5,
-    orderings: int = 8,
-    seed: int = 0,
+    vectors: DataFrame, lines: DataFrame, k: int = 5, min_uses: int = 1
 ) -> DataFrame:
     """Add up to ``k`` ``related_tags``, nearest first, and their cosine ``similarities``.
 
-    A related tag shares none of the ``lines`` with the tag, and is established: it has ``min_uses``
-    or more, since the vector of a rarer one is mostly chance. The search is approximate, and more
-    ``orderings`` find more of the truly nearest tags.
+    A related tag shares none of the ``lines`` with the tag and has ``min_uses`` or more. Tags with
+    a zero vector are related to none. The search covers the cells around each tag, which grow with
+    the number of tags, and is widened for those whose nearest tags all turn out to share a line.
     """
-    dimensions = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
-    shuffle = np.random.default_rng(seed).permutation
-    close = _close_pairs(
-        vectors.withColumn("established", (F.col("uses") >= min_uses).cast("int")),
-        [shuffle(dimensions).tolist() for _ in range(orderings)],
+    points = vectors.where("exists(vector, value -> value != 0)")
+    placed = materialize(points.withColumn("cells", nearby_cells(points, "tweet_word")))
+    offered = placed.where(F.col("uses") >= min_uses).selectExpr(
+        "tweet_word AS item", "vector", "explode(cells) AS cell"
     )
-    apart = close.join(_used_together(close, lines), ["tweet_word", "other"], "left_anti")
+    asking = placed.selectExpr("tweet_word AS query", "vector", "cells[0] AS cell")
+    members, found, wanted = _line_members(lines), [], _FIRST_CANDIDATES_PER_PLACE * k
+    while not found or not asking.isEmpty():
+        near = materialize(best_matches(asking.withColumn("wanted", F.lit(wanted)), offered))
+        others = near.where("query != item").drop("place")
+        apart = others.join(_used_together(others, vectors, members), ["query", "item"], "anti")
+        best = materialize(top_per_group(apart, ["query"], [F.desc("score"), "item"], k))
+        has_more, has_enough = near.where(f"place = {wanted}"), best.where(f"place = {k}")
+        unsatisfied = has_more.join(has_enough, "query", "anti")
+        asking = materialize(asking.join(unsatisfied, "query", "semi"))
+        found.append(best.join(asking, "query", "anti"))
+        wanted *= _WIDENING
 
-    others = vectors.selectExpr("tweet_word AS other", "vector AS theirs")
-    paired = lookup(materialize(apart), others, "other").join(vectors, "tweet_word")
-    cosine = " + ".join(f"vector[{index}] * theirs[{index}]" for index in range(dimensions))
-    scored = paired.selectExpr("tweet_word", "other", f"{cosine} AS cosine")
     lists = aggregate(
-        top_per_group(scored, ["tweet_word"], [F.desc("cosine"), "other"], k),
+        reduce(DataFrame.unionByName, found).withColumnRenamed("query", "tweet_word"),
         ["tweet_word"],
-        near="sort_array(collect_list(struct(place, other, cosine)))",
+        near="sort_array(collect_list(struct(place, item, score)))",
     )
     return vectors.join(lists, "tweet_word", "left").selectExpr(
         *vectors.columns,
-        "coalesce(near.other, array()) AS related_tags",
-        "coalesce(near.cosine, array()) AS similarities",
-    )
-
-
-def _close_pairs(vectors: DataFrame, permutations: list[list[int]]) -> DataFrame:
-    """Each tag with the ``other``, established, tags of its runs, and which of the two is rarer.
-
-    Each permutation of the coordinates sorts the tags by their signs, and that order is cut into
-    runs of a few established tags. Unlike a hash bucket, a run cannot fill up with equal vectors.
-    """
-    orderings = F.posexplode(constant(permutations, "array<array<int>>"))
-    signs = F.expr("array_join(transform(indexes, i -> IF(vector[i] > 0, '+', '-')), '')")
-    signed = vectors.select("*", orderings.alias("ordering", "indexes")).select(
-        "tweet_word", "uses", "established", "ordering", signs.alias("signs")
+        "coalesce(near.item, array()) AS related_tags",
+        "coalesce(near.score, array()) AS similarities",
     )
-    ordered = with_position(signed, ["ordering", "signs", "tweet_word"], "position")
-    runs = materialize(
-        with_preceding(ordered, [], ["position"], sums=["established"]).selectExpr(
-            f"established_before div {_RUN_TAGS} AS run", "tweet_word", "uses", "established"
-        )
-    )
-    others = runs.where("established = 1").drop("established").toDF("run", "other", "theirs")
-    pairs = lookup(runs, others, "run").where("tweet_word != other")
-    return materialize(pairs.selectExpr("tweet_word", "other", "uses < theirs AS rarer").distinct())
 
 
-def _used_together(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those pairs that share a line, found by going through the lines of the rarer tag."""
+def _line_members(lines: DataFrame) -> DataFrame:
+    """Each ``tag`` of every distinct set of two or more tags that a line holds."""
     tags = once_per_row(distinct_tags(line_pieces(F.col("tweet")))).alias("tags")
     tag_sets = lines.where(F.col("tweet").contains("#")).select(tags).where("size(tags) > 1")
     named = tag_sets.distinct().withColumn("set_id", F.unhex(F.md5(F.to_json("tags"))))
-    members = materialize(named.select("set_id", F.explode("tags").alias("tag")))
+    return materialize(named.select("set_id", F.explode("tags").alias("tag")))
 
-    probes = pairs.selectExpr(
-        "*", "IF(rarer, tweet_word, other) AS tag", "IF(rarer, other, tweet_word) AS partner"
+
+def _used_together(pairs: DataFrame, vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Those pairs that share a line, found by going through the lines of the rarer tag."""
+    for end in ("query", "item"):
+        pairs = lookup(pairs, vectors.select("tweet_word", "uses").toDF(end, f"{end}_uses"), end)
+    probes = materialize(
+        pairs.selectExpr(
+            "query",
+            "item",
+            "IF(query_uses < item_uses, query, item) AS tag",
+            "IF(query_uses < item_uses, item, query) AS partner",
+        )
     )
     offered = lookup(members, probes, "tag")
     found = offered.join(members.toDF("set_id", "partner"), ["set_id", "partner"], "left_semi")
-    return found.select("tweet_word", "other").distinct()
+    return found.select("query", "item").distinct()

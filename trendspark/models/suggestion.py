@@ -1,5 +1,6 @@
 """Suggesting hashtags for a text from its other words."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,16 +42,14 @@ class TagSuggester:
 
     @classmethod
     def fit(
-        cls,
-        examples: DataFrame,
-        min_weight: float = 0.01,
-        discount: float = 0.75,
-        shrinkage: int = 10,
+        cls, examples: DataFrame, discount: float = 0.75, shrinkage: int = 10
     ) -> "TagSuggester":
         """Learn from rows with a tagged ``text`` by how much each word raises each tag's chance.
 
-        ``discount`` and ``shrinkage`` temper the evidence of rare pairs and rare words, and a rise
-        below ``min_weight`` counts as none. Words that go with any tag therefore cast no votes.
+        ``discount`` and ``shrinkage`` temper the evidence of rare pairs and rare words. A rise
+        counts by how far it exceeds the greatest that luck would bring about among so many tags.
+        Words that go with any tag therefore cast no votes, while with enough examples any true rise
+        is learned, however slight.
         """
         passages, measured = materialize_measured(
             tagged_passages(examples, "text", space_pieces), rows=F.count("*")
@@ -65,9 +64,11 @@ class TagSuggester:
         together = beside.groupBy("word", "tweet_word").count()
         together = lookup(together, uses, "word", weight="uses")
         together = lookup(together, priors, "tweet_word", weight="prior")
-        excess = F.col("count") - discount - F.col("uses") * F.col("prior")
+        expected = F.col("uses") * F.col("prior")
+        luck = F.sqrt(2 * math.log(max(priors.count(), 1)) * expected * (1 - F.col("prior")))
+        excess = F.col("count") - discount - expected - luck
         weighted = together.withColumn("weight", excess / (F.col("uses") + shrinkage))
-        votes = weighted.where(F.col("weight") >= min_weight)
+        votes = weighted.where(F.col("weight") > 0)
         return cls(materialize(votes.select("word", "tweet_word", "prior", "weight")), priors)
 
     def suggest(self, texts: DataFrame, key: list[str], k: int = 3) -> DataFrame:
