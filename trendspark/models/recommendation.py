@@ -1,91 +1,66 @@
-"""Recommending movies by "those who rated this also rated".
+"""Recommending movies from a few factors of taste.
 
-Scores follow a three-step random walk from a user to a movie, to another of its raters and to one
-of that rater's movies, with popular destinations damped (Paudel et al., 2016).
+The factors are the leading singular directions of the matrix of who rated what, with busy users and
+popular movies weighted down. A user's movies, projected onto those, give a score to every movie
+(Cremonesi, Koren and Turrin, 2010).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.operators.gram import column_products
+from trendspark.functions.evaluation import constant
 from trendspark.operators.grouping import aggregate
-from trendspark.operators.pairs import both_ways
-from trendspark.operators.ranking import top_per_group, with_index
-from trendspark.operators.skew import fits_broadcast, lookup
+from trendspark.operators.low_rank import leading_directions, multiply
+from trendspark.operators.ranking import top_per_group
+from trendspark.operators.skew import lookup
+from trendspark.operators.vector_search import best_matches
 from trendspark.scratch import materialize, materialize_measured
-from trendspark.session import shuffle_width
 
 
 def recommend(
-    training: DataFrame,
-    k: int = 10,
-    neighbours: int = 12,
-    min_shared: int = 3,
-    damping: float = 0.3,
-    shrinkage: int = 30,
+    training: DataFrame, k: int = 10, factors: int = 12, shrinkage: int = 25, prior: int = 10
 ) -> DataFrame:
-    """Each user's ``k`` best movies among those that they have not rated.
+    """Each user's ``k`` best movies among all that they have not rated.
 
-    The sparse model holds ``neighbours`` weights per movie, and ``shrinkage`` tempers those of
-    movies with few raters. A ``score`` sums the weights from the user's own movies and is 0 without
-    any. Ties go to the most rated movies, so every user gets ``k`` as long as that many are left.
+    ``shrinkage`` keeps movies with few raters from shaping the factors. Every user is credited with
+    ``prior`` ratings of average taste, so one of whom little is known gets the popular movies. The
+    ``score`` is never negative, and ties go to the smaller id.
     """
-    raters = aggregate(training, ["movie_id"], raters="count(*)")
-    movies, movie_count = with_index(raters, [F.desc("raters"), "movie_id"], "column")
-    users = materialize(aggregate(training, ["user_id"], rated="count(*)", first="min(movie_id)"))
-    known = lookup(training, movies, "movie_id", weight="raters")
-    known = lookup(known, users, "user_id", weight="rated").selectExpr(
-        "user_id AS row",
-        "column",
-        f"IF(raters >= {min_shared}, pow(raters, -{damping}) / sqrt(rated), NULL) AS value",
-        f"IF(movie_id = first, least(rated + {k}, {movie_count}), 0) AS nominees",
+    movies, measured = materialize_measured(
+        aggregate(training, ["movie_id"], raters="count(*)"), ratings=F.sum("raters")
     )
-    entries, usable = materialize_measured(
-        known,
-        entry_count=F.count("value"),
-        column_count=F.expr("zeroifnull(max(IF(value IS NULL, 0, column + 1)))"),
-    )
-
-    walks = column_products(entries.dropna(), min_shared=min_shared, **usable).drop("shared")
-    order = [F.expr(_steady("product")).desc(), "b"]
-    strongest = top_per_group(both_ways(walks, "a", "b"), ["a"], order, neighbours)
-    weights = movies.join(strongest, F.col("a") == F.col("column"), "left").selectExpr(
-        "column",
-        "b AS pick",
-        f"product * pow(raters, {damping}) / (raters + {shrinkage}) AS weight",
+    users = materialize(aggregate(training, ["user_id"], rated="count(*)"))
+    movie_scale, user_scale = f"sqrt(raters + {shrinkage})", f"sqrt(rated + {prior})"
+    counted = lookup(training, movies, "movie_id", weight="raters")
+    matrix = materialize(
+        lookup(counted, users, "user_id", weight="rated").selectExpr(
+            "user_id", "movie_id", f"1 / {movie_scale} / {user_scale} AS weight"
+        )
     )
+    traits = leading_directions(matrix, "movie_id", "user_id", factors, 3, spare=factors)
+    tastes = _damped(multiply(matrix, traits, "movie_id", "user_id", factors), factors)
 
-    votes = _votes(entries, _ballots(weights))
-    scores = aggregate(votes, ["row", "pick"], score=_steady("sum(weight)")).where("score >= 0")
-    best = materialize(top_per_group(scores, ["row"], [F.desc("score"), "pick"], k))
-    named = lookup(best, movies.withColumnRenamed("column", "pick"), "pick")
-    return named.selectExpr("row AS user_id", "place", "movie_id", "score")
-
+    def scaled(scale: str, last: str) -> str:
+        return f"array_append(transform(vector, value -> value * {scale}), {last}) AS vector"
 
-def _ballots(weights: DataFrame) -> DataFrame:
-    """Each movie's ``picks`` and their ``weights``. It vetoes itself with minus infinity."""
-    listed = aggregate(
-        weights, ["column"], near="collect_list(struct(pick, weight)) FILTER (WHERE weight > 0)"
+    popularity = f"raters / {measured['ratings'] or 1}"
+    offered = traits.join(movies, "movie_id").selectExpr(
+        "movie_id AS item", "0 AS cell", scaled(movie_scale, popularity)
     )
-    return materialize(
-        listed.selectExpr(
-            "column",
-            "array_append(near.pick, column) AS picks",
-            "array_append(near.weight, double('-inf')) AS weights",
-        )
+    asking = tastes.join(users, "user_id").selectExpr(
+        "user_id AS query", "0 AS cell", scaled(user_scale, f"{prior}D"), f"rated + {k} AS wanted"
     )
+    best = best_matches(materialize(asking), materialize(offered)).drop("place")
+    unrated = best.toDF("user_id", "movie_id", "score").join(matrix, matrix.columns[:2], "anti")
+    picks = top_per_group(unrated, ["user_id"], [F.desc("score"), "movie_id"], k)
+    return picks.withColumn("score", F.greatest("score", F.lit(0.0)))
 
 
-def _votes(entries: DataFrame, ballots: DataFrame) -> DataFrame:
-    """Every rating casts its movie's ballot, and adds its ``nominees`` most rated movies at 0."""
-    if fits_broadcast(ballots):
-        # The votes then fan out where they are summed. A user has one row per ballot at most.
-        entries = entries.repartition(shuffle_width(entries.sparkSession), "row")
-    picks = "IF(nominees = 0, picks, concat(picks, sequence(0, nominees - 1)))"
-    cast = lookup(entries, ballots, "column").selectExpr("*", f"posexplode({picks}) AS (n, pick)")
-    return cast.selectExpr("row", "pick", "coalesce(get(weights, n), 0D) AS weight")
-
-
-def _steady(total: str) -> str:
-    """Round a sum, so that the order of its terms cannot decide a tie."""
-    return f"rint({total} * 1e12) / 1e12"
+def _damped(tastes: DataFrame, factors: int) -> DataFrame:
+    """Fade out the factors that are hardly stronger than the weakest, which is taken for noise."""
+    squares = ", ".join(f"zeroifnull(sum(pow(vector[{index}], 2)))" for index in range(factors))
+    stored, measured = materialize_measured(tastes, energies=F.expr(f"array({squares})"))
+    noise = min(measured["energies"])
+    kept = [1 - (noise / energy) ** 2 if energy else 0 for energy in measured["energies"]]
+    faded = F.zip_with("vector", constant(kept, "array<double>"), lambda value, part: value * part)
+    return stored.withColumn("vector", faded)

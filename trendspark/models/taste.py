@@ -1,4 +1,8 @@
-"""Segmenting users by the genres that they rate."""
+"""Segmenting users by the genres that they rate.
+
+Profiles and cluster means are sparse tables with a row per genre, so there may be any number of
+genres. MLlib's k-means finds the clusters on a sketch of fixed width, and exact steps finish them.
+"""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -6,67 +10,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.analytics.ratings import movie_genres
+from trendspark.operators.grouping import aggregate
+from trendspark.operators.ranking import with_index
 from trendspark.operators.skew import lookup
-from trendspark.scratch import materialize, materialize_measured
+from trendspark.scratch import Scratch, materialize
+
+# Up to this many genres, the sketch is the profile itself.
+SKETCH_WIDTH = 128
 
-MAX_GENRES = 4096
+_UNSETTLED_SHARE = 0.02
 
 
 def genre_profiles(ratings: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
-    """Each active user's ``movie_count`` and ``profile``: shares per genre, in label order."""
+    """Each active user's ``movie_count``, and their ``share`` of each ``genre`` that they rated."""
     catalog = movie_genres(movies)
-    labels = [row.genre for row in catalog.select("genre").distinct().take(MAX_GENRES + 1)]
-    if len(labels) > MAX_GENRES:
-        raise ValueError(f"profiles are dense vectors and allow at most {MAX_GENRES} genres")
-
     genres = materialize(catalog.groupBy("movie_id").agg(F.collect_list("genre").alias("genres")))
     rated = materialize(ratings.select("user_id", "movie_id").dropna().distinct())
-    watched = lookup(rated, genres, "movie_id")
-    tallies = (
-        watched.select("user_id", F.posexplode("genres").alias("index", "genre"))
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("index") == 0).alias("movies"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("movies").alias("movie_count"),
-            F.sum("n").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("genre", "n"))).alias("counts"),
-        )
-    )
-    profile = F.transform(
-        F.lit(sorted(labels)).cast("array<string>"),
-        lambda label: F.zeroifnull(F.try_element_at("counts", label)) / F.col("total"),
+    watched = lookup(rated, genres, "movie_id").select(
+        "user_id", F.posexplode("genres").alias("index", "genre")
     )
-    active = tallies.where(F.col("movie_count") >= min_movies)
-    return active.select("user_id", "movie_count", profile.alias("profile"))
+    tallies = aggregate(watched, ["user_id", "genre"], n="count(*)", movies="count_if(index = 0)")
+    tallies = materialize(tallies)
+    users = aggregate(tallies, ["user_id"], movie_count="sum(movies)", total="sum(n)")
+    active = tallies.join(users.where(F.col("movie_count") >= min_movies), "user_id")
+    return active.selectExpr("user_id", "movie_count", "genre", "n / total AS share")
 
 
 def taste_clusters(
     ratings: DataFrame, movies: DataFrame, k: int = 8, min_movies: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Each active user's k-means ``cluster_id`` and ``distance`` to the cluster's mean profile."""
-    profiles, measured = materialize_measured(
-        genre_profiles(ratings, movies, min_movies), users=F.count("*")
-    )
-    if not measured["users"]:
+    """Each active user's k-means ``cluster_id`` and ``distance`` to the cluster's mean profile.
+
+    At most one user in fifty lies nearer to the mean of another cluster.
+    """
+    profiles = materialize(genre_profiles(ratings, movies, min_movies))
+    if profiles.isEmpty():
         return profiles.selectExpr("user_id", "movie_count", "0 AS cluster_id", "0D AS distance")
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    scratch, assigned = Scratch(), _cluster_sketches(profiles, k, seed)
+    while True:
+        measured_users, measured = scratch.write_measured(
+            _squared_distances(profiles, assigned, k, scratch),
+            unsettled=F.expr("avg(int(squares[cluster_id] > array_min(squares) + 1e-12))"),
+        )
+        scratch.keep_last()
+        if measured["unsettled"] <= _UNSETTLED_SHARE:
+            return measured_users.selectExpr(
+                "user_id", "movie_count", "cluster_id", "sqrt(squares[cluster_id]) AS distance"
+            )
+        nearest = "int(array_position(squares, array_min(squares)) - 1) AS cluster_id"
+        assigned = measured_users.selectExpr("user_id", nearest)
+
+
+def _cluster_sketches(profiles: DataFrame, k: int, seed: int) -> DataFrame:
+    """Each user's ``cluster_id`` when genres are folded, with random signs, into a few slots."""
+    raters = profiles.groupBy("genre").count()
+    genres, count = with_index(raters, [F.desc("count"), "genre"], "slot")
+    width = min(count, SKETCH_WIDTH)
+    signed = "IF(xxhash64(genre) < 0, -share, share)"
+    sums = ", ".join(f"sum(IF(slot % {width} = {slot}, signed, 0D))" for slot in range(width))
+    slotted = lookup(profiles, genres, "genre", weight="count").withColumn("signed", F.expr(signed))
+    sketches = materialize(aggregate(slotted, ["user_id"], sketch=f"array({sums})"))
+
+    points = sketches.withColumn("features", array_to_vector("sketch"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id").fit(points)
-    assigned = model.transform(points).drop("features")
-
-    # The fitted centres lag the last assignment by one step, so the k means are taken afresh.
-    means = (
-        assigned.select("cluster_id", F.posexplode("profile").alias("index", "share"))
-        .groupBy("cluster_id", "index")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "share"))).share.alias("centre"))
-    )
-    squares = "zip_with(profile, centre, (x, c) -> (x - c) * (x - c))"
-    return assigned.join(F.broadcast(means), "cluster_id").selectExpr(
-        "user_id",
-        "movie_count",
-        "cluster_id",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+    return materialize(model.transform(points).select("user_id", "cluster_id"))
+
+
+def _squared_distances(
+    profiles: DataFrame, assigned: DataFrame, k: int, scratch: Scratch
+) -> DataFrame:
+    """Each assigned user with ``squares``: the squared distance to each cluster's mean, or null."""
+    sizes = dict(assigned.groupBy("cluster_id").count().collect())
+    means = {f"mean_{c}": f"sum(IF(cluster_id = {c}, share, 0D)) / {n}" for c, n in sizes.items()}
+    centres, whole = scratch.write_measured(
+        aggregate(profiles.join(assigned, "user_id"), ["genre"], **means),
+        **{f"norm_{c}": F.expr(f"sum(pow(mean_{c}, 2))") for c in sizes},
+        **{f"genres_{c}": F.expr(f"count_if(mean_{c} > 0)") for c in sizes},
     )
+
+    def square(c: int) -> str:
+        unrated = f"greatest({whole[f'norm_{c}']}D - sum(pow(mean_{c}, 2)), 0D)"
+        rated_all = f"count_if(mean_{c} > 0) = {whole[f'genres_{c}']}"
+        return f"sum(pow(share - mean_{c}, 2)) + IF({rated_all}, 0D, {unrated})"
+
+    squares = ", ".join(square(c) if c in sizes else "NULL" for c in range(k))
+    compared = lookup(profiles, centres, "genre")
+    users = aggregate(compared, ["user_id", "movie_count"], squares=f"array({squares})")
+    return users.join(assigned, "user_id")
