@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, at, frame, numbered, rows
+from trendspark.analytics.hashtags import tag_contexts, tagged_passages
 from trendspark.analytics.heroes import listed_pairs
 from trendspark.analytics.ratings import current_ratings
 from trendspark.graph.network import Graph
@@ -21,6 +22,7 @@ from trendspark.models.related_tags import with_related_tags
 from trendspark.models.suggestion import RECORD_KEY, TagSuggester, split_at_last_day
 from trendspark.models.taste import taste_clusters
 from trendspark.models.topics import topic_mixtures
+from trendspark.scratch import materialize
 
 SUBJECTS = 4
 MOVIES = 80
@@ -107,6 +109,42 @@ def test_taste_clusters_follow_the_genres(spark, rating_rows):
         assert distance == pytest.approx(np.linalg.norm(profiles[user] - centre))
 
 
+def test_taste_clusters_take_any_number_of_genres(spark, monkeypatch):
+    monkeypatch.setattr("trendspark.models.taste.SKETCH_WIDTH", 2)
+    draw = random.Random(13)
+    genres = {movie: [movie % 3, 3 + movie] for movie in range(5000)}
+    watched = {user: draw.sample(range(user % 3, 5000, 3), 150) for user in range(150)}
+    movies = frame(spark, "movies", [(n, None, "g{}|g{}".format(*genres[n])) for n in genres])
+    ratings = [(user, movie, 3.0, 0) for user in watched for movie in watched[user]]
+    result = sorted(rows(taste_clusters(frame(spark, "ratings", ratings), movies, k=3)))
+
+    labels = [[genre for movie in own for genre in genres[movie]] for own in watched.values()]
+    profiles = np.array([np.bincount(own, minlength=5003) / 300 for own in labels])
+    clusters, distances = np.array([row[2:] for row in result]).T
+    means = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in set(clusters)])
+    assert np.count_nonzero(profiles.any(axis=0)) > 4096
+    assert distances == pytest.approx(np.linalg.norm(profiles[:, None] - means, axis=2).min(axis=1))
+
+
+def test_every_word_of_a_long_text_meets_a_tag(spark):
+    words, tags = [f"w{n}" for n in range(500)], [f"#t{n}" for n in range(100)]
+    mixed = [piece for pair in zip(words, tags) for piece in pair]
+    one, many = (frame(spark, "text string", [(" ".join(x),)]) for x in ([*words, "#tag"], mixed))
+    assert rows(tagged_passages(one, "text")) == [(["#tag"], words)]
+    assert rows(tag_contexts(one, "text")) == [("#tag", words[-32:])]
+
+    passages = rows(tagged_passages(many, "text"))
+    assert [len(own) for own, _ in passages] == [32, 32, 32, 4]
+    assert [word for _, own in passages for word in own] == words[:100]
+
+
+def test_a_slight_but_certain_rise_casts_a_vote(spark):
+    texts = ["rain #wet"] * 60 + ["rain #news"] * 10_000 + ["sun #news"] * 10_000
+    votes = TagSuggester.fit(frame(spark, "text string", zip(texts))).votes
+    ((word, weight),) = rows(votes.where("tweet_word = '#wet'").select("word", "weight"))
+    assert word == "rain" and 0 < weight < 0.005
+
+
 def test_suggestions_follow_the_words(spark):
     draw = random.Random(8)
     texts = [(at(days=n // 150), f"{subject_text(draw, n % 10, 6)} #T{n % 10}") for n in range(400)]
@@ -171,6 +209,44 @@ def test_topics_do_not_depend_on_the_run_or_outnumber_the_books(spark):
     assert_rows(topic_mixtures(frame(spark, "book_lines", lines[::-1]), label_words=1), mixtures)
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ["sea ship wave", "sea ship wave wave", "sand dune"],
+        ["the same", "the same"],
+        [" ".join(f"{c}{n}" for n in [*range(size)] * 2) for c, size in zip("ab", [2100] * 2)]
+        + [" ".join(f"rare{n}" for n in range(500))],
+    ],
+    ids=["common words", "equal books", "large vocabulary"],
+)
+def test_every_book_with_a_word_gets_a_mix(spark, monkeypatch, texts):
+    monkeypatch.setattr("trendspark.models.topics.PART_WORDS", 1000)
+    books = frame(spark, "book_lines", [(n, n, text) for n, text in enumerate(texts)])
+    mixtures = defaultdict(dict)
+    for book, topic, share, _ in rows(topic_mixtures(books, iterations=1)):
+        mixtures[book][topic] = share
+    assert [sum(mixtures[n].values()) for n in range(len(texts))] == pytest.approx([1] * len(texts))
+    first, last = (max(mixtures[n], key=mixtures[n].get) for n in (0, len(texts) - 1))
+    assert (first == last) == (texts[0] == texts[-1])
+
+
+def test_related_tags_are_nearly_all_found(spark, monkeypatch):
+    monkeypatch.setattr("trendspark.operators.vector_search.TILE_ITEMS", 500)
+    monkeypatch.setattr("trendspark.operators.vector_search.TILE_QUERIES", 40)
+    points = np.random.default_rng(14).normal(size=(3000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-points @ points.T, axis=1)
+    table = [(f"#{n}", 1, point) for n, point in enumerate(points.tolist())]
+    vectors = materialize(frame(spark, "tweet_word string, uses int, vector array<double>", table))
+    lines = frame(spark, "tweet string", [(f"#0 #{n}",) for n in nearest[0, 1:21]])
+    found = dict(rows(with_related_tags(vectors, lines).select("tweet_word", "related_tags")))
+
+    assert {len(related) for related in found.values()} == {5}
+    assert not {f"#{n}" for n in nearest[0, :21]} & set(found["#0"])
+    hits = [f"#{other}" in found[f"#{n}"] for n in range(3000) for other in nearest[n, 1:6]]
+    assert np.mean(hits) >= 0.9
+
+
 def test_related_tags_share_a_subject_but_never_a_line(spark):
     draw = random.Random(11)
     tags = [f"#{subject}-{n}" for subject in range(SUBJECTS) for n in range(6)]
@@ -178,9 +254,10 @@ def test_related_tags_share_a_subject_but_never_a_line(spark):
     texts += ["#0-0 #0-1 s0w0", "#1-rare s1w0 s1w1", "#wordless", "", None]
     lines = frame(spark, "tweet string", zip(texts))
     vectors = learn_vectors(lines, dimensions=SUBJECTS)
-    result = rows(with_related_tags(vectors, lines, k=3))
+    *result, wordless = sorted(rows(with_related_tags(vectors, lines, k=3, min_uses=5)))
 
-    assert sorted(row[0] for row in result) == sorted([*tags, "#1-rare"])
+    assert wordless == ("#wordless", 1, [0.0] * SUBJECTS, [], [])
+    assert [row[0] for row in result] == sorted([*tags, "#1-rare"])
     by_tag = {tag: np.array(vector) for tag, _, vector, _, _ in result}
     for tag, _, vector, related, cosines in result:
         assert np.linalg.norm(vector) == pytest.approx(1)

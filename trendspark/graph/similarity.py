@@ -1,14 +1,23 @@
 """Heroes with nearly the same friends, found exactly by prefix filtering."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.graph.network import Graph
 from trendspark.operators.grouping import aggregate
+from trendspark.operators.pairs import tiled_pairs
 from trendspark.operators.sequence import with_row_index
 from trendspark.operators.skew import lookup
-from trendspark.scratch import materialize
+from trendspark.scratch import materialize, materialize_measured
+
+# More heroes than this under one signature are worth telling apart before they are paired.
+CROWDED = 16
 
+# Forming this many pairs costs about as much as one row of a longer signature.
+_PAIRS_PER_ROW = 4
 _PAIR = ["node", "size", "other", "other_size"]
 
 
@@ -19,7 +28,7 @@ def similar_circles(graph: Graph, min_percent: int = 60, min_friends: int = 5) -
     agree on an entry near their start. Hubs come last, so they pair up only heroes who have little
     else. Candidates are then checked on their whole circles.
     """
-    candidates = _candidates(graph, min_percent, min_friends)
+    candidates = candidate_pairs(graph, min_percent, min_friends)
     overlaps = aggregate(_shard_overlaps(graph, candidates), _PAIR, shared_friends="sum(overlap)")
     similar = materialize(overlaps.where(_is_enough("shared_friends", min_percent)))
     return graph.named(graph.named(similar, "node", "one"), "other", "two").selectExpr(
@@ -30,40 +39,87 @@ def similar_circles(graph: Graph, min_percent: int = 60, min_friends: int = 5) -
     )
 
 
-def _candidates(graph: Graph, min_percent: int, min_friends: int) -> DataFrame:
-    """Pairs, the larger circle first, that agree on an entry with enough of both lists left."""
+def candidate_pairs(graph: Graph, min_percent: int, min_friends: int) -> DataFrame:
+    """Stored pairs, the larger circle first, that share a signature with enough of both lists left.
+
+    A signature stands for the first friends that two heroes might share. It starts as one entry of
+    the list, and is lengthened where many heroes have it, for as long as that pays.
+    """
+    # Any two similar circles share this many friends, so a signature may be that long.
+    longest = math.ceil(2 * min_percent * min_friends / (100 + min_percent))
+    least_partner = f"greatest({min_friends}, ceil({min_percent} * size / 100))"
+    spare = f"size - ceil({min_percent} * (size + {least_partner}) / {100 + min_percent})"
+
     entries = graph.links().selectExpr("friend AS node", "node AS friend", "friends AS fame")
     eligible = graph.nodes.where(F.col("friends") >= min_friends)
     lists = lookup(entries, eligible.selectExpr("node", "friends AS size"), "node", weight="size")
-    prefixes = materialize(
+    lists = materialize(
         with_row_index(lists, ["node"], ["fame", "friend"], "index")
-        .selectExpr("friend", "node", "size", "size - index AS rest")
-        .where(f"100 * rest >= {min_percent} * size")
+        .selectExpr("node", "size", "index", "friend", f"{spare} AS spare")
+        .where(f"index < spare + {longest}")
+    )
+    signed = lists.where("index <= spare").selectExpr(
+        "node", "size", "spare", "index AS skipped", "xxhash64(friend) AS signature"
+    )
+    members = _lengthened(signed, lists, longest).withColumn(
+        "member", F.expr("struct(size, node, size - skipped AS rest)")
     )
-    # The smaller circle meets only partners of its own size or more, so its prefix is shorter.
-    smaller = prefixes.where(_is_enough("rest", min_percent, other_size="size"))
-    return (
-        lookup(prefixes, smaller.toDF("friend", "other", "other_size", "other_rest"), "friend")
-        .where("other_size < size OR (other_size = size AND other < node)")
-        .where(_is_enough("least(rest, other_rest)", min_percent))
-        .select(*_PAIR)
-        .distinct()
+    pairs = tiled_pairs(members, ["signature"], "member", F.col("count")).selectExpr(
+        "b.*", "a.node AS other", "a.size AS other_size", "a.rest AS other_rest"
     )
+    possible = pairs.where(_is_enough("least(rest, other_rest)", min_percent))
+    return materialize(possible.select(*_PAIR).distinct())
 
 
-def _is_enough(shared: str, min_percent: int, other_size: str = "other_size") -> str:
+def _lengthened(signed: DataFrame, lists: DataFrame, longest: int) -> DataFrame:
+    """The rows of the signatures that several heroes have, with the ``count`` of those heroes."""
+    settled, (rows, cost) = [], _counted(signed)
+    for length in range(1, longest):
+        if cost["crowded_pairs"] <= _PAIRS_PER_ROW * cost["longer_rows"]:
+            break
+        onward = rows.where(F.col("count") > CROWDED).selectExpr(
+            "node", "signature", f"explode(sequence(skipped + {length}, spare + {length})) AS index"
+        )
+        longer, longer_cost = _counted(
+            onward.join(lists, ["node", "index"]).selectExpr(
+                *("node", "size", "spare"),
+                f"index - {length} AS skipped",
+                "xxhash64(signature, friend) AS signature",
+            )
+        )
+        if longer_cost["pairs"] >= cost["crowded_pairs"]:
+            break
+        settled.append(rows.where(F.col("count") <= CROWDED))
+        rows, cost = longer, longer_cost
+    return reduce(DataFrame.unionByName, settled, rows)
+
+
+def _counted(signed: DataFrame) -> tuple[DataFrame, dict]:
+    """Store the rows of shared signatures, and measure what pairing or lengthening them takes."""
+    counts = materialize(signed.groupBy("signature").count().where("count > 1"))
+    return materialize_measured(
+        lookup(signed, counts, "signature", weight="count"),
+        pairs=F.expr("zeroifnull(sum((count - 1) / 2))"),
+        crowded_pairs=F.expr(f"zeroifnull(sum(IF(count > {CROWDED}, (count - 1) / 2, 0)))"),
+        longer_rows=F.expr(f"zeroifnull(sum(IF(count > {CROWDED}, spare - skipped + 1, 0)))"),
+    )
+
+
+def _is_enough(shared: str, min_percent: int) -> str:
     """Whether that many shared friends make two circles similar, in exact integer arithmetic."""
-    return f"{100 + min_percent} * {shared} >= {min_percent} * (size + {other_size})"
+    return f"{100 + min_percent} * {shared} >= {min_percent} * (size + other_size)"
 
 
 def _shard_overlaps(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Friends in common per shard of the larger circle, which meets one shard of the smaller."""
     shards = F.explode(F.sequence(F.lit(0), graph.shard_count(F.col("size")) - 1))
-    aligned = pairs.withColumn("shard", shards).withColumn(
-        "other_shard", F.col("shard") % graph.shard_count(F.col("other_size"))
-    )
-    circles = graph.circles.selectExpr("node", "shard", "array_remove(members, node) AS mine")
-    met = aligned.join(circles, ["node", "shard"]).join(
-        circles.toDF("other", "other_shard", "theirs"), ["other", "other_shard"]
+    other_shard = F.col("shard") % graph.shard_count(F.col("other_size"))
+    met = pairs.withColumn("shard", shards).select(
+        *_PAIR,
+        F.concat_ws("/", "node", "shard").alias("my_shard"),
+        F.concat_ws("/", "other", other_shard).alias("their_shard"),
     )
+    circles = graph.circles.selectExpr("concat_ws('/', node, shard)", "array_remove(members, node)")
+    met = lookup(met, circles.toDF("my_shard", "mine"), "my_shard")
+    met = lookup(met, circles.toDF("their_shard", "theirs"), "their_shard")
     return met.withColumn("overlap", F.size(F.array_intersect("mine", "theirs")))

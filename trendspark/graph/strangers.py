@@ -3,25 +3,35 @@
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from trendspark.graph import pair_score
 from trendspark.graph.network import Graph
-from trendspark.operators.grouping import aggregate
+from trendspark.graph.pair_score import PairScore, best_targets
+from trendspark.operators.grouping import aggregate, in_tiles
 from trendspark.operators.pairs import both_ways, tiled_pairs
 from trendspark.operators.ranking import top_per_group
 from trendspark.operators.sequence import with_row_index
 from trendspark.operators.skew import lookup
-from trendspark.scratch import materialize
+from trendspark.scratch import materialize, materialize_measured
+from trendspark.session import shuffle_width
+
+TILE_SOURCES = 1 << 10
+TILE_TARGETS = 1 << 16
+
+# Tasks carry the arithmetic with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(pair_score)
 
 
 def friend_suggestions(graph: Graph, k: int = 5, hub_friends: int | None = None) -> DataFrame:
     """For each hero, exactly the ``k`` strangers who share most friends, and at least two."""
-    return Strangers(graph, hub_friends).best(k, F.col("mutual_friends")).drop("score")
+    return Strangers(graph, 2, hub_friends).best(k, PairScore()).drop("score")
 
 
 class Strangers:
-    """The pairs of a graph that are not linked but have two or more ``mutual_friends``.
+    """The pairs of a graph that are not linked but have ``min_mutual`` or more ``mutual_friends``.
 
     Hubs are the nodes with more than ``hub_friends`` friends, by default sqrt(2m) of m links, so
     there are at most sqrt(2m) of them. A pair of ``node`` and ``other`` also has their degrees,
@@ -29,9 +39,10 @@ class Strangers:
     that are not hubs.
     """
 
-    def __init__(self, graph: Graph, hub_friends: int | None = None) -> None:
+    def __init__(self, graph: Graph, min_mutual: int, hub_friends: int | None = None) -> None:
         self._graph = graph
         self._links = graph.links()
+        self._min_mutual = min_mutual
         self._hub_friends = hub_friends or math.isqrt(2 * graph.link_count)
 
     def acquainted(self) -> DataFrame:
@@ -48,24 +59,35 @@ class Strangers:
         pairs = lookup(pairs, others, "other", weight="theirs")
         shared_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "their_hubs")))
         pairs = pairs.withColumn("mutual_friends", F.col("mutual_friends") + shared_hubs)
-        return self._unlinked(pairs.where("mutual_friends >= 2").drop("hubs", "their_hubs"))
+        enough = pairs.where(F.col("mutual_friends") >= self._min_mutual)
+        return self._unlinked(enough.drop("hubs", "their_hubs"))
 
-    def best(self, k: int, score: Column) -> DataFrame:
-        """Each hero's ``k`` strangers with the highest symmetric ``score``, ties to the least id.
+    def contenders(self, k: int, score: PairScore) -> DataFrame:
+        """The pairs ``node < other`` among which ``best`` chooses, each with all its features."""
+        through_hubs = self._through_hubs(k, score).withColumns(
+            {"node": F.least("node", "other"), "other": F.greatest("node", "other")}
+        )
+        return aggregate(
+            self.acquainted().unionByName(through_hubs),
+            ["node", "other"],
+            mutual_friends="max(mutual_friends)",
+            intimacy="max(intimacy)",
+            friends="max(least(friends, theirs))",
+            theirs="max(greatest(friends, theirs))",
+        )
 
-        Pairs that share nothing but hubs can be quadratically many. Of those, each hero is offered
-        enough to include the ``k`` with most mutual friends.
-        """
-        scored = ["node", "other", "mutual_friends", score.alias("score")]
+    def best(self, k: int, score: PairScore) -> DataFrame:
+        """Exactly each hero's ``k`` strangers with the highest ``score``, ties to the least id."""
+        scored = ["node", "other", "mutual_friends", f"{score.sql()} AS score"]
         order = [F.desc("score"), "other"]
-        candidates = both_ways(self.acquainted().select(scored), "node", "other")
+        candidates = both_ways(self.acquainted().selectExpr(*scored), "node", "other")
         best = top_per_group(candidates, ["node"], order, k)
         if self._graph.max_friends > self._hub_friends:
             # A pair that is found both ways counts with all its mutual friends.
             merged = aggregate(
-                best.drop("place").unionByName(self._through_hubs(k).select(scored)),
+                best.drop("place").unionByName(self._through_hubs(k, score).selectExpr(*scored)),
                 ["node", "other"],
-                score="max_by(score, mutual_friends)",
+                score="max(score)",
                 mutual_friends="max(mutual_friends)",
             )
             best = top_per_group(merged, ["node"], order, k)
@@ -82,39 +104,65 @@ class Strangers:
         hubs = aggregate(spokes, ["node"], hubs="sort_array(collect_list(hub))")
         return materialize(self._graph.nodes.select("node", "friends").join(hubs, "node", "left"))
 
-    def _through_hubs(self, k: int) -> DataFrame:
-        """Each follower's ``k`` first strangers in every crowd that shares two of its hubs or more.
+    def _through_hubs(self, k: int, score: PairScore) -> DataFrame:
+        """For each follower, strangers that include the ``k`` best if only hubs were counted.
 
-        A crowd is the followers of exactly the same hubs. Counting hubs alone its members tie, and
-        ties go to the smallest node, so no later member can be among the best ``k`` on hubs alone.
+        Other mutual friends can only raise a score, so no further pair that shares nothing but hubs
+        is among the best ``k``. A crowd is the followers with the same hubs and the same degree.
+        They score alike, so they share one list, with room for a member and all their friends.
         """
-        crowded = self._followers.where("size(hubs) > 1")
-        crowded = crowded.withColumn("crowd", F.md5(F.to_json("hubs")))
-        members = materialize(with_row_index(crowded, ["crowd"], ["node"], "rank"))
-
-        targets = members.selectExpr("node AS friend", "crowd AS target")
-        placed = lookup(self._links, targets, "friend")
-        known = aggregate(placed, ["node", "target"], known="count(*)")
-        last_rank = f"least(size - 1, {k} + zeroifnull(known))"
-        wanted = (
-            lookup(members.select("node", "friends", "crowd"), _related_crowds(members), "crowd")
-            .join(known, ["node", "target"], "left")
-            .withColumn("rank", F.expr(f"explode(sequence(0, {last_rank}))"))
-            .selectExpr("node", "friends", "concat(target, rank) AS seat", "mutual_friends")
+        followers = self._followers.where(F.size("hubs") >= self._min_mutual)
+        followers = followers.withColumn("kind", F.md5(F.to_json(F.struct("hubs", "friends"))))
+        crowds = aggregate(
+            followers, ["kind", "hubs", "friends"], crowd="min(node)", size="count(*)"
+        )
+        crowds, measured = materialize_measured(
+            crowds.withColumn("wanted", F.col("friends") + 1 + k), crowds=F.count("*")
         )
-        seats = members.select(F.concat("crowd", "rank"), "node", "friends")
-        seated = lookup(wanted, seats.toDF("seat", "other", "theirs"), "seat").drop("seat")
-        return self._unlinked(seated.where("node != other")).withColumn("intimacy", F.lit(0.0))
+        joined = lookup(followers, crowds.select("kind", "crowd", "size"), "kind", weight="size")
+        members = materialize(
+            with_row_index(joined.select("crowd", "node"), ["crowd"], ["node"], "rank")
+        )
+
+        related = _related_crowds(crowds, measured["crowds"], score, self._min_mutual)
+        wanted_seats = (
+            _first_wanted(related, "target")
+            .withColumn("rank", F.expr("explode(sequence(0, least(size - 1, wanted - place)))"))
+            .withColumn("seat", F.concat_ws("/", "target", "rank"))
+        )
+        seats = members.select(F.concat_ws("/", "crowd", "rank"), "node").toDF("seat", "other")
+        lists = _first_wanted(lookup(materialize(wanted_seats), seats, "seat"), "other")
+        lists = materialize(lists.select("crowd", "other", "friends", "theirs", "mutual_friends"))
+        offered = lookup(members.drop("rank"), lists, "crowd").drop("crowd")
+        return self._unlinked(offered.where("node != other")).withColumn("intimacy", F.lit(0.0))
 
     def _unlinked(self, pairs: DataFrame) -> DataFrame:
         links = self._links.selectExpr("node", "friend AS other")
         return pairs.join(links.hint("merge"), ["node", "other"], "left_anti")
 
 
-def _related_crowds(members: DataFrame) -> DataFrame:
-    """Each ``crowd`` with every ``target`` crowd that shares two or more hubs, and its ``size``."""
-    crowds = aggregate(members, ["crowd", "hubs"], size="count(*)")
-    by_hub = materialize(crowds.selectExpr("explode(hubs) AS hub", "crowd", "size"))
-    sharing = lookup(by_hub.drop("size"), by_hub.toDF("hub", "target", "size"), "hub")
-    related = aggregate(sharing, ["crowd", "target", "size"], mutual_friends="count(*)")
-    return materialize(related.where("mutual_friends > 1"))
+def _related_crowds(crowds: DataFrame, count: int, score: PairScore, min_mutual: int) -> DataFrame:
+    """Each ``crowd`` with its best ``target`` crowds of every tile, and their ``score``.
+
+    Crowds are compared inside the tiles, so the pairs that lose never become rows.
+    """
+    blocks, shards = (max(1, math.ceil(count / side)) for side in (TILE_SOURCES, TILE_TARGETS))
+    width = min(4 * blocks * shards, 8 * shuffle_width(crowds.sparkSession))
+
+    def tiled(block: str, shard: str) -> GroupedData:
+        dealt = crowds.drop("kind").selectExpr("*", f"{block} AS block", f"{shard} AS shard")
+        return in_tiles(dealt, ["block", "shard"], width)
+
+    sources = tiled(f"pmod(hash(crowd), {blocks})", f"explode(sequence(0, {shards - 1}))")
+    targets = tiled(f"explode(sequence(0, {blocks - 1}))", f"pmod(hash(crowd), {shards})")
+    related = sources.cogroup(targets).applyInArrow(
+        lambda left, right: best_targets(left, right, score, min_mutual),
+        ", ".join(f"{name} bigint" for name in pair_score.TARGET_COLUMNS),
+    )
+    return related.withColumn("intimacy", F.lit(0.0)).withColumn("score", F.expr(score.sql()))
+
+
+def _first_wanted(rows: DataFrame, tie_breaker: str) -> DataFrame:
+    """Each crowd's ``wanted`` rows with the highest ``score``, and their ``place``."""
+    ranking = Window.partitionBy("crowd").orderBy(F.desc("score"), tie_breaker)
+    return rows.withColumn("place", F.row_number().over(ranking)).where("place <= wanted")

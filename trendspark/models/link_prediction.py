@@ -1,23 +1,20 @@
 """Learning which missing friendships are likely to be real."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.graph.network import Graph
+from trendspark.graph.pair_score import FEATURES, PairScore
 from trendspark.graph.strangers import Strangers
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize_measured
 
-_FEATURES = (
-    "ln(mutual_friends)",
-    "ln(0.001 + intimacy)",
-    "ln(least(friends, theirs))",
-    "ln(greatest(friends, theirs))",
-)
 _CELLS_PER_UNIT = 8
 
 
@@ -29,46 +26,49 @@ def is_hidden(one_in: int, seed: int) -> Column:
 
 @dataclass(frozen=True)
 class LinkModel:
-    """A logistic regression on a pair's mutual friends, how choosy those are, and both degrees.
+    """A logistic regression on a pair's mutual friends, how choosy those are, and both degrees."""
 
-    The default weights rank by mutual friends alone.
-    """
-
-    weights: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+    score: PairScore = PairScore()
     intercept: float = -4.0
 
     @classmethod
-    def fit(cls, pairs: DataFrame, hide_one_in: int = 10, seed: int = 0) -> "LinkModel":
-        """Hide some of ``listed_pairs`` and learn to tell them from true strangers."""
+    def fit(cls, pairs: DataFrame, k: int = 5, hide_one_in: int = 10, seed: int = 0) -> "LinkModel":
+        """Hide some of ``listed_pairs`` and learn to tell them from true strangers.
+
+        The examples are of the kinds that ``predict`` ranks, pairs that share only hubs included.
+        """
         hidden = is_hidden(hide_one_in, seed)
         examples, seen = materialize_measured(
-            _examples(Graph.from_pairs(pairs.where(~hidden)), pairs.where(hidden)),
+            _examples(Graph.from_pairs(pairs.where(~hidden)), pairs.where(hidden), k),
             linked=F.expr("coalesce(sum(count * label), 0D)"),
             pairs=F.expr("coalesce(sum(count), 0L)"),
         )
         if not 0 < seen["linked"] < seen["pairs"]:
             return cls()
         regression = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=25, tol=1e-4)
+        # A further mutual friend must never count against a pair.
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, 4, [0, 0, -math.inf, -math.inf]))
         model = regression.fit(examples.withColumn("features", array_to_vector("cell")))
-        return cls(tuple(model.coefficients.toArray().tolist()), model.intercept)
+        return cls(PairScore(*model.coefficients.toArray().tolist()), model.intercept)
 
     def predict(self, graph: Graph, k: int = 5) -> DataFrame:
-        """Each hero's ``k`` likeliest missing friends among those with two mutual friends or more.
+        """Each hero's ``k`` likeliest missing friends among all the friends of their friends.
 
         ``probability`` assumes that links go missing at the rate at which ``fit`` hid them.
         """
-        terms = [f"{weight}D * {feature}" for weight, feature in zip(self.weights, _FEATURES)]
-        log_odds = F.round(F.expr(" + ".join(terms)) + self.intercept, 9)
-        best = Strangers(graph).best(k, log_odds).withColumnRenamed("suggested_id", "friend_id")
-        return best.withColumn("probability", F.expr("1 / (1 + exp(-score))")).drop("score")
+        best = Strangers(graph, min_mutual=1).best(k, self.score)
+        probability = 1 / (1 + F.exp(-F.col("score") - self.intercept))
+        named = best.withColumnRenamed("suggested_id", "friend_id")
+        return named.withColumn("probability", probability).drop("score")
 
 
-def _examples(graph: Graph, hidden: DataFrame) -> DataFrame:
+def _examples(graph: Graph, hidden: DataFrame, k: int) -> DataFrame:
     """The ``count`` of strangers per ``label`` and ``cell`` of nearly equal features."""
     for end, node in (("hero_a", "node"), ("hero_b", "other")):
         hidden = lookup(hidden, graph.nodes.select("hero_id", "node").toDF(end, node), end)
     truth = hidden.selectExpr("node", "other", "1D AS label")
-    rounded = (f"rint({_CELLS_PER_UNIT} * {feature}) / {_CELLS_PER_UNIT}" for feature in _FEATURES)
+    rounded = (f"rint({_CELLS_PER_UNIT} * {feature}) / {_CELLS_PER_UNIT}" for feature in FEATURES)
     cell = F.expr(f"array({', '.join(rounded)})").alias("cell")
-    labelled = Strangers(graph).acquainted().join(truth, ["node", "other"], "left")
+    contenders = Strangers(graph, min_mutual=1).contenders(k, PairScore())
+    labelled = contenders.join(truth, ["node", "other"], "left")
     return labelled.groupBy(cell, F.zeroifnull("label").alias("label")).count()
