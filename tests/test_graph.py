@@ -1,5 +1,6 @@
 """The graph algorithms against brute force, on a graph whose hubs span several shards."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -11,6 +12,8 @@ from tests.support import assert_rows, frame, numbered, rows
 from trendspark.analytics import heroes
 from trendspark.graph import betweenness, centrality, cohesion, similarity, strangers, traversal
 from trendspark.graph.network import Graph
+from trendspark.graph.pair_score import PairScore
+from trendspark.scratch import Scratch
 
 
 def adjacency_lines():
@@ -35,10 +38,30 @@ def friends():
     return {hero: circles[hero] - {hero} for hero in sorted(circles)}
 
 
+def graph_of(spark, lines, **options):
+    pairs = heroes.listed_pairs(frame(spark, "hero_graph", numbered(lines)))
+    return Graph.from_pairs(pairs, **options)
+
+
+def fans(count, hubs):
+    """Heroes who each follow six random hubs and know nobody else."""
+    draw = random.Random(6)
+    return {f"fan{n}": {f"hub{hub}" for hub in draw.sample(range(hubs), 6)} for n in range(count)}
+
+
+def fan_graph(spark, following):
+    return graph_of(spark, [" ".join([fan, *hubs]) for fan, hubs in following.items()])
+
+
 @pytest.fixture(scope="module")
 def graph(spark):
-    lines = frame(spark, "hero_graph", numbered(adjacency_lines()))
-    return Graph.from_pairs(heroes.listed_pairs(lines), shard_size=6)
+    return graph_of(spark, adjacency_lines(), shard_size=6)
+
+
+@pytest.fixture(scope="module")
+def dense_group_and_chain(spark):
+    group = [" ".join(map(str, [a, *(b for b in range(a) if b != a ^ 1)])) for a in range(400)]
+    return graph_of(spark, group + [f"chain{n} chain{n + 1}" for n in range(7)])
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +155,13 @@ def test_betweenness(graph, searches):
     assert all(estimates[hero] == 0 for hero in exact if exact[hero] == 0)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_betweenness_keeps_its_sum_where_nearly_all_pairs_are_linked(dense_group_and_chain, seed):
+    between = 200 + sum(b - a - 1 for a, b in combinations(range(8), 2))
+    estimates = dict(rows(betweenness.path_shares(dense_group_and_chain, seed=seed)))
+    assert sum(estimates.values()) == pytest.approx(between / math.comb(407, 2), rel=0.03)
+
+
 @pytest.mark.parametrize("hub_friends", [None, 7], ids=["few hubs", "many hubs"])
 def test_suggestions_count_hubs_without_pairing_their_friends(graph, friends, hub_friends):
     expected = []
@@ -150,3 +180,44 @@ def test_similar_circles_are_all_found(graph, friends, no_broadcasts):
             expected.append((a, b, both, both / either))
     assert ("Hub", "hub") in [pair[:2] for pair in expected]
     assert_rows(similarity.similar_circles(graph, min_percent=25, min_friends=2), expected)
+
+
+def test_strangers_are_cut_by_their_score_in_every_tile(graph, friends, monkeypatch):
+    monkeypatch.setattr(strangers, "TILE_SOURCES", 20)
+    monkeypatch.setattr(strangers, "TILE_TARGETS", 25)
+    weights, expected = PairScore(0.7, 0.2, -0.9, 0.4), []
+    for hero, circle in friends.items():
+        scores = {}
+        for other in friends.keys() - circle - {hero}:
+            if degrees := [len(friends[mutual]) for mutual in circle & friends[other]]:
+                intimacy = 0.001 + sum(1 / degree for degree in degrees if degree <= 7)
+                features = [len(degrees), intimacy, *sorted([len(circle), len(friends[other])])]
+                scores[other] = round(np.log(features) @ weights, 9)
+        ranked = sorted(scores, key=lambda other: (-scores[other], other))[:3]
+        expected += [(hero, place, other) for place, other in numbered(ranked)]
+    best = strangers.Strangers(graph, min_mutual=1, hub_friends=7).best(3, weights)
+    assert_rows(best.select("hero_id", "place", "suggested_id"), expected)
+
+
+def test_stored_pairs_grow_in_step_with_the_followers_of_many_hubs(spark, monkeypatch):
+    write, largest = Scratch.write, Counter()
+
+    def write_and_measure(scratch, table):
+        stored = write(scratch, table)
+        largest[count] = max(largest[count], stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "write", write_and_measure)
+    for count in (1000, 2000):
+        suggestions = strangers.friend_suggestions(fan_graph(spark, fans(count, hubs=20)))
+        assert suggestions.count() == 5 * (count + 20)
+    assert largest[2000] <= 2.2 * largest[1000] <= 40_000
+
+
+def test_longer_signatures_tell_the_followers_of_many_hubs_apart(spark):
+    following = fans(2000, hubs=60)
+    graph = fan_graph(spark, following)
+    pairs = combinations(sorted(following), 2)
+    alike = [(a, b) for a, b in pairs if len(following[a] & following[b]) > 4]
+    assert_rows(similarity.similar_circles(graph).select("hero_a", "hero_b"), alike)
+    assert alike and similarity.candidate_pairs(graph, 60, 5).count() < 25_000

@@ -5,6 +5,8 @@ bidirectional search of Borassi and Natale (2019), which in a small world reads
 graph for each pair.
 """
 
+import math
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,58 +17,98 @@ from trendspark.graph.network import Graph
 from trendspark.graph.traversal import with_component_sizes
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import with_index
-from trendspark.scratch import Scratch, materialize_measured
+from trendspark.operators.sequence import with_row_index
+from trendspark.operators.skew import lookup
+from trendspark.scratch import Scratch, materialize, materialize_measured
 
 # Hundreds of searches cross a hub at once, so they run best on a graph with small shards.
 SEARCH_SHARD_SIZE = 256
 
 # A frontier with no more links than this advances even if the opposite one is cheaper.
 _CHEAP_FRONTIER = 64
+_MOST_SEARCHES_AT_ONCE = 1 << 14
 
 
-def path_shares(graph: Graph, samples: int = 4096) -> DataFrame:
+def path_shares(
+    graph: Graph, error: float = 0.05, sum_error: float = 0.1, risk: float = 0.001, seed: int = 0
+) -> DataFrame:
     """Each hero's estimated ``betweenness``: their mean share of the paths between two others.
 
-    The standard error is at most about 0.5 / sqrt(``samples``) whatever the size of the graph, and
-    a hero who is on no shortest path gets exactly 0. Only connected strangers have anyone between
-    them; their number is counted exactly, and the sample says who stands between them.
+    Only connected strangers have anyone between them. Their number is counted exactly, and pairs
+    are drawn from them alone, so a hero who is on no shortest path gets exactly 0. Drawing goes on
+    until, but for ``risk``, every estimate is within ``error``, and the spread of the lengths seen
+    puts the estimates' sum within the share ``sum_error`` of the true one.
     """
     members = with_component_sizes(graph)
     ends = members.selectExpr("node", "friends", "label", "size - 1 - friends AS strangers")
     ends, _ = with_index(ends.where("strangers > 0"), ["label", "node"], "seat")
-    groups = aggregate(
-        ends, ["label"], first="min(seat)", seats="count(*)", strangers="sum(double(strangers))"
-    )
-    groups, totals = materialize_measured(
-        groups,
-        seat_pairs=F.expr("coalesce(sum(pow(seats, 2)), 1D)"),
+    firsts, totals = materialize_measured(
+        aggregate(ends, ["label"], first="min(seat)", strangers="sum(double(strangers))"),
         stranger_pairs=F.expr("coalesce(sum(strangers), 0D)"),
     )
-    drawn = _draw_seats(groups, samples / totals["seat_pairs"])
-    routes, route_count = _shortest_routes(graph, drawn.join(ends, "seat"))
-
+    if not totals["stranger_pairs"]:
+        return graph.nodes.select("hero_id", F.lit(0.0).alias("betweenness"))
+
+    samples, lengths = [], Counter()
+    least = needed = (math.log2(graph.node_count) + 1 + math.log(1 / risk)) / (2 * error**2)
+    while lengths.total() < needed:
+        # A little more than is missing, as the number drawn is itself a matter of chance.
+        count = min(1.05 * (needed - lengths.total()) + 100, _MOST_SEARCHES_AT_ONCE)
+        rate, salt = count / totals["stranger_pairs"], f"{seed}, {len(samples)}"
+        drawn = _draw_strangers(graph, ends, firsts.drop("strangers"), rate, salt)
+        samples.append(_shortest_routes(graph, drawn.join(ends, "seat")))
+        lengths.update(dict(samples[-1].groupBy(F.size("route") - 2).count().collect()))
+        needed = max(least, _samples_for_mean(lengths, sum_error, risk))
+
+    routes = reduce(DataFrame.unionByName, samples)
     between = routes.selectExpr("explode(slice(route, 2, size(route) - 2)) AS node")
     visits = aggregate(between, ["node"], visits="count(*)")
     other_pairs = (graph.node_count - 1) * (graph.node_count - 2)
-    per_visit = totals["stranger_pairs"] / max(1, other_pairs * route_count)
+    per_visit = totals["stranger_pairs"] / (other_pairs * lengths.total())
     share = F.least(F.zeroifnull("visits") * per_visit, F.lit(1.0))
     return graph.nodes.join(visits, "node", "left").select("hero_id", share.alias("betweenness"))
 
 
-def _draw_seats(groups: DataFrame, rate: float) -> DataFrame:
-    """Random pairs of seats within a component, each as two rows: ``pair``, ``side``, ``seat``."""
-    draws = f"floor(pow(seats, 2) * {rate}D + {_uniform('label')})"
-    pairs = groups.where(f"{draws} > 0").selectExpr("*", f"explode(sequence(1, {draws})) AS draw")
-    seated = pairs.selectExpr(
-        "xxhash64(label, draw) AS pair",
-        "first + pmod(xxhash64(label, draw, 0), seats) AS one",
-        "first + pmod(xxhash64(label, draw, 1), seats) AS two",
-    ).where("one != two")
-    return seated.selectExpr("pair", "posexplode(array(one, two)) AS (side, seat)")
+def _samples_for_mean(lengths: Counter, relative_error: float, risk: float) -> float:
+    """The sample size at which the empirical Bernstein bound on the mean length is that tight."""
+    mean = sum(lengths.elements()) / lengths.total()
+    variance = sum((length - mean) ** 2 for length in lengths.elements()) / lengths.total()
+    margin, log_risk = relative_error * mean / (1 + relative_error), math.log(3 / risk)
+    spread, reach = math.sqrt(2 * variance * log_risk), 3 * max(lengths) * log_risk
+    return ((spread + math.sqrt(spread**2 + 4 * margin * reach)) / (2 * margin)) ** 2
+
+
+def _draw_strangers(
+    graph: Graph, ends: DataFrame, firsts: DataFrame, rate: float, salt: str
+) -> DataFrame:
+    """Pairs of connected strangers, drawn at a rate, as two rows: ``pair``, ``side``, ``seat``.
+
+    A component's nodes have consecutive seats from its ``first``. A node's n-th stranger sits n
+    seats along, and one further for each member of the node's own circle who is in the way.
+    """
+    draws = f"floor(strangers * {rate}D + {_uniform(f'node, {salt}')})"
+    sources = ends.where(f"{draws} > 0").selectExpr("*", f"explode(sequence(1, {draws})) AS draw")
+    sources = materialize(
+        lookup(sources, firsts, "label").selectExpr(
+            *("node", "seat", f"xxhash64(node, draw, {salt}) AS pair"),
+            f"first + pmod(xxhash64(draw, node, {salt}, 1), strangers) AS along",
+        )
+    )
+    # There is one source per sampled pair, however large the graph.
+    circles = graph.circles.join(F.broadcast(sources), "node", "left_semi")
+    seats = ends.selectExpr("node AS member", "seat AS taken")
+    taken = lookup(circles.selectExpr("node", "explode(members) AS member"), seats, "member")
+    ranked = with_row_index(materialize(taken), ["node"], ["taken"], "rank")
+    pairs = aggregate(
+        ranked.join(F.broadcast(sources), "node"),
+        ["pair", "seat", "along"],
+        in_the_way="count_if(taken - rank <= along)",
+    )
+    return pairs.selectExpr("pair", "posexplode(array(seat, along + in_the_way)) AS (side, seat)")
 
 
-def _shortest_routes(graph: Graph, ends: DataFrame) -> tuple[DataFrame, int]:
-    """A uniformly chosen shortest ``route`` for each pair that is not linked, and their number.
+def _shortest_routes(graph: Graph, ends: DataFrame) -> DataFrame:
+    """A stored, uniformly chosen shortest ``route`` for each pair.
 
     A row of the searches is a ``node`` that one ``side`` of a ``pair`` reached ``age`` steps ago,
     by so many shortest ``paths``, of which ``route`` is one. A meeting has a null ``side``.
@@ -87,9 +129,9 @@ def _shortest_routes(graph: Graph, ends: DataFrame) -> tuple[DataFrame, int]:
     routes = aggregate(
         reduce(DataFrame.unionByName, meetings), ["pair"], route=f"min_by(route, {shortest_first})"
     )
-    routes, measured = materialize_measured(routes.where("size(route) > 2"), rows=F.count("*"))
-    scratch.keep_last(0)
-    return routes, measured["rows"]
+    routes = scratch.write(routes)
+    scratch.keep_last()
+    return routes
 
 
 def _advance(messenger: Messenger, searches: DataFrame) -> DataFrame:
