@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trendspark.functions.evaluation import constant, select_once
-from trendspark.operators.skew import salted_join
+from trendspark.operators.skew import fits_broadcast, salted_join
 from trendspark.scratch import materialize
 
 INLINE_CONDITIONS = 500
 
 _KEYWORD_CHARACTERS_PER_CONDITION = 100
 _KEY_LENGTH = 3
+_KEY_SLOTS = 1 << 20
 _BAND_DEGREES = 5
 
 
@@ -59,7 +60,8 @@ def route(
     """``filter_id``, ``line_id`` and ``text`` for every subscription and tweet that match.
 
     While the subscriptions hold at most ``inline_limit`` conditions, each task carries them all and
-    nothing is shuffled. Beyond that, tweets meet only likely subscriptions in an equi-join.
+    nothing is shuffled. Beyond that, tweets meet only likely subscriptions in an equi-join, which
+    shuffles only if the subscriptions are too large to broadcast.
     """
     boxes = F.zeroifnull(F.array_size("locations"))
     keyword = F.zeroifnull(F.length("track")) / _KEYWORD_CHARACTERS_PER_CONDITION
@@ -75,13 +77,27 @@ def _route_inline(tweets: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _route_by_join(tweets: DataFrame, filters: DataFrame) -> DataFrame:
-    tweets = materialize(tweets)
-    offers = tweets.select("line_id", F.explode(_tweet_keys()).alias("key"))
-    wanted = filters.select(F.struct("*").alias("wanted"), F.explode(_filter_keys()).alias("key"))
-    likely = salted_join(offers, wanted, "key").join(tweets, "line_id")
+    keyed = filters.select(F.struct("*").alias("wanted"), F.explode(_filter_keys()).alias("key"))
+    wanted = materialize(keyed)
+    if fits_broadcast(wanted):
+        likely = tweets.withColumn("key", F.explode(_tweet_keys())).join(F.broadcast(wanted), "key")
+    else:
+        tweets = materialize(tweets)
+        offers = materialize(offered_keys(tweets, wanted))
+        likely = salted_join(offers, wanted, "key").join(tweets, "line_id")
     return likely.where(_meets(F.col("wanted"))).select("wanted.filter_id", "line_id", "text")
 
 
+def offered_keys(tweets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each tweet's ``line_id`` with those of its keys that hash like a ``key`` of ``wanted``.
+
+    The hashes in use are broadcast, which their few bits allow however many keys there are.
+    """
+    slot = F.pmod(F.hash("key"), F.lit(_KEY_SLOTS)).alias("slot")
+    offers = tweets.select("line_id", F.explode(_tweet_keys()).alias("key")).select("*", slot)
+    return offers.join(F.broadcast(wanted.select(slot).distinct()), "slot", "semi").drop("slot")
+
+
 def _lies_in(box: Box | Column) -> Column:
     within_width = F.col("longitude").between(box.west, box.east)
     return within_width & F.col("latitude").between(box.south, box.north)
