@@ -67,6 +67,10 @@ _FEED_LINES = [
     *(_post(text, 100 + number, 400) for number, text in enumerate(_TEXTS)),
 ]
 
+_NOTICES = [
+    json.dumps({"limit": {"track": track}}) for track in (5, 5, 2, "9", 9.0, -1, None, 10**12, 8)
+]
+
 _RECORDS = [
     *((at(hours=30), text and text.encode()) for text in _TEXTS if text != ""),
     (at(hours=30), b""),
@@ -132,6 +136,10 @@ ODD_ROWS = {
         (line_id, at(hours=13, minutes=7 * (line_id % 20)), line)
         for line_id, line in numbered(_FEED_LINES, _FIRST_ID)
     ],
+    "connection_lines": [
+        (line_id, -1, at(minutes=9 * (line_id % 20)), line)
+        for line_id, line in numbered([*_NOTICES, *_FEED_LINES], _FIRST_ID)
+    ],
     "tweet_files": [
         *((line_id, 90, text) for line_id, text in numbered(_TEXTS, _FIRST_ID)),
         (2 * _FIRST_ID, 100, None),

@@ -8,8 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import arrow_table, assert_rows, at, frame, land, rows, tweet
+from trendspark.analytics.rating_exports import RatingStore
 from trendspark.cli import build_parser
+from trendspark.session import temporary_settings
 from trendspark.sources.broker import StoredTopic
+from trendspark.streaming.ingest import TweetTable
 from trendspark.streaming.trends import HashtagTrend
 
 FEED = [
@@ -96,6 +99,36 @@ def test_route_feed_writes_a_folder_per_subscription(spark, command, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out/rejects")) == [(3, "bad_json", "noise")]
 
 
+def test_loading_merging_and_routing_take_raw_files(spark, command, tmp_path):
+    land(tmp_path / "exports", ["userId,movieId,rating,timestamp", "1,1,2,9", "1,1,3,9", "1,1"])
+    for _ in range(2):
+        loaded = command("load-ratings @exports --store @ledger")
+        assert loaded[1:] == [["bad_shape", "1"], ["header", "1"], ["ok", "2"]]
+    command("merge-ratings @exports --store @store")
+    assert rows(RatingStore(spark, f"{tmp_path}/store").read()) == [(1, 1, 3.0, 9, "inserted")]
+
+    land(tmp_path / "feed", FEED)
+    land(tmp_path / "filters", arrow_table("feed_filters", [(5, "fr", None, None)]))
+    command("route-feed @feed @filters --output @out")
+    assert rows(spark.read.parquet(f"{tmp_path}/out/subscriptions")) == [(3, "#autre", 5)]
+
+
+def test_redeliveries_within_one_file_keep_their_order(spark, command, tmp_path):
+    deliveries = [tweet(text, id=n) for text in ("#old", "#new") for n in range(100)]
+    land(tmp_path / "feed", deliveries + deliveries[-1:] * 3)
+    land(tmp_path / "feed", deliveries[-1:])
+    feed = "--feed @feed --files-per-batch 1 --once"
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        command(f"tweet-table {feed} --output @table --checkpoint @ck1")
+        command(f"feed-to-topic {feed} --output @relay --checkpoint @ck2 --topic-store @ --topic t")
+        trend = command(f"deduplicated-trend {feed} --output @trend --checkpoint @ck3 --rows 5")
+
+    assert trend[1:] == [["#old", "100", "0"]]
+    assert rows(TweetTable(spark, f"{tmp_path}/table").result().select("text")) == [("#new",)] * 100
+    keys = StoredTopic(spark, f"{tmp_path}/t", "t").read().selectExpr("bigint(string(key))")
+    assert_rows(keys, zip([*range(1, 204), 2**36 + 1]))
+
+
 def test_hashtag_trend_takes_a_file_per_batch_and_then_only_new_files(spark, command, tmp_path):
     line = "hashtag-trend --folder @tweets --checkpoint @checkpoint --output @out --once"
     land(tmp_path / "tweets", ["a #Foo b #foo", "plain"])
@@ -159,6 +192,7 @@ def test_both_stages_of_the_trend_board_resume(command, tmp_path):
         ("sliding-boards --topic-store @topics --output @out", ["1", "#a", "2"]),
         ("heavy-hitters --topic-store @topics --output @out", ["#a", "2", "2"]),
         ("late-records --topic-store @topics --output @out", ["sent_at", "lag_ms"]),
+        ("archive-topics --topic-store @topics --topic x,india-tweets --output @out", ["#a #A"]),
         ("tweet-table --feed @feed --output @out", ["77.5", "28.5"]),
         ("author-sessions --feed @feed --output @out", ["2"]),
         ("retweet-matches --feed @feed --output @out", ["1", "2", "2000"]),

@@ -16,6 +16,7 @@ from trendspark.sources.batch_tables import AppendTable, MergeTable
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
 from trendspark.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 from trendspark.streaming import engagement, ingest, trends, windows
+from trendspark.streaming.archive import TopicArchive
 from trendspark.streaming.genres import GenreHistogram
 from trendspark.streaming.late_records import LateRecordSplit
 from trendspark.streaming.milestones import MilestoneAlerts
@@ -48,6 +49,10 @@ def topic_relay(spark, output):
     return ingest.FeedToTopic(StoredTopic(spark, f"{output}/topic", TWEET_TOPIC), output)
 
 
+def archive(spark, output):
+    return TopicArchive(spark, output, compact_every=1)
+
+
 def publisher(spark, output):
     return trends.TrendPublisher(StoredTopic(spark, output, HASHTAG_TOPIC))
 
@@ -60,6 +65,7 @@ CASES = [
     Case(windows.WindowCounts, "tweet_topic", hashtags.HASHTAG_WINDOW_STREAM_SQL, topic_tags),
     Case(windows.SlidingBoards, "tweet_topic", hashtags.HASHTAG_SLIDING_TOP_STREAM_SQL, topic_tags),
     Case(LateRecordSplit, "tweet_topic", feed.TOPIC_LATE_RECORDS_STREAM_SQL, order=("offset_no",)),
+    Case(archive, "tweet_topic", feed.TOPIC_ARCHIVE_STREAM_SQL),
     Case(topic_relay, "tweet_feed", feed.FEED_TO_TOPIC_SQL),
     Case(ingest.FeedToFiles, "tweet_feed", feed.FEED_TO_ROLLING_FILES_SQL),
     Case(ingest.TweetTable, "tweet_feed", feed.TWEET_TABLE_MERGE_STREAM_SQL),

@@ -1,14 +1,17 @@
 """Readers and writers. No socket is opened and no broker is contacted."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, land, rows
-from trendspark.plans.common import read_records
+from tests.support import assert_rows, at, frame, land, numbered, rows
+from trendspark.plans.common import read_records, replay_table
 from trendspark.session import temporary_settings
-from trendspark.sources import broker, lines
-from trendspark.sources.replay import export_lines, replay_files, replay_in_order
-from trendspark.streaming.job import await_first
+from trendspark.sources import broker, lines, tables
+from trendspark.sources.numbering import LineStore
+from trendspark.sources.replay import Replay, export_lines
+from trendspark.streaming.job import StreamJob
 from trendspark.streaming.spool import LineSpool
 from trendspark.streaming.words import RunningWordCount
 
@@ -21,21 +24,33 @@ FIRST_FIELDS = {
     "#tag, two #x": "#tag",
     "  lead ": "  lead ",
     'last "q" w': 'last "q" w',
-    "many" + "," * 30_000: "many",
+    "many" + "," * 4_200_000: "many",
+    '"tab"\t,x': "tab",
+    "\0nul\\ \0,x": "\0nul\\ \0",
     ",lead comma": None,
     '""': None,
 }
 
 
-def batches_of(stream, checkpoint):
-    seen = []
-    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(sorted(rows(batch))))
-    await_first(writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint)))
-    return seen
+class Batches(StreamJob):
+    """Remembers the rows of each batch."""
+
+    def __init__(self):
+        self.seen = []
+
+    def write_batch(self, batch, batch_id):
+        self.seen.append(sorted(rows(batch)))
+
+    def result(self):
+        return self.seen
+
+
+def batches_of(replay, checkpoint):
+    return Batches().replay(replay.stream(), str(checkpoint), replay.release_next)
 
 
 def test_lines_are_read_whole_or_by_their_first_field(spark, tmp_path):
-    written = [*FIRST_FIELDS, "", "  "]
+    written = [*FIRST_FIELDS, "", "  ", "\t"]
     folder = land(tmp_path, written)
     assert_rows(lines.read_lines(spark, folder), zip(written))
     assert_rows(lines.read_lines(spark, folder, first_field=True), zip(FIRST_FIELDS.values()))
@@ -93,26 +108,68 @@ def test_a_stored_topic_gives_records_rising_offsets(spark, tmp_path):
 
 def test_files_are_replayed_in_numeric_order(spark, tmp_path):
     table = frame(spark, "line string, file_no bigint", [("c", 10), ("b", 9), ("a", -1), ("d", 10)])
-    stream = replay_files(table, "file_no", str(tmp_path / "files"))
-    assert batches_of(stream, tmp_path / "ck") == [[("a", -1)], [("b", 9)], [("c", 10), ("d", 10)]]
+    replay = Replay.by_file(table, "file_no", str(tmp_path / "files"))
+    assert batches_of(replay, tmp_path / "ck") == [[("a", -1)], [("b", 9)], [("c", 10), ("d", 10)]]
 
 
-def test_a_huge_file_is_not_written_by_one_task(spark, tmp_path):
-    table = spark.range(40_000, numPartitions=8).selectExpr("md5(string(id)) line", "sign(id) n")
+def test_a_huge_file_is_written_by_many_tasks_and_read_as_one_batch(spark, tmp_path):
+    table = spark.range(40_000, numPartitions=8).selectExpr("md5(string(id)) x", "least(id, 1) n")
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        export_lines(table, "line", str(tmp_path / "files"), file_column="n")
-    assert len(list(tmp_path.glob("files/n=0.0/part-*"))) == 1
-    assert len(list(tmp_path.glob("files/n=1.0/part-*"))) > 2
+        replay = Replay.of_lines(table, "x", "n", str(tmp_path))
+    stream = lines.watch_lines(spark, replay.watched)
+    batches = Batches().replay(stream, str(tmp_path / "ck"), replay.release_next)
+    assert list(map(len, batches)) == [1, 39_999]
+    assert len(list(tmp_path.glob("watched/batch_no=0/part-*"))) == 1
+    assert len(list(tmp_path.glob("watched/batch_no=1/part-*"))) > 2
 
 
 def test_rows_are_replayed_in_order(spark, tmp_path):
     shuffled = spark.range(200).orderBy(F.hash("id"))
-    stream = replay_in_order(shuffled, ["id"], str(tmp_path / "in"), batches=3)
-    batches = batches_of(stream, tmp_path / "ck")
+    replay = Replay.in_order(shuffled, ["id"], str(tmp_path / "in"), batches=3)
+    batches = batches_of(replay, tmp_path / "ck")
     assert len(batches) == 3
     assert [value for batch in batches for (value,) in batch] == list(range(200))
 
 
+def test_a_larger_table_is_replayed_in_more_batches(spark, sample_dir, tmp_path, monkeypatch):
+    size = os.path.getsize(tables.table_path(sample_dir, "tweet_files"))
+    monkeypatch.setattr(tables, "_batch_bytes", lambda _: size / 4.5)
+    replay = replay_table(spark, sample_dir, "tweet_files", ["line_id"])
+    assert len(batches_of(replay, tmp_path)) == 5
+
+
+def test_a_single_large_file_is_spread_over_the_cores(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tables, "_WORTH_SPREADING_BYTES", 0)
+    spread = tables.read_table(spark, sample_dir, "book_lines", spread=True)
+    tasks = spread.select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+    assert_rows(spread, rows(tables.read_table(spark, sample_dir, "book_lines")))
+
+
+def test_a_byte_order_mark_in_a_line_survives_export(spark, tmp_path):
+    marked = [("\N{BYTE ORDER MARK}a",), ("\N{BYTE ORDER MARK}b",)]
+    folder = export_lines(frame(spark, "x string", marked).coalesce(1), "x", str(tmp_path / "out"))
+    assert_rows(lines.read_lines(spark, folder), marked)
+
+
+@pytest.mark.parametrize("split_bytes", ["1000", "1m"])
+def test_lines_are_numbered_once_however_files_are_split(spark, tmp_path, split_bytes):
+    files = [[str(number % 7 * 1000) for number in range(2000)], ["", "x", "x"], ["later"]]
+    store = LineStore(spark, str(tmp_path / "store"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        for landing in (files[:2], [], files[2:]):
+            for content in landing:
+                land(tmp_path / "raw [1] 100%", content)
+            store.load(str(tmp_path / "raw*"))
+    places = [(no, *line) for no, content in numbered(files) for line in numbered(content)]
+    assert_rows(
+        store.read().select("line_id", "file_no", "line_no", "line"),
+        [(line_id, *place) for line_id, place in numbered(places)],
+    )
+    with pytest.raises(ValueError, match="number of its own"):
+        store.load(land(tmp_path / "other", ["y"]), file_no=F.lit(3))
+
+
 def test_the_topic_filter_and_the_projection_reach_the_scan(spark, sample_dir, capsys):
     read_records(spark, sample_dir).select("payload").explain("formatted")
     plan = capsys.readouterr().out

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, rows
 from trendspark.analytics.rating_exports import ExportLedger, RatingStore
 from trendspark.operators.grouping import summed
-from trendspark.scratch import CHECKPOINT_DIR, Scratch, materialize, shared_folder
+from trendspark.plans.words import word_pair_count
+from trendspark.scratch import CHECKPOINT_DIR, Scratch, materialize, scratch_scope, shared_folder
 from trendspark.session import default_settings, temporary_settings
 from trendspark.sources.batch_tables import AppendTable, MergeTable, SnapshotTable
 from trendspark.sources.filesystem import Location
@@ -51,6 +52,20 @@ def test_a_loop_removes_only_its_own_older_tables(spark):
     assert left == [True, False, True]
 
 
+def test_a_scope_removes_what_was_made_within_it(spark):
+    older = Scratch()
+    with scratch_scope():
+        tables = [materialize(spark.range(1)), older.write(spark.range(1))]
+    left = [Location.from_uri(spark, table.inputFiles()[0]).exists() for table in tables]
+    assert left == [False, True]
+
+
+def test_a_report_of_many_steps_leaves_only_its_result(spark, sample_dir):
+    before = set(Path(shared_folder(spark)).glob("trendspark-*/*"))
+    assert rows(word_pair_count(spark, sample_dir))
+    assert len(set(Path(shared_folder(spark)).glob("trendspark-*/*")) - before) == 1
+
+
 def test_settings_are_restored_and_defaults_yield_to_the_user(spark):
     with temporary_settings(spark, {"test.chosen": "user"}):
         with default_settings(spark, {"test.chosen": "default", "test.open": "default"}):

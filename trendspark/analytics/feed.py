@@ -8,10 +8,13 @@ from trendspark.functions.text import mentions
 from trendspark.functions.times import HOUR_SECONDS, floor_divide, period_start
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.ranking import top
+from trendspark.operators.sequence import with_preceding
+from trendspark.scratch import materialize
 
 REJECT_SCHEMA = "line_id bigint, reason string, line string"
 
 _POINT = ".coordinates.coordinates"
+_LARGEST_TRACK = 10**12 - 1
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -96,6 +99,35 @@ def hourly_health(parsed: DataFrame) -> DataFrame:
     )
 
 
+def withheld_tweets(lines: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival: limit notices, tweets delivered and tweets withheld.
+
+    A notice gives the running total that its ``connection_no`` has withheld. It adds what that
+    exceeds the connection's earlier notices by, so repeated and overtaken ones add nothing.
+    """
+    json = JsonColumn("_json")
+    track = json.integer(".limit.track")
+    kinds = materialize(
+        json.parse(lines, "line").select(
+            "connection_no",
+            "line_id",
+            period_start(F.col("received_at"), HOUR_SECONDS).alias("hour_start"),
+            F.when(track.between(0, _LARGEST_TRACK), track).alias("track"),
+            json.string(".text").isNotNull().alias("is_tweet"),
+        )
+    )
+    notices = with_preceding(kinds.dropna(), ["connection_no"], ["line_id"], maxima=["track"])
+    hours = aggregate(
+        notices.unionByName(kinds.where("track IS NULL"), allowMissingColumns=True),
+        ["hour_start"],
+        notice_count="count(track)",
+        tweet_count="count_if(is_tweet)",
+        withheld_count="sum(greatest(track - zeroifnull(track_before), 0))",
+    )
+    share = F.try_divide("withheld_count", F.col("withheld_count") + F.col("tweet_count"))
+    return hours.withColumn("withheld_share", share)
+
+
 def delay_profile(parsed: DataFrame) -> DataFrame:
     """Tweets by the power of two of seconds within which they arrived after being posted.
 

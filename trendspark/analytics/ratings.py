@@ -52,6 +52,32 @@ def monthly_histogram(ratings: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("rating_count") / month_total)
 
 
+def cohort_retention(ratings: DataFrame) -> DataFrame:
+    """How many of each UTC month's new raters rate in that month and in every later one."""
+    month = F.trunc(epoch_day(F.col("rated_at")), "month").alias("month")
+    # Ten digits of seconds span under 4,000 months, which bounds these sets and the final table.
+    dated = ratings.select("user_id", month).dropna()
+    users = aggregate(dated.distinct(), ["user_id"], months="collect_list(month)")
+    visits = users.selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
+    cohorts = aggregate(
+        visits.groupBy("cohort_month", "month").count(),
+        ["cohort_month"],
+        active="map_from_entries(collect_list(struct(month, count)))",
+        last_month="max(month)",
+    )
+    span = "int(months_between(max(last_month) OVER (), cohort_month))"
+    months = cohorts.withColumn("span", F.expr(span)).selectExpr(
+        "*", "explode(sequence(0, span)) AS months_since"
+    )
+    return months.selectExpr(
+        "cohort_month",
+        "months_since",
+        "active[cohort_month] AS cohort_size",
+        "zeroifnull(active[add_months(cohort_month, months_since)]) AS active_users",
+        "active_users / cohort_size AS retention",
+    )
+
+
 def movie_summaries(current: DataFrame, movies: DataFrame) -> DataFrame:
     """Count, mean, exact median and sample deviation per movie, from its ten-bin histogram."""
     bins = current.groupBy("movie_id", "rating").agg(F.count("*").alias("n"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.evaluation import once_per_row
-from trendspark.functions.text import letter_runs, line_pieces, nonword_pieces
+from trendspark.functions.text import first_letter_run, letter_runs, line_pieces, nonword_pieces
 from trendspark.operators.ranking import top_per_group, with_position
 from trendspark.operators.sequence import seams, with_preceding
 from trendspark.operators.skew import lookup
@@ -50,12 +50,13 @@ def rank_vocabulary(books: DataFrame) -> DataFrame:
 
 def neighbouring_pairs(books: DataFrame, min_count: int = 3) -> DataFrame:
     """Count each word followed by the next, across line ends, and score the pair by its lift."""
-    words = once_per_row(letter_runs(F.col("line"))).alias("words")
-    lines = books.select("book_id", "line_id", words).where(F.size("words") > 0)
-
+    line = F.col("line")
+    lines = books.select(once_per_row(letter_runs(line)).alias("words"))
     placed = lines.select("words", F.posexplode("words").alias("index", "after"))
     inside = placed.where("index > 0").selectExpr("words[index - 1] AS before", "after")
-    ends = lines.withColumns({"first": F.col("words")[0], "last": F.element_at("words", -1)})
+
+    last = F.reverse(first_letter_run(F.reverse(line)))
+    ends = books.withColumns({"first": first_letter_run(line), "last": last}).where("first != ''")
     across = seams(ends, ["book_id"], "line_id", "first", "last").drop("book_id")
 
     pairs, measured = materialize_measured(

@@ -4,6 +4,7 @@ from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Sequence
 
 from trendspark.cli import batch, streams
+from trendspark.scratch import scratch_scope
 from trendspark.session import build_session
 
 
@@ -34,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand in a session of its own."""
     args = build_parser().parse_args(arguments)
     name = f"trendspark {args.command}"
-    with build_session(name, args.master, args.shuffle_partitions, dict(args.conf)) as spark:
+    spark = build_session(name, args.master, args.shuffle_partitions, dict(args.conf))
+    with spark, scratch_scope():
         args.run(spark, args)
 
 

@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trendspark.analytics import feed, heroes, ratings, words
 from trendspark.analytics.rating_exports import ExportLedger, RatingStore
@@ -10,7 +11,8 @@ from trendspark.analytics.subscriptions import route
 from trendspark.cli.options import first_field, option, shown_rows
 from trendspark.plans.catalog import REPORTS
 from trendspark.sources.lines import read_csv_with_header, read_lines
-from trendspark.sources.tables import read_parquet
+from trendspark.sources.numbering import LineStore
+from trendspark.sources.tables import SCHEMAS, holds_parquet, read_parquet
 
 
 def rating_histogram(spark: SparkSession, args: Namespace) -> None:
@@ -32,7 +34,7 @@ def word_count(spark: SparkSession, args: Namespace) -> None:
 def load_ratings(spark: SparkSession, args: Namespace) -> None:
     """Load raw rating exports as typed rows, quarantining the lines that fail validation."""
     ledger = ExportLedger(spark, args.store)
-    ledger.load(read_parquet(spark, args.exports, "rating_csv"))
+    ledger.load(_numbered_lines(spark, args.exports, "rating_csv", args.store))
     ledger.report().groupBy("status").count().orderBy("status").show()
 
 
@@ -41,13 +43,13 @@ def merge_ratings(spark: SparkSession, args: Namespace) -> None:
     store = RatingStore(spark, args.store)
     if args.seed:
         store.seed(read_parquet(spark, args.seed, "ratings"))
-    store.merge(read_parquet(spark, args.exports, "rating_csv"))
+    store.merge(_numbered_lines(spark, args.exports, "rating_csv", args.store))
     store.read().groupBy("outcome").count().orderBy("outcome").show()
 
 
 def route_feed(spark: SparkSession, args: Namespace) -> None:
     """Write the texts of a captured feed into a folder per subscription, and its rejects aside."""
-    parsed = feed.parse_feed(read_parquet(spark, args.feed, "tweet_feed"))
+    parsed = feed.parse_feed(_numbered_lines(spark, args.feed, "tweet_feed", args.output))
     routed = route(feed.tweets(parsed), read_parquet(spark, args.filters, "feed_filters"))
     routed.write.parquet(f"{args.output}/subscriptions", partitionBy="filter_id")
     feed.rejects(parsed).write.parquet(f"{args.output}/rejects")
@@ -58,6 +60,15 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _deliver(REPORTS[args.name](spark, args.tables), args)
 
 
+def _numbered_lines(spark: SparkSession, path: str, table: str, home: str) -> DataFrame:
+    """The named table from parquet files, or from raw files by way of a line store in ``home``."""
+    if holds_parquet(spark, path):
+        return read_parquet(spark, path, table)
+    store = LineStore(spark, f"{home}/raw")
+    store.load(path)
+    return store.read().select(*StructType.fromDDL(SCHEMAS[table]).names)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     """Print the head of a result, and store all of it if asked to."""
     if args.output:
@@ -75,7 +86,7 @@ def _report_name(parser: ArgumentParser) -> None:
 
 
 _output = option("--output", help="new folder for the whole result, as parquet")
-_exports = option("exports", help="parquet files of line_id, file_no and line")
+_exports = option("exports", help="raw CSV files, or parquet of line_id, file_no and line")
 _store = option("--store", required=True, help="folder that the job keeps from run to run")
 
 COMMANDS = {
@@ -90,7 +101,7 @@ COMMANDS = {
     load_ratings: [_exports, _store],
     merge_ratings: [_exports, _store, option("--seed", help="parquet ratings to start from")],
     route_feed: [
-        option("feed", help="parquet files of line_id, received_at and line"),
+        option("feed", help="files of JSON lines, or parquet of line_id, received_at and line"),
         option("filters", help="parquet files of filter_id, lang, track and locations"),
         option("--output", required=True, help="new folder for the subscriptions and the rejects"),
     ],

@@ -1,6 +1,7 @@
 """Subcommands that follow a folder, socket or topic, and resume from their checkpoint."""
 
 from argparse import Namespace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from trendspark.cli.options import (
 from trendspark.sources.broker import HASHTAG_TOPIC
 from trendspark.sources.lines import socket_lines, watch_feed, watch_lines
 from trendspark.sources.tables import SCHEMAS, read_parquet, stream_parquet
-from trendspark.streaming import engagement, ingest, trends, windows
+from trendspark.streaming import archive, engagement, ingest, trends, windows
 from trendspark.streaming.genres import GenreHistogram
 from trendspark.streaming.handover import TrendHandover
 from trendspark.streaming.heavy_hitters import HeavyHitters
@@ -128,6 +129,14 @@ def late_records(spark: SparkSession, args: Namespace) -> None:
     _follow(LateRecordSplit(spark, args.output), topic_of(spark, args).stream(), args)
 
 
+def archive_topics(spark: SparkSession, args: Namespace) -> None:
+    """Archive the records of topics, named with commas between them, by topic and day."""
+    streams = (topic_of(spark, args, name).stream() for name in args.topic.split(","))
+    job = archive.TopicArchive(spark, args.output, args.file_bytes, args.compact_every)
+    _follow(job, reduce(DataFrame.unionByName, streams), args)
+    job.compact()
+
+
 def board_history(spark: SparkSession, args: Namespace) -> None:
     """Keep the board of leading hashtags as it stood after each numbered tweet file."""
     _follow(trends.BoardHistory(spark, args.output), _numbered_files(spark, args), args)
@@ -237,6 +246,23 @@ COMMANDS = {
     sliding_boards: _from_topic,
     heavy_hitters: [broker_topic, schedule(TOPIC_INTERVAL), _output],
     late_records: _from_topic,
+    archive_topics: [
+        *_from_topic,
+        option(
+            "--file-bytes",
+            type=int,
+            default=archive.FILE_BYTES,
+            metavar="N",
+            help="size to aim for in compacted files (default %(default)s)",
+        ),
+        option(
+            "--compact-every",
+            type=int,
+            default=archive.COMPACT_EVERY,
+            metavar="N",
+            help="batches between compactions (default %(default)s)",
+        ),
+    ],
     board_history: _from_numbered_files,
     milestones: _from_numbered_files,
     word_upsert: _from_numbered_files,

@@ -33,6 +33,10 @@ class JsonColumn:
         """Whether the text could be parsed."""
         return F.expr(f"{self.name} IS NOT NULL")
 
+    def value_sql(self) -> str:
+        """The SQL for the whole parsed value, as a variant."""
+        return self._get("")
+
     def has(self, path: str) -> Column:
         """Whether the path leads to any value, JSON null included."""
         return F.expr(f"{self._get(path)} IS NOT NULL")

@@ -37,6 +37,25 @@ def letter_runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def first_letter_run(text: Column) -> Column:
+    """The first of the ``letter_runs``, or the empty text, found without cutting out the others."""
+    return F.regexp_extract(text, _WORD, 0)
+
+
+def first_csv_field(line: Column) -> Column:
+    """A line up to its first comma outside opening quotes, or null if that is empty.
+
+    Quotes around the whole field are taken off, as is one that never closes.
+    """
+    enclosed = line.rlike(r'\A"[^"]*+(?:\z|"[\x00-\x20]*+(?:,|\z))')
+    field = (
+        F.when(~line.startswith('"'), F.substring_index(line, ",", 1))
+        .when(enclosed, F.regexp_extract(line, '"([^"]*)', 1))
+        .otherwise(F.regexp_extract(line, '"[^"]*"[^,]*', 0))
+    )
+    return F.nullif(field, F.lit(""))
+
+
 def hashtag_spellings(text: Column) -> Column:
     """Each '#' with the letters, marks, numbers and underscores after it, wherever it stands."""
     return F.regexp_extract_all(text, F.lit(_HASHTAG_SPELLING), 0)

@@ -12,7 +12,7 @@ from trendspark.scratch import materialize
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -40,8 +40,8 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def with_index(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Store rows numbered 0, 1, 2, ... in ``order``, and also return how many there are."""
     positioned = with_position(rows, order, name)
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(positioned.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
     start = constant(starts, "array<bigint>")[partition]
-    return positioned.withColumn(name, start + F.col(name) % (1 << _ROW_BITS)), starts[-1]
+    return positioned.withColumn(name, start + F.col(name) % (1 << ROW_BITS)), starts[-1]

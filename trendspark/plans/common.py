@@ -1,16 +1,20 @@
 """Wiring that several reports share."""
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.analytics.feed import parse_feed, possibly_tagged, tweets
-from trendspark.scratch import new_folder
+from trendspark.scratch import Scratch, new_folder, scratch_scope
 from trendspark.sources.broker import TWEET_TOPIC
-from trendspark.sources.tables import read_table, stream_table
+from trendspark.sources.replay import Replay
+from trendspark.sources.tables import batch_count, read_table, stream_table
 from trendspark.streaming.job import StreamJob
 
+Report = Callable[[SparkSession, str], DataFrame]
+
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the feed with its typed fields."""
@@ -49,11 +53,38 @@ def run_stream(job_type: Callable[[SparkSession, str], StreamJob], stream: DataF
     return catch_up(job_type(spark, new_folder(spark, "output")), stream)
 
 
+def replay_table(spark: SparkSession, data_dir: str, name: str, order: list[str]) -> Replay:
+    """A table in the given order, in as many batches as its size calls for and at least two."""
+    rows, batches = read_table(spark, data_dir, name), batch_count(spark, data_dir, name)
+    return Replay.in_order(rows, order, new_folder(spark, "replay"), max(2, batches))
+
+
+def run_replay(
+    job_type: Callable[[SparkSession, str], StreamJob], replay: Replay, stream: DataFrame
+) -> DataFrame:
+    """Like ``run_stream``, for a stream that reads what a replay releases."""
+    spark = stream.sparkSession
+    job = job_type(spark, new_folder(spark, "output"))
+    return job.replay(stream, new_folder(spark, "checkpoint"), replay.release_next)
+
+
 def catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
     """Run a job that has its output set up over all of a stream, with a new checkpoint."""
     return job.catch_up(stream, new_folder(stream.sparkSession, "checkpoint"))
 
 
+def tidy(report: Report) -> Report:
+    """Have a report of many steps store its result and remove its intermediate tables."""
+
+    @wraps(report)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        result = Scratch()
+        with scratch_scope():
+            return result.write(report(spark, data_dir))
+
+    return run
+
+
 def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write a report's table to a new folder and return a scan of it."""
     spark = rows.sparkSession

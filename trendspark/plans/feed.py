@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.analytics import feed
+from trendspark.analytics.feed_schema import schema_profile
 from trendspark.analytics.subscriptions import route
 from trendspark.analytics.threads import rebuild_threads
 from trendspark.analytics.topic_audit import PARTITION, audit_partitions
 from trendspark.plans.common import (
     catch_up,
     read_feed,
+    replay_table,
+    run_replay,
     run_stream,
     store,
     stream_feed,
     stream_tweets,
+    tidy,
 )
-from trendspark.plans.shared_sql import FEED_TABLES
+from trendspark.plans.shared_sql import FEED_TABLES, PAYLOAD_TEXT
 from trendspark.scratch import new_folder
 from trendspark.sources.broker import TWEET_TOPIC, StoredTopic
-from trendspark.sources.replay import replay_in_order
-from trendspark.sources.tables import read_table
+from trendspark.sources.tables import read_table, stream_table
+from trendspark.streaming.archive import TopicArchive
 from trendspark.streaming.engagement import AuthorSessions, RetweetMatches
 from trendspark.streaming.ingest import FeedToFiles, FeedToTopic, TweetTable
 from trendspark.streaming.late_records import LateRecordSplit
@@ -87,6 +91,41 @@ WHERE coalesce(len(locations), 0) = 0 OR list_bool_or([
 """
 
 
+@tidy
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover which fields the raw feed carries, with which JSON types and how often."""
+    return schema_profile(read_table(spark, data_dir, "tweet_feed", spread=True))
+
+
+@tidy
+def feed_withheld_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per hour how many tweets the limit notices say were withheld, and how many came."""
+    return feed.withheld_tweets(read_table(spark, data_dir, "connection_lines", spread=True))
+
+
+FEED_WITHHELD_TWEETS_SQL = """
+WITH parsed AS (
+    SELECT *, CASE WHEN json_valid(line) THEN line END AS doc,
+        try_cast(doc ->> '$.limit.track' AS BIGINT) AS number,
+        CASE WHEN json_type(doc, '$.limit.track') IN ('BIGINT', 'UBIGINT')
+            AND number BETWEEN 0 AND 999999999999 THEN number END AS track
+    FROM connection_lines
+),
+added AS (
+    SELECT *, greatest(0, track - coalesce(max(track) OVER (
+        PARTITION BY connection_no ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), 0)) AS withheld
+    FROM parsed
+)
+SELECT date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour_start,
+    count(track) AS notice_count,
+    count(*) FILTER (json_type(doc, '$.text') = 'VARCHAR') AS tweet_count,
+    sum(withheld)::BIGINT AS withheld_count,
+    withheld_count / nullif(withheld_count + tweet_count, 0) AS withheld_share
+FROM added GROUP BY hour_start
+"""
+
+
 def feed_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per hour what the feed delivered: tweets, redeliveries, notices, noise and delay."""
     return feed.hourly_health(read_feed(spark, data_dir))
@@ -170,6 +209,7 @@ FROM counts QUALIFY place <= 100
 """
 
 
+@tidy
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild conversation threads by following each tweet's reply link back to its root."""
     return rebuild_threads(feed.tweets(read_feed(spark, data_dir)))
@@ -273,9 +313,8 @@ FROM marked GROUP BY topic, partition_no
 
 def topic_late_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the records that reach their topic partition more than ten minutes out of order."""
-    records = read_table(spark, data_dir, "tweet_topic")
-    stream = replay_in_order(records, ["offset_no", *PARTITION], new_folder(spark, "records"))
-    return run_stream(LateRecordSplit, stream)
+    replay = replay_table(spark, data_dir, "tweet_topic", ["offset_no", *PARTITION])
+    return run_replay(LateRecordSplit, replay, replay.stream())
 
 
 TOPIC_LATE_RECORDS_STREAM_SQL = """
@@ -288,3 +327,18 @@ SELECT topic, partition_no, offset_no, make_timestamp(epoch_us(sent_at)) AS sent
     lag_us // 1000 AS lag_ms
 FROM lagged WHERE lag_us > 600000000
 """
+
+
+def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every broker record by topic and day, compact the archive, and read it back."""
+    archive = TopicArchive(spark, new_folder(spark, "archive"))
+    catch_up(archive, stream_table(spark, data_dir, "tweet_topic"))
+    archive.compact()
+    return archive.result()
+
+
+TOPIC_ARCHIVE_STREAM_SQL = f"""
+SELECT topic, partition_no, offset_no, make_timestamp(epoch_us(sent_at))::DATE AS day,
+    make_timestamp(epoch_us(sent_at)) AS sent_at, payload, {PAYLOAD_TEXT} AS text
+FROM tweet_topic
+"""

@@ -14,16 +14,19 @@ from trendspark.plans.common import (
     catch_up,
     read_records,
     read_tagged_tweets,
+    replay_table,
+    run_replay,
     run_stream,
     store,
     stream_feed,
     stream_records,
+    tidy,
 )
-from trendspark.plans.shared_sql import FEED_TABLES, first_fields
+from trendspark.plans.shared_sql import FEED_TABLES, PAYLOAD_TEXT, first_fields
 from trendspark.scratch import new_folder
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
 from trendspark.sources.lines import read_lines, watch_lines
-from trendspark.sources.replay import export_lines, replay_files, replay_in_order
+from trendspark.sources.replay import Replay, export_lines
 from trendspark.sources.tables import read_table
 from trendspark.streaming import trends
 from trendspark.streaming.handover import TrendHandover
@@ -42,13 +45,10 @@ tags AS (
 )"""
 
 
-# DuckDB cannot decode invalid UTF-8, so this SQL covers only payloads cut in their last character.
 _RECORD_TAGS = f"""
 records AS (
     SELECT partition_no, offset_no, make_timestamp(epoch_us(sent_at)) AS sent_at,
-        decode(unhex(
-            regexp_replace(hex(payload), '(F.([89AB].){{0,2}}|E.([89AB].)?|[CD].)$', 'EFBFBD')
-        )) AS text
+        {PAYLOAD_TEXT} AS text
     FROM tweet_topic WHERE topic = '{TWEET_TOPIC}'
 ),
 {_tags("records", "text", " ")}"""
@@ -57,9 +57,12 @@ _FEED_TAGS = f"{FEED_TABLES}, {_tags('tweets', 'text')}"
 _COUNTS = "SELECT tweet_word, count(*) AS count FROM tags GROUP BY tweet_word"
 
 
-def _tweet_folder(spark: SparkSession, data_dir: str) -> str:
+def _trend_over_files(spark: SparkSession, data_dir: str, first_field: bool) -> DataFrame:
+    """Running counts over the tweet files as text, with exactly one file to a batch."""
     files = read_table(spark, data_dir, "tweet_files")
-    return export_lines(files, "tweet", new_folder(spark, "files"), file_column="file_no")
+    replay = Replay.of_lines(files, "tweet", "file_no", new_folder(spark, "files"))
+    lines = watch_lines(spark, replay.watched, first_field=first_field)
+    return run_replay(trends.HashtagTrend, replay, text_tags(lines, "line"))
 
 
 def hashtag_trend_socket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +80,7 @@ HASHTAG_TREND_SOCKET_SQL = f"WITH {FEED_TABLES}, {_tags('followed', 'text')} {_C
 
 def hashtag_trend_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of tweet files and keep running hashtag counts, one file per batch."""
-    lines = watch_lines(spark, _tweet_folder(spark, data_dir), files_per_batch=1)
-    return run_stream(trends.HashtagTrend, text_tags(lines, "line"))
+    return _trend_over_files(spark, data_dir, first_field=False)
 
 
 HASHTAG_TREND_FOLDER_SQL = f"WITH {_FILE_TAGS} {_COUNTS}"
@@ -86,8 +88,7 @@ HASHTAG_TREND_FOLDER_SQL = f"WITH {_FILE_TAGS} {_COUNTS}"
 
 def hashtag_trend_first_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the tweet files as one-column CSV, where only the tags before a comma count."""
-    lines = watch_lines(spark, _tweet_folder(spark, data_dir), first_field=True)
-    return run_stream(trends.HashtagTrend, text_tags(lines, "line"))
+    return _trend_over_files(spark, data_dir, first_field=True)
 
 
 HASHTAG_TREND_FIRST_FIELD_SQL = f"""
@@ -165,8 +166,8 @@ FROM tags GROUP BY tweet_word
 def hashtag_trend_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of 20 leading hashtags as it stood after each landed file."""
     files = read_table(spark, data_dir, "tweet_files").drop("line_id")
-    lines = replay_files(files, "file_no", new_folder(spark, "files"))
-    return run_stream(trends.BoardHistory, lines)
+    replay = Replay.by_file(files, "file_no", new_folder(spark, "files"))
+    return run_replay(trends.BoardHistory, replay, replay.stream())
 
 
 HASHTAG_TREND_SNAPSHOTS_SQL = f"""
@@ -184,9 +185,8 @@ GROUP BY landed.file_no, tweet_word QUALIFY place <= 20
 
 def hashtag_milestone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert each time a hashtag's running count reaches 10, 100, 1,000 and so on."""
-    files = read_table(spark, data_dir, "tweet_files")
-    lines = replay_in_order(files, ["file_no", "line_id"], new_folder(spark, "files"))
-    return run_stream(MilestoneAlerts, text_tags(lines, "tweet"))
+    replay = replay_table(spark, data_dir, "tweet_files", ["file_no", "line_id"])
+    return run_replay(MilestoneAlerts, replay, text_tags(replay.stream(), "tweet"))
 
 
 HASHTAG_MILESTONE_STREAM_SQL = f"""
@@ -200,9 +200,8 @@ FROM tags QUALIFY regexp_full_match(milestone::VARCHAR, '10+')
 
 def hashtag_trend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running hashtag counts in which a redelivery counts once and retweets count apart."""
-    feed = read_table(spark, data_dir, "tweet_feed")
-    lines = replay_in_order(feed, ["received_at", "line_id"], new_folder(spark, "feed"))
-    return run_stream(trends.DeduplicatedTrend, tweets(parse_feed(lines)))
+    replay = replay_table(spark, data_dir, "tweet_feed", ["received_at", "line_id"])
+    return run_replay(trends.DeduplicatedTrend, replay, tweets(parse_feed(replay.stream())))
 
 
 HASHTAG_TREND_DEDUP_STREAM_SQL = f"""
@@ -311,6 +310,7 @@ FROM uses GROUP BY tweet_word HAVING count(*) >= 10
 """
 
 
+@tidy
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which hashtags are used together in one tweet, and how closely they go together."""
     return hashtags.tag_pairs(read_records(spark, data_dir))
@@ -392,17 +392,20 @@ def hashtag_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.audience_growth(store(sketches, "audience"))
 
 
+@tidy
 def hashtag_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from earlier days to suggest three hashtags for each tweet of the last day."""
     earlier, last_day = split_at_last_day(read_records(spark, data_dir))
     return TagSuggester.fit(earlier).suggest(last_day, RECORD_KEY)
 
 
+@tidy
 def hashtag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last day's hourly use of every established hashtag from the days before."""
     return forecast_last_day(read_records(spark, data_dir))
 
 
+@tidy
 def hashtag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each hashtag and find related tags that never appear together."""
     lines = read_table(spark, data_dir, "tweet_files", spread=True)

@@ -8,7 +8,7 @@ from trendspark.functions.text import without_last_character
 from trendspark.graph import betweenness, centrality, cohesion, similarity, strangers, traversal
 from trendspark.graph.network import Graph
 from trendspark.models.link_prediction import LinkModel
-from trendspark.plans.common import store
+from trendspark.plans.common import store, tidy
 from trendspark.scratch import materialize, new_folder
 from trendspark.sources.lines import read_lines
 from trendspark.sources.replay import export_lines
@@ -134,6 +134,7 @@ FROM listed WHERE hero_id <> friend_id GROUP BY ALL
 """
 
 
+@tidy
 def hero_graph_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report heroes whose lines would distort, drop or multiply them in the friend ranking."""
     return heroes.audit(_lines(spark, data_dir), read_table(spark, data_dir, "hero_names"))
@@ -167,6 +168,7 @@ FROM heroes GROUP BY friends
 """
 
 
+@tidy
 def hero_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how close-knit each hero's circle is by the friendships among their friends."""
     return cohesion.triangles(_graph(spark, data_dir))
@@ -181,6 +183,7 @@ GROUP BY hero_id, friends
 """
 
 
+@tidy
 def hero_friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each hero the five strangers with whom they share most friends."""
     return strangers.friend_suggestions(_graph(spark, data_dir))
@@ -195,6 +198,7 @@ FROM mutual ANTI JOIN links USING (hero_id, friend_id) WHERE shared >= 2 QUALIFY
 """
 
 
+@tidy
 def hero_similar_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of heroes with nearly the same friends."""
     return similarity.similar_circles(_graph(spark, data_dir))
@@ -209,6 +213,7 @@ WHERE hero_a < hero_b AND least(a.friends, b.friends) >= 5 AND similarity >= 0.6
 """
 
 
+@tidy
 def hero_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hero's degrees of separation from the best-connected hero, and the next step."""
     return traversal.separation(_graph(spark, data_dir))
@@ -226,6 +231,7 @@ SELECT hero_id, distance, via_id FROM heroes LEFT JOIN reached USING (hero_id)
 """
 
 
+@tidy
 def hero_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the heroes into groups that are connected by chains of friendship."""
     return traversal.components(_graph(spark, data_dir))
@@ -245,6 +251,7 @@ SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM label
 """
 
 
+@tidy
 def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover teams by letting each hero adopt the label most common among their friends."""
     return cohesion.communities(_graph(spark, data_dir))
@@ -271,27 +278,32 @@ FROM step_10
 """
 
 
+@tidy
 def hero_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score heroes by influence, so that well-connected friends weigh more than obscure ones."""
     return centrality.pagerank(_graph(spark, data_dir))
 
 
+@tidy
 def hero_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how deep each hero sits in the densely connected core of the graph."""
     return cohesion.core_numbers(_graph(spark, data_dir))
 
 
+@tidy
 def hero_closeness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for every hero how near they are to all other heroes."""
     return centrality.closeness(_graph(spark, data_dir))
 
 
+@tidy
 def hero_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which heroes act as bridges on the shortest paths between others."""
     graph = Graph.from_pairs(_pairs(spark, data_dir), betweenness.SEARCH_SHARD_SIZE)
     return betweenness.path_shares(graph)
 
 
+@tidy
 def hero_link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the graph's structure each hero's five likeliest missing friendships."""
     pairs = materialize(_pairs(spark, data_dir))

@@ -7,7 +7,7 @@ from trendspark.analytics.rating_exports import EXPORT_HEADER, ExportLedger, Rat
 from trendspark.models.rating_prediction import BiasModel, hold_out_latest
 from trendspark.models.recommendation import recommend
 from trendspark.models.taste import taste_clusters
-from trendspark.plans.common import catch_up
+from trendspark.plans.common import catch_up, tidy
 from trendspark.scratch import new_folder
 from trendspark.sources.lines import read_csv_with_header
 from trendspark.sources.replay import export_csv
@@ -168,6 +168,7 @@ FROM labelled JOIN means USING (movie_id) QUALIFY place <= 10
 """
 
 
+@tidy
 def user_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each user's activity and how their ratings compare with everyone's."""
     return ratings.user_profiles(_current(spark, data_dir))
@@ -187,6 +188,7 @@ FROM compared GROUP BY user_id
 """
 
 
+@tidy
 def movie_rating_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a movie was flooded, and how many raters rated nothing else."""
     return ratings.surges(read_table(spark, data_dir, "ratings"))
@@ -211,6 +213,7 @@ def rating_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.activity_quantiles(read_table(spark, data_dir, "ratings"))
 
 
+@tidy
 def movie_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, find the ten movies rated most alike by the same users."""
     return movie_affinity.similar_movies(_current(spark, data_dir))
@@ -234,6 +237,7 @@ FROM pairs QUALIFY place <= 10
 """
 
 
+@tidy
 def movie_liked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sets of movies that many users like together."""
     return movie_affinity.liked_sets(_current(spark, data_dir))
@@ -257,18 +261,48 @@ FROM liked WHERE len(ids) > 1 GROUP BY ids
 """
 
 
+def rating_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new raters to see how many of them still rate in every later month."""
+    return ratings.cohort_retention(read_table(spark, data_dir, "ratings"))
+
+
+RATING_COHORT_RETENTION_SQL = """
+WITH visits AS (
+    SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month
+    FROM (
+        SELECT DISTINCT user_id,
+            date_trunc('month', make_timestamp(rated_at * 1000000))::DATE AS month
+        FROM ratings WHERE user_id IS NOT NULL AND rated_at BETWEEN 0 AND 9999999999
+    )
+),
+grid AS (
+    SELECT cohort_month, count(DISTINCT user_id) AS cohort_size,
+        unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM visits)) + 1)) AS n
+    FROM visits GROUP BY cohort_month
+)
+SELECT grid.cohort_month, n::INT AS months_since, cohort_size, count(user_id) AS active_users,
+    count(user_id) / cohort_size AS retention
+FROM grid LEFT JOIN visits
+    ON visits.cohort_month = grid.cohort_month AND date_diff('month', grid.cohort_month, month) = n
+GROUP BY grid.cohort_month, n, cohort_size
+"""
+
+
+@tidy
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from past ratings to predict each active user's latest one."""
     training, held_out = hold_out_latest(_current(spark, data_dir))
     return BiasModel.fit(training).predict(held_out)
 
 
+@tidy
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten unrated movies to each user, with each active user's latest rating held out."""
     training, _ = hold_out_latest(_current(spark, data_dir))
     return recommend(training)
 
 
+@tidy
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment active users into eight groups by the genres that they rate."""
     return taste_clusters(read_table(spark, data_dir, "ratings"), _movies(spark, data_dir))

@@ -2,6 +2,11 @@
 
 from trendspark.analytics.subscriptions import INDIA
 
+# DuckDB cannot decode invalid UTF-8, so this SQL covers only payloads cut in their last character.
+PAYLOAD_TEXT = """decode(unhex(
+    regexp_replace(hex(payload), '(F.([89AB].){0,2}|E.([89AB].)?|[CD].)$', 'EFBFBD')
+))"""
+
 
 def first_fields(table: str, column: str) -> str:
     """Defines ``fields``: the first CSV ``field`` of each line of a text column."""
@@ -10,10 +15,10 @@ lines AS (SELECT unnest(regexp_split_to_array({column}, '\r\n|[\r\n]')) AS line
 fields AS (
     SELECT CASE
         WHEN NOT starts_with(line, '"') THEN split_part(line, ',', 1)
-        WHEN regexp_matches(line, '^"[^"]*($|" *(,|$))') THEN split_part(line, '"', 2)
+        WHEN regexp_matches(line, '^"[^"]*($|"[\x00-\x20]*(,|$))') THEN split_part(line, '"', 2)
         ELSE regexp_extract(line, '^"[^"]*"[^,]*')
     END AS field
-    FROM lines WHERE trim(line, ' ') <> ''
+    FROM lines WHERE regexp_matches(line, '[^\x00-\x20]')
 )"""
 
 

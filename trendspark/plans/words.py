@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.analytics import words
 from trendspark.models.topics import topic_mixtures
-from trendspark.plans.common import run_stream
+from trendspark.plans.common import run_replay, run_stream, tidy
 from trendspark.plans.shared_sql import first_fields
 from trendspark.scratch import new_folder
 from trendspark.sources.lines import read_lines
-from trendspark.sources.replay import export_lines, replay_files
+from trendspark.sources.replay import Replay, export_lines
 from trendspark.sources.tables import read_table, stream_table
 from trendspark.streaming.words import RunningWordCount, WordCountUpsert
 
@@ -82,7 +82,8 @@ WORD_COUNT_STREAM_SQL = f"SELECT word, total_count AS count FROM ({WORD_COUNT_FI
 def word_count_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored word count current by upserting the words that each tweet file changes."""
     files = read_table(spark, data_dir, "tweet_files").drop("line_id")
-    return run_stream(WordCountUpsert, replay_files(files, "file_no", new_folder(spark, "files")))
+    replay = Replay.by_file(files, "file_no", new_folder(spark, "files"))
+    return run_replay(WordCountUpsert, replay, replay.stream())
 
 
 WORD_COUNT_UPSERT_STREAM_SQL = r"""
@@ -106,6 +107,7 @@ WINDOW ranking AS (ORDER BY count(*) DESC, word)
 """
 
 
+@tidy
 def word_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count neighbouring word pairs through whole books and score how they belong together."""
     return words.neighbouring_pairs(_books(spark, data_dir))
@@ -127,6 +129,7 @@ FROM counts QUALIFY pair_count >= 3
 """
 
 
+@tidy
 def book_key_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten words that best set each book apart from the others."""
     return words.key_words(_books(spark, data_dir))
@@ -154,6 +157,7 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.vocabulary_sizes(_books(spark, data_dir))
 
 
+@tidy
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the collection's topics and give each book's mix of them."""
     return topic_mixtures(_books(spark, data_dir))

@@ -43,12 +43,20 @@ class AppendTable:
 
     def next_batch_id(self) -> int:
         """The number of batches committed so far."""
+        return max(self.batch_ids(), default=-1) + 1
+
+    def batch_ids(self) -> list[int]:
+        """The numbers of the batches whose folders exist, ascending."""
         names = (name for name in self._root.names() if name.startswith(_BATCH_PREFIX))
-        return max((int(name.removeprefix(_BATCH_PREFIX)) for name in names), default=-1) + 1
+        return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
+
+    def folder(self, batch_id: int) -> Location:
+        """Where a batch lies once it is committed."""
+        return self._root / f"{_BATCH_PREFIX}{batch_id}"
 
     def commit(self, rows: DataFrame, batch_id: int) -> bool:
         """Store a batch and return True, or return False if it is already stored."""
-        target = self._folder(batch_id)
+        target = self.folder(batch_id)
         if target.exists():
             # Stateful operators upstream advance only when their output is consumed.
             rows.write.format("noop").mode("append").save()
@@ -66,11 +74,15 @@ class AppendTable:
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows stored under the given batch numbers."""
-        if not batch_ids:
+        return self.read_folders([self.folder(batch_id) for batch_id in batch_ids])
+
+    def read_folders(self, folders: Sequence[Location]) -> DataFrame:
+        """The rows in the folders of some batches, or of some of their partitions."""
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        folders = [self._folder(batch_id).path for batch_id in batch_ids]
-        return reader.load(folders, self._file_format).select(*self.schema.names)
+        paths = [folder.path for folder in folders]
+        return reader.load(paths, self._file_format).select(*self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Keep just the table's columns, in the table's types."""
@@ -81,9 +93,6 @@ class AppendTable:
         """The batches that make up the table once ``batch_count`` of them are committed."""
         return list(range(batch_count))
 
-    def _folder(self, batch_id: int) -> Location:
-        return self._root / f"{_BATCH_PREFIX}{batch_id}"
-
 
 class SnapshotTable(AppendTable):
     """A table that every batch replaces in full.
@@ -105,7 +114,7 @@ class SnapshotTable(AppendTable):
         recent = range(max(0, batch_id + 1 - self.versions_kept), batch_id + 1)
         needed = {part for version in recent for part in self._parts(version + 1)}
         for superseded in self._written - needed:
-            self._folder(superseded).remove()
+            self.folder(superseded).remove()
         self._written &= needed
         return True
 

@@ -38,6 +38,10 @@ class Location:
         """The bytes in this file."""
         return self._file_system.getFileStatus(self._hadoop_path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers treat as hidden."""
         if not self.exists():
@@ -59,12 +63,6 @@ class Location:
         """Delete with all contents. Callers use this only on what they wrote in the same run."""
         self._file_system.delete(self._hadoop_path, True)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        """Date a file, failing where the file system would silently ignore that."""
-        self._file_system.setTimes(self._hadoop_path, epoch_ms, -1)
-        if self._file_system.getFileStatus(self._hadoop_path).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

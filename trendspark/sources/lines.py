@@ -1,22 +1,22 @@
 """Sources of text lines: files, watched folders and sockets. Each yields one column, ``line``."""
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+from trendspark.functions.text import first_csv_field
+from trendspark.sources.numbering import with_source_split
 
 LINE_SCHEMA = "line string"
 
-# The CSV parser fails on a line with more fields than this, even if only the first is wanted.
-_FIRST_FIELD_OPTIONS = {"header": False, "mode": "PERMISSIVE", "maxColumns": 1 << 22}
+# The CSV parser fails on a line with too many fields. No line holds a carriage return, so with that
+# as its separator and quote it passes lines on whole, and their first field is cut out afterwards.
+_WHOLE_LINE_CSV = {"header": False, "sep": "\r\r", "quote": "\r", "escape": "\r"}
 
 
 def read_lines(spark: SparkSession, path: str, first_field: bool = False) -> DataFrame:
     """Read whole lines, or with ``first_field`` only the first CSV field of each line."""
-    return _line_reader(spark.read, first_field).load(path)
+    return _load_lines(spark.read.option("path", path), first_field)
 
 
 def watch_lines(
@@ -26,10 +26,10 @@ def watch_lines(
     first_field: bool = False,
 ) -> DataFrame:
     """Stream the lines of the files that land anywhere below ``folder``, oldest file first."""
-    reader = _line_reader(spark.readStream, first_field).option("path", folder)
+    reader = spark.readStream.option("path", folder)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load()
+    return _load_lines(reader, first_field)
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -39,17 +39,11 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream files of JSON lines in the shape of the ``tweet_feed`` table.
+    """Stream files of JSON lines. A line's ``received_at`` is when its file landed.
 
-    A line is received when its file lands. Text files carry no line numbers, so ``line_id`` is a
-    hash of the file's path and the line, which is the same whenever the file is read but does not
-    follow the order of the lines within a file.
+    Text files carry no line numbers, so jobs give each batch its ids through ``with_line_ids``.
     """
-    return watch_lines(spark, folder, files_per_batch).select(
-        F.xxhash64("_metadata.file_path", "line").alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        "line",
-    )
+    return with_source_split(watch_lines(spark, folder, files_per_batch))
 
 
 def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +51,9 @@ def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def _line_reader(reader: Reader, first_field: bool) -> Reader:
+def _load_lines(reader: DataFrameReader | DataStreamReader, first_field: bool) -> DataFrame:
     reader = reader.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
-    if first_field:
-        return reader.format("csv").options(**_FIRST_FIELD_OPTIONS)
-    return reader.format("text")
+    if not first_field:
+        return reader.load(format="text")
+    lines = reader.load(format="csv", **_WHOLE_LINE_CSV)
+    return lines.select(first_csv_field(F.col("line")).alias("line"))

@@ -1,29 +1,26 @@
 """Restore stored rows to the files they were captured from, to run file-based jobs over history."""
 
-import math
-import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.text import with_line_breaks_as
+from trendspark.operators.ranking import ROW_BITS
 from trendspark.session import shuffle_width
 from trendspark.sources.filesystem import Location
 from trendspark.sources.tables import stream_parquet
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-def export_lines(rows: DataFrame, column: str, folder: str, file_column: str | None = None) -> str:
-    """Write the non-null values of a column as text files, and return the folder.
 
-    With ``file_column``, rows that share its value go into one file, or into several if huge.
-    """
+def export_lines(rows: DataFrame, column: str, folder: str) -> str:
+    """Write the non-null values of a column as text files, and return the folder."""
     line = with_line_breaks_as(F.col(column), "\n")
-    present = rows.where(F.col(column).isNotNull())
-    if file_column is None:
-        present.select(line).write.text(folder)
-    else:
-        _one_file_per_value(present.select(line, file_column), file_column).text(folder)
+    # Readers drop a mark that opens a file, so a line that has its own needs a second one there.
+    opens_file = F.monotonically_increasing_id() % (1 << ROW_BITS) == 0
+    mark = F.when(opens_file & F.col(column).startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    rows.where(F.col(column).isNotNull()).select(F.concat_ws("", mark, line)).write.text(folder)
     return folder
 
 
@@ -33,38 +30,54 @@ def export_csv(rows: DataFrame, header: Sequence[str], folder: str) -> str:
     return folder
 
 
-def replay_files(rows: DataFrame, file_column: str, folder: str) -> DataFrame:
-    """Stream rows as one file per value of an integer column: one file per batch, ascending.
+class Replay:
+    """Files that are held back and let into the ``watched`` folder one batch at a time.
 
-    A value with more rows than suit one task comes as several files in a row.
+    Any number of tasks write a batch's files, and one rename releases them all, so a stream sees a
+    batch whole at any size. Batches go by ascending ``batch_no``.
     """
-    _one_file_per_value(rows, file_column).parquet(folder)
-    root = Location(rows.sparkSession, folder)
-    parts = sorted(root.names(), key=lambda name: int(name.partition("=")[2]))
-    _date_in_order([root / part / name for part in parts for name in (root / part).names()])
-    return stream_parquet(rows.sparkSession, folder, rows.schema, maxFilesPerTrigger=1)
-
-
-def replay_in_order(
-    rows: DataFrame, order: Sequence[str], folder: str, batches: int = 2
-) -> DataFrame:
-    """Stream rows in about ``batches`` batches, none holding a row that sorts after a later one."""
-    spark = rows.sparkSession
-    rows.repartitionByRange(max(batches, shuffle_width(spark)), *order).write.parquet(folder)
-    root = Location(spark, folder)
-    names = sorted(root.names(), key=lambda name: int(name.split("-")[1]))
-    _date_in_order([root / name for name in names])
-    files_per_batch = max(1, math.ceil(len(names) / batches))
-    return stream_parquet(spark, folder, rows.schema, maxFilesPerTrigger=files_per_batch)
-
-
-def _one_file_per_value(rows: DataFrame, column: str) -> DataFrameWriter:
-    """Unlike repartitioning, rebalancing splits a value that exceeds the advisory task size."""
-    return rows.hint("rebalance", column).write.option("maxRecordsPerFile", 0).partitionBy(column)
-
-
-def _date_in_order(files: Sequence[Location]) -> None:
-    """Date the files a second apart, since a file stream takes the oldest first."""
-    first_second = int(time.time()) - len(files)
-    for second, file in enumerate(files, first_second):
-        file.set_modified(second * 1000)
+
+    def __init__(self, rows: DataFrame, folder: str, file_format: str = "parquet") -> None:
+        root = Location(rows.sparkSession, folder)
+        self._held, self._watched = root / "held", root / "watched"
+        self._schema = rows.drop("batch_no").schema
+        rows.write.save(self._held.path, file_format, partitionBy="batch_no")
+        self._watched.make_folder()
+        self._waiting = sorted(self._held.names(), key=lambda name: -int(name.partition("=")[2]))
+        self.watched = self._watched.path
+
+    @classmethod
+    def by_file(cls, rows: DataFrame, file_column: str, folder: str) -> "Replay":
+        """One batch of rows per value of an integer column."""
+        return cls(_per_file(rows, file_column, "*"), folder)
+
+    @classmethod
+    def of_lines(cls, rows: DataFrame, column: str, file_column: str, folder: str) -> "Replay":
+        """One batch of text files, with a column's non-null values, per value of another."""
+        present = rows.where(F.col(column).isNotNull())
+        line = with_line_breaks_as(F.col(column), "\n").alias("line")
+        return cls(_per_file(present, file_column, line), folder, "text")
+
+    @classmethod
+    def in_order(cls, rows: DataFrame, order: Sequence[str], folder: str, batches: int) -> "Replay":
+        """About ``batches`` batches, none holding a row that sorts after one of a later batch."""
+        files_per_batch = max(1, shuffle_width(rows.sparkSession) // 2)
+        ranged = rows.repartitionByRange(batches * files_per_batch, *order)
+        batch_no = F.expr(f"spark_partition_id() div {files_per_batch}")
+        return cls(ranged.withColumn("batch_no", batch_no), folder)
+
+    def stream(self) -> DataFrame:
+        """The released rows of a replay in parquet."""
+        spark = self._held.spark
+        return stream_parquet(spark, self.watched, self._schema, recursiveFileLookup=True)
+
+    def release_next(self) -> None:
+        """Let the next batch in, if any is left."""
+        if self._waiting:
+            name = self._waiting.pop()
+            (self._held / name).rename(self._watched / name)
+
+
+def _per_file(rows: DataFrame, file_column: str, content: Column | str) -> DataFrame:
+    """Unlike repartitioning, rebalancing splits a file that exceeds the advisory task size."""
+    return rows.select(content, F.col(file_column).alias("batch_no")).hint("rebalance", "batch_no")

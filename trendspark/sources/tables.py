@@ -1,5 +1,7 @@
 """The stored tables: one ``<name>.parquet`` file or folder each, under a common folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,7 @@ SCHEMAS = {
     "hero_names": "line_id bigint, line string",
     "book_lines": "line_id bigint, book_id bigint, line string",
     "tweet_feed": "line_id bigint, received_at timestamp, line string",
+    "connection_lines": "line_id bigint, connection_no bigint, received_at timestamp, line string",
     "tweet_files": "line_id bigint, file_no bigint, tweet string",
     "tweet_topic": (
         "topic string, partition_no bigint, offset_no bigint, sent_at timestamp, payload binary"
@@ -38,6 +41,12 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first file below a path opens with the mark of the parquet format."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return any(marked for (marked,) in lines.selectExpr("startswith(value, 'PAR1')").take(1))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan a table with its declared schema. ``spread`` suits lines that are costly to process."""
     path = table_path(data_dir, name)
@@ -48,11 +57,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table in place as a stream, in batches of a few row groups per core."""
     path = table_path(data_dir, name)
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    rows = stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=batch_bytes)
+    rows = stream_parquet(spark, path, SCHEMAS[name], maxBytesPerTrigger=_batch_bytes(spark))
     return _spread_over_cores(rows, path) if spread else rows
 
 
+def batch_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many batches of the size that ``stream_table`` takes the table fills."""
+    size = Location(spark, table_path(data_dir, name)).total_size()
+    return max(1, math.ceil(size / _batch_bytes(spark)))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, **options: object
 ) -> DataFrame:
@@ -64,6 +78,10 @@ def stream_parquet(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _spread_over_cores(lines: DataFrame, path: str) -> DataFrame:
     """Shuffle a single file that may be one row group, and so one task; leave the rest alone."""
     table = Location(lines.sparkSession, path)

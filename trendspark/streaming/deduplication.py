@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, in the batch where the key first occurs; needs the update output mode.
 
     Unlike ``dropDuplicates`` this combines copies ahead of the shuffle, so a flood of them is
-    harmless, and the ``aggregates`` decide which copy's values count. In a stream the current time
-    is that of the batch and is restored on a replay, so it tells a new key from a known one.
+    harmless. In a stream the current time is that of the batch and is restored on a replay, so it
+    tells a new key from a known one.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return stamped.groupBy(*keys).agg(is_new, *aggregates).where("_is_new").drop("_is_new")
+    return stamped.groupBy(*keys).agg(is_new).where("_is_new").drop("_is_new")

@@ -1,11 +1,14 @@
 """Sittings and retweet matches over a stream of parsed tweets, however late they arrive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.skew import lookup
-from trendspark.sources.batch_tables import AppendTable, MergeTable
+from trendspark.scratch import materialize
+from trendspark.sources.batch_tables import MergeTable
 from trendspark.streaming.deduplication import first_arrivals
 from trendspark.streaming.job import StreamJob
 
@@ -64,24 +67,31 @@ class RetweetMatches(StreamJob):
     """Appends each pair of a tweet and a prompt retweet, in the batch that brings the later one.
 
     A stream-to-stream join would keep all retweets of a viral tweet in one state partition for
-    ever. Here both sides are stored as ids and times, and a batch joins the stored rows in its own
-    range of ids; since ids rise with time, that skips most of the history.
+    ever. Here both sides are stored as ids and times, sorted by the ``slot`` of time in which they
+    were posted. A match spans two neighbouring slots at most, so a batch reads only the slots
+    around its own, however old the tweets that it names, and joins only rows with its own ids.
     """
 
+    listed_slots_limit = 2000
+
     def __init__(self, spark: SparkSession, output: str, within_minutes: int = 60) -> None:
         self.sightings = MergeTable(
             spark,
             f"{output}/sightings",
-            "tweet_id bigint, retweet_id bigint, posted_ms bigint, seen_in bigint",
+            "slot bigint, tweet_id bigint, retweet_id bigint, posted_ms bigint, seen_in bigint",
             _first_sightings,
         )
-        self.matches = AppendTable(
-            spark, f"{output}/matches", "tweet_id bigint, retweet_id bigint, delay_ms bigint"
+        self.matches = MergeTable(
+            spark,
+            f"{output}/matches",
+            "tweet_id bigint, retweet_id bigint, delay_ms bigint",
+            lambda rows: rows.distinct(),
         )
         self.within_ms = within_minutes * _MINUTE_MS
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset=["tweet_id", "posted_ms"]).selectExpr(
+            f"posted_ms div {max(self.within_ms, 1)} AS slot",
             "coalesce(original_id, tweet_id) AS tweet_id",
             "IF(original_id IS NULL, NULL, tweet_id) AS retweet_id",
             "posted_ms",
@@ -89,16 +99,12 @@ class RetweetMatches(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.sightings.commit(batch.distinct().withColumn("seen_in", F.lit(batch_id)), batch_id)
-
-        fresh = self.sightings.read_batches([batch_id])
-        lowest, highest = fresh.agg(F.min("tweet_id"), F.max("tweet_id")).first()
-        known = self.sightings.read_unmerged(before=batch_id + 1)
-        nearby = known.where(F.col("tweet_id").between(lowest, highest))
-        originals = nearby.where("retweet_id IS NULL").selectExpr(
+        involved = materialize(self.involved_in(batch_id))
+        originals = involved.where("retweet_id IS NULL").selectExpr(
             "tweet_id", "posted_ms AS original_ms", "seen_in AS original_seen_in"
         )
         matches = (
-            lookup(nearby.where("retweet_id IS NOT NULL"), originals, "tweet_id")
+            lookup(involved.where("retweet_id IS NOT NULL"), originals, "tweet_id")
             .withColumn("delay_ms", F.col("posted_ms") - F.col("original_ms"))
             .where(F.col("delay_ms").between(0, self.within_ms))
             .groupBy("tweet_id", "retweet_id", "delay_ms")
@@ -106,9 +112,29 @@ class RetweetMatches(StreamJob):
         )
         self.matches.commit(matches.where(F.col("completed_in") == batch_id), batch_id)
 
+    def involved_in(self, batch_id: int) -> DataFrame:
+        """A stored batch's sightings, with the earlier ones that they could match or repeat."""
+        fresh = self.sightings.read_batches([batch_id]).where(F.col("seen_in") == batch_id)
+        if not batch_id:
+            return fresh
+        nearby = self.sightings.read_unmerged(before=batch_id)
+        slots = fresh.select(F.explode(F.expr("sequence(slot - 1, slot + 1)"))).distinct()
+        listed = [slot for (slot,) in slots.take(self.listed_slots_limit + 1)]
+        if len(listed) <= self.listed_slots_limit:
+            nearby = nearby.where(F.col("slot").isin(listed))
+
+        is_original = F.col("retweet_id").isNull()
+        retweets = nearby.where(~is_original)
+        named = materialize(fresh.select("tweet_id").distinct())
+        originals = lookup(nearby.where(is_original), named, "tweet_id", "left_semi")
+        waiting = lookup(retweets, fresh.where(is_original), "tweet_id", "left_semi")
+        repeated = lookup(retweets, fresh.where(~is_original), "retweet_id", "left_semi")
+        return reduce(DataFrame.unionByName, [fresh, originals, waiting, repeated])
+
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, ["tweet_id", "retweet_id", "posted_ms"], seen_in="min(seen_in)")
+    sighting = ["slot", "tweet_id", "retweet_id", "posted_ms"]
+    return aggregate(rows, sighting, seen_in="min(seen_in)").orderBy(*sighting)

@@ -1,4 +1,4 @@
-"""Jobs that take the raw feed (``line_id``, ``received_at``, ``line``) and pass it on or store it.
+"""Jobs that take the raw feed, from a table or ``watch_feed``, and pass it on or store it.
 
 Each parses a line once and sets the lines that it cannot use aside in ``<output>/rejects``.
 """
@@ -14,6 +14,7 @@ from trendspark.operators.grouping import latest
 from trendspark.sources.batch_tables import AppendTable, MergeTable
 from trendspark.sources.broker import Topic
 from trendspark.sources.lines import watch_lines
+from trendspark.sources.numbering import with_line_ids
 from trendspark.streaming.job import StreamJob
 
 TWEETS_PER_FILE = 100_000
@@ -34,9 +35,9 @@ class FeedRelay(StreamJob):
         self.rejects = AppendTable(spark, f"{output}/rejects", REJECT_SCHEMA)
         self.subscription = subscription
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        is_reject = F.col("text").isNull()
-        wanted = parse_feed(stream).where(is_reject | self.subscription.matches())
+    def prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed, is_reject = parse_feed(with_line_ids(batch, batch_id)), F.col("text").isNull()
+        wanted = parsed.where(is_reject | self.subscription.matches())
         rejected_line = F.when(is_reject, F.col("line")).alias("line")
         return wanted.select("line_id", "text", "reason", rejected_line)
 
@@ -110,8 +111,8 @@ class TweetTable(StreamJob):
         schema = f"{_TWEET_SCHEMA}, deleted boolean, received_at timestamp, line_id bigint"
         self.table = MergeTable(spark, f"{output}/tweets", schema, _newest_per_tweet)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_feed(stream).withColumns(
+    def prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = parse_feed(with_line_ids(batch, batch_id)).withColumns(
             {
                 "tweet_id": F.when(F.col("text").isNotNull(), F.col("tweet_id")),
                 "posted_at": F.timestamp_millis("posted_ms"),

@@ -1,10 +1,12 @@
 """What all streaming jobs share: starting, checkpointing and catching up."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendspark.scratch import scratch_scope
 from trendspark.session import default_settings
 from trendspark.sources.batch_tables import AppendTable
 from trendspark.sources.filesystem import Location
@@ -40,6 +42,10 @@ class StreamJob(ABC):
         """The part of the job that runs on the stream itself."""
         return stream
 
+    def prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Steps that a stream does not allow, applied to each batch before it is cached."""
+        return batch
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Commit one batch of the transformed stream."""
@@ -55,6 +61,7 @@ class StreamJob(ABC):
         interval: str | None = None,
         available_now: bool = False,
         show_rows: int = 0,
+        after_batch: Callable[[], None] = lambda: None,
     ) -> StreamingQuery:
         """Start or resume the job.
 
@@ -64,14 +71,17 @@ class StreamJob(ABC):
         self._check_pairing(Location(stream.sparkSession, checkpoint))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            if self.rereads_batch:
-                batch.persist()
-            try:
-                self.write_batch(batch, batch_id)
-            finally:
-                batch.unpersist()
+            with scratch_scope():
+                batch = self.prepare(batch, batch_id)
+                if self.rereads_batch:
+                    batch.persist()
+                try:
+                    self.write_batch(batch, batch_id)
+                finally:
+                    batch.unpersist()
             if show_rows:
                 self.preview().show(show_rows, truncate=False)
+            after_batch()
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         return _launch(stream, writer.foreachBatch(on_batch), checkpoint, interval, available_now)
@@ -81,6 +91,16 @@ class StreamJob(ABC):
         self.start(stream, checkpoint, available_now=True).awaitTermination()
         return self.result()
 
+    def replay(self, stream: DataFrame, checkpoint: str, release: Callable[[], None]) -> DataFrame:
+        """Process input that ``release`` lets in batch by batch, stop, and return the result."""
+        release()
+        query = self.start(stream, checkpoint, after_batch=release)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return self.result()
+
     def preview(self) -> DataFrame:
         """The result in the order in which it is printed."""
         return self.result()

@@ -18,6 +18,7 @@ from trendspark.functions.text import line_pieces
 from trendspark.operators.grouping import latest, summed
 from trendspark.sources.batch_tables import MergeTable, SnapshotTable
 from trendspark.sources.broker import Topic
+from trendspark.sources.numbering import with_line_ids
 from trendspark.streaming.deduplication import first_arrivals
 from trendspark.streaming.job import StreamJob
 
@@ -43,7 +44,10 @@ class HashtagTrend(RunningTagCount):
         self.counts.commit(batch.orderBy(most_used_first()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read().orderBy(most_used_first())
+        return self.counts.read()
+
+    def preview(self) -> DataFrame:
+        return self.result().orderBy(most_used_first())
 
 
 class TrendBoard(RunningTagCount):
@@ -100,7 +104,7 @@ def newest_complete_set(records: DataFrame) -> DataFrame:
 class BoardHistory(StreamJob):
     """Takes ``file_no`` and ``tweet``, one file per batch, and keeps the board after each file.
 
-    A huge file may come in several batches, each of which replaces that file's board.
+    Should a later batch bring more lines under the same number, that file's board is replaced.
     """
 
     output_mode = "complete"
@@ -133,9 +137,14 @@ class BoardHistory(StreamJob):
 
 
 class DeduplicatedTrend(StreamJob):
-    """Takes parsed tweets in order of arrival, and counts each id once with retweets apart."""
+    """Takes parsed tweets in order of arrival, and counts each id once with retweets apart.
+
+    The state holds nothing but the ids seen. A batch brings its deliveries and, marked
+    ``is_debut``, those of their ids that are new.
+    """
 
     output_mode = "update"
+    rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = "tweet_word string, original_count bigint, retweet_count bigint"
@@ -143,17 +152,22 @@ class DeduplicatedTrend(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         tags = F.filter(line_pieces(F.col("text")), lambda piece: piece.contains("#"))
-        delivery = F.struct(
-            "received_at",
-            "line_id",
+        identified = stream.where(F.col("tweet_id").isNotNull())
+        origin = ["line_id"] if "line_id" in stream.columns else ["file", "split"]
+        deliveries = identified.select(
+            *("tweet_id", "received_at", *origin),
             F.col("original_id").isNotNull().alias("is_retweet"),
             F.array_join(tags, " ").alias("tags"),
         )
-        identified = stream.where(F.col("tweet_id").isNotNull())
-        return first_arrivals(identified, ["tweet_id"], F.min(delivery).alias("first"))
+        debuts = first_arrivals(identified, ["tweet_id"]).withColumn("is_debut", F.lit(True))
+        return deliveries.unionByName(debuts, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        added = text_tags(batch.select("first.*"), "tags").selectExpr(
+        deliveries = with_line_ids(batch.where("is_debut IS NULL"), batch_id)
+        first = F.min(F.struct("received_at", "line_id", "is_retweet", "tags")).alias("first")
+        firsts = deliveries.groupBy("tweet_id").agg(first)
+        counted = firsts.join(batch.where("is_debut"), "tweet_id", "left_semi")
+        added = text_tags(counted.select("first.*"), "tags").selectExpr(
             "tweet_word",
             "bigint(NOT is_retweet) AS original_count",
             "bigint(is_retweet) AS retweet_count",
