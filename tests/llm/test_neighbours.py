@@ -32,8 +32,7 @@ def test_probing_retrieves_every_code_within_the_radius():
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
     for radius, found in enumerate(MultiIndex(vectors, rotation).probe(vectors[0])):
         retrieved += found.tolist()
-        assert set(np.flatnonzero(distances <= radius)) <= set(retrieved)
-        assert radius > 8 or len(retrieved) < len(vectors) / 10
+        assert sorted(retrieved) == np.flatnonzero(distances <= radius).tolist()
     assert sorted(retrieved) == list(range(len(vectors)))
 
 

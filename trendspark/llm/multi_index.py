@@ -7,6 +7,7 @@ substring finds all such codes.
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 
@@ -55,6 +56,21 @@ def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray,
     return rows[order], scores[order]
 
 
+class _Table:
+    """The rows under each value of one substring."""
+
+    def __init__(self, substrings: np.ndarray) -> None:
+        self._rows = np.argsort(substrings, kind="stable")
+        self._sizes = np.bincount(substrings, minlength=1 << SUBSTRING_BITS).astype(np.int32)
+        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+        self._filled = self._sizes > 0
+
+    def rows_in(self, buckets: np.ndarray) -> np.ndarray:
+        """The rows of all the given values."""
+        buckets = buckets.compress(self._filled.take(buckets))
+        return self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))
+
+
 class MultiIndex:
     """Vectors with one table per substring of their codes."""
 
@@ -63,32 +79,29 @@ class MultiIndex:
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         self._shortest, self._longest = norms.min(), norms.max()
 
-        substrings = binary_codes(vectors, rotation).T
-        self._rows = np.argsort(substrings, axis=1, kind="stable")
-        self._sizes = [np.bincount(table, minlength=1 << SUBSTRING_BITS) for table in substrings]
-        self._starts = [np.cumsum(sizes) - sizes for sizes in self._sizes]
+        self._substrings = binary_codes(vectors, rotation).T.copy()
+        self._tables = [_Table(substrings) for substrings in self._substrings]
         flips = np.arange(1 << SUBSTRING_BITS)
         self._flips = [flips[np.bitwise_count(flips) == n] for n in range(SUBSTRING_BITS + 1)]
 
     def probe(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """For Hamming radius 0, 1, 2 and on, new rows; all within the radius have come by then.
+        """For Hamming distance 0, 1, 2 and on, exactly the rows whose codes lie that far away.
 
         One more bit of radius takes one more bit around the substring in just one of the tables.
+        Rows that a probe turns up early wait until the radius has reached their whole code.
         """
-        code = binary_codes(query[None], self._rotation)[0].tolist()
-        unseen = np.ones(len(self._vectors), bool)
-        for flips in self._flips:
-            for table, substring in enumerate(code):
-                buckets = flips ^ substring
-                buckets = buckets[self._sizes[table][buckets] > 0]
-                places = ranges(self._starts[table][buckets], self._sizes[table][buckets])
-                rows = self._rows[table][places]
-                rows = rows[unseen[rows]]
-                unseen[rows] = False
-                yield rows
+        code = binary_codes(query[None], self._rotation)[0]
+        distances = np.full(len(self._vectors), -1, np.int16)
+        probes = product(self._flips, zip(self._tables, code.tolist()))
+        for radius, (flips, (table, substring)) in enumerate(probes):
+            rows = table.rows_in(flips ^ substring)
+            rows = rows.compress(distances.take(rows) < 0)
+            differing = np.bitwise_count(self._substrings.take(rows, axis=1) ^ code[:, None])
+            distances[rows] = differing.sum(axis=0, dtype=np.int16)
+            yield np.flatnonzero(distances == radius)
 
     def search(self, query: np.ndarray, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` retrieved rows by exact inner product, with those products.
+        """Of the rows within a Hamming radius, the best ``k`` by exact inner product, with those.
 
         The radius grows until it is ``margin`` standard deviations beyond the distance expected of
         any vector that could still beat the k-th best. So it suits itself to each query, and no
@@ -97,7 +110,7 @@ class MultiIndex:
         rows, scores, enough = np.empty(0, np.intp), np.empty(0), math.inf
         for radius, found in enumerate(self.probe(query)):
             if len(found):
-                found_scores = inner_products(self._vectors[found], query)
+                found_scores = inner_products(self._vectors.take(found, axis=0), query)
                 rows, scores = best_rows(np.append(rows, found), np.append(scores, found_scores), k)
                 if len(rows) == k:
                     enough = self._radius_to_beat(scores[-1] / np.linalg.norm(query), margin)

@@ -27,7 +27,7 @@ _Searcher = Callable[[np.ndarray], Callable[[np.ndarray, int], tuple[np.ndarray,
 
 
 class VectorTable:
-    """The usable rows of a table (vec_id, embedding), stored in double precision.
+    """The usable rows of a table (vec_id, embedding), stored for several passes.
 
     A row takes no part if its id or vector is null, or the vector is zero or has a null or
     non-finite component. Of the rows that share an id the least vector stands for it. Vectors
@@ -35,7 +35,7 @@ class VectorTable:
     """
 
     def __init__(self, embeddings: DataFrame) -> None:
-        vector = F.col("embedding").cast("array<double>")
+        vector = F.col("embedding")
         finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
         usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
         self.rows, measured = materialize_measured(
@@ -61,8 +61,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
 
-    The greatest inner product comes first and ties go to the smaller id. A query is never given
-    its own id, and gets all other rows if there are fewer than ``k``.
+    The greatest inner product, in double precision, comes first and ties go to the smaller id. A
+    query is never given its own id, and gets all other rows if there are fewer than ``k``.
 
     The rotation behind the codes, of 16 bits per substring, is learned from the ``sample_rows``
     vectors with the least hashes of their ids. Every vector is indexed. Greater ``margin`` widens
@@ -146,7 +146,7 @@ def _search_tiles(
 
 def _matrix(table: pa.Table, dimensions: int) -> np.ndarray:
     lists = table["vector"].combine_chunks()
-    values = lists.flatten().to_numpy()
+    values = lists.flatten().cast(pa.float64()).to_numpy()
     if len(values) == len(lists) * dimensions:
         return values.reshape(len(lists), dimensions)
     matrix = np.zeros((len(lists), dimensions))
