@@ -20,6 +20,8 @@ def text_portions(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[rows]
+    # The worker lives on for other tasks, and Arrow would keep its freed memory from them.
+    pa.default_memory_pool().release_unused()
 
 
 def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

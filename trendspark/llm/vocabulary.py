@@ -21,7 +21,7 @@ from trendspark.llm.batches import text_portions, unpack
 from trendspark.llm.bloom import MULTIPLIER
 from trendspark.scratch import materialize_measured
 
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 4 << 20
 
 _SHAPE_BITS = 12
 _SHAPES = 1 << _SHAPE_BITS
