@@ -15,15 +15,13 @@ _MAX_SALTS = 1024
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table is small, on disk and in memory, and the session permits broadcasts.
+    """Whether a stored table is small on disk, by the session's threshold too, and in memory.
 
     Small files can hold millions of wide rows that compress well, so their rows are measured too.
     """
     spark = stored.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
     files = stored.inputFiles()
-    room = BROADCAST_BYTES
+    room = min(BROADCAST_BYTES, spark._jconf.autoBroadcastJoinThreshold())
     for path in files:
         room -= Location.from_uri(spark, path).size()
         if room < 0:
