@@ -16,10 +16,9 @@ from trendspark.plans.common import (
     store,
     stream_feed,
     stream_tweets,
-    tidy,
 )
 from trendspark.plans.shared_sql import FEED_TABLES, PAYLOAD_TEXT
-from trendspark.scratch import new_folder
+from trendspark.scratch import new_folder, tidy
 from trendspark.sources.broker import TWEET_TOPIC, StoredTopic
 from trendspark.sources.tables import read_table, stream_table
 from trendspark.streaming.archive import TopicArchive

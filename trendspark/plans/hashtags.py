@@ -20,10 +20,9 @@ from trendspark.plans.common import (
     store,
     stream_feed,
     stream_records,
-    tidy,
 )
 from trendspark.plans.shared_sql import FEED_TABLES, PAYLOAD_TEXT, first_fields
-from trendspark.scratch import new_folder
+from trendspark.scratch import new_folder, tidy
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
 from trendspark.sources.lines import read_lines, watch_lines
 from trendspark.sources.replay import Replay, export_lines

@@ -8,8 +8,8 @@ from trendspark.functions.text import without_last_character
 from trendspark.graph import betweenness, centrality, cohesion, similarity, strangers, traversal
 from trendspark.graph.network import Graph
 from trendspark.models.link_prediction import LinkModel
-from trendspark.plans.common import store, tidy
-from trendspark.scratch import materialize, new_folder
+from trendspark.plans.common import store
+from trendspark.scratch import materialize, new_folder, tidy
 from trendspark.sources.lines import read_lines
 from trendspark.sources.replay import export_lines
 from trendspark.sources.tables import read_table

@@ -7,8 +7,8 @@ from trendspark.analytics.rating_exports import EXPORT_HEADER, ExportLedger, Rat
 from trendspark.models.rating_prediction import BiasModel, hold_out_latest
 from trendspark.models.recommendation import recommend
 from trendspark.models.taste import taste_clusters
-from trendspark.plans.common import catch_up, tidy
-from trendspark.scratch import new_folder
+from trendspark.plans.common import catch_up
+from trendspark.scratch import new_folder, tidy
 from trendspark.sources.lines import read_csv_with_header
 from trendspark.sources.replay import export_csv
 from trendspark.sources.tables import read_table, stream_table

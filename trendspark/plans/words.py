@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.analytics import words
 from trendspark.models.topics import topic_mixtures
-from trendspark.plans.common import run_replay, run_stream, tidy
+from trendspark.plans.common import run_replay, run_stream
 from trendspark.plans.shared_sql import first_fields
-from trendspark.scratch import new_folder
+from trendspark.scratch import new_folder, tidy
 from trendspark.sources.lines import read_lines
 from trendspark.sources.replay import Replay, export_lines
 from trendspark.sources.tables import read_table, stream_table

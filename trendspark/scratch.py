@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,8 @@ from trendspark.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Report = Callable[[SparkSession, str], DataFrame]
+
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -94,3 +97,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Compute ``rows`` once, together with named aggregates over them."""
     return Scratch().write_measured(rows, **measures)
+
+
+def tidy(report: Report) -> Report:
+    """Have a report of many steps store its result and remove its intermediate tables."""
+
+    @wraps(report)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        result = Scratch()
+        with scratch_scope():
+            return result.write(report(spark, data_dir))
+
+    return run
