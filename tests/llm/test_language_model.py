@@ -39,9 +39,10 @@ def paths(model, sequence):
         yield path, model.start[path[0]] * moves * model.emission[sequence, path].prod()
 
 
-@pytest.fixture(params=[1 << 20, 9])
+@pytest.fixture(params=[(999, 9, 9), (9, 9, 9), (999, 2, 2), (9, 3, 1)], ids=str)
 def small_model(request, monkeypatch):
-    monkeypatch.setattr(hmm, "_CELLS_AT_ONCE", request.param)
+    for name, size in zip(["_CELLS_AT_ONCE", "_LONGEST_UNCUT", "_STRETCH_TOKENS"], request.param):
+        monkeypatch.setattr(hmm, name, size)
     draw = np.random.default_rng(7).dirichlet
     return hmm.Hmm(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3).T)
 
@@ -62,9 +63,9 @@ def test_expected_counts_weigh_all_paths(small_model):
 
 
 def test_scores_do_not_depend_on_partitions_or_on_what_is_broadcast(spark, no_broadcasts):
-    odd = [None, "", " \t\n", "A a\x0bÀ à\xa0b", "x" * 1000, "the " * 200]
+    odd = [None, "", " \t\n", "A a\x0bÀ à\xa0b", "x" * 1000, "the " * 50_000]
     training = odd + [prose(n, 60, "abc") for n in range(40)]
-    docs = [*enumerate(training), *[(None, "never seen ab")] * 2, (1, prose(0, 30_000, "abcd"))]
+    docs = [*enumerate(training), *[(None, "never seen ab")] * 2, (1, prose(0, 300_000, "abcd"))]
     table = texts_frame(spark, enumerate(training))
     models = [
         train_language_model(table.coalesce(1), states=3, iterations=2),

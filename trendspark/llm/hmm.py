@@ -1,6 +1,8 @@
 """The arithmetic of a hidden Markov model on the sequences of one task.
 
-Sequences are laid out step by step, longest first, so one matrix product advances all of them.
+Sequences are laid out step by step, longest first, so one matrix product advances all of them. A
+very long one is cut into stretches, which are told exactly what the rest of it says about their
+first and last states. So results do not depend on the cuts, and memory does not depend on length.
 """
 
 from collections.abc import Iterator
@@ -11,8 +13,10 @@ import numpy as np
 
 from trendspark.llm.batches import portions, ranges
 
-# Posteriors are held for about this many pairs of a token and a state, or for one longer sequence.
+# Probabilities are held for about this many pairs of a token and a state.
 _CELLS_AT_ONCE = 1 << 23
+_LONGEST_UNCUT = 1 << 15
+_STRETCH_TOKENS = 1 << 9
 
 
 class Hmm(NamedTuple):
@@ -23,12 +27,19 @@ class Hmm(NamedTuple):
     emission: np.ndarray
 
 
-class _Layout(NamedTuple):
-    """Tokens in the order of their steps: each one's symbol and sequence, and where steps begin."""
+class _Stretches(NamedTuple):
+    """Runs of tokens, each within one sequence.
+
+    ``before`` is the distribution of the state before a stretch given the earlier tokens, and zero
+    where a sequence begins. ``after`` is proportional to the chance of the later tokens given the
+    stretch's last state.
+    """
 
-    symbols: np.ndarray
     sequences: np.ndarray
-    steps: list[int]
+    starts: np.ndarray
+    lengths: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
 def initial_model(frequencies: np.ndarray, states: int, seed: int) -> Hmm:
@@ -51,45 +62,72 @@ def reestimated(counts: np.ndarray, frequencies: np.ndarray) -> Hmm:
 def log10_likelihoods(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The exact log10 probability of each non-empty sequence between two consecutive bounds."""
     totals = np.zeros(len(bounds) - 1)
-    for layout in _layouts(symbols, bounds, len(model.start)):
-        scales = _forward(model, layout)[1]
-        totals += np.bincount(layout.sequences, np.log10(scales), len(totals))
+    for stretches in _groups(model, symbols, bounds):
+        members, places, steps = _step_order(stretches.starts, stretches.lengths)
+        scales = _forward(model, symbols[places], steps, stretches.before)[1]
+        totals += np.bincount(stretches.sequences[members], np.log10(scales), len(totals))
     return totals
 
 
 def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Baum-Welch's expected uses of every parameter, as the rows of the model's three arrays."""
-    states = len(model.start)
-    counts = np.zeros((1 + states + len(model.emission), states))
-    for layout in _layouts(symbols, bounds, states):
-        beliefs = _forward(model, layout)[0]
-        counts[1 : 1 + states] += _smooth(model, layout, beliefs)
-        counts[0] += beliefs[: layout.steps[1]].sum(axis=0)
-        counts[1 + states :] += _sums_by_symbol(layout.symbols, beliefs, len(model.emission))
-        del beliefs
-    return counts
-
-
-def _layouts(symbols: np.ndarray, bounds: np.ndarray, states: int) -> Iterator[_Layout]:
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths, kind="stable")
-    for some in portions(lengths[longest_first], _CELLS_AT_ONCE // states):
-        chosen = longest_first[some]
-        running = len(chosen) - np.cumsum(np.bincount(lengths[chosen]))[:-1]
-        sequences = chosen[ranges(np.zeros_like(running), running)]
-        places = bounds[sequences] + np.repeat(np.arange(len(running)), running)
-        yield _Layout(symbols[places], sequences, [0, *np.cumsum(running).tolist()])
-
-
-def _forward(model: Hmm, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
+    return sum(_counts(model, symbols, stretches) for stretches in _groups(model, symbols, bounds))
+
+
+def _groups(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Stretches]:
+    """All tokens as stretches, in groups of bounded size with their longest stretch first."""
+    lengths, states = np.diff(bounds), len(model.start)
+    uncut = np.flatnonzero(lengths <= _LONGEST_UNCUT)
+    shape = (len(uncut), states)
+    parts = [_Stretches(uncut, bounds[uncut], lengths[uncut], np.zeros(shape), np.ones(shape))]
+    for sequence in np.flatnonzero(lengths > _LONGEST_UNCUT):
+        parts.append(_cut(model, symbols, sequence, *bounds[sequence : sequence + 2]))
+
+    stretches = _Stretches(*map(np.concatenate, zip(*parts)))
+    longest_first = np.argsort(-stretches.lengths, kind="stable")
+    for some in portions(stretches.lengths[longest_first], _CELLS_AT_ONCE // states):
+        yield _Stretches(*(field[longest_first[some]] for field in stretches))
+
+
+def _cut(model: Hmm, symbols: np.ndarray, sequence: int, start: int, end: int) -> _Stretches:
+    """Reduce each stretch to one matrix from its first state to its last, and chain those."""
+    starts, states = np.arange(start, end, _STRETCH_TOKENS), len(model.start)
+    lengths = np.minimum(end - starts, _STRETCH_TOKENS)
+    through = np.eye(states) * model.emission[symbols[starts], None]
+    for step in range(1, _STRETCH_TOKENS):
+        running = through[: np.count_nonzero(lengths > step)]
+        running[:] = running @ model.transition
+        running *= model.emission[symbols[starts[: len(running)] + step], None]
+        running /= running.sum(axis=(1, 2), keepdims=True)
+
+    before, after = np.zeros((len(starts), states)), np.ones((len(starts), states))
+    expected = model.start
+    for index in range(1, len(starts)):
+        before[index] = _normalized(expected @ through[index - 1])
+        expected = before[index] @ model.transition
+        after[-1 - index] = _normalized(model.transition @ through[-index] @ after[-index])
+    return _Stretches(np.full(len(starts), sequence), starts, lengths, before, after)
+
+
+def _step_order(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """Each token's stretch and place in the order of the steps, and where each step begins."""
+    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    members = ranges(np.zeros_like(running), running)
+    places = starts[members] + np.repeat(np.arange(len(running)), running)
+    return members, places, [0, *np.cumsum(running).tolist()]
+
+
+def _forward(
+    model: Hmm, symbols: np.ndarray, steps: list[int], before: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Per token, the state's distribution given the tokens so far, and the token's probability.
 
     Dividing by that probability at every step keeps long sequences from underflowing.
     """
-    beliefs = model.emission.take(layout.symbols, axis=0)
+    beliefs = model.emission.take(symbols, axis=0)
     scales, ones = np.empty((len(beliefs), 1)), np.ones((len(model.start), 1))
-    expected = model.start[None]
-    for start, end in pairwise(layout.steps):
+    expected = np.where(before.any(axis=1, keepdims=True), before @ model.transition, model.start)
+    for start, end in pairwise(steps):
         step = beliefs[start:end]
         step *= expected[: end - start]
         step /= np.dot(step, ones, out=scales[start:end])
@@ -97,17 +135,32 @@ def _forward(model: Hmm, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
     return beliefs, scales[:, 0]
 
 
-def _smooth(model: Hmm, layout: _Layout, beliefs: np.ndarray) -> np.ndarray:
-    """Condition forward beliefs, in place, on the later tokens too; return expected transitions."""
-    forward, backward = model.transition, model.transition.T.copy()
-    moves, steps = np.zeros_like(forward), layout.steps
+def _counts(model: Hmm, symbols: np.ndarray, stretches: _Stretches) -> np.ndarray:
+    _, places, steps = _step_order(stretches.starts, stretches.lengths)
+    beliefs = _forward(model, symbols[places], steps, stretches.before)[0]
+    last = np.array(steps)[stretches.lengths - 1] + np.arange(steps[1])
+    beliefs[last] = _normalized(beliefs[last] * stretches.after)
+
+    moves = np.zeros_like(model.transition)
     for step in range(len(steps) - 2, 0, -1):
-        after = beliefs[steps[step] : steps[step + 1]]
-        before = beliefs[steps[step - 1] : steps[step - 1] + len(after)]
-        surprise = after / np.dot(before, forward)
-        moves += np.dot(before.T, surprise)
-        before *= np.dot(surprise, backward)
-    return moves * forward
+        later = beliefs[steps[step] : steps[step + 1]]
+        moves += _step_back(model, beliefs[steps[step - 1] : steps[step - 1] + len(later)], later)
+    first, continues = beliefs[: steps[1]], stretches.before.any(axis=1)
+    moves += _step_back(model, stretches.before[continues], first[continues])
+
+    emissions = _sums_by_symbol(symbols[places], beliefs, len(model.emission))
+    return np.vstack([first[~continues].sum(axis=0), moves * model.transition, emissions])
+
+
+def _step_back(model: Hmm, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Condition forward beliefs, in place, on all tokens, as those of the next step already are.
+
+    The result, times the transition probabilities, is the expected number of each transition.
+    """
+    surprise = later / np.dot(earlier, model.transition)
+    moves = np.dot(earlier.T, surprise)
+    earlier *= np.dot(surprise, model.transition.T)
+    return moves
 
 
 def _sums_by_symbol(symbols: np.ndarray, beliefs: np.ndarray, symbol_count: int) -> np.ndarray:
@@ -117,3 +170,7 @@ def _sums_by_symbol(symbols: np.ndarray, beliefs: np.ndarray, symbol_count: int)
         cells = symbols[start : start + stride, None].astype(np.intp) * states + np.arange(states)
         sums += np.bincount(cells.ravel(), beliefs[start : start + stride].ravel(), len(sums))
     return sums.reshape(symbol_count, states)
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
