@@ -11,8 +11,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import prose, sample_rows, texts_frame, tokenizer_path
-from tests.support import rows
-from trendspark.llm.packing import MIXED_CLASS, Piece, harmonic_sequences, pack_documents
+from tests.support import frame, rows
+from trendspark.llm.packing import (
+    MIXED_CLASS,
+    Piece,
+    as_sequences,
+    harmonic_sequences,
+    pack_documents,
+)
 from trendspark.llm.reports import packed_sequences
 from trendspark.llm.token_ids import TextEncoder
 
@@ -99,6 +105,17 @@ def test_each_repeated_row_is_packed(spark, copies):
     assert rows(packed.select("offset", "length")) == [(3 * copy, 3) for copy in range(copies)]
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    placed = [(1, 2, [7]), (1, 0, [5, 6]), (2, 0, [1, 2, 3, 4])]
+    pieces = [(*place, len(ids), np.array(ids, "<u4").tobytes()) for *place, ids in placed]
+    table = frame(spark, "sequence_id bigint, offset bigint, length bigint, ids binary", pieces)
+    sequences = sorted(rows(as_sequences(table, pad_id=9, capacity=6)))
+    assert [(*row[:3], np.frombuffer(row[3], "<u4").tolist()) for row in sequences] == [
+        (1, 3, [0, 2], [5, 6, 7, 9, 9, 9]),
+        (2, 4, [0], [1, 2, 3, 4]),
+    ]
+
+
 def test_report_has_little_padding_and_right_checksums(spark, data_root, ids_of):
     pieces = packed_sequences(spark, str(data_root / "sf0.001")).toArrow().to_pylist()
     by_document = grouped(pieces, "doc_id", "start")

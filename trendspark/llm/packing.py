@@ -92,6 +92,23 @@ def pack_documents(
     )
 
 
+def as_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """One row per ``sequence_id`` of ``pack_documents``, as a trainer reads it.
+
+    ``ids`` is padded to ``capacity`` unless its number of ``tokens`` is a power of two. ``offsets``
+    says where each piece begins, so that attention can be kept within documents.
+    """
+    placed = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(placed, F.sum("length").alias("tokens"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
+    width = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(capacity)
+    pad = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padded = F.call_function("rpad", joined, (width * ID_TYPE.itemsize).cast("int"), pad)
+    return sequences.select(
+        "sequence_id", "tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids")
+    )
+
+
 def harmonic_sequences(
     documents: Iterable[Piece], capacity: int, max_waste: float
 ) -> Iterator[tuple[int, list[Piece]]]:
