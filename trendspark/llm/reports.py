@@ -16,6 +16,7 @@ from trendspark.llm.packing import pack_documents
 from trendspark.llm.simhash import near_duplicate_groups
 from trendspark.llm.tables import read_corpus_table
 from trendspark.llm.url_filter import judge_urls
+from trendspark.scratch import tidy
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -124,6 +125,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score")
 
 
+@tidy
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by a language model of the nine tenths that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -131,6 +133,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out(10).alias("held_out"), *scores.columns[1:])
 
 
+@tidy
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest among all vectors for each one whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -138,6 +141,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(VectorTable(embeddings), VectorTable(queries), k=20)
 
 
+@tidy
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints are joined by steps of three bits or fewer."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
