@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.operators.skew import broadcast_if_small
 from trendspark.scratch import materialize
 
 KEY_TYPE = "struct<unnumbered: boolean, number: bigint, version: bigint>"
@@ -37,10 +36,19 @@ def id_of(key: str) -> Column:
     return F.when(~F.col(key)["unnumbered"], F.col(key)["number"])
 
 
+def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join documents to a table with at most one narrow row per ``document`` key.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it in each partition
+    spares the texts a sort.
+    """
+    matches = document_key(docs) == decisions["document"]
+    return docs.join(decisions.hint("shuffle_hash"), matches, how)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose key is not in the ``document`` column given."""
-    keys = broadcast_if_small(materialize(unwanted.select("document").distinct()))
-    return docs.join(keys, document_key(docs) == keys["document"], "left_anti")
+    return join_decisions(docs, materialize(unwanted.select("document").distinct()), "left_anti")
 
 
 def is_held_out(folds: int) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.documents import document_key
-from trendspark.operators.skew import broadcast_if_small, lookup
+from trendspark.llm.documents import document_key, join_decisions
+from trendspark.operators.skew import lookup
 from trendspark.scratch import Scratch
 
 _LINE_PADDING = " \t\r"
@@ -27,9 +27,8 @@ def remove_repeated_lines(
     ``count_as`` names a column to hold the number of lines cut. ``drop_emptied`` leaves out the
     rows in which the cuts leave nothing but blank lines.
     """
-    cuts = broadcast_if_small(repeated_spans(docs, window))
-    joined = docs.join(cuts, document_key(docs) == cuts["document"], "left")
-    spans = cuts["spans"]
+    cuts = repeated_spans(docs, window)
+    joined, spans = join_decisions(docs, cuts, "left"), cuts["spans"]
     text = F.when(spans.isNull(), docs["text"]).otherwise(_without_spans(docs["text"], spans))
     if drop_emptied:
         joined = joined.where(spans.isNull() | (F.btrim(text, F.lit(_LINE_PADDING + "\n")) != ""))

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.components import component_labels, relabel
-from trendspark.llm.documents import document_key, id_of, keyed_texts, without_documents
+from trendspark.llm.documents import document_key, id_of, join_decisions, keyed_texts
 from trendspark.llm.hamming_join import hamming_links
 from trendspark.operators.grouping import aggregate
-from trendspark.operators.skew import broadcast_if_small, lookup
+from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
 
 _SEED = 42
@@ -80,12 +80,11 @@ def drop_near_duplicates(
         .where("count > 1 OR NOT keeps"),
         repeated_keepers=F.count_if("keeps"),
     )
-    kept = without_documents(docs, surplus)
+    kept = join_decisions(docs, surplus, "left_anti")
     if not measured["repeated_keepers"]:
         return kept
 
-    repeated = broadcast_if_small(surplus.where("keeps"))
-    rows = docs.join(repeated, document_key(docs) == repeated["document"], "left_semi").select(
+    rows = join_decisions(docs, surplus.where("keeps"), "left_semi").select(
         document_key(docs).alias("document"), F.struct("*").alias("row")
     )
     first = rows.groupBy("document").agg(F.min_by("row", F.to_json("row")).alias("row"))
