@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -81,10 +82,12 @@ def test_leaks_are_found_through_edits_case_and_punctuation(spark):
     )
 
 
-def test_only_leaking_rows_go_even_where_ids_are_shared(spark, no_broadcasts):
+@pytest.mark.parametrize("block_bytes", [10_000, 200])
+def test_only_leaking_rows_go_even_where_ids_are_shared(spark, block_bytes):
     clean = [(1, "fine"), (1, "fine"), (None, "fine too"), (2, None)]
-    docs = texts_frame(spark, [*clean, (1, ITEM), (None, ITEM)])
-    kept = decontaminate(docs, texts_frame(spark, [(1, ITEM)], "item_id"))
+    items = [(None, ITEM), *((1, prose(n, 9)) for n in range(9))]
+    docs, benchmark = texts_frame(spark, clean + items), texts_frame(spark, items, "item_id")
+    kept = decontaminate(docs, benchmark, block_bytes=block_bytes)
     assert_rows(kept, [(*row, *CLASHING) for row in clean])
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ from trendspark.llm.batches import text_portions
 from trendspark.llm.documents import KEY_TYPE, id_of, keyed_texts, text_or_empty, without_documents
 from trendspark.llm.edit_search import PieceIndex
 
+ERROR_RATE = 0.2
+MIN_WORDS = 5
+BLOCK_BYTES = 4 << 20
+
 _PORTION_BYTES = 4 << 20
 _MEASURES = ["item_words", "distance", "start", "end"]
 
@@ -19,9 +24,9 @@ _MEASURES = ["item_words", "distance", "start", "end"]
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    error_rate: float = 0.2,
-    min_words: int = 5,
-    block_bytes: int = 4 << 20,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each row of ``docs`` and each benchmark item (item_id, text) that it holds.
 
@@ -38,30 +43,48 @@ def find_leaks(
     The corpus is never shuffled. The benchmark is broadcast in blocks of about ``block_bytes``,
     whose index takes some 50 times that in each worker, and the corpus is scanned once per block.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and less than 1")
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    block_of = F.pmod(F.hash("item_id", "text"), F.lit(blocks))
-
-    texts = keyed_texts(docs)
-    scans = (
-        _scan(texts, items.where(block_of == block).distinct(), error_rate, min_words)
-        for block in range(blocks)
-    )
+    texts, blocks = keyed_texts(docs), _blocks(benchmark, block_bytes)
+    scans = (_scan(texts, block, error_rate, min_words) for block in blocks)
     leaks = reduce(DataFrame.union, scans)
     return leaks.select("document", id_of("document").alias("doc_id"), "item_id", *_MEASURES)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_leaks`` with these options finds nothing."""
-    return without_documents(docs, find_leaks(docs, benchmark, **options))
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which ``find_leaks`` finds nothing.
 
+    The first block is a plain filter, so a benchmark that fits in one costs no shuffle at all.
+    """
+    first, *others = _blocks(benchmark, block_bytes)
+    if others:
+        scans = (_scan(keyed_texts(docs), block, error_rate, min_words) for block in others)
+        docs = without_documents(docs, reduce(DataFrame.union, scans))
+
+    @F.arrow_udf("boolean")
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = PieceIndex(first.value["text"].to_pylist(), error_rate, min_words)
+        for texts in batches:
+            yield pa.array([not any(index.search(text.as_py())) for text in texts], pa.bool_())
+
+    return docs.where(is_clean(text_or_empty()))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The distinct items as broadcast Arrow tables, fetched one block at a time."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    count = math.ceil(size / block_bytes)
+    for block in range(count):
+        own = items.where(F.pmod(F.hash("item_id", "text"), F.lit(count)) == block).distinct()
+        yield benchmark.sparkSession.sparkContext.broadcast(own.toArrow())
 
-def _scan(texts: DataFrame, items: DataFrame, error_rate: float, min_words: int) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast(items.toArrow())
 
+def _scan(texts: DataFrame, block: Broadcast, error_rate: float, min_words: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PieceIndex(block.value["text"].to_pylist(), error_rate, min_words)
         item_ids = block.value["item_id"].combine_chunks()
