@@ -8,12 +8,14 @@ copies makes it, is split again in the same way on the bits that it has left.
 
 import math
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.functions.evaluation import constant
 from trendspark.llm.components import Forest
 from trendspark.llm.hamming_trie import near_pairs
 from trendspark.operators.skew import lookup
@@ -33,9 +35,7 @@ def hamming_links(codes: DataFrame, budget: int, subtree_codes: int = 1 << 14) -
     if not 0 <= budget < 64:
         raise ValueError("the budget must be from 0 to 63 bits")
     scratch, settled, placements = Scratch(), [], 0
-    blocks = [(1 << 64 * (block + 1) // (budget + 1)) - 1 for block in range(budget + 1)]
-    masks = np.diff(np.array([0, *blocks], np.uint64)).view(np.int64).tolist()
-    placed = codes.select("code", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
+    placed = codes.select("code", F.explode(_first_masks(budget + 1)).alias("mask"))
     unsettled = codes.count()
     while True:
         placements += unsettled * (budget + 1)
@@ -62,6 +62,13 @@ def hamming_links(codes: DataFrame, budget: int, subtree_codes: int = 1 << 14) -
     return links
 
 
+def _first_masks(blocks: int) -> Column:
+    """A mask for each of that many runs of bits, which together make up a code."""
+    cuts = (1 << 64 * block // blocks for block in range(blocks + 1))
+    masks = np.array([high - low for low, high in pairwise(cuts)], np.uint64)
+    return constant(masks.view(np.int64).tolist(), "array<bigint>")
+
+
 def _finer_masks(blocks: int) -> Column:
     """``mask`` with each block of its unset bits added. Those bits are dealt to blocks in turn."""
     return F.expr(

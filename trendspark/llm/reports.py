@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions.evaluation import constant
+from trendspark.llm.chat import format_chats
 from trendspark.llm.decontamination import find_leaks
 from trendspark.llm.documents import is_held_out
 from trendspark.llm.language_id import train_filters
 from trendspark.llm.language_model import score_texts, train_language_model
 from trendspark.llm.line_dedup import remove_repeated_lines
 from trendspark.llm.neighbours import VectorTable, nearest_neighbours
-from trendspark.llm.packing import pack_documents
+from trendspark.llm.packing import as_sequences, pack_documents
 from trendspark.llm.simhash import near_duplicate_groups
 from trendspark.llm.tables import read_corpus_table
 from trendspark.llm.url_filter import judge_urls
@@ -20,6 +21,7 @@ from trendspark.scratch import tidy
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+SEQUENCE_TOKENS = 2048
 
 # The crawl's policy as (host, path, verdict). The blocklist decides only where no rule fits.
 URL_RULES = [
@@ -149,18 +151,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the turn order of every conversation and give each turn's segments and loss flags."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay all documents out in sequences of 2,048 tokens."""
+    """Lay all documents out in sequences of 2,048 tokens, and list where each piece lies."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the padded token ids of the sequences that all documents are packed into."""
+    pieces = _packed(read_corpus_table(spark, data_dir, "documents"), None)
+    return as_sequences(pieces, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies when packed, with a checksum in place of its ids.
 
     The tokenizer's folder is that named by the variable ``TOKENIZER_DIR`` unless given.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, capacity=2048).select(
+    return _packed(docs, tokenizer_dir).select(
         "doc_id",
         "start",
         "length",
@@ -170,3 +182,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
         "offset",
         "size_class",
     )
+
+
+def _packed(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)

@@ -14,5 +14,5 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table that has at least the columns in ``SCHEMAS``; numbers may be of other widths."""
+    """Scan a table with all the columns that it has, those beyond ``SCHEMAS`` too."""
     return spark.read.parquet(table_path(data_dir, name))
