@@ -89,7 +89,7 @@ class LineStore:
         known = self._table.read(before=load_no).where("shelf = 'files'")
         listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         new = listed.selectExpr("path", "_metadata.file_path AS file").join(known, "file", "anti")
-        # Spark holds the list of the files that it reads on the driver in any case.
+        # This list is no longer than the one that Spark makes to plan the scan.
         paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", row.path) for row in new.select("path").collect()]
         if not paths:
             return
