@@ -9,6 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.functions.text import letter_runs
 from trendspark.llm.batches import text_portions
 from trendspark.llm.documents import KEY_TYPE, id_of, keyed_texts, text_or_empty, without_documents
 from trendspark.llm.edit_search import PieceIndex
@@ -74,6 +75,13 @@ def decontaminate(
     return docs.where(is_clean(text_or_empty()))
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids those of their lines that are telling on their own."""
+    items = benchmark.select("item_id", text_or_empty().alias("text"))
+    lines = items.withColumn("text", F.explode(F.split("text", "\n")))
+    return items.union(lines.where(F.size(letter_runs(F.col("text"))) >= min_words)).distinct()
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     """The distinct items as broadcast Arrow tables, fetched one block at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))

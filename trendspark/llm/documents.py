@@ -40,7 +40,8 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
     """Join documents to a table with at most one narrow row per ``document`` key.
 
     Such a table grows with the corpus, so it is never broadcast. Hashing it in each partition
-    spares the texts a sort.
+    spares the texts a sort. Copies have keys of their own; only rows that repeat both id and text
+    meet in one partition, which adaptive execution splits if they are many.
     """
     matches = document_key(docs) == decisions["document"]
     return docs.join(decisions.hint("shuffle_hash"), matches, how)
