@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.llm.decontamination import decontaminate
+from trendspark.llm.decontamination import decontaminate, with_long_lines
 from trendspark.llm.language_id import keep_identified, train_filters
 from trendspark.llm.line_dedup import remove_repeated_lines
 from trendspark.llm.reports import packing_manifest
@@ -40,8 +40,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the ``benchmark`` table."""
-    return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that quote an item of the ``benchmark`` table, or a long line of one.
+
+    Lines count because line deduplication may have cut the rest of a quotation away.
+    """
+    return decontaminate(docs, with_long_lines(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
