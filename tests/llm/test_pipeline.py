@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, prose, with_clashing_columns, write_corpus
+from tests.llm.support import CLASHING, prose, texts_frame, with_clashing_columns, write_corpus
 from tests.support import assert_rows, rows
 from trendspark.llm.tables import read_corpus_table
 from trendspark.scratch import materialize, shared_folder
@@ -49,6 +49,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {row[0] for row in rows(corpus_pipeline.packing(spark, docs, folder))} == set(kept)
 
 
+def test_a_long_line_that_is_left_of_an_item_still_counts(spark, tmp_path):
+    long, short = prose("long", 13), prose("short", 6)
+    folder = write_corpus(tmp_path, benchmark=[(1, f"{long}\n{FOOTER}\n{short}"), (2, None)])
+    docs = texts_frame(spark, [(1, f"said {long}"), (2, f"said {short}")])
+    assert rows(corpus_pipeline.decontamination(spark, docs, folder).select("doc_id")) == [(2,)]
+
+
 def test_run_leaves_only_its_result(spark, tmp_path):
     before = set(Path(shared_folder(spark)).glob("trendspark-*/*"))
     assert {row[0] for row in rows(corpus_pipeline.run(spark, write(tmp_path)))} == {1, 2, 4, None}
