@@ -40,7 +40,7 @@ def test_padding_is_ignored_and_only_emptied_documents_are_dropped(spark):
 
 
 def test_long_documents_give_few_spans(spark):
-    numbers = [str(number) for number in range(60_000)]
+    numbers = [f"{number:0100}" for number in range(60_000)]
     docs = [(1, "\n".join(numbers)), (2, "\n".join([*numbers[:30_000], "new", *numbers[30_000:]]))]
     ((spans,),) = rows(repeated_spans(texts_frame(spark, docs)).select("spans"))
     assert spans == [{"start": 0, "end": 30_000}, {"start": 30_001, "end": 60_001}]

@@ -47,9 +47,9 @@ def repeated_spans(docs: DataFrame, window: int = 3) -> DataFrame:
     128-bit hashes of windows are shuffled, each task passing on one row per distinct window.
     """
     scratch = Scratch()
-    windows = scratch.write(
-        docs.select(document_key(docs).alias("document"), F.inline(_windows(docs["text"], window)))
-    )
+    # Keyed in a step of its own, or the whole text would be hashed again for each of its windows.
+    keyed = docs.select(document_key(docs).alias("document"), "text")
+    windows = scratch.write(keyed.select("document", F.inline(_windows(F.col("text"), window))))
     place = F.struct("document", "start")
     repeated = scratch.write(
         windows.groupBy("hash", "check")
