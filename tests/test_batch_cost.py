@@ -4,13 +4,18 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, at, frame, rows
+from tests.support import assert_rows, at, frame, land, rows, tweet
+from trendspark.analytics.feed import parse_feed, tweets
 from trendspark.analytics.subscriptions import offered_keys, route
 from trendspark.operators.skew import fits_broadcast
 from trendspark.scratch import materialize
+from trendspark.session import temporary_settings
 from trendspark.sources.filesystem import Location
+from trendspark.sources.lines import watch_feed
+from trendspark.sources.replay import Replay
 from trendspark.streaming.archive import TopicArchive
 from trendspark.streaming.engagement import RetweetMatches
+from trendspark.streaming.trends import BoardHistory, DeduplicatedTrend
 from trendspark.streaming.windows import SlidingBoards
 
 HOUR_MS = 3_600_000
@@ -49,6 +54,24 @@ def test_boards_are_the_same_when_a_batch_has_too_many_panes_to_list(spark, tmp_
     assert_rows(*boards)
 
 
+def test_a_huge_file_gives_one_whole_board(spark, tmp_path):
+    lines = spark.range(40_000, numPartitions=8).selectExpr("7 file_no", "'#a ' || sha(string(id))")
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        replay = Replay.by_file(lines.toDF("file_no", "tweet"), "file_no", str(tmp_path))
+    job = BoardHistory(spark, str(tmp_path / "out"))
+    job.replay(replay.stream(), str(tmp_path / "ck"), replay.release_next)
+    assert len(list(tmp_path.glob("watched/*/part-*"))) > 2
+    assert rows(job.boards.read_unmerged()) == [(7, 1, "#a", 40_000, 0)]
+
+
+def test_the_state_of_the_deduplicated_trend_holds_no_text(spark, tmp_path):
+    feed = watch_feed(spark, land(tmp_path / "feed", [tweet("#a", id=1)]))
+    job = DeduplicatedTrend(spark, str(tmp_path / "out"))
+    job.catch_up(tweets(parse_feed(feed)), str(tmp_path / "ck"))
+    state = spark.read.load(str(tmp_path / "ck"), "statestore")
+    assert "tweet_id" in state.schema.simpleString() and "string" not in state.schema.simpleString()
+
+
 def test_compaction_rewrites_only_the_days_with_new_records(spark, tmp_path, monkeypatch):
     def records(offset, *days):
         return frame(spark, "tweet_topic", [("t", d, offset, at(days=d), b"\xff") for d in days])
@@ -88,15 +111,15 @@ def test_a_table_that_compresses_well_is_not_taken_for_small(spark, count, colum
 
 
 def test_routing_shuffles_only_keys_that_a_subscription_uses(spark):
-    tweets = frame(spark, TWEETS, [(1, "a long text about rain", "en", 1.0, 2.0)])
+    posts = frame(spark, TWEETS, [(1, "a long text about rain", "en", 1.0, 2.0)])
     wanted = frame(spark, "key string", [("text:rai",), ("text:sun",), ("lang:en",)])
-    assert_rows(offered_keys(tweets, wanted), [(1, "text:rai"), (1, "lang:en")])
+    assert_rows(offered_keys(posts, wanted), [(1, "text:rai"), (1, "lang:en")])
 
 
 def test_thousands_of_subscriptions_are_routed_without_a_shuffle(spark, capsys):
-    tweets = frame(spark, TWEETS, [(1, "about 4321! and 77!", "en", None, None)])
+    posts = frame(spark, TWEETS, [(1, "about 4321! and 77!", "en", None, None)])
     filters = frame(spark, "feed_filters", [(n, None, f" {n}!", None) for n in range(5000)])
-    routed = route(tweets, filters)
+    routed = route(posts, filters)
     assert_rows(routed.select("filter_id"), [(77,), (4321,)])
     routed.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out

@@ -17,7 +17,7 @@ _BATCH_PREFIX = "batch_id="
 
 
 class AppendTable:
-    """The rows of all batches together. Batches are numbered from 0 without gaps."""
+    """The rows of all batches together. ``read`` needs them numbered from 0 without gaps."""
 
     def __init__(
         self,
