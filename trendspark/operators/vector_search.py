@@ -20,6 +20,7 @@ TILE_QUERIES = 1 << 12
 TILE_ITEMS = 1 << 15
 
 _ROWS_PER_PRODUCT = 128
+_MOST_CENTRES = 1 << 16
 
 # Tasks carry the arithmetic with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,11 +66,12 @@ def nearby_cells(points: DataFrame, key: str) -> Column:
     """The cells around a unit ``vector``, its own first, for an approximate search among points.
 
     Of n points, sqrt(n) are taken as the cells' centres. If each item is filed in all its nearby
-    cells, 2 * log2(n) of them, a query finds nearly all its neighbours in its own cell.
+    cells, 2 * log2(n) of them, a query finds nearly all its neighbours in its own cell. The centres
+    are broadcast, so beyond four billion points the cells grow instead of their number.
     """
     count = max(points.count(), 2)
-    chosen = points.orderBy(F.xxhash64(key), key).limit(math.isqrt(count)).select("vector")
-    centres = points.sparkSession.sparkContext.broadcast(chosen.toArrow()["vector"])
+    chosen = points.orderBy(F.xxhash64(key), key).limit(min(math.isqrt(count), _MOST_CENTRES))
+    centres = points.sparkSession.sparkContext.broadcast(chosen.select("vector").toArrow()[0])
     reach = math.ceil(2 * math.log2(count))
 
     @F.arrow_udf("array<bigint>")
