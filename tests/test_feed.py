@@ -28,6 +28,10 @@ REJECTED = {
         '{"text": "raw\ttab"}',
         '{"text": "a", "n": NaN}',
         '{"text": "a", "n": 01}',
+        '{"text": "a", "text": "b"',
+        '{"text": "a", "text": "b"}] x',
+        '{"text": "a", "text": NaN}',
+        '{"text": "a", "text": \'b\'}',
         " ",
     ],
     "not_object": ["[1]", "[]", '"text"', "5", "true", "null", '[{"text": "a"}]'],
@@ -75,6 +79,19 @@ def test_texts_equal_those_of_pythons_parser(spark):
     assert column(tweets(parsed(spark, lines)), "text") == expected
 
 
+def test_repeated_keys_need_no_lasting_change_to_the_session(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert column(parsed(session, ['{"text": "x", "text": "last"}']), "text") == ["last"]
+    assert session.conf.getAll == before
+
+
+def test_a_line_beyond_the_parsers_limits_is_set_aside(spark):
+    line = """concat('{"text": "x", "text": "', repeat('a', 20000001 + id), '"}') AS line"""
+    lines = spark.range(1).selectExpr("id AS line_id", "now() AS received_at", line)
+    assert column(parse_feed(lines), "reason") == ["bad_json"]
+
+
 def test_fields_of_another_type_are_null(spark):
     ids = [2**63 - 1, -(2**63), 2**63, "7", 7.0, True, None, [7]]
     assert column(parsed(spark, [tweet("", id=value) for value in ids]), "tweet_id") == [

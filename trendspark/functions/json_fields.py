@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.evaluation import once_per_row
+from trendspark.session import temporary_settings
 
-_LAST_DUPLICATE_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
+_LAST_REPEATED_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Valid JSON of up to this size is always within Spark's limits for a string and for a variant.
+_ALWAYS_FITS_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -19,14 +23,15 @@ class JsonColumn:
     def parse(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the column, which is null unless the column ``text`` is exactly one JSON value.
 
-        Of a repeated key the last counts, a setting that this switches on for the session.
+        Of a repeated key the last counts. Texts of over 16 MB are null if they repeat a key or
+        exceed what Spark can parse. The session's settings are left as they were.
         """
-        rows.sparkSession.conf.set(_LAST_DUPLICATE_KEY_WINS, "true")
         # Spark's parser ignores whatever follows the first value. Inside an array that ends with
         # the text's own hash, anything left over breaks the array or displaces the hash.
-        wrapped = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+        wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
         intact = F.expr(f"try_variant_get({self.name}, '$[1]', 'bigint') = xxhash64({text})")
-        parsed = rows.withColumn(self.name, once_per_row(wrapped))
+        with temporary_settings(rows.sparkSession, _LAST_REPEATED_KEY_WINS):
+            parsed = rows.withColumn(self.name, once_per_row(_parse_array(wrapped)))
         return parsed.withColumn(self.name, once_per_row(F.when(intact, F.col(self.name))))
 
     def is_valid(self) -> Column:
@@ -64,3 +69,16 @@ class JsonColumn:
 
     def _get(self, path: str, sql_type: str = "variant") -> str:
         return f"try_variant_get({self.name}, '$[0]{path}', '{sql_type}')"
+
+
+def _parse_array(text: str) -> Column:
+    """A JSON array as a variant, or null.
+
+    ``try_parse_json`` asks the session about repeated keys when the query runs, ``from_json`` when
+    it is built. But the latter fails on bad input, so it gets only checked texts that the former
+    has turned down.
+    """
+    well_formed = f"from_json({text}, 'array<string>', {_STRICT_SYNTAX}) IS NOT NULL"
+    safe = f"octet_length({text}) <= {_ALWAYS_FITS_BYTES} AND {well_formed}"
+    with_repeats = f"CASE WHEN {safe} THEN from_json({text}, 'variant') END"
+    return F.expr(f"coalesce(try_parse_json({text}), {with_repeats})")
