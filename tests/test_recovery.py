@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, land
 from trendspark.analytics.feed import parse_feed, tweets
 from trendspark.analytics.hashtags import record_tags, text_tags
 from trendspark.plans import feed, hashtags, ratings, words
-from trendspark.sources.batch_tables import AppendTable, MergeTable
+from trendspark.sources.batch_tables import AppendTable, LogTable, MergeTable
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
 from trendspark.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 from trendspark.streaming import engagement, ingest, trends, windows
@@ -102,6 +102,7 @@ def fail_once(monkeypatch):
 
     monkeypatch.setattr(AppendTable, "commit", commit_then_fail)
     monkeypatch.setattr(MergeTable, "fan_in", 2)
+    monkeypatch.setattr(LogTable, "run_length", 2)
 
 
 def split_table(table, order):

@@ -12,7 +12,7 @@ from trendspark.operators.grouping import summed
 from trendspark.plans.words import word_pair_count
 from trendspark.scratch import CHECKPOINT_DIR, Scratch, materialize, scratch_scope, shared_folder
 from trendspark.session import default_settings, temporary_settings
-from trendspark.sources.batch_tables import AppendTable, MergeTable, SnapshotTable
+from trendspark.sources.batch_tables import AppendTable, LogTable, MergeTable, SnapshotTable
 from trendspark.sources.filesystem import Location
 
 SEEDED = [(1, 1, 3.0, 100), (1, 2, 3.0, 100), (1, 3, 3.0, 100), (1, 3, 4.0, 100), (1, 4, 9.0, 100)]
@@ -109,6 +109,21 @@ def test_compaction_keeps_every_change_exactly_once(spark, tmp_path, monkeypatch
     assert batch_folders(tmp_path) == [8, 11, 12]
 
 
+def test_a_log_is_read_from_few_files_and_shows_followers_each_row_once(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(LogTable, "run_length", 2)
+    monkeypatch.setattr(MergeTable, "fan_in", 2)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 8]:
+        log = LogTable(spark, str(tmp_path), "id bigint")
+        log.commit(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    expected = [(batch_id,) for batch_id in range(9)]
+    assert (log.next_batch_id(), len(log.read().inputFiles())) == (9, 2)
+    assert_rows(log.read(), expected)
+    assert_rows(log.read(before=3), expected[:3])
+    assert_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), expected)
+
+
 def test_loading_an_export_twice_adds_nothing(spark, tmp_path):
     for lines in (FIRST_EXPORT, FIRST_EXPORT + SECOND_EXPORT):
         ledger = ExportLedger(spark, str(tmp_path))

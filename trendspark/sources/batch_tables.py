@@ -163,3 +163,47 @@ class MergeTable(SnapshotTable):
             parts.append(batch_count - 1)
             batch_count -= span
         return parts
+
+
+class LogTable(AppendTable):
+    """A table of very many small batches, such as alerts, that stays cheap to read.
+
+    Every batch keeps its folder, so a stream that follows the table sees each row once. Each run of
+    ``run_length`` batches is also copied to a hidden table that compacts itself. Reading takes that
+    table and the batches since, and never lists or opens the older folders.
+    """
+
+    run_length = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, schema)
+        self._runs = MergeTable(spark, (self._root / "_compacted").path, schema, _in_full_files)
+
+    def next_batch_id(self) -> int:
+        return self._first_missing(self._runs.next_batch_id() * self.run_length)
+
+    def commit(self, rows: DataFrame, batch_id: int) -> bool:
+        stored = super().commit(rows, batch_id)
+        whole_runs, beyond = divmod(batch_id + 1, self.run_length)
+        if not beyond:
+            for run in range(self._runs.next_batch_id(), whole_runs):
+                batch_ids = range(run * self.run_length, (run + 1) * self.run_length)
+                self._runs.commit(_in_full_files(self.read_batches(batch_ids)), run)
+        return stored
+
+    def read(self, before: int | None = None) -> DataFrame:
+        runs = self._runs.next_batch_id()
+        copied = runs * self.run_length
+        count = self._first_missing(copied) if before is None else before
+        if not 0 < copied <= count:
+            return super().read(count)
+        return self._runs.read_unmerged(runs).union(self.read_batches(range(copied, count)))
+
+    def _first_missing(self, batch_id: int) -> int:
+        while self.folder(batch_id).exists():
+            batch_id += 1
+        return batch_id
+
+
+def _in_full_files(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendspark.analytics.feed import REJECT_SCHEMA, parse_feed, rejects, tweets
 from trendspark.analytics.subscriptions import Subscription
 from trendspark.operators.grouping import latest
-from trendspark.sources.batch_tables import AppendTable, MergeTable
+from trendspark.sources.batch_tables import AppendTable, LogTable, MergeTable
 from trendspark.sources.broker import Topic
 from trendspark.sources.lines import watch_lines
 from trendspark.sources.numbering import with_line_ids
@@ -32,7 +32,7 @@ class FeedRelay(StreamJob):
     rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str, subscription: Subscription) -> None:
-        self.rejects = AppendTable(spark, f"{output}/rejects", REJECT_SCHEMA)
+        self.rejects = LogTable(spark, f"{output}/rejects", REJECT_SCHEMA)
         self.subscription = subscription
 
     def prepare(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -107,7 +107,7 @@ class TweetTable(StreamJob):
     rereads_batch = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.rejects = AppendTable(spark, f"{output}/rejects", REJECT_SCHEMA)
+        self.rejects = LogTable(spark, f"{output}/rejects", REJECT_SCHEMA)
         schema = f"{_TWEET_SCHEMA}, deleted boolean, received_at timestamp, line_id bigint"
         self.table = MergeTable(spark, f"{output}/tweets", schema, _newest_per_tweet)
 

@@ -7,7 +7,7 @@ from trendspark.analytics.hashtags import COUNT_SCHEMA, count_tags
 from trendspark.functions.evaluation import constant
 from trendspark.operators.grouping import summed
 from trendspark.operators.sequence import with_preceding
-from trendspark.sources.batch_tables import AppendTable, MergeTable
+from trendspark.sources.batch_tables import LogTable, MergeTable
 from trendspark.streaming.job import StreamJob
 
 _MILESTONES = [10**power for power in range(1, 19)]
@@ -24,7 +24,7 @@ class MilestoneAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = "tweet_word string, milestone bigint, file_no bigint, line_id bigint"
-        self.alerts = AppendTable(spark, f"{output}/alerts", schema)
+        self.alerts = LogTable(spark, f"{output}/alerts", schema)
         self.counts = MergeTable(spark, f"{output}/counts", COUNT_SCHEMA, summed("tweet_word"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
