@@ -61,6 +61,22 @@ def test_recall_over_many_tiles(spark, shape):
     assert recall(found, exact) >= 0.95
 
 
+def test_a_floor_ends_the_search_before_it_reaches_far_codes():
+    vectors = np.random.default_rng(4).normal(size=(3000, 64))
+    vectors[1:4] = vectors[0] + 0.1 * vectors[1:4]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = MultiIndex(vectors, learn_rotation(vectors, 128, seed=0))
+    assert len(index.search(vectors[0], 20, margin=1.5)[0]) == 20
+    assert sorted(index.search(vectors[0], 20, margin=1.5, floor=0.9)[0]) == [0, 1, 2, 3]
+
+
+def test_waves_keep_ties_and_fill_lists_that_early_shards_leave_short(spark):
+    matrix = np.array([[1.0, row % 3] for row in range(60)])
+    pairs = list(enumerate(matrix.tolist()))
+    found = nearest_neighbours(table(spark, pairs), table(spark, pairs[::20]), 12, shard_rows=8)
+    assert_rows(found, brute_force(matrix, 12))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (3, [2, 1]), (2, [2, -1]), (4, [-1, 0]), (5, [0.5])]
     odd = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]

@@ -100,20 +100,23 @@ class MultiIndex:
             distances[rows] = differing.sum(axis=0, dtype=np.int16)
             yield np.flatnonzero(distances == radius)
 
-    def search(self, query: np.ndarray, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, k: int, margin: float, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Of the rows within a Hamming radius, the best ``k`` by exact inner product, with those.
 
         The radius grows until it is ``margin`` standard deviations beyond the distance expected of
-        any vector that could still beat the k-th best. So it suits itself to each query, and no
-        limit is set on the number of candidates.
+        any vector that could still beat both the k-th best and ``floor``, a score reached
+        elsewhere. So it suits itself to each query, and the number of candidates has no limit.
         """
-        rows, scores, enough = np.empty(0, np.intp), np.empty(0), math.inf
+        rows, scores, length = np.empty(0, np.intp), np.empty(0), np.linalg.norm(query)
+        enough = self._radius_to_beat(floor / length, margin) if math.isfinite(floor) else math.inf
         for radius, found in enumerate(self.probe(query)):
             if len(found):
                 found_scores = inner_products(self._vectors.take(found, axis=0), query)
                 rows, scores = best_rows(np.append(rows, found), np.append(scores, found_scores), k)
                 if len(rows) == k:
-                    enough = self._radius_to_beat(scores[-1] / np.linalg.norm(query), margin)
+                    enough = self._radius_to_beat(max(scores[-1], floor) / length, margin)
             if radius >= enough:
                 break
         return rows, scores

@@ -1,15 +1,18 @@
 """Nearest neighbours by inner product, searched in tiles of a query block and an index shard.
 
 Rows are dealt to shards and blocks by a hash of their ids, so a crowd of equal vectors is spread
-like any others. A tile passes on only its best few candidates per query.
+like any others. Shards are searched in waves, each of which multiplies the number seen so far. A
+query takes the score of its last place into the next wave as a floor. That narrows its Hamming
+radius, and a tile passes on only what reaches it: a few times k rows per query and wave, however
+many shards there are.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trendspark.llm.multi_index import (
@@ -20,10 +23,13 @@ from trendspark.llm.multi_index import (
     learn_rotation,
 )
 from trendspark.operators.ranking import top_per_group
-from trendspark.scratch import materialize_measured
+from trendspark.scratch import Scratch, materialize_measured
 
-# Given a shard's vectors, a function from a query and a count to the best rows and their scores.
-_Searcher = Callable[[np.ndarray], Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]]
+_WAVE_GROWTH = 4
+_MIN_BLOCK_ROWS = 1 << 10
+
+# From a query, a count and a score below which none is wanted, to the best rows and their scores.
+_Search = Callable[[np.ndarray, int, float], tuple[np.ndarray, np.ndarray]]
 
 
 class VectorTable:
@@ -56,7 +62,7 @@ def nearest_neighbours(
     margin: float = 1.5,
     sample_rows: int = 4096,
     shard_rows: int = 1 << 16,
-    block_rows: int = 1 << 10,
+    block_rows: int = 1 << 14,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
@@ -67,17 +73,18 @@ def nearest_neighbours(
     The rotation behind the codes, of 16 bits per substring, is learned from the ``sample_rows``
     vectors with the least hashes of their ids. Every vector is indexed. Greater ``margin`` widens
     the search: at 1.5 a vector that just ties for last place is found about 93 times in 100, and
-    nearer ones more often. A task holds about ``shard_rows`` vectors and ``block_rows`` queries.
+    nearer ones more often. A task holds about ``shard_rows`` vectors and up to about
+    ``block_rows`` queries.
     """
     dimensions = max(vectors.dimensions, queries.dimensions)
     sample = vectors.rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     rotation = learn_rotation(_matrix(sample, dimensions), SUBSTRING_BITS * substrings, seed)
 
-    def by_index(shard: np.ndarray) -> Callable:
+    def by_index(shard: np.ndarray) -> _Search:
         index = MultiIndex(shard, rotation)
-        return lambda query, count: index.search(query, count, margin)
+        return lambda query, count, floor: index.search(query, count, margin, floor)
 
-    return _search_tiles(vectors, queries, k, by_index, shard_rows, block_rows)
+    return _search_in_waves(vectors, queries, k, by_index, shard_rows, block_rows)
 
 
 def exact_neighbours(
@@ -85,15 +92,15 @@ def exact_neighbours(
     queries: VectorTable,
     k: int = 20,
     shard_rows: int = 1 << 16,
-    block_rows: int = 1 << 10,
+    block_rows: int = 1 << 14,
 ) -> DataFrame:
     """What ``nearest_neighbours`` approximates, by brute force, for measuring its ``recall``."""
 
-    def by_scan(shard: np.ndarray) -> Callable:
+    def by_scan(shard: np.ndarray) -> _Search:
         rows = np.arange(len(shard))
-        return lambda query, count: best_rows(rows, inner_products(shard, query), count)
+        return lambda query, count, _: best_rows(rows, inner_products(shard, query), count)
 
-    return _search_tiles(vectors, queries, k, by_scan, shard_rows, block_rows)
+    return _search_in_waves(vectors, queries, k, by_scan, shard_rows, block_rows)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -103,45 +110,76 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
-def _search_tiles(
+def _search_in_waves(
     vectors: VectorTable,
     queries: VectorTable,
     k: int,
-    searcher: _Searcher,
+    searcher: Callable[[np.ndarray], _Search],
     shard_rows: int,
     block_rows: int,
 ) -> DataFrame:
     dimensions = max(vectors.dimensions, queries.dimensions)
     shards = max(1, math.ceil(vectors.size / shard_rows))
-    blocks = max(1, math.ceil(queries.size / block_rows))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(shard) and len(block):
             shard = shard.sort_by("id")
             ids, best = shard["id"].to_numpy(), searcher(_matrix(shard, dimensions))
-            for query_id, query in zip(block["id"].to_numpy(), _matrix(block, dimensions)):
-                rows, scores = best(query, k + 1)
-                found.append((np.full(len(rows), query_id), ids[rows], scores))
+            query_ids, floors = block["id"].to_numpy(), block["floor"].to_numpy()
+            for query_id, query, floor in zip(query_ids, _matrix(block, dimensions), floors):
+                rows, scores = best(query, k + 1, floor)
+                wanted = (scores >= floor) & (ids[rows] != query_id)
+                found.append((np.full(wanted.sum(), query_id), ids[rows[wanted]], scores[wanted]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    def tiled(table: VectorTable, first: Column, step: int, copies: int):
-        tiles = F.sequence(first, first + step * (copies - 1), F.lit(step))
-        dealt = table.rows.select("id", "vector", F.explode(tiles).alias("tile"))
-        # A tile is much work for its bytes, so adaptive execution must not merge partitions.
-        return dealt.repartition(min(4 * shards * blocks, 1 << 16), "tile").groupBy("tile")
-
-    def share(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count))
-
-    candidates = (
-        tiled(vectors, share(shards) * blocks, 1, blocks)
-        .cogroup(tiled(queries, share(blocks), blocks, shards))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .where("query_id != vec_id")
-    )
-    ranked = top_per_group(candidates, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.withColumnRenamed("place", "rank")
+    def candidates(wave: range, asking: DataFrame) -> DataFrame:
+        blocks, shard = _block_count(queries, len(wave), block_rows), _share(shards) - wave.start
+        indexed, tiles = vectors.rows.where(shard.between(0, len(wave) - 1)), len(wave) * blocks
+        return (
+            _tiled(indexed, tiles, first=shard * blocks, step=1, copies=blocks)
+            .cogroup(_tiled(asking, tiles, first=_share(blocks), step=blocks, copies=len(wave)))
+            .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    scratch, (first, *later) = Scratch(), _waves(shards)
+    leaders = ranked(candidates(first, queries.rows.withColumn("floor", F.lit(-math.inf))))
+    for wave in later:
+        leaders = scratch.write(leaders)
+        scratch.keep_last()
+        floors = leaders.where(F.col("place") == k).selectExpr("query_id AS id", "score AS floor")
+        asking = queries.rows.join(floors.hint("shuffle_hash"), "id", "left")
+        found = candidates(wave, asking.fillna(-math.inf, "floor"))
+        leaders = ranked(found.unionByName(leaders.drop("place")))
+    return leaders.withColumnRenamed("place", "rank")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+
+
+def _block_count(queries: VectorTable, shards: int, block_rows: int) -> int:
+    """Every block costs a copy of the shards, so blocks are small only to keep all cores busy."""
+    cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores / shards, queries.size / _MIN_BLOCK_ROWS)
+    return math.ceil(max(1, for_all_cores, queries.size / block_rows))
+
+
+def _share(count: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(count))
+
+
+def _tiled(rows: DataFrame, tiles: int, first: Column, step: int, copies: int) -> GroupedData:
+    own_tiles = F.sequence(first, first + step * (copies - 1), F.lit(step))
+    dealt = rows.withColumn("tile", F.explode(own_tiles))
+    # A tile is much work for its bytes, so adaptive execution must not merge partitions.
+    return dealt.repartition(min(4 * tiles, 1 << 16), "tile").groupBy("tile")
 
 
 def _matrix(table: pa.Table, dimensions: int) -> np.ndarray:
