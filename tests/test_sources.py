@@ -134,8 +134,8 @@ def test_rows_are_replayed_in_order(spark, tmp_path):
 def test_a_larger_table_is_replayed_in_more_batches(spark, sample_dir, tmp_path, monkeypatch):
     size = os.path.getsize(tables.table_path(sample_dir, "tweet_files"))
     monkeypatch.setattr(tables, "_batch_bytes", lambda _: size / 4.5)
-    replay = replay_table(spark, sample_dir, "tweet_files", ["line_id"])
-    assert len(batches_of(replay, tmp_path)) == 5
+    with replay_table(spark, sample_dir, "tweet_files", ["line_id"]) as replay:
+        assert len(batches_of(replay, tmp_path)) == 5
 
 
 def test_a_single_large_file_is_spread_over_the_cores(spark, sample_dir, monkeypatch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, rows
 from trendspark.analytics.rating_exports import ExportLedger, RatingStore
 from trendspark.operators.grouping import summed
-from trendspark.plans.words import word_pair_count
+from trendspark.plans.catalog import REPORTS
 from trendspark.scratch import CHECKPOINT_DIR, Scratch, materialize, scratch_scope, shared_folder
 from trendspark.session import default_settings, temporary_settings
 from trendspark.sources.batch_tables import AppendTable, LogTable, MergeTable, SnapshotTable
@@ -60,9 +60,13 @@ def test_a_scope_removes_what_was_made_within_it(spark):
     assert left == [False, True]
 
 
-def test_a_report_of_many_steps_leaves_only_its_result(spark, sample_dir):
+@pytest.mark.parametrize(
+    "name",
+    ["word_pair_count", "hashtag_trend_folder", "feed_to_trend_board", "hashtag_milestone_stream"],
+)
+def test_a_report_of_many_steps_leaves_only_its_result(spark, sample_dir, name):
     before = set(Path(shared_folder(spark)).glob("trendspark-*/*"))
-    assert rows(word_pair_count(spark, sample_dir))
+    assert rows(REPORTS[name](spark, sample_dir))
     assert len(set(Path(shared_folder(spark)).glob("trendspark-*/*")) - before) == 1
 
 

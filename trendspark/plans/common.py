@@ -1,12 +1,13 @@
 """Wiring that several reports share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.analytics.feed import parse_feed, possibly_tagged, tweets
-from trendspark.scratch import new_folder
+from trendspark.scratch import new_folder, temporary_folder
 from trendspark.sources.broker import TWEET_TOPIC
 from trendspark.sources.replay import Replay
 from trendspark.sources.tables import batch_count, read_table, stream_table
@@ -50,10 +51,14 @@ def run_stream(job_type: Callable[[SparkSession, str], StreamJob], stream: DataF
     return catch_up(job_type(spark, new_folder(spark, "output")), stream)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, order: list[str]) -> Replay:
+@contextmanager
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, order: list[str]
+) -> Iterator[Replay]:
     """A table in the given order, in as many batches as its size calls for and at least two."""
     rows, batches = read_table(spark, data_dir, name), batch_count(spark, data_dir, name)
-    return Replay.in_order(rows, order, new_folder(spark, "replay"), max(2, batches))
+    with temporary_folder(spark, "replay") as folder:
+        yield Replay.in_order(rows, order, folder, max(2, batches))
 
 
 def run_replay(
@@ -62,12 +67,14 @@ def run_replay(
     """Like ``run_stream``, for a stream that reads what a replay releases."""
     spark = stream.sparkSession
     job = job_type(spark, new_folder(spark, "output"))
-    return job.replay(stream, new_folder(spark, "checkpoint"), replay.release_next)
+    with temporary_folder(spark, "checkpoint") as folder:
+        return job.replay(stream, folder, replay.release_next)
 
 
 def catch_up(job: StreamJob, stream: DataFrame) -> DataFrame:
-    """Run a job that has its output set up over all of a stream, with a new checkpoint."""
-    return job.catch_up(stream, new_folder(stream.sparkSession, "checkpoint"))
+    """Run a job that has its output set up over all of a stream, keeping only that output."""
+    with temporary_folder(stream.sparkSession, "checkpoint") as folder:
+        return job.catch_up(stream, folder)
 
 
 def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:

@@ -312,8 +312,8 @@ FROM marked GROUP BY topic, partition_no
 
 def topic_late_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the records that reach their topic partition more than ten minutes out of order."""
-    replay = replay_table(spark, data_dir, "tweet_topic", ["offset_no", *PARTITION])
-    return run_replay(LateRecordSplit, replay, replay.stream())
+    with replay_table(spark, data_dir, "tweet_topic", ["offset_no", *PARTITION]) as replay:
+        return run_replay(LateRecordSplit, replay, replay.stream())
 
 
 TOPIC_LATE_RECORDS_STREAM_SQL = """

@@ -22,7 +22,7 @@ from trendspark.plans.common import (
     stream_records,
 )
 from trendspark.plans.shared_sql import FEED_TABLES, PAYLOAD_TEXT, first_fields
-from trendspark.scratch import new_folder, tidy
+from trendspark.scratch import new_folder, temporary_folder, tidy
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
 from trendspark.sources.lines import read_lines, watch_lines
 from trendspark.sources.replay import Replay, export_lines
@@ -59,9 +59,10 @@ _COUNTS = "SELECT tweet_word, count(*) AS count FROM tags GROUP BY tweet_word"
 def _trend_over_files(spark: SparkSession, data_dir: str, first_field: bool) -> DataFrame:
     """Running counts over the tweet files as text, with exactly one file to a batch."""
     files = read_table(spark, data_dir, "tweet_files")
-    replay = Replay.of_lines(files, "tweet", "file_no", new_folder(spark, "files"))
-    lines = watch_lines(spark, replay.watched, first_field=first_field)
-    return run_replay(trends.HashtagTrend, replay, text_tags(lines, "line"))
+    with temporary_folder(spark, "files") as folder:
+        replay = Replay.of_lines(files, "tweet", "file_no", folder)
+        lines = watch_lines(spark, replay.watched, first_field=first_field)
+        return run_replay(trends.HashtagTrend, replay, text_tags(lines, "line"))
 
 
 def hashtag_trend_socket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +70,10 @@ def hashtag_trend_socket(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lines travel through a folder here; the ``hashtag-trend`` command can read a socket instead.
     """
-    relay = FeedToFiles(spark, new_folder(spark, "relay"))
-    catch_up(relay, stream_feed(spark, data_dir))
-    return run_stream(trends.HashtagTrend, text_tags(relay.landed_lines(), "line"))
+    with temporary_folder(spark, "relay") as folder:
+        relay = FeedToFiles(spark, folder)
+        catch_up(relay, stream_feed(spark, data_dir))
+        return run_stream(trends.HashtagTrend, text_tags(relay.landed_lines(), "line"))
 
 
 HASHTAG_TREND_SOCKET_SQL = f"WITH {FEED_TABLES}, {_tags('followed', 'text')} {_COUNTS}"
@@ -115,9 +117,10 @@ HASHTAG_TREND_TOPIC_SQL = f"WITH {_RECORD_TAGS} {_COUNTS}"
 
 def feed_to_trend_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the raw feed through a topic to the board of 20 leading hashtags."""
-    topic = StoredTopic(spark, new_folder(spark, "topic"), TWEET_TOPIC)
-    catch_up(FeedToTopic(topic, new_folder(spark, "output")), stream_feed(spark, data_dir))
-    return run_stream(trends.TrendBoard, record_tags(topic.stream()))
+    with temporary_folder(spark, "relay") as folder:
+        topic = StoredTopic(spark, f"{folder}/topic", TWEET_TOPIC)
+        catch_up(FeedToTopic(topic, folder), stream_feed(spark, data_dir))
+        return run_stream(trends.TrendBoard, record_tags(topic.stream()))
 
 
 FEED_TO_TREND_BOARD_SQL = f"""
@@ -143,13 +146,13 @@ def hashtag_backfill_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all but the last tweet file as one batch, then carry on as that file lands."""
     files = read_table(spark, data_dir, "tweet_files")
     is_last = F.col("file_no") == F.lit(files.agg(F.max("file_no")).first()[0])
-    folder = new_folder(spark, "files")
     job = TrendHandover(spark, new_folder(spark, "output"))
 
-    export_lines(files.where(~is_last), "tweet", f"{folder}/earlier")
-    stream = job.new_lines(folder)
-    export_lines(files.where(is_last), "tweet", f"{folder}/later")
-    return catch_up(job, stream)
+    with temporary_folder(spark, "files") as folder:
+        export_lines(files.where(~is_last), "tweet", f"{folder}/earlier")
+        stream = job.new_lines(folder)
+        export_lines(files.where(is_last), "tweet", f"{folder}/later")
+        return catch_up(job, stream)
 
 
 HASHTAG_BACKFILL_HANDOVER_SQL = f"""
@@ -165,8 +168,9 @@ FROM tags GROUP BY tweet_word
 def hashtag_trend_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the board of 20 leading hashtags as it stood after each landed file."""
     files = read_table(spark, data_dir, "tweet_files").drop("line_id")
-    replay = Replay.by_file(files, "file_no", new_folder(spark, "files"))
-    return run_replay(trends.BoardHistory, replay, replay.stream())
+    with temporary_folder(spark, "files") as folder:
+        replay = Replay.by_file(files, "file_no", folder)
+        return run_replay(trends.BoardHistory, replay, replay.stream())
 
 
 HASHTAG_TREND_SNAPSHOTS_SQL = f"""
@@ -184,8 +188,8 @@ GROUP BY landed.file_no, tweet_word QUALIFY place <= 20
 
 def hashtag_milestone_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert each time a hashtag's running count reaches 10, 100, 1,000 and so on."""
-    replay = replay_table(spark, data_dir, "tweet_files", ["file_no", "line_id"])
-    return run_replay(MilestoneAlerts, replay, text_tags(replay.stream(), "tweet"))
+    with replay_table(spark, data_dir, "tweet_files", ["file_no", "line_id"]) as replay:
+        return run_replay(MilestoneAlerts, replay, text_tags(replay.stream(), "tweet"))
 
 
 HASHTAG_MILESTONE_STREAM_SQL = f"""
@@ -199,8 +203,8 @@ FROM tags QUALIFY regexp_full_match(milestone::VARCHAR, '10+')
 
 def hashtag_trend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running hashtag counts in which a redelivery counts once and retweets count apart."""
-    replay = replay_table(spark, data_dir, "tweet_feed", ["received_at", "line_id"])
-    return run_replay(trends.DeduplicatedTrend, replay, tweets(parse_feed(replay.stream())))
+    with replay_table(spark, data_dir, "tweet_feed", ["received_at", "line_id"]) as replay:
+        return run_replay(trends.DeduplicatedTrend, replay, tweets(parse_feed(replay.stream())))
 
 
 HASHTAG_TREND_DEDUP_STREAM_SQL = f"""

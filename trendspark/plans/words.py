@@ -6,7 +6,7 @@ from trendspark.analytics import words
 from trendspark.models.topics import topic_mixtures
 from trendspark.plans.common import run_replay, run_stream
 from trendspark.plans.shared_sql import first_fields
-from trendspark.scratch import new_folder, tidy
+from trendspark.scratch import new_folder, temporary_folder, tidy
 from trendspark.sources.lines import read_lines
 from trendspark.sources.replay import Replay, export_lines
 from trendspark.sources.tables import read_table, stream_table
@@ -82,8 +82,9 @@ WORD_COUNT_STREAM_SQL = f"SELECT word, total_count AS count FROM ({WORD_COUNT_FI
 def word_count_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored word count current by upserting the words that each tweet file changes."""
     files = read_table(spark, data_dir, "tweet_files").drop("line_id")
-    replay = Replay.by_file(files, "file_no", new_folder(spark, "files"))
-    return run_replay(WordCountUpsert, replay, replay.stream())
+    with temporary_folder(spark, "files") as folder:
+        replay = Replay.by_file(files, "file_no", folder)
+        return run_replay(WordCountUpsert, replay, replay.stream())
 
 
 WORD_COUNT_UPSERT_STREAM_SQL = r"""

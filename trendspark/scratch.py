@@ -51,6 +51,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return _claim(spark, label, _scope.get()).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends."""
+    folder = _claim(spark, label, None)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def _claim(spark: SparkSession, label: str, scope: list[Location] | None) -> Location:
     application = spark.sparkContext.applicationId
     name = f"trendspark-{application}/{label}-{uuid.uuid4().hex}"
