@@ -12,6 +12,7 @@ from trendspark.analytics.subscriptions import INDIA, Box, Subscription, route
 from trendspark.analytics.threads import rebuild_threads
 from trendspark.plans.common import read_feed
 from trendspark.plans.feed import FEED_FILTER_ROUTING_SQL
+from trendspark.session import LAST_JSON_KEY_WINS
 from trendspark.sources.tables import read_table
 
 REJECTED = {
@@ -47,6 +48,14 @@ REJECTED = {
 }
 
 
+@pytest.fixture(params=["true", "false"], ids=["repeats allowed", "repeats forbidden"])
+def session(spark, request):
+    """A session of its own, with each setting for repeated JSON keys."""
+    own = spark.newSession()
+    own.conf.set(LAST_JSON_KEY_WINS, request.param)
+    return own
+
+
 def parsed(spark, lines):
     return parse_feed(frame(spark, "tweet_feed", [(n, at(), line) for n, line in numbered(lines)]))
 
@@ -59,13 +68,13 @@ def at_point(longitude, latitude):
     return {"coordinates": {"coordinates": [longitude, latitude]}}
 
 
-def test_each_reject_gets_its_reason(spark):
+def test_each_reject_gets_its_reason(session):
     expected = [(reason, line) for reason, lines in REJECTED.items() for line in lines]
-    result = rejects(parsed(spark, [line for _, line in expected]))
+    result = rejects(parsed(session, [line for _, line in expected]))
     assert_rows(result.select("reason", "line"), expected)
 
 
-def test_texts_equal_those_of_pythons_parser(spark):
+def test_texts_equal_those_of_pythons_parser(session):
     lines = [
         '{"text": ""}',
         ' \t{"text" : "padded"}\r',
@@ -76,19 +85,18 @@ def test_texts_equal_those_of_pythons_parser(spark):
         json.dumps({"text": "long " * 200_000}),
     ]
     expected = [json.loads(line)["text"] for line in lines]
-    assert column(tweets(parsed(spark, lines)), "text") == expected
+    assert column(tweets(parsed(session, lines)), "text") == expected
 
 
-def test_repeated_keys_need_no_lasting_change_to_the_session(spark):
-    session = spark.newSession()
+def test_repeated_keys_need_no_lasting_change_to_the_session(session):
     before = session.conf.getAll
     assert column(parsed(session, ['{"text": "x", "text": "last"}']), "text") == ["last"]
     assert session.conf.getAll == before
 
 
-def test_a_line_beyond_the_parsers_limits_is_set_aside(spark):
+def test_a_line_beyond_the_parsers_limits_is_set_aside(session):
     line = """concat('{"text": "x", "text": "', repeat('a', 20000001 + id), '"}') AS line"""
-    lines = spark.range(1).selectExpr("id AS line_id", "now() AS received_at", line)
+    lines = session.range(1).selectExpr("id AS line_id", "now() AS received_at", line)
     assert column(parse_feed(lines), "reason") == ["bad_json"]
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.evaluation import once_per_row
-from trendspark.session import temporary_settings
+from trendspark.session import LAST_JSON_KEY_WINS, temporary_settings
 
-_LAST_REPEATED_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 _STRICT_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # Valid JSON of up to this size is always within Spark's limits for a string and for a variant.
 _ALWAYS_FITS_BYTES = 16 << 20
@@ -23,15 +22,14 @@ class JsonColumn:
     def parse(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the column, which is null unless the column ``text`` is exactly one JSON value.
 
-        Of a repeated key the last counts. Texts of over 16 MB are null if they repeat a key or
-        exceed what Spark can parse. The session's settings are left as they were.
+        Of a repeated key the last counts. The session's settings are left as they were; where they
+        forbid repeated keys, a text of over 16 MB that has one is null.
         """
         # Spark's parser ignores whatever follows the first value. Inside an array that ends with
         # the text's own hash, anything left over breaks the array or displaces the hash.
         wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
         intact = F.expr(f"try_variant_get({self.name}, '$[1]', 'bigint') = xxhash64({text})")
-        with temporary_settings(rows.sparkSession, _LAST_REPEATED_KEY_WINS):
-            parsed = rows.withColumn(self.name, once_per_row(_parse_array(wrapped)))
+        parsed = _with_parsed_array(rows, self.name, wrapped)
         return parsed.withColumn(self.name, once_per_row(F.when(intact, F.col(self.name))))
 
     def is_valid(self) -> Column:
@@ -71,14 +69,18 @@ class JsonColumn:
         return f"try_variant_get({self.name}, '$[0]{path}', '{sql_type}')"
 
 
-def _parse_array(text: str) -> Column:
-    """A JSON array as a variant, or null.
+def _with_parsed_array(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the JSON array that the SQL ``text`` gives as a variant, or null.
 
     ``try_parse_json`` asks the session about repeated keys when the query runs, ``from_json`` when
-    it is built. But the latter fails on bad input, so it gets only checked texts that the former
-    has turned down.
+    it is built. But the latter fails on bad input and breaks whole-stage code generation, so it
+    serves only sessions that forbid repeated keys, and only for checked texts.
     """
+    spark, plain = rows.sparkSession, F.expr(f"try_parse_json({text})")
+    if spark.conf.get(LAST_JSON_KEY_WINS) == "true":
+        return rows.withColumn(name, once_per_row(plain))
     well_formed = f"from_json({text}, 'array<string>', {_STRICT_SYNTAX}) IS NOT NULL"
     safe = f"octet_length({text}) <= {_ALWAYS_FITS_BYTES} AND {well_formed}"
-    with_repeats = f"CASE WHEN {safe} THEN from_json({text}, 'variant') END"
-    return F.expr(f"coalesce(try_parse_json({text}), {with_repeats})")
+    with_repeats = F.expr(f"CASE WHEN {safe} THEN from_json({text}, 'variant') END")
+    with temporary_settings(spark, {LAST_JSON_KEY_WINS: "true"}):
+        return rows.withColumn(name, once_per_row(F.coalesce(plain, with_repeats)))

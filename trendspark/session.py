@@ -6,12 +6,14 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LAST_JSON_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    LAST_JSON_KEY_WINS: "true",
     # Loops and streams come back to more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan construction severalfold.
