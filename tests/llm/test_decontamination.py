@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, prose, sample_rows, texts_frame
 from tests.support import assert_rows, rows
+from trendspark.llm import edit_search
 from trendspark.llm.decontamination import decontaminate, find_leaks
 from trendspark.llm.edit_search import PieceIndex, closest_occurrence
 from trendspark.llm.reports import benchmark_leaks
@@ -47,6 +48,32 @@ def test_pieces_miss_no_match_within_the_budget():
     assert found > 200
 
 
+def test_items_of_one_template_match_even_if_only_the_template_is_left_whole():
+    draw = random.Random(2)
+    items = [ITEM.lower().split()[:10] + [f"w{n}x{k}" for k in range(15)] for n in range(40)]
+    index = PieceIndex([" ".join(item) for item in items], error_rate=0.2, min_words=5)
+    for item in items:
+        edited = {12, 17, 22, *draw.sample(range(10, 25), draw.randint(0, 4))}
+        text = ["so", *("other" if k in edited else word for k, word in enumerate(item)), "on"]
+        least = [min(distances_by_end(one, text)) for one in items]
+        expected = {n: edits for n, edits in enumerate(least) if edits <= 5}
+        assert {match.item: match.distance for match in index.search(" ".join(text))} == expected
+
+
+def test_a_phrase_that_many_items_share_does_not_have_them_all_verified(monkeypatch):
+    items = [" ".join([ITEM, *(f"w{n}x{k}" for k in range(15))]) for n in range(2000)]
+    verified = []
+
+    def counted(pattern, text):
+        verified.append(pattern)
+        return closest_occurrence(pattern, text)
+
+    monkeypatch.setattr(edit_search, "closest_occurrence", counted)
+    matches = PieceIndex(items, error_rate=0.2, min_words=5).search(f"{ITEM}? {items[7]}")
+    assert [match.item for match in matches] == [7]
+    assert len(verified) == 2
+
+
 def test_leaks_are_found_through_edits_case_and_punctuation(spark):
     filler = prose(1, 200_000)
     docs = [

@@ -1,9 +1,10 @@
 """Approximate search for many word sequences in one text: pigeonhole filter, then Myers."""
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -11,6 +12,10 @@ import ahocorasick
 # Runs of letters and digits. Thai, Lao, kana and Han are written without spaces, so each of their
 # characters is a word.
 _WORD = re.compile(r"[^\W_\u0e00-\u0eff\u3040-\u9fff]+|[^\W_]")
+_CROWD_PLACES = 16
+
+# An item, and the number of its words up to the end of one of its pieces.
+_Place = tuple[int, int]
 
 
 class Match(NamedTuple):
@@ -23,6 +28,27 @@ class Match(NamedTuple):
     end: int
 
 
+class _Crowd:
+    """The places of a piece that many items share, such as a phrase of their question template.
+
+    A match keeps one of any budget + 1 words of its item. So each place is filed under that many
+    ``telling_words``, and a hit concerns only those with such a word within ``reach`` of it.
+    """
+
+    def __init__(
+        self, places: list[_Place], telling_words: Callable[[int], set[str]], reach: int
+    ) -> None:
+        self._places_by_word, self._reach = defaultdict(list), reach
+        for place in places:
+            for word in telling_words(place[0]):
+                self._places_by_word[word].append(place)
+
+    def places_near(self, words: list[str], hit: int) -> set[_Place]:
+        """The places whose items could match around a hit that ends after ``hit`` words."""
+        nearby = set(words[max(0, hit - self._reach) : hit + self._reach])
+        return {place for word in nearby for place in self._places_by_word.get(word, ())}
+
+
 class PieceIndex:
     """Items cut into one piece more than the edits allowed, so that a match keeps a piece whole."""
 
@@ -42,7 +68,7 @@ class PieceIndex:
                 self._short_items[_spaced(words)].append(item)
 
         self._pieces = ahocorasick.Automaton()
-        for piece, places in owners.items():
+        for piece, places in (owners | self._crowds(owners)).items():
             self._pieces.add_word(piece, places)
         self._pieces.make_automaton()
 
@@ -62,16 +88,33 @@ class PieceIndex:
                 spans = spans or [word.span() for word in _WORD.finditer(text)]
                 yield Match(item, len(pattern), distance, spans[end - length][0], spans[end - 1][1])
 
+    def _crowds(self, owners: dict[str, list[_Place]]) -> dict[str, _Crowd]:
+        """The pieces with too many places to verify them all at every hit."""
+        crowded = {piece: places for piece, places in owners.items() if len(places) > _CROWD_PLACES}
+        uses = Counter(chain.from_iterable(self._items) if crowded else ())
+
+        @cache
+        def rarest_words(item: int) -> set[str]:
+            return set(sorted(self._items[item], key=uses.get)[: self._budgets[item] + 1])
+
+        def reach(places: list[_Place]) -> int:
+            return max(len(self._items[item]) + self._budgets[item] for item, _ in places)
+
+        return {piece: _Crowd(own, rarest_words, reach(own)) for piece, own in crowded.items()}
+
     def _windows(self, normalized: str) -> dict[int, list[tuple[int, int]]]:
         """Per item, the stretches of words around exact hits that could hold all of it."""
         windows = defaultdict(list)
         for item in self._short_items.get(normalized, ()):
             windows[item].append((0, len(self._items[item])))
 
-        words_before, counted_to = 0, 0
+        words_before, counted_to, words = 0, 0, None
         for closing_space, places in self._pieces.iter(normalized) if len(self._pieces) else ():
             words_before += normalized.count(" ", counted_to, closing_space)
             counted_to = closing_space
+            if isinstance(places, _Crowd):
+                words = words or normalized.split()
+                places = places.places_near(words, words_before)
             for item, piece_end in places:
                 start, slack = words_before - piece_end, self._budgets[item]
                 end = start + len(self._items[item])
