@@ -5,13 +5,14 @@ import io
 import random
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows
 from trendspark.llm.arc import ArcFault, ArcRecord, read_arc
 from trendspark.llm.arc_conversion import convert_archives
 from trendspark.llm.archive_files import gzip_member, open_content
-from trendspark.llm.warc import read_warc, render_record, with_originals
+from trendspark.llm.warc import parse_records, read_warc, render_record, with_originals
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
 EMPTY_DIGEST = "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
@@ -64,6 +65,32 @@ def test_damage_is_reported_and_reading_goes_on():
     assert isinstance(whole, ArcRecord) and broken == ArcFault(len(good), "broken compression")
 
 
+def flipped(member, place):
+    return member[:place] + bytes([member[place] ^ 0x55]) + member[place + 1 :]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_damage_anywhere_in_a_member_costs_only_its_record(level):
+    before, middle, after = (gzip.compress(capture(name, 1999, b"text"), level) for name in "abc")
+    # Bytes 3 to 9 of a member are flags, a time and a system, which no checksum covers.
+    places = [0, 1, 2, *range(10, len(middle))]
+    for damaged in [flipped(middle, n) for n in places] + [middle[:n] for n in places[1:]]:
+        first, fault, last = read_arc(open_content(before + damaged + after + bytes(9)))
+        assert (first.url, fault.fault) == ("http://a.test/a", "broken compression")
+        assert (last.url, last.block) == ("http://a.test/c", HEAD + b"text")
+
+
+def test_conversion_goes_on_after_a_broken_member(spark, tmp_path):
+    members = [gzip.compress(capture(name, 1999, b"same")) for name in "abc"]
+    members[1] = flipped(members[1], 40)
+    records, faults = convert(spark, tmp_path, {"a.arc.gz": b"".join(members)})
+    assert_rows(
+        records.select("url", "record_type"),
+        [("http://a.test/a", "response"), ("http://a.test/c", "revisit")],
+    )
+    assert rows(faults.select("fault")) == [("broken compression",)]
+
+
 def test_records_keep_their_bytes_and_gain_warc_fields(spark, tmp_path):
     binary = random.Random(5).randbytes(3_000_000) + capture("inner", 2000, b"") + b"WARC/1.1\r\n"
     parts = [
@@ -126,10 +153,24 @@ def test_a_changed_block_is_not_intact(spark, tmp_path):
     assert rows(read_warc(spark, str(tmp_path)).select("intact")) == [(True,), (False,), (False,)]
 
 
+def test_broken_members_of_a_warc_file_are_rows_that_are_not_intact(spark, tmp_path):
+    member = gzip_member(render_record({"WARC-Type": "resource"}, b"content"), 6)
+    (tmp_path / "a.warc.gz").write_bytes(member + flipped(member, 40) + member + member[:-9])
+    found = rows(read_warc(spark, str(tmp_path)).select("record_type", "intact"))
+    assert found == [("resource", True), (None, False)] * 2
+
+
+def test_a_field_may_go_on_over_indented_lines():
+    folded = b"WARC/1.0\r\nContent-Type: text/plain;\r\n\tnote=a:b\r\nContent-Length:\r\n 2\r\n\r\nok"
+    fields = {"content-type": "text/plain; note=a:b", "content-length": "2"}
+    assert list(parse_records(io.BytesIO(folded))) == [(fields, b"ok")]
+
+
 def test_members_of_any_size_end_in_a_zero_byte():
-    for content in (b"", b"x" * (1 << 24)):
+    for content in (b"", b"x" * (1 << 24), b"x" * (1 << 26)):
         member = gzip_member(content, 1)
         assert member[-1] == 0 and gzip.decompress(member) == content
+        assert open_content(member).read() == content
 
 
 def test_no_files(spark, tmp_path):

@@ -51,25 +51,32 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | ArcFault]:
 
     The declared length alone decides where a record ends. Each file description sets the version
     for the records after it, so concatenated files are read too; without one, it is version 1.
+    What a broken gzip member held does not count towards later offsets.
     """
     header_line, offset, skipping = _HEADER_LINES[b"1"], 0, False
-    try:
-        while line := stream.readline():
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
             describes_file = line.startswith(FILE_DESCRIPTION.encode())
             header = (_HEADER_LINES[b"1"] if describes_file else header_line).fullmatch(line)
-            block = b""
-            if header:
-                block, skipping = read_up_to(stream, int(header["length"])), False
-                if describes_file:
-                    header_line = _HEADER_LINES.get(block[:1], _HEADER_LINES[b"1"])
-                    header = header_line.fullmatch(line) or header
-                yield _record(offset, header.groupdict(), block)
-            elif line.strip() and not skipping:
-                skipping = True
-                yield ArcFault(offset, "unreadable header")
-            offset += len(line) + len(block)
-    except (EOFError, OSError, zlib.error):
-        yield ArcFault(offset, "broken compression")
+            block = read_up_to(stream, int(header["length"])) if header else b""
+        except zlib.error:
+            if not skipping:
+                yield ArcFault(offset, "broken compression")
+            skipping = True
+            continue
+
+        if header:
+            if describes_file:
+                header_line = _HEADER_LINES.get(block[:1], _HEADER_LINES[b"1"])
+                header = header_line.fullmatch(line) or header
+            skipping = False
+            yield _record(offset, header.groupdict(), block)
+        elif line.strip() and not skipping:
+            skipping = True
+            yield ArcFault(offset, "unreadable header")
+        offset += len(line) + len(block)
 
 
 def _record(offset: int, header: dict[str, bytes], block: bytes) -> ArcRecord | ArcFault:

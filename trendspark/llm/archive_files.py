@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.llm.gzip_members import MEMBER_START, MemberStream
 from trendspark.sources.filesystem import Location
 
 _BATCH_BYTES = 4 << 20
@@ -47,9 +48,10 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def open_content(content: pa.Buffer | bytes) -> BinaryIO:
-    """A stream of a file's bytes, inflated as they are read if the file is compressed."""
-    stream = io.BufferedReader(pa.BufferReader(content))
-    return gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+    """A stream of a file's bytes, read through a ``MemberStream`` if the file is compressed."""
+    data = memoryview(content)
+    raw = MemberStream(data) if MEMBER_START.match(data) else pa.BufferReader(content)
+    return io.BufferedReader(raw)
 
 
 def read_up_to(stream: BinaryIO, length: int) -> bytes:

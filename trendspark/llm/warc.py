@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
@@ -48,15 +49,20 @@ def render_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's fields, by lower-cased name, and block. Bytes between records are skipped."""
-    while line := stream.readline():
-        if line.startswith(b"WARC/"):
-            fields = {}
-            while field := stream.readline().strip():
-                name, _, value = field.decode(errors="replace").partition(":")
-                fields[name.lower()] = value.strip()
-            length = fields.get("content-length", "")
-            yield fields, read_up_to(stream, int(length) if length.isdecimal() else 0)
+    """Each record's fields, by lower-cased name, and block. Bytes between records are skipped.
+
+    A broken gzip member gives a record without fields or block, and reading goes on after it.
+    """
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
+            if line.startswith(b"WARC/"):
+                fields = _read_fields(stream)
+                length = fields.get("content-length", "")
+                yield fields, read_up_to(stream, int(length) if length.isdecimal() else 0)
+        except zlib.error:
+            yield {}, b""
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -65,6 +71,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     The columns are ``record_id``, ``record_type``, ``url``, ``date``, ``content_type``,
     ``payload_digest`` and ``refers_to`` as their fields have them, the block as ``http_head`` and
     ``payload``, and ``intact``: whether the block has its declared length and SHA-1, if it has one.
+    Broken compression gives a row that is not intact and has nulls for all fields.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +93,19 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return lookup(stored, originals, "refers_to", "left")
 
 
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    """The fields up to a blank line. An indented line continues the value before it."""
+    fields, name = {}, None
+    while line := stream.readline().decode(errors="replace").rstrip():
+        if name is not None and line[0] in " \t":
+            value = f"{fields[name]} {line.lstrip()}"
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+        fields[name] = value.strip()
+    return fields
+
+
 def _row(fields: dict[str, str], block: bytes) -> dict:
     is_http = fields.get("content-type", "").startswith("application/http")
     head, payload = split_http(block) if is_http else (b"", block)
