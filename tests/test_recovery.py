@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, land
 from trendspark.analytics.feed import parse_feed, tweets
 from trendspark.analytics.hashtags import record_tags, text_tags
 from trendspark.plans import feed, hashtags, ratings, words
-from trendspark.sources.batch_tables import AppendTable, LogTable, MergeTable
+from trendspark.sources.batch_tables import BatchTable, LogTable, MergeTable
 from trendspark.sources.broker import HASHTAG_TOPIC, TWEET_TOPIC, StoredTopic
 from trendspark.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 from trendspark.streaming import engagement, ingest, trends, windows
@@ -91,7 +91,7 @@ CASES = [
 @pytest.fixture
 def fail_once(monkeypatch):
     """Fails right after the first table has taken batch 1, before the checkpoint knows of it."""
-    commit, failed = AppendTable.commit, []
+    commit, failed = BatchTable.commit, []
 
     def commit_then_fail(table, rows, batch_id):
         stored = commit(table, rows, batch_id)
@@ -100,7 +100,7 @@ def fail_once(monkeypatch):
             raise OSError("staged failure")
         return stored
 
-    monkeypatch.setattr(AppendTable, "commit", commit_then_fail)
+    monkeypatch.setattr(BatchTable, "commit", commit_then_fail)
     monkeypatch.setattr(MergeTable, "fan_in", 2)
     monkeypatch.setattr(LogTable, "run_length", 2)
 

@@ -92,6 +92,30 @@ def test_a_batch_is_stored_whole_and_once(spark, tmp_path):
     assert rows(table.read(before=0)) == []
 
 
+def test_the_last_of_many_batches_is_found_by_few_lookups(spark, tmp_path, monkeypatch):
+    table, exists, asked = AppendTable(spark, str(tmp_path), "id bigint"), Location.exists, []
+    monkeypatch.setattr(Location, "exists", lambda folder: asked.append(folder) or exists(folder))
+    monkeypatch.delattr(Location, "names")
+    for count in [*range(18), 1000]:
+        for batch_id in range(count):
+            (tmp_path / f"batch_id={batch_id}").mkdir(exist_ok=True)
+        asked.clear()
+        assert table.next_batch_id() == count
+        assert len(asked) <= 20
+
+
+@pytest.mark.parametrize(("file_format", "partition_by"), [("text", []), ("parquet", ["kind"])])
+def test_earlier_states_are_read_around_empty_batches(spark, tmp_path, file_format, partition_by):
+    schema = ", ".join(f"{name} string" for name in ["line", *partition_by])
+    table = AppendTable(spark, str(tmp_path), schema, file_format, partition_by)
+    lines = spark.range(1, numPartitions=1).selectExpr("'a' AS line", "'b' AS kind")
+    table.commit(lines.limit(0), 0)
+    assert rows(table.read()) == rows(table.read(before=1)) == []
+    for batch_id in (1, 2):
+        table.commit(lines, batch_id)
+    assert [table.read(before).count() for before in (1, 2, 3, None)] == [0, 1, 2, 2]
+
+
 def test_snapshots_of_earlier_runs_are_left_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SnapshotTable, "versions_kept", 2)
     SnapshotTable(spark, str(tmp_path), "id bigint").commit(spark.range(1), 0)

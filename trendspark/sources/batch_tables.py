@@ -6,6 +6,7 @@ nothing. Like Spark's streaming checkpoints, this needs a file system with atomi
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from trendspark.sources.filesystem import Location
 _BATCH_PREFIX = "batch_id="
 
 
-class AppendTable:
-    """The rows of all batches together. ``read`` needs them numbered from 0 without gaps."""
+class BatchTable:
+    """Folders of numbered batches, with gaps if their owner skips or removes some."""
 
     def __init__(
         self,
@@ -68,10 +69,6 @@ class AppendTable:
         staged.rename(target)
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
-        return self.read_batches(self._parts(self.next_batch_id() if before is None else before))
-
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows stored under the given batch numbers."""
         return self.read_folders([self.folder(batch_id) for batch_id in batch_ids])
@@ -80,21 +77,49 @@ class AppendTable:
         """The rows in the folders of some batches, or of some of their partitions."""
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        return self._scan(folders).select(*self.schema.names)
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        """The table's columns and, if the folders hold any file, ``batch_id``."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = [folder.path for folder in folders]
-        return reader.load(paths, self._file_format).select(*self.schema.names)
+        return reader.load([folder.path for folder in folders], self._file_format)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Keep just the table's columns, in the table's types."""
         casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
         return rows.selectExpr(*casts)
 
-    def _parts(self, batch_count: int) -> list[int]:
-        """The batches that make up the table once ``batch_count`` of them are committed."""
-        return list(range(batch_count))
 
+class AppendTable(BatchTable):
+    """The rows of all batches together, which are numbered from 0 without gaps and all kept.
+
+    Months of short batches make millions of folders, so they are never gone through one by one:
+    the last is found by bisection, and reading leaves the listing to Spark, which distributes it.
+    """
+
+    def next_batch_id(self) -> int:
+        return self._first_missing(0)
 
-class SnapshotTable(AppendTable):
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch."""
+        if before == 0 or not self.folder(0).exists():
+            return self.read_folders([])
+        rows = self._scan([self._root])
+        if before is not None and "batch_id" in rows.columns:
+            rows = rows.where(rows["batch_id"] < before)
+        return rows.select(*self.schema.names)
+
+    def _first_missing(self, start: int) -> int:
+        def is_missing(batch_id: int) -> bool:
+            return not self.folder(batch_id).exists()
+
+        stride = 1
+        while not is_missing(start + stride - 1):
+            start, stride = start + stride, 2 * stride
+        return start + bisect_left(range(start, start + stride - 1), True, key=is_missing)
+
+
+class SnapshotTable(BatchTable):
     """A table that every batch replaces in full.
 
     The newest ``versions_kept`` versions stay readable for queries in flight. Older folders are
@@ -118,7 +143,12 @@ class SnapshotTable(AppendTable):
         self._written &= needed
         return True
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch."""
+        return self.read_batches(self._parts(self.next_batch_id() if before is None else before))
+
     def _parts(self, batch_count: int) -> list[int]:
+        """The batches that make up the table once ``batch_count`` of them are committed."""
         return [batch_count - 1] if batch_count else []
 
 
@@ -199,11 +229,6 @@ class LogTable(AppendTable):
             return super().read(count)
         return self._runs.read_unmerged(runs).union(self.read_batches(range(copied, count)))
 
-    def _first_missing(self, batch_id: int) -> int:
-        while self.folder(batch_id).exists():
-            batch_id += 1
-        return batch_id
-
 
 def _in_full_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")

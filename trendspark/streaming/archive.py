@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.text import decode_utf8
 from trendspark.functions.times import utc_day
 from trendspark.session import temporary_settings
-from trendspark.sources.batch_tables import AppendTable
+from trendspark.sources.batch_tables import BatchTable
 from trendspark.sources.filesystem import Location
 from trendspark.streaming.job import StreamJob
 
@@ -40,8 +40,8 @@ class TopicArchive(StreamJob):
         file_bytes: int = FILE_BYTES,
         compact_every: int = COMPACT_EVERY,
     ) -> None:
-        self.landed = AppendTable(spark, f"{output}/landed", _SCHEMA, partition_by=_DAY)
-        self.compacted = AppendTable(spark, f"{output}/compacted", _SCHEMA, partition_by=_DAY)
+        self.landed = BatchTable(spark, f"{output}/landed", _SCHEMA, partition_by=_DAY)
+        self.compacted = BatchTable(spark, f"{output}/compacted", _SCHEMA, partition_by=_DAY)
         self.file_bytes = file_bytes
         self.compact_every = compact_every
         self._written: set[Location] = set()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendspark.scratch import scratch_scope
 from trendspark.session import default_settings
-from trendspark.sources.batch_tables import AppendTable
+from trendspark.sources.batch_tables import BatchTable
 from trendspark.sources.filesystem import Location
 
 # Keeps state on the executors' disks rather than their heaps, and checkpoints only what changed.
@@ -110,7 +110,7 @@ class StreamJob(ABC):
         if (checkpoint / "offsets").exists():
             return
         for table in vars(self).values():
-            if isinstance(table, AppendTable) and table.next_batch_id():
+            if isinstance(table, BatchTable) and table.next_batch_id():
                 raise ValueError(f"{table.path} holds batches unknown to {checkpoint.path}")
 
 
