@@ -19,7 +19,7 @@ from trendspark.llm.archive_files import (
     write_archive_files,
 )
 from trendspark.llm.warc import render_record, sha1_digest
-from trendspark.operators.skew import broadcast_if_small, lookup
+from trendspark.operators.skew import fits_broadcast, lookup
 from trendspark.scratch import Scratch
 
 # The name that the WARC standard gives to revisits whose payload equals that of another record.
@@ -65,7 +65,9 @@ def convert_archives(
         members = ({"member": gzip_member(record, gzip_level)} for record in _converted(batches))
         return in_batches(members, pa.schema({"member": pa.binary()}))
 
-    instructed = files.join(broadcast_if_small(revisits), "archive", "left")
+    # Each row is a whole file, and a sort would hold many of them at once.
+    strategy = "broadcast" if fits_broadcast(revisits) else "shuffle_hash"
+    instructed = files.join(revisits.hint(strategy), "archive", "left")
     write_archive_files(instructed.mapInArrow(convert, "member binary"), warc_path, ".warc.gz")
     faults = scratch.write(index.where("fault IS NOT NULL").select("archive", "offset", "fault"))
     scratch.keep_last()
