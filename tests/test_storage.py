@@ -92,6 +92,13 @@ def test_a_batch_is_stored_whole_and_once(spark, tmp_path):
     assert rows(table.read(before=0)) == []
 
 
+def test_other_folders_beside_the_batches_are_not_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.commit(spark.range(1), 0)
+    AppendTable(spark, str(tmp_path / "raw"), "id bigint").commit(spark.range(5), 0)
+    assert rows(table.read()) == [(0,)]
+
+
 def test_the_last_of_many_batches_is_found_by_few_lookups(spark, tmp_path, monkeypatch):
     table, exists, asked = AppendTable(spark, str(tmp_path), "id bigint"), Location.exists, []
     monkeypatch.setattr(Location, "exists", lambda folder: asked.append(folder) or exists(folder))

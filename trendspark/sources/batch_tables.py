@@ -93,8 +93,8 @@ class BatchTable:
 class AppendTable(BatchTable):
     """The rows of all batches together, which are numbered from 0 without gaps and all kept.
 
-    Months of short batches make millions of folders, so they are never gone through one by one:
-    the last is found by bisection, and reading leaves the listing to Spark, which distributes it.
+    Short batches make very many folders. So the last is found by bisection, and reading gives Spark
+    one pattern, for which it lists the table's folder once and the batches' files in parallel.
     """
 
     def next_batch_id(self) -> int:
@@ -104,7 +104,7 @@ class AppendTable(BatchTable):
         """The table as it stands, or as it stood before the given batch."""
         if before == 0 or not self.folder(0).exists():
             return self.read_folders([])
-        rows = self._scan([self._root])
+        rows = self._scan([self._root / f"{_BATCH_PREFIX}*"])
         if before is not None and "batch_id" in rows.columns:
             rows = rows.where(rows["batch_id"] < before)
         return rows.select(*self.schema.names)
