@@ -15,6 +15,7 @@ from trendspark.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_sett
 STEPS_PER_JOB = 6
 
 _MIN_LINKS_PER_TASK = 20_000
+_MAX_LINKS_PER_TASK = 750_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def messaging(graph: Graph) -> Iterator[Messenger]:
     from step to step, so it is off inside the block.
     """
     spark = graph.circles.sparkSession
-    width = min(shuffle_width(spark), max(2, math.ceil(graph.link_count / _MIN_LINKS_PER_TASK)))
+    width = _step_width(graph)
     settings = {
         SHUFFLE_PARTITIONS: str(width),
         "spark.sql.adaptive.enabled": "false",
@@ -74,3 +75,16 @@ def messaging(graph: Graph) -> Iterator[Messenger]:
             yield Messenger(circles.hint("merge"), hubs)
         finally:
             circles.unpersist()
+
+
+def _step_width(graph: Graph) -> int:
+    """The tasks of a step: one per core, and further waves only once those tasks are full.
+
+    Each task reports the metrics of all the chained steps, however few links it has, and a loop
+    pays for that in every step.
+    """
+    spark = graph.circles.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(graph.link_count / (cores * _MAX_LINKS_PER_TASK)))
+    worthwhile = max(2, math.ceil(graph.link_count / _MIN_LINKS_PER_TASK))
+    return min(shuffle_width(spark), waves * cores, worthwhile)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from trendspark.analytics.hashtags import tagged_passages
 from trendspark.functions.text import context_words, decode_utf8, space_pieces
 from trendspark.functions.times import utc_day
+from trendspark.models.vote_tally import leading_tags
 from trendspark.operators.grouping import aggregate
-from trendspark.operators.ranking import top_per_group
-from trendspark.operators.skew import fits_broadcast, lookup
+from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize, materialize_measured
-from trendspark.session import shuffle_width
 
 RECORD_KEY = ["partition_no", "offset_no"]
 
@@ -79,15 +78,5 @@ class TagSuggester:
         commonest = self.priors.orderBy(F.desc("prior"), "tweet_word").limit(k)
         standing = commonest.withColumns({"word": F.lit(_EVERY_TEXT), "weight": F.lit(0.0)})
         votes = materialize(self.votes.unionByName(standing))
-        if fits_broadcast(votes):
-            # The votes then fan out where they are summed.
-            texts = texts.repartition(shuffle_width(texts.sparkSession), *key)
-
         words = F.array_append(context_words(space_pieces(F.col("text"))), _EVERY_TEXT)
-        spoken = texts.select(*key, F.explode(words).alias("word"))
-        scores = aggregate(
-            lookup(spoken, votes, "word"),
-            [*key, "tweet_word"],
-            score="round(max(prior) + sum(weight), 9)",
-        )
-        return top_per_group(scores, key, [F.desc("score"), "tweet_word"], k).drop("score")
+        return leading_tags(texts.select(*key, words.alias("words")), votes, key, k)

@@ -27,6 +27,7 @@ class RunningTagCount(StreamJob):
     """A job whose every batch is the ``count`` of each tag since the stream began."""
 
     output_mode = "complete"
+    keeps_counts = True
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return count_tags(stream)
@@ -109,6 +110,7 @@ class BoardHistory(StreamJob):
 
     output_mode = "complete"
     rereads_batch = True
+    keeps_counts = True
 
     def __init__(self, spark: SparkSession, output: str, size: int = 20) -> None:
         schema = f"file_no bigint, place int, {COUNT_SCHEMA}, version bigint"

@@ -14,6 +14,7 @@ class RunningWordCount(StreamJob):
     """Takes a stream of ``line`` and stores the complete counts after every batch."""
 
     output_mode = "complete"
+    keeps_counts = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.counts = SnapshotTable(spark, f"{output}/counts", "word string, count bigint")
@@ -35,6 +36,7 @@ class WordCountUpsert(StreamJob):
     """
 
     output_mode = "update"
+    keeps_counts = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = "word string, count bigint, first_file bigint, last_file bigint"
