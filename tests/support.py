@@ -85,6 +85,23 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[Sequence]) -
     assert not unmatched, f"{len(actual)} rows for {len(wanted)}, such as {unmatched[:5]}"
 
 
+def plan_metrics(result: DataFrame, *names: str) -> list[int]:
+    """Compute a result, and return the named metrics of every step that has one."""
+    result.collect()
+    found, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        metrics, kind = step.metrics(), step.nodeName()
+        found += [metrics.apply(name).value() for name in names if metrics.contains(name)]
+        if kind == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif kind.endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            waiting += map(step.children().apply, range(step.children().size()))
+    return found
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:
