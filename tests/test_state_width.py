@@ -39,3 +39,21 @@ def test_first_field_counts_take_one_wave(spark, tmp_path):
     job = HashtagTrend(spark, str(tmp_path / "out"))
     run_in_one_wave(spark, tmp_path, job.start, watched_tags(spark, tmp_path, first_field=True))
     assert_rows(job.result(), [("#a", 2)])
+
+
+def test_tag_counts_take_one_wave(spark, tmp_path):
+    job = HashtagTrend(spark, str(tmp_path / "out"))
+    run_in_one_wave(spark, tmp_path, job.start, watched_tags(spark, tmp_path))
+    assert_rows(job.result(), [("#a", 2), ("#b", 1)])
+
+
+def test_printed_counts_take_one_wave(spark, tmp_path):
+    run_in_one_wave(spark, tmp_path, print_counts, count_tags(watched_tags(spark, tmp_path)))
+
+
+def test_counts_after_a_handover_take_one_wave(spark, tmp_path):
+    job = TrendHandover(spark, str(tmp_path / "out"))
+    lines = job.new_lines(land(tmp_path / "in", TWEETS[:1]))
+    land(tmp_path / "in", TWEETS[1:])
+    run_in_one_wave(spark, tmp_path, job.start, lines)
+    assert_rows(job.result(), [("#a", 1, 1, 2), ("#b", 1, 0, 1)])

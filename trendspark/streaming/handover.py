@@ -46,6 +46,7 @@ class TrendHandover(StreamJob):
     """Hashtag counts over a folder's history and over the files that land later."""
 
     output_mode = "complete"
+    keeps_counts = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.backlog = Backlog(spark, f"{output}/history")
