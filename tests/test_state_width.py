@@ -57,3 +57,9 @@ def test_counts_after_a_handover_take_one_wave(spark, tmp_path):
     land(tmp_path / "in", TWEETS[1:])
     run_in_one_wave(spark, tmp_path, job.start, lines)
     assert_rows(job.result(), [("#a", 1, 1, 2), ("#b", 1, 0, 1)])
+
+
+def test_board_history_takes_one_wave(spark, tmp_path):
+    job = BoardHistory(spark, str(tmp_path / "out"))
+    run_in_one_wave(spark, tmp_path, job.start, watched_rows(spark, tmp_path))
+    assert_rows(job.result(), [(7, 1, "#a", 2), (7, 2, "#b", 1)])
