@@ -63,3 +63,9 @@ def test_board_history_takes_one_wave(spark, tmp_path):
     job = BoardHistory(spark, str(tmp_path / "out"))
     run_in_one_wave(spark, tmp_path, job.start, watched_rows(spark, tmp_path))
     assert_rows(job.result(), [(7, 1, "#a", 2), (7, 2, "#b", 1)])
+
+
+def test_word_upserts_take_one_wave(spark, tmp_path):
+    job = WordCountUpsert(spark, str(tmp_path / "out"))
+    run_in_one_wave(spark, tmp_path, job.start, watched_rows(spark, tmp_path))
+    assert_rows(job.result(), [(word, 1, 7, 7) for word in ("#a", "x,", "#b", "#A")])
