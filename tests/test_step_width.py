@@ -44,3 +44,7 @@ def test_full_tasks_bring_further_waves(spark, chain):
 
 def test_core_numbers_take_one_wave_a_step(one_wave):
     assert_rows(one_wave(cohesion.core_numbers), [("a", 1, 1), ("b", 2, 1), ("c", 1, 1)])
+
+
+def test_closeness_takes_one_wave_a_step(one_wave):
+    assert_rows(one_wave(centrality.closeness), [("a", 1.5, 2), ("b", 2.0, 2), ("c", 1.5, 2)])
