@@ -48,3 +48,7 @@ def test_core_numbers_take_one_wave_a_step(one_wave):
 
 def test_closeness_takes_one_wave_a_step(one_wave):
     assert_rows(one_wave(centrality.closeness), [("a", 1.5, 2), ("b", 2.0, 2), ("c", 1.5, 2)])
+
+
+def test_betweenness_takes_one_wave_a_step(one_wave):
+    assert_rows(one_wave(betweenness.path_shares), [("a", 0.0), ("b", 1.0), ("c", 0.0)])
