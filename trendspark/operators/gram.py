@@ -1,7 +1,10 @@
 """The product of a sparse matrix with its own transpose, by blocks."""
 
 import math
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.operators import tile_product
-from trendspark.session import shuffle_width
 
 _MIN_BLOCKS = 5
 _BLOCK_COLUMNS = 4096
 
+_PAIRS = "a bigint, b bigint, shared bigint, product double"
+_STRIPES = (
+    "tile bigint, stripe bigint, cells array<bigint>, shared array<bigint>, products array<double>"
+)
+_STRIPE_LISTS = ["cells", "shared", "products"]
+
 # Tasks carry the arithmetic with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tile_product)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def column_products(
@@ -32,6 +41,9 @@ def column_products(
     are dealt into blocks and rows into bands. A task multiplies two blocks of one band and emits
     only sums, so pairs of entries never become rows. A very full row is spread over the blocks and
     a very full column over the bands.
+
+    No task gets more than one tile, so its rows need no sorting. They stream past sums of a fixed
+    size, as do the sums of the bands when they are added up.
     """
     blocks = max(_MIN_BLOCKS, math.ceil(column_count / _BLOCK_COLUMNS))
     bands = max(1, math.ceil(2 * entry_count / blocks / entries_per_task))
@@ -43,41 +55,61 @@ def column_products(
         pieces.toDF("row", "left_block", "left")
         .join(pieces.toDF("row", "right_block", "right").hint("merge"), "row")
         .where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
-        .withColumn("band", F.pmod(F.xxhash64("row"), F.lit(bands)))
-        .drop("row")
-    )
-    tile = ["left_block", "right_block", "band"]
-    multiply = _tile_multiplier(blocks, min_shared if bands == 1 else 1)
-    # Tiles are few and costly, so spare partitions keep the hash from stacking them in one task.
-    tile_count = bands * blocks * (blocks + 1) // 2
-    width = min(4 * tile_count, 8 * shuffle_width(entries.sparkSession))
-    sums = (
-        tiles.repartition(width, *tile)
-        .groupBy(*tile)
-        .applyInArrow(multiply, "a bigint, b bigint, shared bigint, product double")
+        .withColumn("tile", F.expr("right_block * (right_block + 1L) div 2 + left_block"))
+        .selectExpr("tile", f"pmod(xxhash64(row), {bands}) AS band", "left", "right")
     )
+    tiling = _Tiling(blocks, bands, math.ceil(column_count / blocks), min_shared)
     if bands == 1:
-        return sums
-    totals = sums.groupBy("a", "b").agg(
-        F.sum("shared").alias("shared"), F.sum("product").alias("product")
-    )
-    return totals.where(F.col("shared") >= min_shared)
+        return tiling.deal(tiles, "band").mapInArrow(tiling.multiply, _PAIRS)
+    stripes = tiling.deal(tiles, "band").mapInArrow(tiling.multiply, _STRIPES)
+    return tiling.deal(stripes, "stripe").mapInArrow(tiling.add_bands, _PAIRS)
+
 
+@dataclass(frozen=True)
+class _Tiling:
+    """Every two of ``blocks`` blocks of ``width`` columns are a tile, which has ``bands`` tasks."""
 
-def _tile_multiplier(blocks: int, min_shared: int) -> Callable:
-    """The function that turns the rows of one tile into its sums."""
+    blocks: int
+    bands: int
+    width: int
+    min_shared: int
 
-    def multiply(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        left_block, right_block = key[0].as_py(), key[1].as_py()
-        tile = pa.Table.from_batches(batches)
-        left, right = (tile_product.Block.from_arrow(tile[side]) for side in ("left", "right"))
-        for sums in tile_product.multiply(left, right, min_shared):
-            x, y = sums.left_slots * blocks + left_block, sums.right_slots * blocks + right_block
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """Send each row to one of the tasks of its ``tile``."""
+        tile_count = self.blocks * (self.blocks + 1) // 2
+        task = F.expr(f"int(tile * {self.bands} + {by} % {self.bands})")
+        return rows.repartitionById(tile_count * self.bands, task)
+
+    def multiply(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums of a band of a tile: as pairs if it is the only one, else a row per stripe."""
+        first = next(batches, None)
+        if first is None:
+            return
+        tile, totals = first["tile"][0].as_py(), tile_product.Totals(self.width)
+        totals.add_rows(chain([first], batches))
+        if self.bands == 1:
+            yield from self._pairs(tile, totals)
+            return
+        for stripe, *sums in totals.stripes(1):
+            lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in sums]
+            yield pa.record_batch([[tile], [stripe], *lists], ["tile", "stripe", *_STRIPE_LISTS])
+
+    def add_bands(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs of some stripes of a tile, from the sums that each band has for them."""
+        tile, totals = 0, tile_product.Totals(self.width)
+        for row in chain.from_iterable(batch.to_struct_array() for batch in batches):
+            tile = row["tile"].as_py()
+            sums = (row[name].values.to_numpy() for name in _STRIPE_LISTS)
+            totals.add_stripe(row["stripe"].as_py(), *sums)
+        yield from self._pairs(tile, totals)
+
+    def _pairs(self, tile: int, totals: tile_product.Totals) -> Iterator[pa.RecordBatch]:
+        right_block = (math.isqrt(8 * tile + 1) - 1) // 2
+        left_block = tile - right_block * (right_block + 1) // 2
+        for sums in totals.sums(self.min_shared):
+            x = sums.left_slots * self.blocks + left_block
+            y = sums.right_slots * self.blocks + right_block
             wanted = (x < y) | (left_block != right_block)
             columns = [np.minimum(x, y), np.maximum(x, y), sums.shared, sums.products]
             names = ["a", "b", "shared", "product"]
             yield pa.record_batch([column[wanted] for column in columns], names)
-
-    return multiply

@@ -1,13 +1,14 @@
 """The arithmetic of one task of ``gram.column_products``: two blocks of a sparse matrix."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Sums are kept for a stripe of left columns at a time, and terms are formed in steps. Together the
-# two sizes bound the working memory, however full the rows are.
+# Rows are taken in chunks, their sums formed for a stripe of left columns at a time, and the terms
+# in steps. Together the sizes bound the working memory, however many and however full the rows are.
+_CHUNK_BYTES = 16 << 20
 _STRIPE_COLUMNS = 32
 _TERMS_PER_STEP = 1 << 17
 
@@ -36,30 +37,74 @@ class Sums(NamedTuple):
     products: np.ndarray
 
 
-def multiply(left: Block, right: Block, min_shared: int) -> Iterator[Sums]:
-    """The sums of two blocks of the same rows, stripe by stripe."""
-    left_rows = np.repeat(np.arange(len(left.sizes)), left.sizes)
-    right_ends = np.cumsum(right.sizes)
-    width = int(right.slots.max()) + 1
-    cell_count = _STRIPE_COLUMNS * width
-
-    stripes = (left.slots // _STRIPE_COLUMNS).astype(np.int16)
-    by_stripe = np.argsort(stripes, kind="stable")
-    for stripe in _runs(by_stripe, stripes[by_stripe]):
-        first_slot = int(stripes[stripe[0]]) * _STRIPE_COLUMNS
-        shared, products = np.zeros(cell_count, dtype=np.int64), np.zeros(cell_count)
-        terms_so_far = np.cumsum(right.sizes[left_rows[stripe]])
-        for entries in _runs(stripe, terms_so_far // _TERMS_PER_STEP):
-            counts = right.sizes[left_rows[entries]]
-            partners = np.repeat(right_ends[left_rows[entries]] - np.cumsum(counts), counts)
-            partners += np.arange(len(partners))
-            cells = np.repeat((left.slots[entries].astype(np.intp) - first_slot) * width, counts)
-            cells += right.slots[partners]
-            terms = np.repeat(left.values[entries], counts) * right.values[partners]
-            shared += np.bincount(cells, minlength=cell_count)
-            products += np.bincount(cells, terms, minlength=cell_count)
-        kept = np.flatnonzero(shared >= min_shared)
-        yield Sums(kept // width + first_slot, kept % width, shared[kept], products[kept])
+class Totals:
+    """The running sums of a tile, whose size follows the blocks' ``width`` and not their rows."""
+
+    def __init__(self, width: int) -> None:
+        self._width = width
+        self._stripes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def add_rows(self, batches: Iterable[pa.RecordBatch]) -> None:
+        """Add the products of rows that have ``left`` and ``right`` lists of (slot, value)."""
+        for chunk in _chunks(batches):
+            self._multiply(Block.from_arrow(chunk["left"]), Block.from_arrow(chunk["right"]))
+
+    def add_stripe(
+        self, stripe: int, cells: np.ndarray, shared: np.ndarray, products: np.ndarray
+    ) -> None:
+        """Add one of the ``stripes`` of other rows of the same two blocks."""
+        for totals, added in zip(self._stripe(stripe), (shared, products)):
+            totals[cells] += added
+
+    def stripes(self, min_shared: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each stripe's number, its cells that enough rows share, and their two sums."""
+        for stripe, (shared, products) in self._stripes.items():
+            cells = np.flatnonzero(shared >= min_shared)
+            yield stripe, cells, shared[cells], products[cells]
+
+    def sums(self, min_shared: int) -> Iterator[Sums]:
+        """The pairs of slots that enough rows share, stripe by stripe."""
+        for stripe, cells, shared, products in self.stripes(min_shared):
+            left_slots = cells // self._width + stripe * _STRIPE_COLUMNS
+            yield Sums(left_slots, cells % self._width, shared, products)
+
+    def _stripe(self, stripe: int) -> tuple[np.ndarray, np.ndarray]:
+        if stripe not in self._stripes:
+            cell_count = _STRIPE_COLUMNS * self._width
+            self._stripes[stripe] = np.zeros(cell_count, dtype=np.int64), np.zeros(cell_count)
+        return self._stripes[stripe]
+
+    def _multiply(self, left: Block, right: Block) -> None:
+        left_rows = np.repeat(np.arange(len(left.sizes)), left.sizes)
+        right_ends = np.cumsum(right.sizes)
+        first_cells = (left.slots % _STRIPE_COLUMNS).astype(np.intp) * self._width
+
+        stripes = (left.slots // _STRIPE_COLUMNS).astype(np.int16)
+        by_stripe = np.argsort(stripes, kind="stable")
+        for stripe in _runs(by_stripe, stripes[by_stripe]):
+            shared, products = self._stripe(int(stripes[stripe[0]]))
+            terms_so_far = np.cumsum(right.sizes[left_rows[stripe]])
+            for entries in _runs(stripe, terms_so_far // _TERMS_PER_STEP):
+                counts = right.sizes[left_rows[entries]]
+                partners = np.repeat(right_ends[left_rows[entries]] - np.cumsum(counts), counts)
+                partners += np.arange(len(partners))
+                cells = np.repeat(first_cells[entries], counts)
+                cells += right.slots[partners]
+                terms = np.repeat(left.values[entries], counts) * right.values[partners]
+                shared += np.bincount(cells, minlength=len(shared))
+                products += np.bincount(cells, terms, minlength=len(shared))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _runs(items: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
