@@ -27,3 +27,25 @@ def test_pairs_that_too_few_rows_share_never_become_rows(spark, monkeypatch):
     monkeypatch.setattr("trendspark.operators.tile_product._CHUNK_BYTES", 200)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_rows(column_products(table, 400, len(entries), 2), expected)
+
+
+def test_rated_movies_never_leave_the_search(spark):
+    rated = [(user, (user + n) % 40) for user in range(30) for n in range(25)]
+    result = recommend(frame(spark, "user_id bigint, movie_id bigint", rated), k=3, factors=2)
+
+    assert plan_metrics(result, "pythonNumRowsReceived") == [30 * 3]
+    picks = {(user, movie) for user, _, movie, _ in rows(result)}
+    assert len(picks) == 30 * 3 and picks.isdisjoint(rated)
+
+
+def test_barred_items_are_passed_over_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr("trendspark.operators.vector_search.TILE_ITEMS", 3)
+    barred = [None, [9, 7, 99], [*range(1, 10)], [*range(10)]]
+    asking = [(n, 0, [1.0], 2, items) for n, items in enumerate(barred)]
+    offered = [(n, 0, [float(n)]) for n in range(10)]
+    placed = "cell int, vector array<double>"
+    found = best_matches(
+        frame(spark, f"query int, {placed}, wanted int, barred array<int>", asking),
+        frame(spark, f"item int, {placed}", offered),
+    )
+    assert_rows(found.drop("score"), [(0, 1, 9), (0, 2, 8), (1, 1, 8), (1, 2, 6), (2, 1, 0)])

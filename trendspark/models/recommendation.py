@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from trendspark.functions.evaluation import constant
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.low_rank import leading_directions, multiply
-from trendspark.operators.ranking import top_per_group
 from trendspark.operators.skew import lookup
 from trendspark.operators.vector_search import best_matches
 from trendspark.scratch import materialize, materialize_measured
@@ -29,11 +28,13 @@ def recommend(
     movies, measured = materialize_measured(
         aggregate(training, ["movie_id"], raters="count(*)"), ratings=F.sum("raters")
     )
-    users = materialize(aggregate(training, ["user_id"], rated="count(*)"))
+    users = aggregate(training, ["user_id"], rated="count(*)", barred="collect_list(movie_id)")
+    users = materialize(users.dropna(subset="user_id"))
     movie_scale, user_scale = f"sqrt(raters + {shrinkage})", f"sqrt(rated + {prior})"
-    counted = lookup(training, movies, "movie_id", weight="raters")
+    # A user's entries stay side by side, so they are summed to one vector ahead of any shuffle.
+    entries = users.select("user_id", "rated", F.explode("barred").alias("movie_id"))
     matrix = materialize(
-        lookup(counted, users, "user_id", weight="rated").selectExpr(
+        lookup(entries, movies, "movie_id", weight="raters").selectExpr(
             "user_id", "movie_id", f"1 / {movie_scale} / {user_scale} AS weight"
         )
     )
@@ -48,11 +49,10 @@ def recommend(
         "movie_id AS item", "0 AS cell", scaled(movie_scale, popularity)
     )
     asking = tastes.join(users, "user_id").selectExpr(
-        "user_id AS query", "0 AS cell", scaled(user_scale, f"{prior}D"), f"rated + {k} AS wanted"
+        "user_id AS query", "0 AS cell", scaled(user_scale, f"{prior}D"), f"{k} AS wanted", "barred"
     )
-    best = best_matches(materialize(asking), materialize(offered)).drop("place")
-    unrated = best.toDF("user_id", "movie_id", "score").join(matrix, matrix.columns[:2], "anti")
-    picks = top_per_group(unrated, ["user_id"], [F.desc("score"), "movie_id"], k)
+    best = best_matches(materialize(asking), materialize(offered))
+    picks = best.toDF("user_id", "place", "movie_id", "score")
     return picks.withColumn("score", F.greatest("score", F.lit(0.0)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.vectors import times, vector_sum
+from trendspark.operators.banded import BandedMatrix
 from trendspark.operators.grouping import aggregate
 from trendspark.operators.skew import lookup
 from trendspark.scratch import Scratch
@@ -23,12 +24,23 @@ def leading_directions(
     from a start that is the same in each run; ``spare`` further ones make it converge sooner.
     """
     scratch, width = Scratch(), dimensions + spare
-    signs = ", ".join(f"IF(xxhash64({column}, {index}) < 0, -1D, 1D)" for index in range(width))
+    matrix = matrix.select(row, column, "weight").toDF("row", "column", "weight")
+    signs = ", ".join(f"IF(xxhash64(column, {index}) < 0, -1D, 1D)" for index in range(width))
     started = matrix.withColumn("vector", F.expr(f"array({signs})"))
-    rows = scratch.write(aggregate(started, [row], vector=vector_sum(width, "weight")))
+    rows = aggregate(started, ["row"], vector=vector_sum(width, "weight"))
+
+    # Refinements that are chained into one query share a single shuffle of the matrix.
+    banded = BandedMatrix.of(matrix.dropna(subset=["row", "column"]), scratch)
     for _ in range(refinements):
-        columns = scratch.write(multiply(matrix, rows, row, column, width))
-        rows = scratch.write(multiply(matrix, columns, column, row, width))
+        if banded.rest is None:
+            terms = banded.round_trip(rows)
+        else:
+            rows = scratch.write(rows)
+            columns = scratch.write(multiply(banded.rest, rows, "row", "column", width))
+            joined = multiply(banded.rest, columns, "column", "row", width)
+            terms = banded.round_trip(rows).unionByName(joined)
+        rows = aggregate(terms, ["row"], vector=vector_sum(width))
+    rows = scratch.write(rows.toDF(row, "vector"))
 
     whitening = _whitening(rows, width)[:dimensions]
     directions = scratch.write(rows.withColumn("vector", times(whitening, F.col("vector"))))

@@ -19,6 +19,7 @@ from trendspark.session import shuffle_width
 TILE_QUERIES = 1 << 12
 TILE_ITEMS = 1 << 15
 
+_MOST_TILE_QUERIES = 1 << 15
 _ROWS_PER_PRODUCT = 128
 _MOST_CENTRES = 1 << 16
 
@@ -31,20 +32,27 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     Both tables have a ``cell`` and a ``vector``. The result has ``query``, ``place``, ``item`` and
     ``score``; ties go to the smaller item. A large cell is cut into tiles of bounded size, and a
-    tile passes on only the best few items of each query.
+    tile passes on only the best few items of each query. If ``queries`` has a column ``barred``,
+    the items that it lists are passed over for that query.
     """
+    # Every block gets a copy of the items, so blocks are kept small only until the cores are busy.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    enough = f"greatest({2 * cores}, ceil(count_if(asks) / {_MOST_TILE_QUERIES}))"
     sides = queries.selectExpr("cell", "true AS asks").union(items.selectExpr("cell", "false"))
     cuts = materialize(
         aggregate(
             sides,
             ["cell"],
-            blocks=f"ceil(count_if(asks) / {TILE_QUERIES})",
+            blocks=f"least(ceil(count_if(asks) / {TILE_QUERIES}), {enough})",
             shards=f"ceil(count_if(NOT asks) / {TILE_ITEMS})",
         ).where("blocks * shards > 0")
     )
     asking = lookup(queries, cuts, "cell").selectExpr(
         "*", "pmod(xxhash64(query), blocks) AS block", "explode(sequence(0L, shards - 1)) AS shard"
     )
+    if "barred" in queries.columns:
+        in_shard = "filter(barred, item -> pmod(xxhash64(item), shards) = shard)"
+        asking = asking.withColumn("barred", F.expr(in_shard))
     offered = lookup(items, cuts, "cell").selectExpr(
         "*", "explode(sequence(0L, blocks - 1)) AS block", "pmod(xxhash64(item), shards) AS shard"
     )
@@ -87,15 +95,28 @@ def _search_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
     items, picks, scores = items.sort_by("item"), [], []
     products = _products(_matrix(queries["vector"]), _matrix(items["vector"]))
     counts = np.minimum(queries["wanted"].to_numpy(), len(items))
-    for row, count in zip(products, counts):
-        contenders = np.flatnonzero(row >= np.partition(row, -count)[-count])
+    for row, count, barred in zip(products, counts, _barred_places(queries, items)):
+        row[barred] = -np.inf
+        contending = row >= np.partition(row, -count)[-count]
+        contending[barred] = False
+        contenders = np.flatnonzero(contending)
         picks.append(contenders[np.argsort(-row[contenders], kind="stable")[:count]])
         scores.append(row[picks[-1]])
-    asked = queries.select(["query", "wanted"]).take(np.repeat(np.arange(len(queries)), counts))
+    askers = np.repeat(np.arange(len(queries)), [len(picked) for picked in picks])
+    asked = queries.select(["query", "wanted"]).take(askers)
     answered = asked.append_column("item", items["item"].take(np.concatenate(picks)))
     return answered.append_column("score", [np.concatenate(scores)])
 
 
+def _barred_places(queries: pa.Table, items: pa.Table) -> list[np.ndarray]:
+    """For each query, the indices of the items that it must not get."""
+    if "barred" not in queries.column_names:
+        return [np.empty(0, np.intp)] * len(queries)
+    places = pc.index_in(pc.list_flatten(queries["barred"]), items["item"].combine_chunks())
+    ends = np.cumsum(pc.list_value_length(queries["barred"]).fill_null(0).to_numpy())
+    return [part[part >= 0] for part in np.split(places.fill_null(-1).to_numpy(), ends[:-1])]
+
+
 def _products(left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
     """Each left row's products with all right rows, rounded so that noise cannot decide a tie."""
     for start in range(0, len(left), _ROWS_PER_PRODUCT):
