@@ -52,3 +52,7 @@ def test_closeness_takes_one_wave_a_step(one_wave):
 
 def test_betweenness_takes_one_wave_a_step(one_wave):
     assert_rows(one_wave(betweenness.path_shares), [("a", 0.0), ("b", 1.0), ("c", 0.0)])
+
+
+def test_components_take_one_wave_a_step(one_wave):
+    assert_rows(one_wave(traversal.components), [(hero, "a", 3) for hero in "abc"])
