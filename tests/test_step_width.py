@@ -56,3 +56,8 @@ def test_betweenness_takes_one_wave_a_step(one_wave):
 
 def test_components_take_one_wave_a_step(one_wave):
     assert_rows(one_wave(traversal.components), [(hero, "a", 3) for hero in "abc"])
+
+
+def test_pagerank_takes_one_wave_a_step(one_wave):
+    exact = {"a": 19 / 74, "b": 36 / 74, "c": 19 / 74}
+    assert dict(one_wave(centrality.pagerank)) == pytest.approx(exact, rel=1e-3)
