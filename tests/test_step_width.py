@@ -61,3 +61,7 @@ def test_components_take_one_wave_a_step(one_wave):
 def test_pagerank_takes_one_wave_a_step(one_wave):
     exact = {"a": 19 / 74, "b": 36 / 74, "c": 19 / 74}
     assert dict(one_wave(centrality.pagerank)) == pytest.approx(exact, rel=1e-3)
+
+
+def test_separation_takes_one_wave_a_step(one_wave):
+    assert_rows(one_wave(traversal.separation), [("a", 1, "b"), ("b", 0, None), ("c", 1, "b")])
