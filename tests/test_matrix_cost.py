@@ -49,3 +49,38 @@ def test_barred_items_are_passed_over_in_every_shard(spark, monkeypatch):
         frame(spark, f"item int, {placed}", offered),
     )
     assert_rows(found.drop("score"), [(0, 1, 9), (0, 2, 8), (1, 1, 8), (1, 2, 6), (2, 1, 0)])
+
+
+def assert_finds_directions(spark):
+    """Compare with the dense decomposition of a matrix of rank 3 that has a few full columns."""
+    draw, dense = np.random.default_rng(2), np.zeros((12, 90))
+    dense[:5, :40] = np.outer(draw.random(5), draw.random(40))
+    dense[5:, 40:80] = np.outer(draw.random(7), draw.random(40))
+    dense[:, 80:] = np.outer(draw.normal(size=12), draw.random(10))
+    entries = [(f"#{tag}", word, dense[tag, word]) for tag, word in np.argwhere(dense).tolist()]
+    matrix = materialize(frame(spark, "tag string, word bigint, weight double", entries))
+
+    vectors = dict(rows(leading_directions(matrix, "tag", "word", 3, 2, spare=1)))
+    found, exact = np.array([vectors[f"#{n}"] for n in range(12)]), np.linalg.svd(dense)[0][:, :3]
+    assert found @ found.T == pytest.approx(exact @ exact.T, abs=1e-8)
+
+
+def test_directions_are_refined_without_a_table_of_column_vectors(spark, monkeypatch):
+    sizes, write = set(), Scratch.write
+
+    def noting_size(scratch, table):
+        stored = write(scratch, table)
+        if "vector" in stored.columns:
+            sizes.add(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "write", noting_size)
+    assert_finds_directions(spark)
+    assert sizes == {12}
+
+
+@pytest.mark.parametrize("longest", [10, 0], ids=["some columns", "all columns"])
+def test_columns_too_long_for_a_band_still_count(spark, monkeypatch, longest):
+    monkeypatch.setattr("trendspark.operators.banded.BAND_ENTRIES", 200)
+    monkeypatch.setattr("trendspark.operators.banded.LONGEST_COLUMN", longest)
+    assert_finds_directions(spark)
