@@ -41,3 +41,14 @@ def test_votes_in_several_shards_add_up_exactly(spark, monkeypatch):
         expected += [(n, place, tag) for place, (_, tag) in enumerate(ranked[:3], 1)]
     table = frame(spark, "id int, text string", enumerate(map(" ".join, texts)))
     assert_rows(suggester(spark, priors, weights).suggest(table, ["id"]), expected)
+
+
+def test_votes_are_not_copied_to_the_blocks_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr("trendspark.models.vote_tally.TILE_WORDS", 50)
+    priors = {f"#{n}": 1 / 5000 for n in range(5000)}
+    weights = {(word, f"#{n}"): n / 5000 for word in ("some", "words") for n in range(5000)}
+    texts = frame(spark, "id int, text string", [(n, "some words") for n in range(100)])
+    result = suggester(spark, priors, weights).suggest(texts, ["id"])
+
+    assert sum(plan_metrics(result, "shuffleRecordsWritten")) < 2 * len(weights)
+    assert_rows(result, [(n, place, f"#{5000 - place}") for n in range(100) for place in (1, 2, 3)])

@@ -77,6 +77,6 @@ class TagSuggester:
         """
         commonest = self.priors.orderBy(F.desc("prior"), "tweet_word").limit(k)
         standing = commonest.withColumns({"word": F.lit(_EVERY_TEXT), "weight": F.lit(0.0)})
-        votes = materialize(self.votes.unionByName(standing))
+        votes = self.votes.unionByName(standing)
         words = F.array_append(context_words(space_pieces(F.col("text"))), _EVERY_TEXT)
         return leading_tags(texts.select(*key, words.alias("words")), votes, key, k)

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 
 from trendspark.operators.grouping import aggregate, in_tiles
 from trendspark.operators.ranking import top_per_group
-from trendspark.operators.skew import lookup
+from trendspark.operators.skew import broadcast_if_small
 from trendspark.scratch import materialize, materialize_measured
 from trendspark.session import shuffle_width
 
-TILE_WORDS = 1 << 21
-TILE_VOTES = 1 << 21
+TILE_WORDS = 1 << 22
+TILE_VOTES = 1 << 22
+
+_NAMES_PER_ROW = 1 << 12
+_PACKED_VOTES = (
+    "word string, tags array<int>, weights array<double>, "
+    "names array<string>, priors array<double>, shard bigint"
+)
 
 # Tasks carry the arithmetic with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,10 +33,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def leading_tags(texts: DataFrame, votes: DataFrame, key: list[str], k: int) -> DataFrame:
     """Per ``key``, exactly the ``k`` tags with the greatest ``prior`` plus votes of its ``words``.
 
-    ``votes`` is a stored table of ``word``, ``tweet_word``, ``prior`` and ``weight``. Texts are
-    dealt into blocks and tags into shards. A task gets a block and those votes of a shard that the
-    block's words cast, and passes on ``k`` tags per text. Pairs of a text and a vote, of which a
-    common word makes thousands, never become rows.
+    ``votes`` has ``word``, ``tweet_word``, ``prior`` and ``weight``. Texts are dealt into blocks
+    and tags into shards. A task gets a block and those votes of a shard that the block's words
+    cast, and passes on ``k`` tags per text. Pairs of a text and a vote, of which a common word
+    makes thousands, never become rows. Votes are packed before they are copied to the blocks, so a
+    copy costs only a tag's number and a weight.
     """
     spark = texts.sparkSession
     texts, measured = materialize_measured(
@@ -45,8 +52,10 @@ def leading_tags(texts: DataFrame, votes: DataFrame, key: list[str], k: int) ->
     spoken = texts.select("block", F.explode("words").alias("word"))
     audiences = materialize(aggregate(spoken, ["word"], blocks="collect_set(block)"))
     asking = texts.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-    offered = lookup(votes, audiences, "word").selectExpr(
-        *votes.columns, "explode(blocks) AS block", f"pmod(xxhash64(tweet_word), {shards}) AS shard"
+    dealt = votes.withColumn("shard", F.pmod(F.xxhash64("tweet_word"), F.lit(shards)))
+    packed = in_tiles(dealt, ["shard"], 4 * shards).applyInArrow(_pack_shard, _PACKED_VOTES)
+    offered = packed.join(broadcast_if_small(audiences), "word", "left").selectExpr(
+        *packed.columns, f"explode(IF(word IS NULL, sequence(0L, {blocks - 1}), blocks)) AS block"
     )
 
     tile, width = ["block", "shard"], min(4 * blocks * shards, 8 * shuffle_width(spark))
@@ -59,14 +68,33 @@ def leading_tags(texts: DataFrame, votes: DataFrame, key: list[str], k: int) ->
     return top_per_group(scores, key, [F.desc("score"), "tweet_word"], k).drop("score")
 
 
-def _tally_tile(texts: pa.Table, votes: pa.Table, key: list[str], k: int) -> pa.Table:
-    words, tags = pc.unique(votes["word"]), pc.unique(votes["tweet_word"]).sort()
-    voters, chosen = _places(votes["word"], words), _places(votes["tweet_word"], tags)
-    priors, sums = np.zeros(len(tags)), np.zeros(len(tags))
-    priors[chosen] = votes["prior"].to_numpy()
-    by_word = np.argsort(voters, kind="stable")
-    chosen, weights = chosen[by_word], votes["weight"].to_numpy()[by_word]
-    starts = [0, *np.cumsum(np.bincount(voters)).tolist()]
+def _pack_shard(votes: pa.Table) -> pa.Table:
+    """A row per ``word`` with its ``weights`` and its ``tags``, which are numbered by name.
+
+    Rows without a word hold the ``names`` and ``priors`` of the shard's tags.
+    """
+    words, names = pc.unique(votes["word"]), pc.unique(votes["tweet_word"]).sort()
+    voters = _places(votes["word"], words)
+    by_word, starts = np.argsort(voters), [0, *np.cumsum(np.bincount(voters)).tolist()]
+    cast = {
+        "word": words,
+        "tags": _lists(pc.index_in(votes["tweet_word"], names).take(by_word), starts),
+        "weights": _lists(votes["weight"].take(by_word), starts),
+    }
+    tags = votes.take(_places(names, votes["tweet_word"].combine_chunks()))
+    cuts = [*range(0, len(tags), _NAMES_PER_ROW), len(tags)]
+    named = {"names": _lists(tags["tweet_word"], cuts), "priors": _lists(tags["prior"], cuts)}
+    packed = pa.concat_tables([pa.table(cast), pa.table(named)], promote_options="default")
+    return packed.append_column("shard", pa.repeat(votes["shard"][0], len(packed)))
+
+
+def _tally_tile(texts: pa.Table, packed: pa.Table, key: list[str], k: int) -> pa.Table:
+    listed = pa.table({name: pc.list_flatten(packed[name]) for name in ("names", "priors")})
+    listed = listed.sort_by("names")
+    tags, priors, sums = listed["names"], listed["priors"].to_numpy(), np.zeros(len(listed))
+    words, weights = packed["word"].combine_chunks(), pc.list_flatten(packed["weights"]).to_numpy()
+    chosen = pc.list_flatten(packed["tags"]).to_numpy().astype(np.intp)
+    starts = [0, *np.cumsum(pc.list_value_length(packed["tags"]).fill_null(0).to_numpy()).tolist()]
 
     spoken = _places(pc.list_flatten(texts["words"]), words)
     ends = np.cumsum(pc.list_value_length(texts["words"]).to_numpy())
@@ -91,6 +119,10 @@ def _tally_tile(texts: pa.Table, votes: pa.Table, key: list[str], k: int) -> pa.
     return answered.append_column("score", pa.array(scores, pa.float64()))
 
 
+def _lists(values: pa.ChunkedArray, starts: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(starts, values.combine_chunks())
+
+
 def _places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     """Each value's index, or -1 if it is missing."""
     return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.intp)
