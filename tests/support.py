@@ -102,6 +102,15 @@ def plan_metrics(result: DataFrame, *names: str) -> list[int]:
     return found
 
 
+def completed_tasks(spark, job_group: str) -> list[int]:
+    """The number of tasks of each stage that ran for a group of jobs."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for name in SCHEMAS:

@@ -1,8 +1,9 @@
 """Running counts update their state in one wave of tasks, however wide the session shuffles."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_rows, land
+from tests.support import arrow_table, assert_rows, completed_tasks, land
 from trendspark.analytics.hashtags import count_tags, text_tags
 from trendspark.session import SHUFFLE_PARTITIONS, shuffle_width, temporary_settings
 from trendspark.sources.lines import watch_lines
@@ -18,12 +19,14 @@ FILES = "file_no bigint, tweet string"
 
 
 def run_in_one_wave(spark, tmp_path, start, stream):
+    """Check the width of the state, and return how many stages were that wide."""
     cores = max(spark.sparkContext.defaultParallelism, 8)
     with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(3 * cores)}):
         query = start(stream, str(tmp_path / "checkpoint"), available_now=True)
         assert shuffle_width(spark) == 3 * cores
         query.awaitTermination()
     assert query.recentProgress[0].stateOperators[0].numShufflePartitions == cores
+    return completed_tasks(spark, str(query.runId)).count(cores)
 
 
 def watched_tags(spark, tmp_path, **options):
@@ -69,3 +72,18 @@ def test_word_upserts_take_one_wave(spark, tmp_path):
     job = WordCountUpsert(spark, str(tmp_path / "out"))
     run_in_one_wave(spark, tmp_path, job.start, watched_rows(spark, tmp_path))
     assert_rows(job.result(), [(word, 1, 7, 7) for word in ("#a", "x,", "#b", "#A")])
+
+
+@pytest.mark.parametrize("tags_per_task, wide_stages", [(100, 1), (10, 2)])
+def test_counts_are_sorted_by_as_few_tasks_as_they_fill(
+    spark, tmp_path, monkeypatch, tags_per_task, wide_stages
+):
+    monkeypatch.setattr("trendspark.streaming.trends.TAGS_PER_TASK", tags_per_task, raising=False)
+    folder = land(tmp_path / "in", [f"#t{n} " * n + ", #cut" for n in range(1, 31)])
+    tags = text_tags(watch_lines(spark, folder, first_field=True), "line")
+    job = HashtagTrend(spark, str(tmp_path / "out"))
+    assert run_in_one_wave(spark, tmp_path, job.start, tags) == wide_stages
+
+    parts = sorted((tmp_path / "out/counts/batch_id=0").glob("*.parquet"))
+    stored = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+    assert stored == [{"tweet_word": f"#t{n}", "count": n} for n in range(30, 0, -1)]

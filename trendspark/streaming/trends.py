@@ -4,6 +4,8 @@ Unless a job says otherwise it takes a stream of tag occurrences (``tweet_word``
 and ``record_tags`` make them from a socket, a watched folder or a topic.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from trendspark.sources.numbering import with_line_ids
 from trendspark.streaming.deduplication import first_arrivals
 from trendspark.streaming.job import StreamJob
 
+TAGS_PER_TASK = 1 << 18
+
 
 class RunningTagCount(StreamJob):
     """A job whose every batch is the ``count`` of each tag since the stream began."""
@@ -42,7 +46,9 @@ class HashtagTrend(RunningTagCount):
         self.counts = SnapshotTable(spark, f"{output}/counts", COUNT_SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.commit(batch.orderBy(most_used_first()), batch_id)
+        # Every task that reads the batch reports the metrics of the state, however few tags it has.
+        tasks = max(1, math.ceil(batch.count() / TAGS_PER_TASK))
+        self.counts.commit(batch.coalesce(tasks).orderBy(most_used_first()), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
