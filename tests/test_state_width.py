@@ -87,3 +87,11 @@ def test_counts_are_sorted_by_as_few_tasks_as_they_fill(
     parts = sorted((tmp_path / "out/counts/batch_id=0").glob("*.parquet"))
     stored = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
     assert stored == [{"tweet_word": f"#t{n}", "count": n} for n in range(30, 0, -1)]
+
+
+def test_a_board_takes_one_pass_over_the_counts(spark, tmp_path):
+    job = BoardHistory(spark, str(tmp_path / "out"), size=1)
+    for file in [(1, "#a #a x"), (2, "#b"), (3, None)]:
+        stream = stream_parquet(spark, land(tmp_path / "in", arrow_table(FILES, [file])), FILES)
+        assert run_in_one_wave(spark, tmp_path, job.start, stream) == 1
+    assert_rows(job.result(), [(file_no, 1, "#a", 2) for file_no in (1, 2, 3)])

@@ -18,6 +18,7 @@ from trendspark.analytics.hashtags import (
 )
 from trendspark.functions.text import line_pieces
 from trendspark.operators.grouping import latest, summed
+from trendspark.operators.ranking import top
 from trendspark.sources.batch_tables import MergeTable, SnapshotTable
 from trendspark.sources.broker import Topic
 from trendspark.sources.numbering import with_line_ids
@@ -115,7 +116,6 @@ class BoardHistory(StreamJob):
     """
 
     output_mode = "complete"
-    rereads_batch = True
     keeps_counts = True
 
     def __init__(self, spark: SparkSession, output: str, size: int = 20) -> None:
@@ -125,16 +125,18 @@ class BoardHistory(StreamJob):
         self.size = size
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # All other pieces count under null, so that a file without tags still leaves its number.
+        # All other pieces count under null. Each tweet gets one, so that row knows the last file.
         tag = F.when(F.col("piece").contains("#"), F.lower("piece")).alias("tweet_word")
         tagged = F.when(F.col("tweet").contains("#"), F.col("tweet"))
-        pieces = stream.withColumn("piece", F.explode_outer(line_pieces(tagged)))
+        padded = F.array_append(line_pieces(tagged), "")
+        pieces = stream.withColumn("piece", F.explode_outer(padded))
         return pieces.groupBy(tag).agg(F.count("*").alias("count"), F.max("file_no").alias("last"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        file_no = F.lit(batch.agg(F.max("last")).first()[0])
-        board = trend_board(batch.where(F.col("tweet_word").isNotNull()), self.size)
-        labelled = board.withColumns({"file_no": file_no, "version": F.lit(batch_id)})
+        null_first = [F.col("tweet_word").isNotNull(), *most_used_first()]
+        leaders = top(batch, null_first, self.size + 1)
+        board = leaders.selectExpr("*", "max(last) OVER () AS file_no").where("place > 1")
+        labelled = board.withColumns({"place": F.col("place") - 1, "version": F.lit(batch_id)})
         self.boards.commit(labelled, batch_id)
 
     def result(self) -> DataFrame:
