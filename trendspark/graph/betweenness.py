@@ -117,7 +117,7 @@ def _shortest_routes(graph: Graph, ends: DataFrame) -> DataFrame:
         "pair", "side", "node", "friends", "0 AS age", "1D AS paths", "array_repeat(0L, 0) AS route"
     )
     scratch, meetings = Scratch(), []
-    with messaging(graph) as messenger:
+    with messaging(graph, rows_per_node=_MOST_SEARCHES_AT_ONCE) as messenger:
         while True:
             searches, measured = scratch.write_measured(searches, rows=F.count("*"))
             meetings.append(searches.where("side IS NULL"))

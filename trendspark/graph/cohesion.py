@@ -64,7 +64,7 @@ def core_numbers(graph: Graph) -> DataFrame:
             scratch.keep_last()
             if not measured["falling"]:
                 break
-    cores = graph.nodes.join(state, "node")
+    cores = graph.joined(state)
     return cores.selectExpr("hero_id", "friends", "int(core) AS core_number")
 
 

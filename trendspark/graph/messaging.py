@@ -20,9 +20,10 @@ _MAX_LINKS_PER_TASK = 750_000
 
 @dataclass(frozen=True)
 class Messenger:
-    """A graph's cached ``circles``, and the ``hubs`` that have several shards if there are any."""
+    """A graph's cached ``circles``, and its ``hubs`` if their shards are spread over tasks."""
 
     circles: DataFrame
+    has_shards: bool
     hubs: DataFrame | None
 
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
@@ -33,11 +34,11 @@ class Messenger:
         Callers aggregate by receiver, which Spark does per task first, so no hub piles up rows.
         """
         carried = [name for name in state.columns if name != "node"]
-        key, is_home = ["node"], "true"
+        key, is_home = ["node"], "array_contains(members, node)" if self.has_shards else "true"
         if self.hubs is not None:
             every_shard = F.expr("explode(sequence(0, coalesce(shards, 1) - 1))")
             state = state.join(self.hubs, "node", "left").withColumn("shard", every_shard)
-            key, is_home = ["node", "shard"], "array_contains(members, node)"
+            key.append("shard")
         receivers = f"CASE WHEN {active} THEN members WHEN {is_home} THEN array(node) END"
         delivered = state.join(self.circles, key).selectExpr(
             f"explode({receivers}) AS receiver", "node AS sender", "friends", *carried
@@ -48,12 +49,15 @@ class Messenger:
 
 
 @contextmanager
-def messaging(graph: Graph) -> Iterator[Messenger]:
+def messaging(graph: Graph, rows_per_node: int = 1) -> Iterator[Messenger]:
     """Lay the graph out for many steps. Results must be stored before the block ends.
 
     The circles are partitioned, sorted and cached once, so a step shuffles only its messages; a
     lost partition is rebuilt from the stored table. Adaptive execution would change that layout
     from step to step, so it is off inside the block.
+
+    Spreading a hub's shards over tasks costs every step a second shuffle. That is done only if the
+    hub, with up to ``rows_per_node`` rows of state, would send more than an average task does.
     """
     spark = graph.circles.sparkSession
     width = _step_width(graph)
@@ -64,7 +68,9 @@ def messaging(graph: Graph) -> Iterator[Messenger]:
         "spark.sql.codegen.useIdInClassName": "false",
     }
     key, hubs = ["node"], None
-    if graph.max_friends > graph.shard_size:
+    has_shards = graph.max_friends > graph.shard_size
+    per_task = (2 * graph.link_count + graph.node_count) / width
+    if has_shards and rows_per_node * graph.max_friends > per_task:
         shards = graph.shard_count(F.col("friends")).alias("shards")
         hubs = graph.nodes.where(F.col("friends") > graph.shard_size).select("node", shards)
         key.append("shard")
@@ -72,7 +78,7 @@ def messaging(graph: Graph) -> Iterator[Messenger]:
     with temporary_settings(spark, settings):
         circles = graph.circles.repartition(width, *key).sortWithinPartitions(*key).persist()
         try:
-            yield Messenger(circles.hint("merge"), hubs)
+            yield Messenger(circles.hint("merge"), has_shards, hubs)
         finally:
             circles.unpersist()
 
