@@ -2,15 +2,46 @@
 
 import uuid
 from dataclasses import replace
+from itertools import pairwise
+
+import pytest
 
 from tests.support import assert_rows, completed_tasks, frame, rows
-from trendspark.graph import cohesion
-from trendspark.graph.messaging import messaging
+from trendspark.graph import centrality, cohesion
+from trendspark.graph.messaging import Messenger, messaging
 from trendspark.graph.network import Graph
 
 PAIRS = "hero_a string, hero_b string"
 KITE = ["ab", "ac", "ad", "ae", "bc"]
 KITE_CORES = [("a", 4, 2), ("b", 2, 2), ("c", 2, 2), ("d", 1, 1), ("e", 1, 1)]
+FANS = [f"fan{n}" for n in range(20)]
+TAIL = "abcdefghi"
+
+
+@pytest.fixture(scope="module")
+def comet(spark):
+    """The hub ``a`` with its fans and a long tail, and a pair of heroes apart from them."""
+    pairs = [*(("a", fan) for fan in FANS), *pairwise(TAIL), ("y", "z")]
+    return Graph.from_pairs(frame(spark, PAIRS, pairs), shard_size=8)
+
+
+@pytest.fixture
+def nodes_in_play(monkeypatch):
+    """The number of nodes in each layout of the graph over which steps are taken."""
+    counts, layouts, send = [], [], Messenger.send
+
+    def noting_nodes(messenger, state, **options):
+        if not layouts or layouts[-1] is not messenger:
+            layouts.append(messenger)
+            counts.append(messenger.circles.select("node").distinct().count())
+        return send(messenger, state, **options)
+
+    monkeypatch.setattr(Messenger, "send", noting_nodes)
+    return counts
+
+
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def stages_of_core_numbers(spark, shard_size):
@@ -32,3 +63,11 @@ def test_a_hub_that_outweighs_a_task_is_spread(spark):
     with messaging(graph) as messenger:
         assert rows(messenger.hubs) == [(graph.centre, 2)]
     assert_rows(cohesion.core_numbers(graph), KITE_CORES)
+
+
+def test_closeness_labels_a_tail_without_the_settled_nodes(comet, nodes_in_play):
+    result = centrality.closeness(comet)
+    assert nodes_in_play == [31, 5, 31]
+    assert "Broadcast" not in plan_of(result)
+    of_hub = len(FANS) + sum(1 / distance for distance in range(1, len(TAIL)))
+    assert_rows(result.where("hero_id IN ('a', 'y')"), [("a", of_hub, 22), ("y", 1.0, 1)])

@@ -63,9 +63,9 @@ def closeness(graph: Graph, pivots: int = 256) -> DataFrame:
         balls = _two_step_balls(messenger)
         far = _far_pivots(messenger, members, pivots)
     within_two = F.expr("greatest(friends, least(ball, size - far_count) - 1)")
-    near = members.join(balls, "node").join(far, "node").withColumn("within_two", within_two)
+    near = members.join(balls.hint("merge"), "node").join(far.hint("merge"), "node")
     far_mean = "IF(far_count = 0, 1 / 3, far_sum / far_count)"
-    return near.selectExpr(
+    return near.withColumn("within_two", within_two).selectExpr(
         "hero_id",
         f"(friends + within_two) / 2 + (size - 1 - within_two) * {far_mean} AS closeness",
         "within_two",

@@ -1,5 +1,6 @@
 """Shortest paths and connected components."""
 
+from contextlib import ExitStack
 from functools import reduce
 from itertools import count
 
@@ -66,13 +67,16 @@ def component_labels(graph: Graph, spreading_steps: int = 24) -> DataFrame:
 
     The smallest label spreads along the links, and the centre starts with the smallest of all. That
     settles a small world, but a chain would take a step per link. So whatever is left apart after
-    ``spreading_steps`` is contracted instead.
+    ``spreading_steps`` is contracted instead. Once most nodes have passed on the centre's label,
+    the steps go on over the others alone, in as few tasks as those need.
     """
-    scratch = Scratch()
+    scratch, rest, parts = Scratch(), graph, []
     state = graph.nodes.selectExpr(
         "node", f"IF(node = {graph.centre}, -1, node) AS label", "true AS changed"
     )
-    with messaging(graph) as messenger:
+    settled, moving = F.expr("label = -1 AND NOT changed"), True
+    with ExitStack() as layout:
+        messenger = layout.enter_context(messaging(rest))
         for _ in range(0, spreading_steps, STEPS_PER_JOB):
             for _ in range(STEPS_PER_JOB):
                 state = aggregate(
@@ -81,12 +85,23 @@ def component_labels(graph: Graph, spreading_steps: int = 24) -> DataFrame:
                     changed="min(label) < max(IF(own, label, NULL))",
                     label="min(label)",
                 )
-            state, measured = scratch.write_measured(state, changes=F.count_if("changed"))
+            state, measured = scratch.write_measured(
+                state, changes=F.count_if("changed"), settled=F.count_if(settled)
+            )
             scratch.keep_last()
-            if not measured["changes"]:
-                return state.select("node", "label")
-
-    labels = state.select("node", "label")
+            moving = measured["changes"] > 0
+            if not moving:
+                break
+            if measured["settled"] > rest.node_count / 2:
+                parts.append(state.where(settled))
+                # The old scratch is left behind with the table that the settled part reads.
+                scratch, rest, state = Scratch(), rest.without(parts[-1]), state.where(~settled)
+                layout.close()
+                messenger = layout.enter_context(messaging(rest))
+
+    labels = reduce(DataFrame.unionByName, parts, state).select("node", "label")
+    if not moving:
+        return labels
     ends = lookup(lookup(graph.links(), labels, "node"), labels.toDF("friend", "other"), "friend")
     return materialize(_relabel(labels, "label", _contract(ends)))
 
