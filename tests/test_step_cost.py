@@ -7,9 +7,10 @@ from itertools import pairwise
 import pytest
 
 from tests.support import assert_rows, completed_tasks, frame, rows
-from trendspark.graph import centrality, cohesion
+from trendspark.graph import betweenness, centrality, cohesion
 from trendspark.graph.messaging import Messenger, messaging
 from trendspark.graph.network import Graph
+from trendspark.scratch import Scratch
 
 PAIRS = "hero_a string, hero_b string"
 KITE = ["ab", "ac", "ad", "ae", "bc"]
@@ -71,3 +72,18 @@ def test_closeness_labels_a_tail_without_the_settled_nodes(comet, nodes_in_play)
     assert "Broadcast" not in plan_of(result)
     of_hub = len(FANS) + sum(1 / distance for distance in range(1, len(TAIL)))
     assert_rows(result.where("hero_id IN ('a', 'y')"), [("a", of_hub, 22), ("y", 1.0, 1)])
+
+
+def test_path_searches_do_not_broadcast_the_nodes(spark, monkeypatch):
+    plans, write = [], Scratch.write
+
+    def noting_plan(scratch, table):
+        if "route" in table.columns and "paths" in table.columns:
+            plans.append(plan_of(table))
+        return write(scratch, table)
+
+    monkeypatch.setattr(Scratch, "write", noting_plan)
+    result = betweenness.path_shares(Graph.from_pairs(frame(spark, PAIRS, ["ab", "bc"])))
+    steps = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert steps and not any("BroadcastHashJoin [node" in plan for plan in steps)
+    assert_rows(result, [("a", 0.0), ("b", 1.0), ("c", 0.0)])

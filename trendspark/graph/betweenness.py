@@ -123,7 +123,7 @@ def _shortest_routes(graph: Graph, ends: DataFrame) -> DataFrame:
             meetings.append(searches.where("side IS NULL"))
             if not measured["rows"]:
                 break
-            searches = _advance(messenger, searches).join(graph.nodes.drop("hero_id"), "node")
+            searches = graph.joined(_advance(messenger, searches)).drop("hero_id")
 
     shortest_first = f"struct(size(route), {_race('pair, node')})"
     routes = aggregate(

@@ -59,7 +59,7 @@ def with_component_sizes(graph: Graph) -> DataFrame:
     """The graph's nodes, each with its component's ``label`` and ``size``."""
     labels = component_labels(graph)
     sizes = materialize(aggregate(labels, ["label"], size="count(*)"))
-    return graph.nodes.join(lookup(labels, sizes, "label", weight="size"), "node")
+    return graph.joined(lookup(labels, sizes, "label", weight="size"))
 
 
 def component_labels(graph: Graph, spreading_steps: int = 24) -> DataFrame:
