@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from tests.support import assert_rows, completed_tasks, frame, rows
-from trendspark.graph import betweenness, centrality, cohesion
+from trendspark.graph import betweenness, centrality, cohesion, traversal
 from trendspark.graph.messaging import Messenger, messaging
 from trendspark.graph.network import Graph
 from trendspark.scratch import Scratch
@@ -87,3 +87,16 @@ def test_path_searches_do_not_broadcast_the_nodes(spark, monkeypatch):
     steps = [plan for plan in plans if "InMemoryTableScan" in plan]
     assert steps and not any("BroadcastHashJoin [node" in plan for plan in steps)
     assert_rows(result, [("a", 0.0), ("b", 1.0), ("c", 0.0)])
+
+
+def test_components_leave_settled_nodes_behind_and_broadcast_no_labels(comet, nodes_in_play):
+    result = traversal.components(comet)
+    assert nodes_in_play == [31, 5]
+    assert "BroadcastHashJoin [node" not in plan_of(result)
+    joined = [(hero, "a", 29) for hero in [*FANS, *TAIL]]
+    assert_rows(result, [*joined, ("y", "y", 2), ("z", "y", 2)])
+
+
+def test_an_unfinished_tail_is_contracted_onto_the_settled_nodes(comet):
+    labels = traversal.component_labels(comet, spreading_steps=1)
+    assert_rows(labels.groupBy("label").count().select("count"), [(29,), (2,)])

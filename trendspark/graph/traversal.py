@@ -51,7 +51,7 @@ def components(graph: Graph) -> DataFrame:
     labels = component_labels(graph)
     groups = aggregate(labels, ["label"], first="min(node)", component_size="count(*)")
     named = materialize(graph.named(groups, "first", "component_id"))
-    members = lookup(graph.nodes.join(labels, "node"), named, "label", weight="component_size")
+    members = lookup(graph.joined(labels), named, "label", weight="component_size")
     return members.select("hero_id", "component_id", "component_size")
 
 
