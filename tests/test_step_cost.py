@@ -100,3 +100,9 @@ def test_components_leave_settled_nodes_behind_and_broadcast_no_labels(comet, no
 def test_an_unfinished_tail_is_contracted_onto_the_settled_nodes(comet):
     labels = traversal.component_labels(comet, spreading_steps=1)
     assert_rows(labels.groupBy("label").count().select("count"), [(29,), (2,)])
+
+
+def test_pagerank_broadcasts_neither_scores_nor_heroes(spark):
+    result = centrality.pagerank(Graph.from_pairs(frame(spark, PAIRS, ["ab", "bc"]), shard_size=1))
+    assert "Broadcast" not in plan_of(result)
+    assert dict(rows(result)) == pytest.approx({"a": 19 / 74, "b": 36 / 74, "c": 19 / 74}, rel=1e-3)

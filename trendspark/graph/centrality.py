@@ -49,7 +49,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
             if error <= tolerance * (measured["least"] - error):
                 break
     score = (F.col("pulled") / measured["total"]).alias("score")
-    return graph.nodes.join(state, "node").select("hero_id", score)
+    return graph.joined(state).select("hero_id", score)
 
 
 def closeness(graph: Graph, pivots: int = 256) -> DataFrame:
