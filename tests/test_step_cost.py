@@ -106,3 +106,12 @@ def test_pagerank_broadcasts_neither_scores_nor_heroes(spark):
     result = centrality.pagerank(Graph.from_pairs(frame(spark, PAIRS, ["ab", "bc"]), shard_size=1))
     assert "Broadcast" not in plan_of(result)
     assert dict(rows(result)) == pytest.approx({"a": 19 / 74, "b": 36 / 74, "c": 19 / 74}, rel=1e-3)
+
+
+def test_separation_follows_a_tail_without_the_nodes_it_has_passed(comet, nodes_in_play):
+    result = traversal.separation(comet)
+    assert nodes_in_play == [31, 6]
+    assert "BroadcastHashJoin [node" not in plan_of(result)
+    tail = [(hero, distance, via) for distance, (via, hero) in enumerate(pairwise(TAIL), 1)]
+    apart = [("y", None, None), ("z", None, None)]
+    assert_rows(result, [("a", 0, None), *((fan, 1, "a") for fan in FANS), *tail, *apart])

@@ -18,12 +18,14 @@ def breadth_first(graph: Graph, source: int) -> DataFrame:
     """Every reachable ``node`` with its ``distance`` and ``via``, the smallest node a step nearer.
 
     A link never spans more than one distance, so from job to job the search carries only its last
-    two layers and not all that it has visited.
+    two layers and not all that it has visited. Once a job has passed most nodes, the steps go on
+    over the others alone, in as few tasks as those need.
     """
     start = graph.nodes.where(F.col("node") == source)
     state = start.selectExpr("node", "0 AS distance", "bigint(NULL) AS via", "true AS fresh")
     found = [state]
-    with messaging(graph) as messenger:
+    with ExitStack() as layout:
+        messenger = layout.enter_context(messaging(graph))
         for depth in count(STEPS_PER_JOB, STEPS_PER_JOB):
             for _ in range(STEPS_PER_JOB):
                 state = aggregate(
@@ -33,17 +35,24 @@ def breadth_first(graph: Graph, source: int) -> DataFrame:
                     via="IF(bool_or(own), max(IF(own, via, NULL)), min(sender))",
                     fresh="NOT bool_or(own)",
                 )
-            state, measured = materialize_measured(state, frontier=F.count_if("fresh"))
+            passed = F.col("distance") < depth - 1
+            state, measured = materialize_measured(
+                state, frontier=F.count_if("fresh"), passed=F.count_if(passed)
+            )
             found.append(state.where(F.col("distance") > depth - STEPS_PER_JOB))
             if not measured["frontier"]:
                 return reduce(DataFrame.unionByName, found).drop("fresh")
-            state = state.where(F.col("distance") >= depth - 1)
+            if measured["passed"] > graph.node_count / 2:
+                graph = graph.without(state.where(passed))
+                layout.close()
+                messenger = layout.enter_context(messaging(graph))
+            state = state.where(~passed)
 
 
 def separation(graph: Graph) -> DataFrame:
     """Each hero's ``distance`` from the hero with most friends, and the next step toward them."""
     reached = graph.named(breadth_first(graph, graph.centre), "via", "via_id")
-    return graph.nodes.join(reached, "node", "left").select("hero_id", "distance", "via_id")
+    return graph.joined(reached, "left").select("hero_id", "distance", "via_id")
 
 
 def components(graph: Graph) -> DataFrame:
