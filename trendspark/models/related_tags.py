@@ -29,7 +29,7 @@ def with_related_tags(
     points = vectors.where("exists(vector, value -> value != 0)")
     placed = materialize(points.withColumn("cells", nearby_cells(points, "tweet_word")))
     offered = placed.where(F.col("uses") >= min_uses).selectExpr(
-        "tweet_word AS item", "vector", "explode(cells) AS cell"
+        "tweet_word AS item", "vector", "cells"
     )
     asking = placed.selectExpr("tweet_word AS query", "vector", "cells[0] AS cell")
     members, found, wanted = _line_members(lines), [], _FIRST_CANDIDATES_PER_PLACE * k

@@ -18,6 +18,8 @@ from trendspark.scratch import Scratch
 BAND_ENTRIES = 1 << 20
 LONGEST_COLUMN = 1 << 18
 
+_MOST_BAND_ENTRIES = 1 << 22
+
 # Tasks carry the arithmetic with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -47,7 +49,10 @@ class BandedMatrix:
             rest = scratch.write(lookup(matrix, too_long, "column", "left_semi"))
             matrix = lookup(matrix, too_long, "column", "left_anti")
 
-        bands = max(1, math.ceil(count / BAND_ENTRIES))
+        # Every band gets copies of vectors, so bands are kept small only until the cores are busy.
+        cores = matrix.sparkSession.sparkContext.defaultParallelism
+        enough = max(cores, math.ceil(count / _MOST_BAND_ENTRIES))
+        bands = max(1, min(math.ceil(count / BAND_ENTRIES), enough))
         entries = matrix.withColumn("band", F.pmod(F.xxhash64("column"), F.lit(bands)))
         reach = scratch.write(entries.select("row", "band").distinct())
         return cls(entries, reach, bands, rest)

@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.functions.evaluation import constant
 from trendspark.operators.grouping import aggregate, in_tiles
 from trendspark.operators.skew import lookup
 from trendspark.scratch import materialize
@@ -18,6 +19,8 @@ from trendspark.session import shuffle_width
 
 TILE_QUERIES = 1 << 12
 TILE_ITEMS = 1 << 15
+REGION_QUERIES = 1 << 18
+REGION_ITEMS = 1 << 18
 
 _MOST_TILE_QUERIES = 1 << 15
 _ROWS_PER_PRODUCT = 128
@@ -34,7 +37,40 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
     ``score``; ties go to the smaller item. A large cell is cut into tiles of bounded size, and a
     tile passes on only the best few items of each query. If ``queries`` has a column ``barred``,
     the items that it lists are passed over for that query.
+
+    In place of a ``cell``, items may have an array of the distinct ``cells`` that they are filed
+    in, numbered from 0 as ``nearby_cells`` gives them.
     """
+    types = dict(queries.dtypes + items.dtypes)
+    schema = f"query {types['query']}, wanted {types['wanted']}, item {types['item']}, score double"
+    search = _search_by_region if "cells" in items.columns else _search_by_cell
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
+    ranked = search(queries, items, schema).withColumn("place", place).where("place <= wanted")
+    return ranked.select("query", "place", "item", "score")
+
+
+def nearby_cells(points: DataFrame, key: str) -> Column:
+    """The cells around a unit ``vector``, its own first, for an approximate search among points.
+
+    Of n points, sqrt(n) are taken as the cells' centres. If each item is filed in all its nearby
+    cells, 2 * log2(n) of them, a query finds nearly all its neighbours in its own cell. The centres
+    are broadcast, so beyond four billion points the cells grow instead of their number.
+    """
+    count = max(points.count(), 2)
+    chosen = points.orderBy(F.xxhash64(key), key).limit(min(math.isqrt(count), _MOST_CENTRES))
+    centres = points.sparkSession.sparkContext.broadcast(chosen.select("vector").toArrow()[0])
+    reach = math.ceil(2 * math.log2(count))
+
+    @F.arrow_udf("array<bigint>")
+    def nearest_centres(vectors: pa.Array) -> pa.Array:
+        products = _products(_matrix(vectors), _matrix(centres.value))
+        nearest = [np.argsort(-row, kind="stable")[:reach].copy() for row in products]
+        return pa.array(nearest, pa.list_(pa.int64()))
+
+    return nearest_centres("vector")
+
+
+def _search_by_cell(queries: DataFrame, items: DataFrame, schema: str) -> DataFrame:
     # Every block gets a copy of the items, so blocks are kept small only until the cores are busy.
     cores = queries.sparkSession.sparkContext.defaultParallelism
     enough = f"greatest({2 * cores}, ceil(count_if(asks) / {_MOST_TILE_QUERIES}))"
@@ -58,37 +94,85 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
     )
 
     tile, width = ["cell", "block", "shard"], 2 * shuffle_width(queries.sparkSession)
-    types = dict(queries.dtypes + items.dtypes)
-    schema = f"query {types['query']}, wanted {types['wanted']}, item {types['item']}, score double"
-    found = (
+    return (
         in_tiles(asking, tile, width)
         .cogroup(in_tiles(offered, tile, width))
         .applyInArrow(_search_tile, schema)
     )
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
-    ranked = found.withColumn("place", place).where("place <= wanted")
-    return ranked.select("query", "place", "item", "score")
 
 
-def nearby_cells(points: DataFrame, key: str) -> Column:
-    """The cells around a unit ``vector``, its own first, for an approximate search among points.
+def _search_by_region(queries: DataFrame, items: DataFrame, schema: str) -> DataFrame:
+    """Send an item once to each region of cells that needs it, and not once per cell.
 
-    Of n points, sqrt(n) are taken as the cells' centres. If each item is filed in all its nearby
-    cells, 2 * log2(n) of them, a query finds nearly all its neighbours in its own cell. The centres
-    are broadcast, so beyond four billion points the cells grow instead of their number.
+    A task holds the queries of a region while the items stream past. There is a region per core
+    until those are full, so the copies of an item do not grow with the number of its cells.
     """
-    count = max(points.count(), 2)
-    chosen = points.orderBy(F.xxhash64(key), key).limit(min(math.isqrt(count), _MOST_CENTRES))
-    centres = points.sparkSession.sparkContext.broadcast(chosen.select("vector").toArrow()[0])
-    reach = math.ceil(2 * math.log2(count))
-
-    @F.arrow_udf("array<bigint>")
-    def nearest_centres(vectors: pa.Array) -> pa.Array:
-        products = _products(_matrix(vectors), _matrix(centres.value))
-        nearest = [np.argsort(-row, kind="stable")[:reach].copy() for row in products]
-        return pa.array(nearest, pa.list_(pa.int64()))
-
-    return nearest_centres("vector")
+    sizes = dict(queries.groupBy("cell").count().collect())
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    room = min(max(math.ceil(sum(sizes.values()) / cores), TILE_QUERIES), REGION_QUERIES)
+    layout, filled = [], 0
+    for cell in range(max(sizes, default=0) + 1):
+        size = sizes.get(cell, 0)
+        blocks = math.ceil(size / room)
+        layout.append([(filled + size * block // blocks) // room for block in range(blocks)])
+        filled += size
+    regions = constant(layout, "array<array<int>>")
+
+    own = regions[F.col("cell")]
+    asking = queries.withColumn("region", own[F.pmod(F.hash("query"), F.size(own))])
+    asked = F.filter("cells", lambda cell: cell < len(layout))
+    needing = F.array_distinct(F.flatten(F.transform(asked, lambda cell: regions[cell])))
+    within = F.filter("cells", lambda cell: F.array_contains(F.get(regions, cell), F.col("region")))
+    offered = items.select("item", "vector", F.col("cells").cast("array<int>"))
+    offered = offered.withColumn("region", F.explode(needing)).withColumn("cells", within)
+
+    sides = asking.unionByName(offered, allowMissingColumns=True)
+    dealt = sides.repartitionById(max(1, math.ceil(filled / room)), "region")
+    return dealt.sortWithinPartitions(F.col("cell").isNull()).mapInArrow(_search_region, schema)
+
+
+def _search_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Takes a region's queries and then its items, which have no ``cell``."""
+    asking, best = {}, {}
+    for rows in _gathered(batches, REGION_ITEMS):
+        queries, items = rows.filter(rows["cell"].is_valid()), rows.filter(rows["cell"].is_null())
+        for cell, places in _places_by_value(queries["cell"]):
+            asking.setdefault(cell, []).append(queries.take(places))
+        owners = pc.list_parent_indices(items["cells"].combine_chunks()).to_numpy()
+        for cell, places in _places_by_value(pc.list_flatten(items["cells"])):
+            for start in range(0, len(places) if cell in asking else 0, TILE_ITEMS):
+                tile = items.select(["item", "vector"]).take(owners[places[start:][:TILE_ITEMS]])
+                found = _search_tile(pa.concat_tables(asking[cell]), tile)
+                best[cell] = _best_of(best[cell], found) if cell in best else found
+    for found in best.values():
+        yield from found.to_batches()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches in tables of about ``size`` rows."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= size:
+            rows, waiting = pa.Table.from_batches(waiting).combine_chunks(), []
+            yield rows
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _places_by_value(values: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the indices at which it stands."""
+    order = np.argsort(values.to_numpy(), kind="stable")
+    distinct, starts = np.unique(values.to_numpy()[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def _best_of(*matches: pa.Table) -> pa.Table:
+    """Each query's best ``wanted`` items among the matches from several tiles."""
+    order = [("query", "ascending"), ("score", "descending"), ("item", "ascending")]
+    found = pa.concat_tables(matches).sort_by(order)
+    firsts = pc.index_in(found["query"], found["query"].combine_chunks()).to_numpy()
+    return found.filter(np.arange(len(found)) - firsts < found["wanted"].to_numpy())
 
 
 def _search_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
