@@ -7,8 +7,9 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, numbered, rows
+from tests.support import assert_rows, frame, numbered, plan_metrics, rows
 from trendspark.analytics import heroes
 from trendspark.graph import betweenness, centrality, cohesion, similarity, strangers, traversal
 from trendspark.graph.network import Graph
@@ -53,6 +54,12 @@ def fan_graph(spark, following):
     return graph_of(spark, [" ".join([fan, *hubs]) for fan, hubs in following.items()])
 
 
+def random_circles(count, size):
+    """Lines of heroes who each list ``size`` others at random."""
+    draw, ids = random.Random(7), [f"hero{number}" for number in range(count)]
+    return [" ".join([hero, *draw.sample(ids, size)]) for hero in ids]
+
+
 @pytest.fixture(scope="module")
 def graph(spark):
     return graph_of(spark, adjacency_lines(), shard_size=6)
@@ -172,6 +179,51 @@ def test_suggestions_count_hubs_without_pairing_their_friends(graph, friends, hu
     assert_rows(strangers.friend_suggestions(graph, hub_friends=hub_friends), expected)
 
 
+@pytest.mark.parametrize("hub_friends", [7, 99], ids=["many hubs", "no hubs"])
+def test_acquainted_pairs_keep_their_features_among_odd_lines(
+    graph, friends, hub_friends, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("trendspark.operators.pairs.TILE_SIDE", 4)
+    monkeypatch.setattr(strangers, "PAIRS_WORTH_A_TASK", 1)
+    nodes, expected = dict(rows(graph.nodes.select("hero_id", "node"))), []
+    for a, b in combinations(friends, 2):
+        degrees = [len(friends[mutual]) for mutual in friends[a] & friends[b]]
+        intimacy = sum(1 / degree for degree in degrees if degree <= hub_friends)
+        if b not in friends[a] and len(degrees) >= 2 and intimacy:
+            features = len(degrees), intimacy, len(friends[a]), len(friends[b])
+            expected.append((nodes[a], nodes[b], *features))
+    pairs = strangers.Strangers(graph, 2, hub_friends).acquainted()
+    columns = ["node", "other", "mutual_friends", "intimacy", "friends", "theirs"]
+    assert_rows(pairs.select(columns), expected)
+
+
+@pytest.mark.parametrize("lines", [[], [None, "", " ", "a", "a a", "a b b", "a b b"]])
+def test_lines_without_mutual_friends_give_no_suggestions(spark, lines, no_broadcasts):
+    assert_rows(strangers.friend_suggestions(graph_of(spark, lines)), [])
+
+
+def test_strangers_are_shuffled_once_however_many_friends_they_share(spark, no_broadcasts):
+    graph = graph_of(spark, random_circles(300, 20))
+    pairs = strangers.Strangers(graph, 2).acquainted()
+    assert sum(plan_metrics(pairs, "shuffleRecordsWritten")) <= pairs.count() + 6 * graph.link_count
+
+
+def test_no_task_counts_all_the_pairs_of_hubs(spark, monkeypatch):
+    monkeypatch.setattr(strangers, "PAIRS_WORTH_A_TASK", 1)
+    followers = " ".join(f"hero{number}" for number in range(700))
+    graph = graph_of(spark, [*random_circles(2000, 1), f"a {followers}", f"b {followers}"])
+    pairs = strangers.Strangers(graph, 1).acquainted().withColumn("task", F.spark_partition_id())
+    of_hubs = pairs.where("friends > 100").groupBy("task").count()
+    sizes = [size for _, size in rows(of_hubs)]
+    assert sum(sizes) > 1000 and max(sizes) < sum(sizes) / 8
+
+
+def test_features_without_weight_need_no_columns(spark):
+    pair = frame(spark, "mutual_friends bigint", [(3,)])
+    scores = pair.selectExpr(f"{PairScore().sql()} AS one", f"{PairScore(0.0).sql()} AS none")
+    assert_rows(scores, [(round(math.log(3), 9), 0.0)])
+
+
 def test_similar_circles_are_all_found(graph, friends, no_broadcasts):
     expected = []
     for a, b in combinations([hero for hero in friends if len(friends[hero]) >= 2], 2):

@@ -105,6 +105,18 @@ def test_tiles_yield_each_pair_once(spark, monkeypatch):
     )
 
 
+def test_pairs_meet_in_the_task_of_the_item_that_leads_them(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIDE", 4)
+    sizes = {"large": 23, None: 9, "small": 3, "single": 1}
+    members = [(group, n, item) for group, n in sizes.items() for item in [None, *range(n)]]
+    table = frame(spark, "group string, size int, item int", members)
+    led = pairs.tiled_pairs(table, ["group"], "item", F.col("size"), leads=lambda a, b: a > b)
+    assert_rows(
+        led, [(group, b, a) for group, n in sizes.items() for a, b in combinations(range(n), 2)]
+    )
+    assert led.select("a", F.spark_partition_id()).distinct().count() == 22
+
+
 def test_repeated_pairs_are_exact_with_long_sets(spark):
     draw = random.Random(3)
     items = [f"i{number}" for number in range(120)]
