@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, frame, plan_metrics, rows
+from trendspark.analytics.movie_affinity import cosine_pairs
 from trendspark.models.recommendation import recommend
 from trendspark.operators.gram import column_products
 from trendspark.operators.low_rank import leading_directions
@@ -29,6 +30,31 @@ def test_pairs_that_too_few_rows_share_never_become_rows(spark, monkeypatch):
         assert_rows(column_products(table, 400, len(entries), 2), expected)
 
 
+def test_entries_are_shuffled_once_by_row_and_once_by_tile(spark):
+    entries = [(row, column, 1.0) for row in range(20) for column in range(10)]
+    table = frame(spark, "row bigint, column bigint, value double", entries)
+    result = column_products(table, 10, len(entries))
+    assert len(plan_metrics(result, "shuffleBytesWritten")) == 2
+    assert_rows(result, [(a, b, 20, 20.0) for a, b in combinations(range(10), 2)])
+
+
+@pytest.mark.parametrize("entries_per_task", [100, 1], ids=["one band", "several bands"])
+def test_entries_without_a_row_or_column_pair_with_nothing(spark, entries_per_task):
+    entries = [(None, 0, 3.0), (None, 1, 3.0), (1, None, 3.0), (2, None, 3.0), (3, 1, 3.0)]
+    entries += [(1, 0, 0.1), (1, 1, 2.0), (1, 5, -4.0)]
+    table = frame(spark, "row bigint, column bigint, value double", entries)
+    result = column_products(table, 6, len(entries), 1, entries_per_task)
+    assert_rows(result, [(0, 1, 1, 0.2), (0, 5, 1, -0.4), (1, 5, 1, -8.0)])
+    assert_rows(column_products(table.limit(0), 0, 0), [])
+
+
+def test_a_rating_takes_few_bytes_on_its_way_to_the_tiles(spark):
+    rated = [(user, movie, 3.5) for user in range(5) for movie in range(200)]
+    table = frame(spark, "user_id bigint, movie_id bigint, rating double", rated)
+    pairs = cosine_pairs(table, min_shared=5)
+    assert max(plan_metrics(pairs, "pythonDataSent")) < 50 * len(rated)
+
+
 def test_rated_movies_never_leave_the_search(spark):
     rated = [(user, (user + n) % 40) for user in range(30) for n in range(25)]
     result = recommend(frame(spark, "user_id bigint, movie_id bigint", rated), k=3, factors=2)

@@ -6,6 +6,8 @@ from collections import Counter
 from datetime import date
 from itertools import combinations, combinations_with_replacement
 
+import pytest
+
 from tests.support import assert_rows, frame
 from trendspark.analytics import movie_affinity, ratings
 
@@ -45,6 +47,19 @@ def test_a_surge_is_measured_against_exactly_thirty_days(spark):
     )
 
 
+@pytest.mark.parametrize("rating", [4.5, 3.7, 100.0])
+def test_cosines_hold_off_the_scale_and_with_null_or_repeated_keys(spark, rating):
+    data = [(1, 7, rating), (1, 8, 5.0), (2, 7, 0.5), (2, 8, 2.0), (2, 8, 2.0), (3, 8, 1.0)]
+    data += [(None, 7, 3.0), (None, 8, 3.0), (1, None, 4.0)]
+    table = frame(spark, "user_id bigint, movie_id bigint, rating double", data)
+    cosine = (rating * 5 + 2) / math.hypot(rating, 0.5, 3) / math.hypot(5, 2, 2, 1, 3)
+    assert_rows(movie_affinity.cosine_pairs(table, 2), [(7, 8, 3, cosine), (8, 7, 3, cosine)])
+
+
+def test_no_ratings_give_no_similar_movies(spark):
+    assert_rows(movie_affinity.similar_movies(frame(spark, "ratings", [])), [])
+
+
 def test_liked_sets_equal_a_count_of_all_subsets(spark):
     draw = random.Random(13)
     baskets = [sorted(draw.sample(range(5, 14), draw.randint(1, 7))) for _ in range(40)]

movie_similarity: send each user's ratings straight to the tiles

Symptom: movie_similarity wrote 473 MB of shuffle for 37 MB of ratings.
Evidence: Getting ratings to the tiles took three shuffles: 76 MB by user and block, 57 MB for a self join that read them twice, and 222 MB of padded structs, with a block sent twice where it meets itself.
Fix: Group ratings once by user and cut the tile rows from that group, as plain lists of small integers with each block sent once per tile. Ratings off the half-step scale still travel as doubles, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 701 s, shuffle 6.47 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2854 -> 2479 s, shuffle 37.76 -> 24.76 GB, spill 3.13 -> 0.00 GB, read 4.97 -> 4.96 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 608 -> 522 s, shuffle 5.74 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.analytics.ratings import RATING_SCALE
 from trendspark.operators.gram import column_products
 from trendspark.operators.pairs import both_ways
 from trendspark.operators.ranking import top_per_group, with_index
@@ -18,7 +19,9 @@ def cosine_pairs(ratings: DataFrame, min_shared: int) -> DataFrame:
     ``ratings`` has one positive ``rating`` per user and movie.
     """
     ratings, measured = materialize_measured(
-        ratings.select("user_id", "movie_id", "rating"), rows=F.count("*")
+        ratings.select("user_id", "movie_id", "rating"),
+        rows=F.count("*"),
+        on_scale=F.every(F.col("rating").isin(RATING_SCALE)),
     )
     norms = ratings.groupBy("movie_id").agg(
         F.count("*").alias("raters"), F.expr("sqrt(sum(rating * rating))").alias("norm")
@@ -26,8 +29,10 @@ def cosine_pairs(ratings: DataFrame, min_shared: int) -> DataFrame:
     eligible = norms.where(F.col("raters") >= min_shared).drop("raters")
     movies, movie_count = with_index(eligible, ["movie_id"], "column")
 
+    # A rating is copied to several tiles, and as a number of half steps it takes a single byte.
+    half_steps = "tinyint(rating * 2)" if measured["on_scale"] else "rating * 2"
     entries = lookup(ratings, movies, "movie_id").selectExpr(
-        "user_id AS row", "column", "rating AS value"
+        "user_id AS row", "column", f"{half_steps} AS value"
     )
     pairs = column_products(entries, movie_count, measured["rows"], min_shared)
     pairs = pairs.join(movies.toDF("movie_id", "norm_a", "a"), "a")
@@ -36,7 +41,7 @@ def cosine_pairs(ratings: DataFrame, min_shared: int) -> DataFrame:
         "movie_id",
         "similar_id",
         "shared AS shared_users",
-        "product / (norm_a * norm_b) AS similarity",
+        "product / 4 / (norm_a * norm_b) AS similarity",
     )
     return both_ways(scored, "movie_id", "similar_id")
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.operators import tile_product
+from trendspark.operators.grouping import aggregate
 
 _MIN_BLOCKS = 5
 _BLOCK_COLUMNS = 4096
 
 _PAIRS = "a bigint, b bigint, shared bigint, product double"
 _STRIPES = (
-    "tile bigint, stripe bigint, cells array<bigint>, shared array<bigint>, products array<double>"
+    "tile bigint, stripe bigint, cells array<int>, shared array<bigint>, products array<double>"
 )
 _STRIPE_LISTS = ["cells", "shared", "products"]
 
@@ -40,7 +41,8 @@ def column_products(
     ``entries`` has one ``value`` per ``row`` and ``column``, with columns numbered from 0. Columns
     are dealt into blocks and rows into bands. A task multiplies two blocks of one band and emits
     only sums, so pairs of entries never become rows. A very full row is spread over the blocks and
-    a very full column over the bands.
+    a very full column over the bands. Values travel in their own type, so a narrow one saves
+    shuffle; they are multiplied as doubles.
 
     No task gets more than one tile, so its rows need no sorting. They stream past sums of a fixed
     size, as do the sums of the bands when they are added up.
@@ -48,16 +50,7 @@ def column_products(
     blocks = max(_MIN_BLOCKS, math.ceil(column_count / _BLOCK_COLUMNS))
     bands = max(1, math.ceil(2 * entry_count / blocks / entries_per_task))
 
-    pieces = entries.groupBy("row", (F.col("column") % blocks).cast("int").alias("block")).agg(
-        F.expr(f"collect_list(struct(int(column div {blocks}) AS slot, value)) AS cells")
-    )
-    tiles = (
-        pieces.toDF("row", "left_block", "left")
-        .join(pieces.toDF("row", "right_block", "right").hint("merge"), "row")
-        .where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
-        .withColumn("tile", F.expr("right_block * (right_block + 1L) div 2 + left_block"))
-        .selectExpr("tile", f"pmod(xxhash64(row), {bands}) AS band", "left", "right")
-    )
+    tiles = _tile_rows(entries, blocks, bands)
     tiling = _Tiling(blocks, bands, math.ceil(column_count / blocks), min_shared)
     if bands == 1:
         return tiling.deal(tiles, "band").mapInArrow(tiling.multiply, _PAIRS)
@@ -65,6 +58,36 @@ def column_products(
     return tiling.deal(stripes, "stripe").mapInArrow(tiling.add_bands, _PAIRS)
 
 
+def _tile_rows(entries: DataFrame, blocks: int, bands: int) -> DataFrame:
+    """A row's slots and values in the left and right block of each ``tile`` where it has a pair.
+
+    A row has at most one entry per column, so gathering it takes no more room as rows are added.
+    A block that meets itself is sent once. The right lists are then empty, since Spark is slow to
+    hand null lists to Python.
+    """
+    placed = entries.dropna(subset=["row", "column"]).repartition("row")
+    cell = f"struct(int(column % {blocks}) AS block, smallint(column div {blocks}) AS slot, value)"
+    rows = aggregate(placed, ["row"], cells=f"collect_list({cell})")
+    own_blocks = "sort_array(array_distinct(cells.block))"
+    pieces = F.expr(f"transform({own_blocks}, block -> filter(cells, cell -> cell.block = block))")
+    # No row lacks pieces; without "outer", Spark would cut them twice more to make sure of that.
+    met = (
+        rows.select("row", pieces.alias("pieces"))
+        .select("*", F.posexplode_outer("pieces").alias("index", "left"))
+        .withColumn("right", F.expr("explode(slice(pieces, index + 1, size(pieces)))"))
+        .withColumns({"low": F.expr("left[0].block"), "high": F.expr("right[0].block")})
+        .where("low < high OR size(left) > 1")
+    )
+    return met.selectExpr(
+        "high * (high + 1L) div 2 + low AS tile",
+        f"pmod(xxhash64(row), {bands}) AS band",
+        "left.slot AS left_slots",
+        "left.value AS left_values",
+        "IF(low < high, right.slot, array()) AS right_slots",
+        "IF(low < high, right.value, array()) AS right_values",
+    )
+
+
 @dataclass(frozen=True)
 class _Tiling:
     """Every two of ``blocks`` blocks of ``width`` columns are a tile, which has ``bands`` tasks."""
@@ -86,7 +109,8 @@ class _Tiling:
         if first is None:
             return
         tile, totals = first["tile"][0].as_py(), tile_product.Totals(self.width)
-        totals.add_rows(chain([first], batches))
+        left_block, right_block = _blocks_of(tile)
+        totals.add_rows(chain([first], batches), same_block=left_block == right_block)
         if self.bands == 1:
             yield from self._pairs(tile, totals)
             return
@@ -104,12 +128,14 @@ class _Tiling:
         yield from self._pairs(tile, totals)
 
     def _pairs(self, tile: int, totals: tile_product.Totals) -> Iterator[pa.RecordBatch]:
-        right_block = (math.isqrt(8 * tile + 1) - 1) // 2
-        left_block = tile - right_block * (right_block + 1) // 2
+        left_block, right_block = _blocks_of(tile)
         for sums in totals.sums(self.min_shared):
             x = sums.left_slots * self.blocks + left_block
             y = sums.right_slots * self.blocks + right_block
-            wanted = (x < y) | (left_block != right_block)
             columns = [np.minimum(x, y), np.maximum(x, y), sums.shared, sums.products]
-            names = ["a", "b", "shared", "product"]
-            yield pa.record_batch([column[wanted] for column in columns], names)
+            yield pa.record_batch(columns, ["a", "b", "shared", "product"])
+
+
+def _blocks_of(tile: int) -> tuple[int, int]:
+    right_block = (math.isqrt(8 * tile + 1) - 1) // 2
+    return tile - right_block * (right_block + 1) // 2, right_block

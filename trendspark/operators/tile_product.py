@@ -12,6 +12,12 @@ _CHUNK_BYTES = 16 << 20
 _STRIPE_COLUMNS = 32
 _TERMS_PER_STEP = 1 << 17
 
+_WORKING_SCHEMA = pa.schema(
+    (f"{side}_{name}", pa.list_(element))
+    for side in ("left", "right")
+    for name, element in (("slots", pa.int32()), ("values", pa.float64()))
+)
+
 
 class Block(NamedTuple):
     """Sparse rows end to end: each row's number of entries, and each entry's slot and value."""
@@ -21,11 +27,11 @@ class Block(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def from_arrow(cls, cells: pa.ChunkedArray) -> "Block":
-        """Unpack one list of (slot, value) per row."""
-        lists = cells.combine_chunks()
-        slots, values = (field.to_numpy() for field in lists.flatten().flatten())
-        return cls(lists.value_lengths().to_numpy(), slots, values)
+    def from_arrow(cls, rows: pa.Table, side: str) -> "Block":
+        """Unpack the lists of slots and of values that the rows have on one side."""
+        slots, values = (rows[f"{side}_{name}"].combine_chunks() for name in ("slots", "values"))
+        parts = slots.value_lengths(), slots.flatten(), values.flatten()
+        return cls(*(part.to_numpy() for part in parts))
 
 
 class Sums(NamedTuple):
@@ -44,10 +50,20 @@ class Totals:
         self._width = width
         self._stripes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-    def add_rows(self, batches: Iterable[pa.RecordBatch]) -> None:
-        """Add the products of rows that have ``left`` and ``right`` lists of (slot, value)."""
-        for chunk in _chunks(batches):
-            self._multiply(Block.from_arrow(chunk["left"]), Block.from_arrow(chunk["right"]))
+    def add_rows(self, batches: Iterable[pa.RecordBatch], same_block: bool) -> None:
+        """Add the products of rows that have left and right lists of slots and of values.
+
+        In the ``same_block`` the left lists stand for both, and a slot pairs only with later ones.
+        """
+        right = "left" if same_block else "right"
+        lists = ["left_slots", "left_values", f"{right}_slots", f"{right}_values"]
+        paired = (batch.select(lists).rename_columns(_WORKING_SCHEMA.names) for batch in batches)
+        for chunk in _chunks(batch.cast(_WORKING_SCHEMA) for batch in paired):
+            self._multiply(Block.from_arrow(chunk, "left"), Block.from_arrow(chunk, "right"))
+        if same_block:
+            for stripe, (shared, _) in self._stripes.items():
+                grid = shared.reshape(_STRIPE_COLUMNS, self._width)
+                grid[:] = np.triu(grid, stripe * _STRIPE_COLUMNS + 1)
 
     def add_stripe(
         self, stripe: int, cells: np.ndarray, shared: np.ndarray, products: np.ndarray
@@ -60,13 +76,13 @@ class Totals:
         """Each stripe's number, its cells that enough rows share, and their two sums."""
         for stripe, (shared, products) in self._stripes.items():
             cells = np.flatnonzero(shared >= min_shared)
-            yield stripe, cells, shared[cells], products[cells]
+            yield stripe, cells.astype(np.int32), shared[cells], products[cells]
 
     def sums(self, min_shared: int) -> Iterator[Sums]:
         """The pairs of slots that enough rows share, stripe by stripe."""
         for stripe, cells, shared, products in self.stripes(min_shared):
-            left_slots = cells // self._width + stripe * _STRIPE_COLUMNS
-            yield Sums(left_slots, cells % self._width, shared, products)
+            left_slots, right_slots = np.divmod(cells.astype(np.int64), self._width)
+            yield Sums(left_slots + stripe * _STRIPE_COLUMNS, right_slots, shared, products)
 
     def _stripe(self, stripe: int) -> tuple[np.ndarray, np.ndarray]:
         if stripe not in self._stripes:
